@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from adledger.functions import json_values
-from adledger.functions.sql import literals
+from adledger.functions.sql import literal
 
 # The action types that count leads, most trusted first. They overlap, so only one is used.
 LEAD_ACTION_TYPES = ("offsite_conversion.fb_pixel_lead", "lead", "onsite_web_lead")
@@ -16,16 +16,15 @@ def lead_action(value: str, priority: Sequence[str] = LEAD_ACTION_TYPES) -> str:
     One entry of any type with an unreadable count makes both fields null. A bare integer is the
     count itself, and anything else means no leads.
     """
-    types = f"array({literals(priority)})"
+    trust = " ".join(f"WHEN {literal(name)} THEN {n}" for n, name in enumerate(reversed(priority)))
     entries = f"try_cast({value} AS array<struct<action_type: string, value: variant>>)"
-    counted = f"""transform(array_compact({entries}), entry -> named_struct(
+    counted = f"""transform({entries}, entry -> named_struct(
+        'trust', CASE entry.action_type {trust} END,
         'lead_type', entry.action_type,
         'leads', IF(entry.value IS NULL, 0, {json_values.integer("entry.value")})))"""
     chosen = f"""aggregate({counted}, {_without_type("0")}, (best, entry) -> CASE
         WHEN best.leads IS NULL OR entry.leads IS NULL THEN {_without_type("NULL")}
-        WHEN array_contains({types}, entry.lead_type) AND (best.lead_type IS NULL
-            OR array_position({types}, entry.lead_type) <= array_position({types}, best.lead_type))
-        THEN entry
+        WHEN entry.trust >= coalesce(best.trust, 0) THEN entry
         ELSE best END)"""
     return f"coalesce({chosen}, {_without_type(f'coalesce({json_values.integer(value)}, 0)')})"
 
@@ -36,4 +35,4 @@ def lead_count(value: str) -> str:
 
 
 def _without_type(leads: str) -> str:
-    return f"CAST((NULL, {leads}) AS struct<lead_type: string, leads: bigint>)"
+    return f"CAST((NULL, NULL, {leads}) AS struct<trust: int, lead_type: string, leads: bigint>)"

@@ -1,17 +1,22 @@
 """Strict readers from a JSON value, held as a variant, to a typed column.
 
 Each reader gives null for a value that is missing, null or breaks its rule, and never raises.
+Unpacking a variant is costly, so a reader does it only once for an ordinary value.
 """
 
 import re
 from collections.abc import Iterable
 
-from adledger.functions.sql import matches
+from adledger.functions.sql import literal, matches, matching_or_empty
 
 _INTEGER = " *[+-]?[0-9]+ *"
-_EXPONENT = "(?:[eE][+-]?[0-9]+)?"
-_ZERO = rf" *[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT} *"
-_UNSIGNED_DECIMAL = rf" *\+?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+){_EXPONENT} *"
+_DIGITS = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+# Longer exponents would take very long to rescale, and can only mean zero or too much.
+_AMOUNT = rf" *\+?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,3}})? *"
+_VANISHING = rf" *\+?{_DIGITS}[eE]-0*[1-9][0-9]{{3,}} *"
+_ZERO = r" *[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)? *"
+
+_DATE_PARTS = {"YYYY": "(?<y>(?!0000)[0-9]{4})", "MM": "(?<m>[0-9]{2})", "DD": "(?<d>[0-9]{2})"}
 
 
 def member(value: str, path: str) -> str:
@@ -41,8 +46,9 @@ def text_members(value: str, names: Iterable[str]) -> list[str]:
 
 def integer(value: str) -> str:
     """A JSON number truncated toward zero, or text of digits, within 64 bits."""
-    readable = f"{matches(f'string({value})', _INTEGER)} OR {is_number(value)}"
-    return f"IF({readable}, try_cast({value} AS bigint), NULL)"
+    whole = f"try_cast({matching_or_empty(f'string({value})', _INTEGER)} AS bigint)"
+    truncated = f"IF({is_number(value)}, try_cast({value} AS bigint), NULL)"
+    return f"coalesce({whole}, {truncated})"
 
 
 def in_count_range(number: str) -> str:
@@ -57,37 +63,31 @@ def count(value: str) -> str:
 
 def optional_count(value: str) -> str:
     """A count that is 0 when the platform leaves it out."""
-    return f"IF({is_absent(value)}, 0, {count(value)})"
+    return in_count_range(f"IF({is_absent(value)}, 0, {integer(value)})")
+
 
+def _non_negative(value: str, decimal_type: str) -> str:
+    written = f"string({value})"
+    number = f"try_cast({matching_or_empty(written, _AMOUNT)} AS {decimal_type})"
+    return f"coalesce({number}, IF({matches(written, f'{_ZERO}|{_VANISHING}')}, 0BD, NULL))"
 
-def amount(value: str, point_shift: int = 0) -> str:
-    """A non-negative number or decimal text as ``decimal(12,4)``, rounded half up.
 
-    The decimal point first moves ``point_shift`` places to the left. That is done in the exponent
-    of the written number, so that it is rounded only once.
-    """
-    written = shifted = f"string({value})"
-    if point_shift:
-        digits = f"regexp_extract({written}, '[0-9.]+', 0)"
-        exponent = f"try_cast(regexp_substr({written}, '(?<=[eE])[+-]?[0-9]+') AS decimal(38,0))"
-        shifted = f"concat({digits}, 'e', coalesce({exponent}, 0) - {point_shift})"
-    # Vanishing and enormous numbers are settled first: rescaling them would take very long.
-    return f"""CASE
-        WHEN NOT {matches(written, _UNSIGNED_DECIMAL)} THEN IF({matches(written, _ZERO)}, 0, NULL)
-        WHEN try_cast({written} AS double) < 1e-30 THEN 0
-        WHEN try_cast({written} AS double) < 1e30 THEN try_cast({shifted} AS decimal(12,4))
-    END::decimal(12,4)"""
+def amount(value: str) -> str:
+    """A number or decimal text, not negative before it is rounded half up to ``decimal(12,4)``."""
+    return _non_negative(value, "decimal(12,4)")
 
 
 def amount_in_micros(value: str) -> str:
     """An amount that the platform states in millionths."""
-    return amount(value, point_shift=6)
+    return f"try_cast({_non_negative(value, 'decimal(31,16)')} * 0.000001 AS decimal(12,4))"
 
 
 def calendar_date(value: str, layout: str = "YYYY-MM-DD") -> str:
     """Text that spells a real date in exactly the given layout of YYYY, MM and DD."""
-    written = text(value)
-    pattern = re.sub("[MD]", "[0-9]", re.escape(layout)).replace("YYYY", "(?!0000)[0-9]{4}")
-    parts = [f"substr({written}, {layout.index(p) + 1}, {len(p)})" for p in ("YYYY", "MM", "DD")]
-    iso = written if layout == "YYYY-MM-DD" else f"concat_ws('-', {', '.join(parts)})"
-    return f"IF({matches(written, pattern)}, try_cast({iso} AS date), NULL)"
+    pattern = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(layout))
+    written = matching_or_empty(text(value), pattern)
+    if layout != "YYYY-MM-DD":
+        order = sorted(_DATE_PARTS, key=layout.index)
+        iso = "-".join(f"${order.index(part) + 1}" for part in _DATE_PARTS)
+        written = f"regexp_replace({written}, {literal(pattern)}, '{iso}')"
+    return f"try_cast({written} AS date)"

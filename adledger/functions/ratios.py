@@ -13,19 +13,26 @@ def total_money(amount: str) -> str:
     return money(f"coalesce(sum({amount}), 0)")
 
 
-def _nearest_whole_quotient(dividend: str, divisor: str) -> str:
-    # Decimal division rounds once by itself, so rounding its result could round twice.
-    return f"(({dividend} * 2 + {divisor}) div (nullif({divisor}, 0) * 2))"
+def _half_up(doubled: str, wide_doubled: str, divisor: str) -> str:
+    """The whole number nearest to a quotient, given twice its non-negative dividend.
+
+    Decimal division rounds by itself, so rounding its result could round twice. Integer division
+    is exact, and much faster in 64 bits; ``doubled`` is null where those do not suffice.
+    """
+    quotient = f"coalesce({doubled} div {divisor}, {wide_doubled} div {divisor})"
+    return f"IF({divisor} > 0, ({quotient} + 1) div 2, NULL)"
 
 
 def cost_per(spend: str, count: str) -> str:
     """Non-negative spend over a count, the exact quotient rounded half up to cents."""
-    return money(f"{_nearest_whole_quotient(f'{spend} * 100', count)} * 0.01")
+    cents = _half_up(f"try_cast({spend} * 200 AS bigint)", f"({spend} * 200)", count)
+    return money(f"{cents} * 0.01")
 
 
 def click_through_pct(clicks: str, impressions: str) -> str:
     """Clicks per hundred impressions, the exact quotient rounded half up to 4 places."""
-    millionths = _nearest_whole_quotient(f"CAST({clicks} AS decimal(20,0)) * 1000000", impressions)
+    doubled = f"try_multiply({clicks}, 2000000L)"
+    millionths = _half_up(doubled, f"({clicks} * 2000000BD)", impressions)
     return f"CAST({millionths} * 0.0001 AS decimal(26,4))"
 
 

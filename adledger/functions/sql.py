@@ -11,7 +11,8 @@ def literal(value: str | int | date | datetime) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would expand ${...} even between quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
         return f"'{escaped}'"
     return str(value)
 
@@ -27,10 +28,18 @@ def one_of(value: str, allowed: Iterable[str | int]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def _anchored(pattern: str) -> str:
+    return literal(rf"\A(?:{pattern})\z")
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text``, even a final line break, matches a regular expression."""
-    anchored = literal(rf"\A(?:{pattern})\z")
-    return f"({text} RLIKE {anchored})"
+    return f"({text} RLIKE {_anchored(pattern)})"
+
+
+def matching_or_empty(text: str, pattern: str) -> str:
+    """``text`` if the whole of it matches a regular expression, else empty text."""
+    return f"regexp_extract({text}, {_anchored(pattern)}, 0)"
 
 
 def evaluated_once(value: str) -> str:

@@ -3,8 +3,7 @@
 ``leads`` are staged leads with their credit (``source_type``, ``platform``) and ``office``.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -31,6 +30,11 @@ def with_outcome(leads: DataFrame, contracts: DataFrame) -> DataFrame:
     return derive(lookup(leads, signers.distinct(), ["lead_id"]), signed="signed IS NOT NULL")
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024)
+    return hasher.transform(rows)
+
+
 def train(leads: DataFrame, path: str) -> None:
     """Fit a logistic regression to leads with their outcome, and store it at the new ``path``.
 
@@ -39,14 +43,11 @@ def train(leads: DataFrame, path: str) -> None:
     examples = derive(leads, **_FEATURES).selectExpr(*_FEATURES, "double(signed) AS label")
     # One blank example of each outcome keeps the fit defined when there is little or no history.
     prior = leads.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1024),
-        LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(union_all([examples, prior])).save(path)
+    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    regression.fit(_hashed(union_all([examples, prior]))).save(path)
 
 
 def score(leads: DataFrame, path: str) -> DataFrame:
     """Add each lead's ``score`` from 0 to 1, by the model stored at ``path``."""
-    scored = PipelineModel.load(path).transform(derive(leads, **_FEATURES))
+    scored = LogisticRegressionModel.load(path).transform(_hashed(derive(leads, **_FEATURES)))
     return scored.select(*leads.columns, vector_to_array(scored["probability"])[1].alias("score"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.times import utc_date
 from adledger.operators.relational import (
+    broadcast_if_fits,
     broadcast_if_small,
+    byte_size,
     derive,
     lookup,
     newest,
@@ -27,7 +29,7 @@ from adledger.operators.spend import (
     with_office,
     with_ratios,
 )
-from adledger.session import materialize
+from adledger.session import materialize, materialize_measuring
 from adledger.settings import LOOKBACK_DAYS
 
 BATCH = ("platform", "account_id", "extracted_at")
@@ -64,16 +66,24 @@ def judge_batches(totals: DataFrame) -> DataFrame:
     return derive(batches, accepted="rows_invalid + rows_over_clicked + conflicting_keys = 0")
 
 
-def without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop every row of a rejected batch. The join is against the few rejected ones."""
-    rejected = broadcast_if_small(verdicts.where("NOT accepted").selectExpr(*BATCH))
-    return without_key_in(rows, rejected, BATCH)
+class Gate:
+    """Judges the batches of some validated records once, and lets only the accepted ones pass."""
 
+    def __init__(self, validated: DataFrame):
+        self._totals = materialize(batch_totals(validated))
+        self.verdicts, found = materialize_measuring(
+            judge_batches(self._totals), rejected="count_if(NOT accepted)", bytes=byte_size(BATCH)
+        )
+        self.rejected_count = found["rejected"]
+        self._rejected = broadcast_if_fits(self.verdicts.where("NOT accepted"), found["bytes"])
 
-def accepted_totals(validated: DataFrame) -> DataFrame:
-    """Every statement that an accepted batch made about a fact key: one row per batch and key."""
-    totals = materialize(batch_totals(validated))
-    return without_rejected(totals, judge_batches(totals))
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to no rejected batch."""
+        return without_key_in(rows, self._rejected, BATCH)
+
+    def statements(self) -> DataFrame:
+        """What the accepted batches state: the totals of each batch and fact key."""
+        return self.admit(self._totals)
 
 
 def newest_valid_batches(validated: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from adledger.operators.relational import lookup, summarize
+from adledger.operators.relational import broadcast_if_small, lookup, summarize
 from adledger.session import materialize, materialize_measuring
 
 # Once the graph is measured to have no more edges than this, a single task finishes it.
@@ -38,19 +38,22 @@ def connected_components(
     Edges from a node to itself are ignored.
     """
     contractions = []
-    edges, remaining = _simplified(edges)
+    edges, remaining = _counted(edges)
     while remaining > edges_per_task:
         if len(contractions) == max_passes:
             raise NotConverged(f"{remaining} edges remain after {max_passes} passes")
         merges = materialize(_least_neighbours(edges))
         contractions.append(merges)
-        edges, remaining = _simplified(relabel(relabel(edges, "a", merges), "b", merges))
+        merged = relabel(relabel(edges, "a", merges), "b", merges)
+        edges, remaining = _counted(
+            merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
     for merges in reversed(contractions):
-        labels = relabel(merges, "component", materialize(labels))
-    return materialize(labels)
+        labels = relabel(merges, "component", broadcast_if_small(labels))
+    return broadcast_if_small(labels)
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -61,10 +64,9 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     )
 
 
-def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
-    unique = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    unique, size = materialize_measuring(unique, edges="count(*)")
-    return unique, size["edges"]
+def _counted(edges: DataFrame) -> tuple[DataFrame, int]:
+    edges, size = materialize_measuring(edges.where("a != b"), edges="count(*)")
+    return edges, size["edges"]
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

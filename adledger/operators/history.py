@@ -36,7 +36,8 @@ def versions(statements: DataFrame, key: str, since: str, value: str) -> DataFra
     in_key = f"PARTITION BY {key} ORDER BY valid_from"
     edges = derive(
         stays.where(at_edge),
-        _opens=f"row_number() OVER ({in_key}) = 1 OR NOT lag({value}) OVER ({in_key}) <=> {value}",
+        _opens=f"""NOT _first OR row_number() OVER ({in_key}) = 1
+                   OR NOT lag({value}) OVER ({in_key}) <=> {value}""",
         _ends=f"""coalesce(valid_to, IF(lead({value}) OVER ({in_key}) <=> {value},
                                         NULL, lead(valid_from) OVER ({in_key})))""",
     )

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from adledger.functions import contacts
 from adledger.operators.relational import (
     derive,
+    first_rows,
     lookup,
     newest,
-    summarize,
     union_all,
     without_key_in,
 )
@@ -56,7 +56,8 @@ def campaigns_by_name(ads: DataFrame) -> DataFrame:
     """The ``campaign`` behind each name; of several, the one with the least platform and id."""
     columns = ("campaign_name", "platform", "campaign_id")
     names = ads.where("campaign_id IS NOT NULL").selectExpr(*columns).distinct()
-    return summarize(names, ["campaign_name"], campaign="min(struct(platform, campaign_id))")
+    first = first_rows(names, ["campaign_name"], "platform, campaign_id", 1, "rank")
+    return first.selectExpr("campaign_name", "struct(platform, campaign_id) AS campaign")
 
 
 def attribute(leads: DataFrame, platform_leads: DataFrame, ads: DataFrame) -> DataFrame:

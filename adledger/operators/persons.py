@@ -16,8 +16,8 @@ IDENTITY_COLUMNS = ("lead_id", "created_at", "phone", "email")
 def _with_person_label(leads: DataFrame, edges_per_task: int) -> DataFrame:
     # Leads are never paired with each other. Each email is represented by the least phone seen
     # with it, so the graph has an edge only where one email bridges two different phones.
-    bridges = leads.selectExpr("email", "phone")
-    anchors = summarize(bridges, ["email"], _anchor="min(phone)")
+    emails = summarize(leads, ["email"], _anchor="min(phone)", holders="count(*)")
+    anchors = emails.where("holders > 1").drop("holders")
     label = "coalesce(phone, _anchor, concat('email ', email), concat('lead ', lead_id))"
     anchored = materialize(derive(lookup(leads, anchors, ["email"]), _person=label))
     edges = anchored.selectExpr("phone AS a", "_anchor AS b")

@@ -67,14 +67,32 @@ def without_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
     return _join(rows, other.selectExpr(*key), key, "left_anti")
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def byte_size(columns: Sequence[str]) -> str:
+    """A SQL aggregate for about how much memory some columns of all rows take."""
+    return f"coalesce(sum(octet_length(string(struct({', '.join(columns)}))) + 32), 0)"
+
+
+def broadcast_if_fits(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark one side of a join for broadcast if its :func:`byte_size` is within the limit."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Materialize one side of a join, and mark it for broadcast only if it measures small.
 
     Knowing the size before the join is planned spares the other side its shuffle.
     """
-    row = f"string(struct({', '.join(table.columns)}))"
-    table, size = materialize_measuring(table, bytes=f"coalesce(sum(octet_length({row}) + 32), 0)")
-    return F.broadcast(table) if size["bytes"] <= max_bytes else table
+    table, size = materialize_measuring(table, bytes=byte_size(table.columns))
+    return broadcast_if_fits(table, size["bytes"])
+
+
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write by ``key``: a small key in one task, a large one over many.
+
+    Starting from many partitions keeps large keys apart; Spark merges the small ones again.
+    """
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
+    return rows.hint("rebalance", partitions, *key)
 
 
 def add_up(key: Sequence[str], *sources: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ once and merged afterwards. Models read each other only by their published names
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,7 @@ from adledger.plans.quality import QualityReport, check_ad_models
 from adledger.plans.spend_fact import SpendFact
 from adledger.reports.acquisition import cpl_daily
 from adledger.reports.spend import office_monthly
-from adledger.session import concurrently, materialize
+from adledger.session import materialize, side_by_side
 from adledger.sources.warehouse import LAYOUTS, Warehouse
 
 SOURCES = ("raw_ads", "crm_leads", "platform_leads", "counselor_history", "crm_contracts")
@@ -101,8 +102,7 @@ def build_models(
     while waiting:
         unbuilt = {model.name for model in waiting}
         ready = [model for model in waiting if unbuilt.isdisjoint(model.reads)]
-        for outcome in concurrently(spark, build, ready):
-            outcome.result()
+        side_by_side(spark, *(partial(build, model) for model in ready))
         waiting = [model for model in waiting if model not in ready]
 
     fact = spark.table(SPEND_FACT.name) if SPEND_FACT in SELECTIONS[select] else None

@@ -11,7 +11,7 @@ from adledger.operators.leads import EXPORT_ORDER, current_leads
 from adledger.operators.persons import assign_persons, leads_affected_by
 from adledger.operators.relational import newest, with_key_in
 from adledger.plans.run_log import logged_run
-from adledger.session import materialize, materialize_measuring
+from adledger.session import materialize, side_by_side
 from adledger.settings import CRM
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
@@ -33,25 +33,25 @@ def load_leads(
     and deleted. Only the persons concerned are regrouped. Credit is derived anew for everyone,
     since forms arrive late and transfers get backdated, and only changed months are written.
     """
+    exports = exports.where(in_period("exported_at", since, until))
+    archive, persons = warehouse.table("crm_exports"), warehouse.table("crm_lead_persons")
     with logged_run(warehouse, "crm_daily", CRM, as_of) as run:
-        exports, size = materialize_measuring(
-            exports.where(in_period("exported_at", since, until)), rows="count(*)"
+        run.rows_extracted, *_ = side_by_side(
+            warehouse.spark,
+            exports.count,
+            lambda: archive.append_missing(exports, ["export_id"]),
+            lambda: _regroup(persons, current_leads(exports)),
         )
-        run.rows_extracted = size["rows"]
-        warehouse.table("crm_exports").append_missing(exports, ["export_id"])
-
-        persons = warehouse.table("crm_lead_persons")
-        _regroup(persons, current_leads(exports))
         survivors = persons.read().where("is_survivor")
         warehouse.table("fct_leads").sync(lead_fact(survivors, platform_leads, ads, stays))
         run.rows_loaded = run.rows_extracted
 
 
-def _regroup(persons: Table, changed: DataFrame) -> None:
-    leads = materialize(changed)
+def _regroup(persons: Table, leads: DataFrame) -> None:
     if persons.exists():
-        affected = leads_affected_by(leads, persons.read()).selectExpr(*leads.columns)
-        leads = materialize(newest(leads.unionByName(affected), ["lead_id"], EXPORT_ORDER))
+        changed = materialize(leads)
+        affected = leads_affected_by(changed, persons.read()).selectExpr(*changed.columns)
+        leads = materialize(newest(changed.unionByName(affected), ["lead_id"], EXPORT_ORDER))
     persons.upsert(assign_persons(leads), ["lead_id"])
 
 

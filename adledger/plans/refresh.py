@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.sql import literal
 from adledger.functions.times import on_days
-from adledger.operators.batches import (
-    BATCH,
-    batch_totals,
-    drop_late_by_run_day,
-    judge_batches,
-    newest_valid_batches,
-    without_rejected,
-)
+from adledger.operators.batches import BATCH, Gate, drop_late_by_run_day, newest_valid_batches
 from adledger.operators.checks import STAGING_CHECKS, Check, accepted_values, run_checks
 from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platform
 from adledger.operators.records import validate, validate_all
@@ -25,7 +18,7 @@ from adledger.operators.spend import stage_ads
 from adledger.plans.quality import QualityReport, evaluate
 from adledger.plans.run_log import Run, batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
-from adledger.session import concurrently, materialize, materialize_measuring, observed
+from adledger.session import concurrently, materialize, observed
 from adledger.settings import LOOKBACK_DAYS
 from adledger.sources.warehouse import Warehouse
 
@@ -43,8 +36,7 @@ class RefreshFailed(RuntimeError):
 @dataclass(frozen=True)
 class _StagedPlatform:
     name: str
-    totals: DataFrame
-    verdicts: DataFrame
+    gate: Gate
     tests: QualityReport
 
     @property
@@ -96,14 +88,13 @@ def refresh(
 
     def stage(platform: Platform) -> _StagedPlatform:
         typed = _typed_records(records, platform)
-        totals = materialize(batch_totals(typed))
-        verdicts = materialize(judge_batches(totals))
-        _overwrite_staging(warehouse, platform, without_rejected(typed, verdicts), as_of)
+        gate = Gate(typed)
+        _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
         own_name = accepted_values("platform", [platform.name])
         checks = {check.name: check for check in (*STAGING_CHECKS, own_name, *extra_checks)}
         model = stage_ads(warehouse.staging(platform.name).read())
         tests = evaluate(run_checks(model, f"stg_{platform.name}_ads", [*checks.values()], as_of))
-        return _StagedPlatform(platform.name, without_rejected(totals, verdicts), verdicts, tests)
+        return _StagedPlatform(platform.name, gate, tests)
 
     staged, reasons = [], {}
     for platform, outcome in zip(platforms, concurrently(warehouse.spark, stage, platforms)):
@@ -127,7 +118,7 @@ def _load_staged(
     reports = [platform.tests for platform in staged]
     if ready := [platform for platform in staged if not platform.held_back]:
         fact = SpendFact(warehouse)
-        totals = union_all(platform.totals for platform in ready)
+        totals = union_all(platform.gate.statements() for platform in ready)
         try:
             changed = fact.merge_batches(drop_late_by_run_day(totals, fact.marks(), lookback_days))
         except Exception as error:
@@ -135,7 +126,7 @@ def _load_staged(
                 Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
             raise
         reports.append(fact.check(as_of, changed))
-    runs = (batch_runs(platform.verdicts, "daily", platform.held_back) for platform in staged)
+    runs = (batch_runs(platform.gate.verdicts, "daily", platform.held_back) for platform in staged)
     record_runs(warehouse, union_all(runs))
     return sum(reports[1:], reports[0]).store(warehouse)
 
@@ -153,16 +144,11 @@ def replay(
     are merged in and never override newer ones. Returns the verdicts of the rejected batches.
     """
     records = records.where(on_days("extracted_at", first_day, last_day))
-    totals = materialize(batch_totals(validate_all(records, platforms)))
-    rejected, found = materialize_measuring(
-        judge_batches(totals).where("NOT accepted"), batches="count(*)"
-    )
-    if found["batches"]:
-        log.warning("The replay rejected %d batches", found["batches"])
-
-    fact, accepted = SpendFact(warehouse), without_rejected(totals, rejected)
+    gate = Gate(validate_all(records, platforms))
+    if gate.rejected_count:
+        log.warning("The replay rejected %d batches", gate.rejected_count)
     if first_day or last_day:
-        fact.merge_batches(accepted)
+        SpendFact(warehouse).merge_batches(gate.statements())
     else:
-        fact.rebuild(accepted, [platform.name for platform in platforms])
-    return rejected
+        SpendFact(warehouse).rebuild(gate.statements(), [platform.name for platform in platforms])
+    return gate.verdicts.where("NOT accepted")

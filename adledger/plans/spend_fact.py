@@ -17,6 +17,8 @@ from adledger.operators.relational import derive
 from adledger.operators.spend import FACT_KEY, drop_late, high_water_marks, spend_fact
 from adledger.plans.quality import QualityReport, evaluate
 from adledger.settings import LOOKBACK_DAYS
+from adledger.sources.files import Folder
+from adledger.sources.tables import UNDATED
 from adledger.sources.warehouse import Warehouse
 
 
@@ -34,8 +36,12 @@ class SpendFact:
         """The high-water marks, read from each platform's latest month; None before any load."""
         if not self.table.exists():
             return None
-        dated = [name for name in self.table.partitions() if "=undated/" not in name]
-        latest = {name.rpartition("/")[2]: name for name in dated}
+        latest = {}
+        for name, path in reversed(self.table.partitions().items()):
+            month, feed = name.split("/")
+            is_candidate = feed not in latest and not month.endswith(UNDATED)
+            if is_candidate and Folder(self.table.spark, path).size() > 0:
+                latest[feed] = name
         return high_water_marks(self.read(set(latest.values())), lookback_days)
 
     def upsert(self, fact_rows: DataFrame) -> set[str]:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators.batches import accepted_totals, batch_totals, judge_batches
+from adledger.operators.batches import Gate, batch_totals, judge_batches
 from adledger.operators.counselors import postings
 from adledger.operators.crm_facts import lead_fact, signed_contracts
 from adledger.operators.leads import attribute, stage_leads
@@ -13,7 +13,7 @@ from adledger.operators.persons import assign_persons, surviving_leads
 from adledger.operators.records import validate
 from adledger.operators.spend import spend_fact, stage_ads, with_office
 from adledger.session import materialize
-from adledger.sources.inputs import read_for_parsing, read_input, stream_input
+from adledger.sources.inputs import read_input, spread_for_parsing, stream_input
 from adledger.sources.paging import with_prefixed_accounts
 
 # The time at which queries take the daily run to happen unless told otherwise.
@@ -38,11 +38,16 @@ class Inputs:
 
     def responses(self) -> DataFrame:
         """The recorded responses of the insights source."""
-        return with_prefixed_accounts(read_for_parsing(self.spark, self.data_dir, "api_responses"))
+        responses = spread_for_parsing(self.table("api_responses"), self.data_dir, "api_responses")
+        return with_prefixed_accounts(responses)
 
     def records(self) -> DataFrame:
         """The archived raw records of all platforms."""
-        return read_for_parsing(self.spark, self.data_dir, "archive_records")
+        return spread_for_parsing(self.table("archive_records"), self.data_dir, "archive_records")
+
+    def record_stream(self) -> DataFrame:
+        """The same records as a stream."""
+        return spread_for_parsing(self.stream("archive_records"), self.data_dir, "archive_records")
 
     def facebook_verdicts(self) -> DataFrame:
         """The verdict on each archived facebook batch."""
@@ -50,7 +55,7 @@ class Inputs:
 
     def facebook_statements(self) -> DataFrame:
         """What each accepted facebook batch says about each fact key."""
-        return accepted_totals(validate(self.records()))
+        return Gate(validate(self.records())).statements()
 
     def staged_ads(self, name: str = "raw_ads") -> DataFrame:
         """The staging model of a load."""

@@ -24,7 +24,7 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate facebook records as they land, keep the bad ones, and count faults per day."""
-    records, warehouse = Inputs(spark, data_dir).stream("archive_records"), Warehouse.empty(spark)
+    records, warehouse = Inputs(spark, data_dir).record_stream(), Warehouse.empty(spark)
     ads.watch_records(records, warehouse, [FACEBOOK]).awaitTermination()
     return ads.daily_outcomes(warehouse).drop("platform")
 

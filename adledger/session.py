@@ -1,5 +1,6 @@
 """The Spark session, the shared working folder, and cutting lineage safely."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    # A job runs many plans, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -70,3 +73,8 @@ def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list[F
     """
     with ThreadPoolExecutor() as pool:
         return [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once and return their results, raising once all have ended."""
+    return [outcome.result() for outcome in concurrently(spark, operator.call, steps)]

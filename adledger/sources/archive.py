@@ -17,7 +17,7 @@ from adledger.functions.identifiers import date_folders, folder_label
 from adledger.functions.sql import literal, one_of
 from adledger.functions.times import utc_date
 from adledger.operators.batches import BATCH
-from adledger.operators.relational import add_up, derive, summarize, without_key_in
+from adledger.operators.relational import add_up, clustered, derive, summarize, without_key_in
 from adledger.session import materialize, observed
 from adledger.settings import COMPACT_AFTER_DAYS
 from adledger.sources.files import Folder
@@ -82,6 +82,10 @@ class RawArchive:
         self._commit(parts)
         return parts
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been archived yet."""
+        return not self._commits.has("") or self._commits.size() == 0
+
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
         """The parts in use for a range of run dates."""
         committed = self._committed(first_day, last_day)
@@ -149,7 +153,7 @@ class RawArchive:
         ).selectExpr(*day, "originals = 0 AS compacted", "* EXCEPT (platform, run_date, originals)")
 
     def _committed(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
-        if not self._commits.has(""):
+        if self.is_empty():
             return []
         log = self.spark.read.json(self._commits.path, _COMMIT_SCHEMA, mode="FAILFAST")
         first, last = literal(first_day or date.min), literal(last_day or date.max)
@@ -158,7 +162,7 @@ class RawArchive:
     def _write(self, records: DataFrame, compression: str) -> list[Part]:
         write_id = uuid.uuid4().hex
         day = {"feed": _FEED, **date_folders(_RUN_DATE)}
-        spread = derive(records, **day, write=literal(write_id)).hint("rebalance", *day)
+        spread = clustered(derive(records, **day, write=literal(write_id)), list(day))
         spread, written = observed(spread, days=f"collect_set(concat(feed, ' ', {_RUN_DATE}))")
         spread.write.parquet(f"{self.root}/data", "append", [*day, "write"], compression)
         days = (entry.split() for entry in sorted(written.get["days"]))

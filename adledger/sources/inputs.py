@@ -54,15 +54,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON text, spread over all cores if its files are too small to occupy them.
+def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread an input of JSON text over all cores if its files are too small to occupy them.
 
     JSON compresses so well that a few megabytes hold seconds of parsing. Larger inputs already
     have enough splits and are not shuffled.
     """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    splits = Folder(spark, _path(data_dir, name)).size() / _LEAST_SPLIT_BYTES
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = Folder(rows.sparkSession, _path(data_dir, name)).size() / _LEAST_SPLIT_BYTES
     return rows.repartition(cores, rows.columns[0]) if splits < cores / 2 else rows
 
 

@@ -17,6 +17,9 @@ from adledger.functions.identifiers import folder_label
 from adledger.functions.sql import one_of
 from adledger.functions.times import utc_date
 from adledger.operators.relational import (
+    broadcast_if_fits,
+    byte_size,
+    clustered,
     derive,
     newest,
     summarize,
@@ -27,6 +30,8 @@ from adledger.operators.relational import (
 from adledger.session import materialize, materialize_measuring
 from adledger.sources.files import Folder
 
+UNDATED = "undated"
+
 _SCHEMA_FILE = "_schema.json"
 _JOURNAL = "_journal"
 
@@ -42,13 +47,13 @@ class Partitioning:
 
 def by_month(day: str) -> Partitioning:
     """A folder per month of a date, and one for the undated rows."""
-    return Partitioning("year_month", day, f"coalesce(date_format({day}, 'yyyy-MM'), 'undated')")
+    return Partitioning("year_month", day, f"coalesce(date_format({day}, 'yyyy-MM'), '{UNDATED}')")
 
 
 def by_utc(period: str, instant: str) -> Partitioning:
     """A folder per UTC ``year``, ``month`` or ``day`` of a timestamp."""
     pattern = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[period]
-    value = f"coalesce(date_format({utc_date(instant)}, '{pattern}'), 'undated')"
+    value = f"coalesce(date_format({utc_date(instant)}, '{pattern}'), '{UNDATED}')"
     return Partitioning(f"utc_{period}", instant, value)
 
 
@@ -97,12 +102,17 @@ class Table:
 
     def schema(self) -> StructType:
         """The stored columns."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been created at {self.path}")
         return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
 
-    def partitions(self) -> list[str]:
-        """All partitions, sorted."""
-        _, pending = self._pending()
-        return sorted({*self._partitions_in(self.folder), *pending})
+    def partitions(self) -> dict[str, str]:
+        """The folder that currently holds each partition, in order of their names."""
+        entry, pending = self._pending()
+        homes = {name: self.path for name in self._partitions_in(self.folder) if name not in pending}
+        if entry:
+            homes |= dict.fromkeys(self._partitions_in(entry), entry.path)
+        return {name: f"{homes[name]}/{name}" for name in sorted(homes)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
@@ -111,15 +121,11 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions without even listing the others' files."""
         schema = self.schema()
-        entry, pending = self._pending()
-        if partitions is None and entry is None:
-            paths = [self.path]
+        if partitions is not None:
+            paths = [path for name, path in self.partitions().items() if name in partitions]
         else:
-            homes = {p: self.path for p in self._partitions_in(self.folder) if p not in pending}
-            if entry:
-                homes |= dict.fromkeys(self._partitions_in(entry), entry.path)
-            wanted = homes if partitions is None else partitions
-            paths = [f"{home}/{name}" for name, home in homes.items() if name in wanted]
+            entry, _ = self._pending()
+            paths = self.partitions().values() if entry else [self.path]
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -136,7 +142,7 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not yet in their partition, so that a rerun adds nothing."""
         if self.exists():
-            rows, partitions = self._pinned(rows)
+            rows, _, partitions = self._pinned(rows, key)
             rows = without_key_in(rows, self.read(partitions), key)
         self.append(rows)
 
@@ -149,15 +155,15 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
             return set(self.partitions())
-        rows, partitions = self._pinned(self._admitted(rows))
+        rows, keys, partitions = self._pinned(self._admitted(rows), key)
         if any(level.column not in key for level in self.partition_by):
-            partitions |= self.partitions_of(with_key_in(self.read(), rows, key))
+            partitions |= self.partitions_of(with_key_in(self.read(), keys, key))
         stored = self.read(partitions)
         if version:
             both = union_all([stored, derive(rows, _incoming="true")])
             merged = newest(both, key, [*version, "_incoming"]).drop("_incoming")
         else:
-            merged = union_all([without_key_in(stored, rows, key), rows])
+            merged = union_all([without_key_in(stored, keys, key), rows])
         self._replace(partitions, merged)
         return partitions
 
@@ -189,16 +195,19 @@ class Table:
             self._apply(entry, pending)
         return rows.selectExpr(*stored.names)
 
-    def _pinned(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        rows, seen = materialize_measuring(rows, names=f"collect_set({self._partition_of_row})")
-        return rows, set(seen["names"])
+    def _pinned(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, set[str]]:
+        """The rows materialized, their keys ready to be joined, and their partitions."""
+        rows, seen = materialize_measuring(
+            rows, partitions=f"collect_set({self._partition_of_row})", key_bytes=byte_size(key)
+        )
+        keys = broadcast_if_fits(rows.selectExpr(*key), seen["key_bytes"])
+        return rows, keys, set(seen["partitions"])
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by:
             return rows
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         labelled = derive(rows, **{level.name: level.value for level in self.partition_by})
-        return labelled.hint("rebalance", *self._levels)
+        return clustered(labelled, self._levels)
 
     def _write(self, rows: DataFrame, path: str, mode: str, scope: str = "static") -> None:
         if order := [*self._levels, *self.sort_by]:
@@ -229,13 +238,12 @@ class Table:
 
     def _apply(self, entry: Folder, partitions: Collection[str]) -> None:
         schema = self.schema()
-        nothing = self.spark.read.schema(schema).parquet()
         for name in self._levels:
             schema = schema.add(name, "string")
         rows = self.spark.read.schema(schema).parquet(entry.path)
         self._write(rows, self.path, "overwrite", scope="dynamic")
         for emptied in set(partitions).difference(self._partitions_in(entry)):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+            self._write(rows.where("false"), f"{self.path}/{emptied}", "overwrite")
         self._mark(entry, "applied")
 
     def _mark(self, entry: Folder, state: str, text: str = "") -> None:

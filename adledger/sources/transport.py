@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from adledger.operators.platforms import FACEBOOK
 from adledger.session import materialize
 from adledger.settings import LOOKBACK_DAYS
 from adledger.sources.inputs import SCHEMAS
@@ -63,6 +64,14 @@ class HttpTransport:
             return UNREACHABLE, str(outage)
 
 
+def insights_transport(url: str, token: str, lookback_days: int = LOOKBACK_DAYS) -> HttpTransport:
+    """Asks the facebook insights source for the declared fields of every ad and day."""
+    # The source's parameters for one record per ad and day, in pages of the largest size.
+    parameters = {"level": "ad", "time_increment": 1, "limit": 500}
+    parameters["fields"] = ",".join(declared.path for declared in FACEBOOK.fields.values())
+    return HttpTransport(url, parameters, {"Authorization": f"Bearer {token}"}, lookback_days)
+
+
 def _member(document: object, *path: str) -> object:
     for name in path:
         document = document.get(name) if isinstance(document, dict) else None

@@ -1,18 +1,18 @@
 """Streams of raw ad records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.times import utc_date
-from adledger.operators.batches import BATCH, accepted_totals
+from adledger.operators.batches import BATCH, Gate
 from adledger.operators.platforms import ALL_PLATFORMS, Platform
 from adledger.operators.records import count_outcomes, validate_all
 from adledger.operators.relational import derive, summarize
 from adledger.plans.spend_fact import SpendFact
 from adledger.session import materialize
-from adledger.sources.archive import RawArchive, parts_in
+from adledger.sources.archive import Part, RawArchive, parts_in
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import start
 
@@ -29,12 +29,17 @@ def refresh_from_archive(
     batches. They may come in any order: the newest batch for each key wins.
     """
 
+    def load(parts: Iterable[Part]) -> None:
+        validated = validate_all(archive.read_parts(parts), platforms)
+        SpendFact(warehouse).merge_batches(Gate(validated).statements())
+
     def merge(commits: DataFrame, _: int) -> None:
         # A part that compaction has replaced is skipped, because its copy is announced too.
-        parts = set(parts_in(commits)).intersection(archive.parts())
-        validated = validate_all(archive.read_parts(parts), platforms)
-        SpendFact(warehouse).merge_batches(accepted_totals(validated))
+        load(set(parts_in(commits)).intersection(archive.parts()))
 
+    if archive.is_empty():
+        # Readers then find an empty fact rather than none.
+        load([])
     return start(archive.commit_stream(), merge, warehouse.progress("refresh"), every)
 
 
