@@ -190,7 +190,7 @@ def _options() -> dict[str, dict]:
         "last_day": dict(type=date.fromisoformat, help="last run date; default: the latest"),
         "since": dict(type=_instant, help="start of the period, included"),
         "until": dict(type=_instant, help="end of the period, left out"),
-        "as_of": dict(type=_instant, default=datetime.now(UTC), help="time of the run; default: now"),
+        "as_of": dict(type=_instant, default=datetime.now(UTC), help="run time; default: now"),
         "lookback_days": dict(type=int, default=LOOKBACK_DAYS, help="days that may be restated"),
         "load": dict(choices=("raw_ads", "raw_ads_next"), default="raw_ads"),
         "select": dict(choices=models.SELECTIONS, default="all"),

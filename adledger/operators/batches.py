@@ -67,23 +67,31 @@ def judge_batches(totals: DataFrame) -> DataFrame:
 
 
 class Gate:
-    """Judges the batches of some validated records once, and lets only the accepted ones pass."""
+    """Judges the batches behind some :func:`batch_totals` once, and lets the accepted ones pass."""
 
-    def __init__(self, validated: DataFrame):
-        self._totals = materialize(batch_totals(validated))
+    def __init__(self, totals: DataFrame):
         self.verdicts, found = materialize_measuring(
-            judge_batches(self._totals), rejected="count_if(NOT accepted)", bytes=byte_size(BATCH)
+            judge_batches(totals), rejected="count_if(NOT accepted)", bytes=byte_size(BATCH)
         )
+        self.rejected = self.verdicts.where("NOT accepted")
         self.rejected_count = found["rejected"]
-        self._rejected = broadcast_if_fits(self.verdicts.where("NOT accepted"), found["bytes"])
+        self._barred = broadcast_if_fits(self.rejected.selectExpr(*BATCH), found["bytes"])
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows that belong to no rejected batch."""
-        return without_key_in(rows, self._rejected, BATCH)
+        return without_key_in(rows, self._barred, BATCH)
 
-    def statements(self) -> DataFrame:
-        """What the accepted batches state: the totals of each batch and fact key."""
-        return self.admit(self._totals)
+
+def accepted_statements(validated: DataFrame) -> tuple[DataFrame, Gate]:
+    """What the accepted batches state, one row per batch and fact key, and the gate they passed."""
+    totals = materialize(batch_totals(validated))
+    gate = Gate(totals)
+    return gate.admit(totals), gate
+
+
+def staged_statements(staged: DataFrame) -> DataFrame:
+    """What the batches in a staging table state, one row per batch and fact key."""
+    return summarize(clean_ads(staged), [*BATCH_ORDER, *FACT_GRAIN], **METRIC_SUMS)
 
 
 def newest_valid_batches(validated: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def _walk_in_place(links: DataFrame, group: Sequence[str]) -> DataFrame:
         "int(array_position(transform(nodes, node -> node IS NULL), true)) AS start",
         "transform(links, link -> int(coalesce(array_position(nodes, link.next_node), 0))) AS hops",
     )
-    path = """aggregate(hops, array(start), (path, hop) -> IF(
-        element_at(path, -1) = 0, path, array_append(path, element_at(hops, element_at(path, -1)))))"""
+    here = "element_at(path, -1)"
+    one_step = f"IF({here} = 0, path, array_append(path, element_at(hops, {here})))"
+    path = f"aggregate(hops, array(start), (path, hop) -> {one_step})"
     visited = f"transform(array_remove(array_distinct({path}), 0), at -> element_at(links, at))"
     return indexed.selectExpr(*group, f"posexplode({visited}) AS (at, link)").selectExpr(
         *group, "link.*", "at + 1 AS step"

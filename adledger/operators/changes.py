@@ -25,26 +25,19 @@ def keyed_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     )
 
 
-def successive_changes(states: Sequence[DataFrame], totals: Sequence[str] = ()) -> DataFrame:
-    """For each state after the first: its size and totals, and the rows it added and removed.
+def successive_changes(states: Sequence[DataFrame]) -> DataFrame:
+    """For each state after the first, numbered in ``state_no``, the rows it added and removed.
 
     Rows are compared on all columns, null equal to null and repeats counted. All states share one
-    shuffle. ``state_no`` counts from 1.
+    shuffle.
     """
     numbered = union_all(derive(state, _state=str(no)) for no, state in enumerate(states))
     copies = {f"_in_{no}": f"count_if(_state = {no})" for no in range(len(states))}
-    distinct_rows = summarize(numbered, states[0].columns, **copies)
-
-    def figures(no: int) -> str:
-        now, earlier = f"_in_{no}", f"_in_{no - 1}"
-        terms = {
-            "row_count": now,
-            **{column: f"{column} * int({now})" for column in totals},
-            "rows_added": f"greatest({now} - {earlier}, 0)",
-            "rows_removed": f"greatest({earlier} - {now}, 0)",
-        }
-        sums = ", ".join(f"'{name}', coalesce(sum({term}), 0)" for name, term in terms.items())
-        return f"named_struct('state_no', {no}, {sums})"
-
-    each_state = ", ".join(figures(no) for no in range(1, len(states)))
-    return distinct_rows.selectExpr(f"inline(array({each_state}))")
+
+    def surplus(of: int, over: int) -> str:
+        return f"coalesce(sum(greatest(_in_{of} - _in_{over}, 0)), 0)"
+
+    steps = [f"{no}, {surplus(no, no - 1)}, {surplus(no - 1, no)}" for no in range(1, len(states))]
+    return summarize(numbered, states[0].columns, **copies).selectExpr(
+        f"stack({len(steps)}, {', '.join(steps)}) AS (state_no, rows_added, rows_removed)"
+    )

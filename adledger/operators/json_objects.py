@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from adledger.functions.sql import evaluated_once
+from adledger.session import set_default
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -16,7 +17,7 @@ def parse_json(rows: DataFrame, text: str, data_type: str, into: str) -> DataFra
     text is parsed inside a wrapper, whose end is reached only if the text is one complete value.
     """
     # JSON lets a name occur twice in an object; the last one counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = f"""concat('{{"found":[', {text}, '],"complete":true}}')"""
     wrapper = f"from_json({wrapped}, 'found array<{data_type}>, complete boolean', {_STRICT})"
     value = "IF(_wrapper.complete AND size(_wrapper.found) = 1, _wrapper.found[0], NULL)"

@@ -32,9 +32,10 @@ def current_leads(exports: DataFrame) -> DataFrame:
 
     The CRM renamed ``phone_number`` to ``phone``, so either field is accepted.
     """
+    phones = map(contacts.phone_digits, ["phone", "phone_number"])
     return derive(
         newest(exports, ["lead_id"], EXPORT_ORDER),
-        phone=f"coalesce({contacts.phone_digits('phone')}, {contacts.phone_digits('phone_number')})",
+        phone=f"coalesce({', '.join(phones)})",
         email=contacts.normal_email("email"),
         fb_lead_id=contacts.trimmed("fb_lead_id"),
         landing_url=contacts.trimmed("landing_url"),

@@ -7,7 +7,14 @@ The person's earliest lead survives, and its ``lead_id`` is the ``person_id``.
 from pyspark.sql import DataFrame
 
 from adledger.operators.components import EDGES_PER_TASK, connected_components, relabel
-from adledger.operators.relational import derive, lookup, summarize, union_all, with_key_in
+from adledger.operators.relational import (
+    broadcast_if_small,
+    derive,
+    lookup,
+    summarize,
+    union_all,
+    with_key_in,
+)
 from adledger.session import materialize
 
 IDENTITY_COLUMNS = ("lead_id", "created_at", "phone", "email")
@@ -53,6 +60,16 @@ def surviving_leads(leads: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     return persons.selectExpr(*(f"survivor.{column}" for column in leads.columns), "lead_count")
 
 
+def without_contacts(leads: DataFrame, ignored: DataFrame) -> DataFrame:
+    """Blank each ``contact`` listed with its ``contact_type``, so that it links nobody."""
+    ignored = broadcast_if_small(ignored)
+    for kind in ("phone", "email"):
+        listed = ignored.where(f"contact_type = '{kind}'")
+        marked = lookup(leads, listed.selectExpr(f"contact AS {kind}", "true AS _listed"), [kind])
+        leads = derive(marked, **{kind: f"IF(_listed, NULL, {kind})"}).drop("_listed")
+    return leads
+
+
 def leads_affected_by(changed: DataFrame, assigned: DataFrame) -> DataFrame:
     """All ``assigned`` leads of the persons that new or edited leads could join or split.
 

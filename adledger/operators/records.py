@@ -63,6 +63,21 @@ def count_outcomes(validated: DataFrame, by: Sequence[str]) -> DataFrame:
     return summarize(validated.selectExpr(*by, outcome), [*by, "outcome"], records="count(*)")
 
 
+def fault_history(validated: DataFrame) -> DataFrame:
+    """Per platform and broken ``field``: its records, and the first and last batch they came in.
+
+    A field that fails in many records from one batch on was probably renamed by the platform.
+    """
+    faults = validated.where("NOT is_valid").selectExpr("*", "explode(split(errors, ',')) AS field")
+    return summarize(
+        faults,
+        ["platform", "field"],
+        records="count(*)",
+        first_seen_at="min(extracted_at)",
+        last_seen_at="max(extracted_at)",
+    )
+
+
 def resolve_leads(records: DataFrame) -> DataFrame:
     """Read the lead count of each facebook record that is a JSON object, in two ways.
 

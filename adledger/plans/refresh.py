@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.sql import literal
 from adledger.functions.times import on_days
-from adledger.operators.batches import BATCH, Gate, drop_late_by_run_day, newest_valid_batches
+from adledger.operators.batches import (
+    BATCH,
+    Gate,
+    accepted_statements,
+    batch_totals,
+    drop_late_by_run_day,
+    newest_valid_batches,
+    staged_statements,
+)
 from adledger.operators.checks import STAGING_CHECKS, Check, accepted_values, run_checks
 from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platform
 from adledger.operators.records import validate, validate_all
@@ -36,7 +44,8 @@ class RefreshFailed(RuntimeError):
 @dataclass(frozen=True)
 class _StagedPlatform:
     name: str
-    gate: Gate
+    verdicts: DataFrame
+    rows: DataFrame
     tests: QualityReport
 
     @property
@@ -88,13 +97,13 @@ def refresh(
 
     def stage(platform: Platform) -> _StagedPlatform:
         typed = _typed_records(records, platform)
-        gate = Gate(typed)
+        gate = Gate(batch_totals(typed))
         _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
         own_name = accepted_values("platform", [platform.name])
         checks = {check.name: check for check in (*STAGING_CHECKS, own_name, *extra_checks)}
-        model = stage_ads(warehouse.staging(platform.name).read())
-        tests = evaluate(run_checks(model, f"stg_{platform.name}_ads", [*checks.values()], as_of))
-        return _StagedPlatform(platform.name, gate, tests)
+        rows, model = warehouse.staging(platform.name).read(), f"stg_{platform.name}_ads"
+        tests = evaluate(run_checks(stage_ads(rows), model, [*checks.values()], as_of))
+        return _StagedPlatform(platform.name, gate.verdicts, rows, tests)
 
     staged, reasons = [], {}
     for platform, outcome in zip(platforms, concurrently(warehouse.spark, stage, platforms)):
@@ -118,15 +127,16 @@ def _load_staged(
     reports = [platform.tests for platform in staged]
     if ready := [platform for platform in staged if not platform.held_back]:
         fact = SpendFact(warehouse)
-        totals = union_all(platform.gate.statements() for platform in ready)
+        rows = union_all(platform.rows for platform in ready)
         try:
-            changed = fact.merge_batches(drop_late_by_run_day(totals, fact.marks(), lookback_days))
+            in_time = drop_late_by_run_day(rows, fact.marks(), lookback_days)
+            changed = fact.merge_batches(staged_statements(in_time))
         except Exception as error:
             for platform in ready:
                 Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
             raise
         reports.append(fact.check(as_of, changed))
-    runs = (batch_runs(platform.gate.verdicts, "daily", platform.held_back) for platform in staged)
+    runs = (batch_runs(platform.verdicts, "daily", platform.held_back) for platform in staged)
     record_runs(warehouse, union_all(runs))
     return sum(reports[1:], reports[0]).store(warehouse)
 
@@ -144,11 +154,11 @@ def replay(
     are merged in and never override newer ones. Returns the verdicts of the rejected batches.
     """
     records = records.where(on_days("extracted_at", first_day, last_day))
-    gate = Gate(validate_all(records, platforms))
+    statements, gate = accepted_statements(validate_all(records, platforms))
     if gate.rejected_count:
         log.warning("The replay rejected %d batches", gate.rejected_count)
     if first_day or last_day:
-        SpendFact(warehouse).merge_batches(gate.statements())
+        SpendFact(warehouse).merge_batches(statements)
     else:
-        SpendFact(warehouse).rebuild(gate.statements(), [platform.name for platform in platforms])
-    return gate.verdicts.where("NOT accepted")
+        SpendFact(warehouse).rebuild(statements, [platform.name for platform in platforms])
+    return gate.rejected

@@ -58,5 +58,5 @@ def extract_and_archive(
 
 
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's daily calls, how many were throttled, and its busiest hour against the quota."""
+    """Each account's daily calls and throttled ones, and its busiest hour against the quota."""
     return quota_usage(classify(Inputs(spark, data_dir).responses()))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators.batches import Gate, batch_totals, judge_batches
+from adledger.operators.batches import accepted_statements, batch_totals, judge_batches
 from adledger.operators.counselors import postings
 from adledger.operators.crm_facts import lead_fact, signed_contracts
 from adledger.operators.leads import attribute, stage_leads
@@ -55,7 +55,8 @@ class Inputs:
 
     def facebook_statements(self) -> DataFrame:
         """What each accepted facebook batch says about each fact key."""
-        return Gate(validate(self.records())).statements()
+        statements, _ = accepted_statements(validate(self.records()))
+        return statements
 
     def staged_ads(self, name: str = "raw_ads") -> DataFrame:
         """The staging model of a load."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adledger.functions.sql import literal
 from adledger.operators.checks import STAGING_CHECKS, failing_rows
 from adledger.operators.relational import derive, union_all
-from adledger.operators.spend import METRICS
+from adledger.operators.spend import METRICS, resolve_offices
 from adledger.plans.quality import check_ad_models
 from adledger.queries.inputs import AS_OF, Inputs
 from adledger.reports import data_quality, operations
@@ -69,6 +69,18 @@ def unknown_office_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.unknown_office_share(Inputs(spark, data_dir).spend_fact())
 
 
+def check_repeated_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much ad days that were loaded more than once overstate each platform's month."""
+    return data_quality.repeated_ads(Inputs(spark, data_dir).table("raw_ads"))
+
+
+def unmapped_ad_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for the ad set map: each ad set whose spend no office is charged with."""
+    inputs = Inputs(spark, data_dir)
+    resolved = resolve_offices(inputs.spend(), inputs.table("ad_set_offices"))
+    return data_quality.unmapped_ad_sets(resolved)
+
+
 def last_updated(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """When each job last ran and last succeeded, and whether its data is stale."""
     return operations.last_updated(Inputs(spark, data_dir).table("run_history"), as_of)

@@ -1,20 +1,21 @@
 """Queries that build, merge and export the spend models from loaded ad rows."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.functions.ratios import money
+from adledger.functions.ratios import total_money
 from adledger.functions.sql import literal
 from adledger.operators import campaigns, spend
 from adledger.operators.changes import successive_changes
 from adledger.operators.checks import STAGING_CHECKS, run_checks
-from adledger.operators.relational import derive, summarize, union_all
+from adledger.operators.relational import summarize, union_all
 from adledger.plans.build import SELECTIONS, SOURCES, build_models
 from adledger.plans.quality import evaluate
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.inputs import AS_OF, ONE_DAY, Inputs
-from adledger.session import materialize, new_folder
+from adledger.session import materialize, new_folder, side_by_side
 from adledger.settings import LOOKBACK_DAYS
 from adledger.sources.database import Database
 from adledger.sources.exports import export_months, list_months
@@ -57,15 +58,30 @@ def fact_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def idempotent_rerun(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, runs: int = 3
 ) -> DataFrame:
-    """Merge the same load several times, and show what each run did to the stored fact."""
+    """Merge the same load several times, and show what each run did to the stored fact.
+
+    Totals cover the whole table. Rows are compared in the partitions that the load can reach.
+    """
     inputs = Inputs(spark, data_dir)
-    fact = first_load(inputs, as_of - ONE_DAY)
-    states = [materialize(fact.read().drop("updated_at"))]
-    for _ in range(runs):
-        fact.merge_load(inputs.staged_ads("raw_ads_next"), as_of)
-        states.append(materialize(fact.read().drop("updated_at")))
-    changes = successive_changes(states, totals=["spend", "leads"])
-    return derive(changes, spend=money("spend")).withColumnRenamed("state_no", "run_no")
+    fact, load = first_load(inputs, as_of - ONE_DAY), inputs.staged_ads("raw_ads_next")
+    in_reach = fact.table.partitions_of(load)
+
+    def snapshot() -> DataFrame:
+        return materialize(fact.read(in_reach).drop("updated_at"))
+
+    def measure(run_no: int) -> DataFrame:
+        sums = (f"{total_money('spend')} AS spend", "coalesce(sum(leads), 0) AS leads")
+        totals = fact.read().selectExpr(f"{run_no} AS run_no", "count(*) AS row_count", *sums)
+        return materialize(totals)
+
+    states, totals = [snapshot()], []
+    for run_no in range(1, runs + 1):
+        fact.merge_load(load, as_of)
+        state, total = side_by_side(spark, snapshot, partial(measure, run_no))
+        states.append(state)
+        totals.append(total)
+    changes = successive_changes(states).withColumnRenamed("state_no", "run_no")
+    return union_all(totals).join(changes, "run_no")
 
 
 def lookback_window(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.sql import literal
 from adledger.operators.platforms import STAGING_COLUMNS
-from adledger.operators.records import resolve_leads, validate, validate_all
+from adledger.operators.records import fault_history, resolve_leads, validate, validate_all
 from adledger.queries.inputs import Inputs
 from adledger.session import materialize_measuring
 from adledger.settings import PLATFORMS
@@ -53,3 +53,8 @@ def platform_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
     if any(rejected.values()):
         log.warning("Rejected records per platform: %s", rejected)
     return conformed.where("is_valid").drop("is_valid")
+
+
+def platform_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each platform's records break, how often, and from when until when."""
+    return fault_history(validate_all(Inputs(spark, data_dir).records()))

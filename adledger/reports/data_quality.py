@@ -11,7 +11,7 @@ from adledger.functions.ratios import money, percent, total_money
 from adledger.functions.sql import literal
 from adledger.functions.times import is_stale, micros_between
 from adledger.operators.relational import add_up, derive, summarize
-from adledger.operators.spend import FACT_GRAIN, FACT_KEY
+from adledger.operators.spend import FACT_GRAIN, FACT_KEY, clean_ads
 from adledger.reports.spend import with_month
 from adledger.settings import FRESHNESS_HOURS, UNKNOWN_OFFICE
 
@@ -87,3 +87,33 @@ def unknown_office_share(fact: DataFrame) -> DataFrame:
         unknown_rows_pct=percent("unknown_rows", "fact_rows"),
         unknown_spend_pct=percent("unknown_spend", "spend"),
     )
+
+
+def repeated_ads(loaded: DataFrame) -> DataFrame:
+    """Per platform and month, the ad days loaded more than once, and the spend that this adds.
+
+    The fact sums every row it is given, so all but one row of an ad day overstate it. The row with
+    the highest spend is taken as the true one.
+    """
+    identified = clean_ads(loaded.where("ad_id IS NOT NULL AND date IS NOT NULL"))
+    ad_days = summarize(
+        identified, [*FACT_KEY, "ad_id"], extra="count(*) - 1", surplus="sum(spend) - max(spend)"
+    )
+    return summarize(
+        with_month(ad_days.where("extra > 0")),
+        ["platform", "month"],
+        repeated_ad_days="count(*)",
+        extra_rows="sum(extra)",
+        extra_spend=total_money("surplus"),
+    )
+
+
+def unmapped_ad_sets(resolved: DataFrame) -> DataFrame:
+    """The ad sets with spend that neither the map nor the campaign name gives an office."""
+    return summarize(
+        resolved.where("office_source = 'none' AND campaign_id IS NOT NULL AND spend > 0"),
+        ["platform", "campaign_id", "ad_set_id"],
+        unassigned_spend=total_money("spend"),
+        first_date="min(date)",
+        last_date="max(date)",
+    )

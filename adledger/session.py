@@ -15,6 +15,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many plans, more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
@@ -26,6 +27,12 @@ def session_builder(app_name: str = "adledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def set_default(spark: SparkSession, setting: str, value: str | int) -> None:
+    """Give a session setting a value, unless its owner has chosen one."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

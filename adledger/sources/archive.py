@@ -20,7 +20,7 @@ from adledger.operators.batches import BATCH
 from adledger.operators.relational import add_up, clustered, derive, summarize, without_key_in
 from adledger.session import materialize, observed
 from adledger.settings import COMPACT_AFTER_DAYS
-from adledger.sources.files import Folder
+from adledger.sources.files import Folder, reader
 from adledger.sources.inputs import SCHEMAS
 
 RECORD_COLUMNS = ("record_id", *BATCH, "payload")
@@ -99,7 +99,7 @@ class RawArchive:
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         """The records of some parts."""
         folders = (f"{self.root}/{part.folder}" for part in parts)
-        return self.spark.read.schema(SCHEMAS["archive_records"]).parquet(*folders)
+        return reader(self.spark).schema(SCHEMAS["archive_records"]).parquet(*folders)
 
     def commit_stream(self, commits_per_trigger: int = 100) -> DataFrame:
         """A stream that announces each part as soon as it is complete; see :func:`parts_in`."""

@@ -1,43 +1,76 @@
 """Archives kept as JSON array files, one file per batch.
 
 Single-machine extractors write this format. Reading it brings their history into the warehouse,
-and writing it hands batches to tools that expect it.
+and writing it hands batches to tools that expect it. A file lies in the folder of its run date and
+is called ``<platform>_<date>_<HHMMSS>.json``. Where several accounts share the folders, the name
+goes on with ``_<microseconds>_<account in hex>`` before the extension.
 """
 
+import sys
+import uuid
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.functions.identifiers import date_folders
+from adledger.functions.identifiers import archive_key, folder_label
 from adledger.functions.sql import literal
-from adledger.functions.times import utc_date
-from adledger.operators.json_objects import parse_json
-from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize
+from adledger.operators.json_objects import parse_fields, parse_json
+from adledger.operators.relational import broadcast_if_small, lookup, summarize
 from adledger.session import materialize
+from adledger.sources.files import Folder, reader
+
+_LINEAGE_IN_NAME = literal(r"(\d{4}-\d\d-\d\d_\d{6})(?:_(\d{6})_([0-9A-F]*))?\.json[^/]*$")
 
-# A batch's folder, batch=<microseconds>_<account in hex>, or a name ending in <date>_<HHMMSS>.json.
-_BATCH_FOLDER = "'/batch=(-?[0-9]+)_([0-9A-F]*)/[^/]*$'"
-_STAMP_IN_NAME = "'([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{6})[.]json[^/]*$'"
+# Executors get this module's code with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def write_array_files(records: DataFrame, root: str) -> None:
-    """Write each batch of one platform as an array of its JSON objects, in ``record_id`` order.
+def write_array_files(records: DataFrame, root: str) -> int:
+    """Write each batch as an array of its JSON objects, in ``record_id`` order; count the files.
 
-    Files lie in folders by run date and hold one element per line. A batch is streamed into its
-    file, never gathered in memory.
+    Spark's own writers cannot name files, so the tasks write them, on any file system that Arrow
+    knows. A batch is streamed into its file one element per line, never gathered in memory.
     """
-    folders = date_folders(utc_date("extracted_at"))
-    folders["batch"] = "concat(unix_micros(extracted_at), '_', hex(account_id))"
+    suffix = """format_string('_%06d_%s.json',
+                              pmod(unix_micros(extracted_at), 1000000), hex(account_id))"""
+    name = f"replace({archive_key(folder_label('platform'), 'extracted_at')}, '.json', {suffix})"
     # In well-formed JSON a raw line break can only be white space.
-    element = r"IF(object IS NULL, NULL, replace(replace(payload, '\r', ' '), '\n', ' '))"
-    objects = parse_json(records, "payload", "struct<unused: variant>", "object")
-    elements = derive(objects, **folders, element=element)
+    line = r"IF(fields IS NULL, NULL, replace(replace(payload, '\r', ' '), '\n', ' '))"
+    lines = parse_fields(records, "payload", ["any"]).selectExpr(
+        f"{name} AS file", "record_id", f"binary({line}) AS line"
+    )
+    folder = Folder(records.sparkSession, root)
+    folder.create()
+    write = partial(_write_files, folder.uri().replace("s3a://", "s3://", 1))
+    in_order = lines.repartition("file").sortWithinPartitions("file", "record_id")
+    return in_order.mapInArrow(write, "file string").count()
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(root_uri)
+    rows = (row for b in batches for row in zip(b["file"].to_pylist(), b["line"].to_pylist()))
+    for file, members in groupby(rows, itemgetter(0)):
+        _write_array(system, f"{root}/{file}", (line for _, line in members if line is not None))
+        yield pa.record_batch({"file": [file]})
+
 
-    in_file = f"PARTITION BY {', '.join(folders)} ORDER BY record_id"
-    line = rf"""concat_ws('\n',
-        IF(row_number() OVER ({in_file}) = 1, '[', NULL),
-        concat(IF(count(element) OVER ({in_file}) > 1, ',', ''), element),
-        IF(lead(record_id) OVER ({in_file}) IS NULL, ']', NULL))"""
-    lines = derive(elements, line=line).sortWithinPartitions(*folders, "record_id")
-    lines.selectExpr(*folders, "line").write.partitionBy(*folders).text(root)
+def _write_array(system: FileSystem, path: str, elements: Iterable[bytes]) -> None:
+    # A hidden draft is renamed when it is complete, so a lost task leaves no partial file behind.
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, buffer_size=1 << 16) as file:
+        file.write(b"[")
+        for number, element in enumerate(elements):
+            file.write((b",\n" if number else b"\n") + element)
+        file.write(b"\n]\n")
+    system.move(draft, path)
 
 
 def read_array_files(
@@ -45,12 +78,11 @@ def read_array_files(
 ) -> DataFrame:
     """One row per array element: ``account_id``, ``extracted_at``, ``position`` and ``element``.
 
-    Lineage comes from the batch folder, or else from the file's name and the given ``account_id``.
-    Arrays may be on one line or have one element per line; the latter are read in splits, however
-    large. ``indented`` files, whose elements span lines, are each read whole. A damaged line
-    raises an error rather than losing records.
+    ``account_id`` stands in where a file's name has none. Arrays may be on one line or have one
+    element per line; the latter are read in splits, however large. ``indented`` files, whose
+    elements span lines, are each read whole. A damaged line raises rather than losing records.
     """
-    lines = spark.read.text(root, wholetext=indented, recursiveFileLookup=True).selectExpr(
+    lines = reader(spark).text(root, wholetext=indented, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         r"btrim(value, ', \t\r\n') AS line",
@@ -65,18 +97,16 @@ def read_array_files(
         )
     )
 
-    in_folder = f"file RLIKE {_BATCH_FOLDER}"
-    given_account = "NULL" if account_id is None else literal(account_id)
+    second, micros, account = (f"regexp_extract(file, {_LINEAGE_IN_NAME}, {n})" for n in (1, 2, 3))
+    whole_second = f"try_to_timestamp({second} || 'Z', 'yyyy-MM-dd_HHmmssX')"
+    stand_in = "NULL" if account_id is None else literal(account_id)
     sizes = summarize(numbered, ["file", "split"], first="min(serial)", size="count(*)")
     splits = sizes.selectExpr(
         "file",
         "split",
         "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first + 1 AS shift",
-        f"""IF({in_folder}, string(unhex(regexp_extract(file, {_BATCH_FOLDER}, 2))),
-               {given_account}) AS account_id""",
-        f"""IF({in_folder}, timestamp_micros(bigint(regexp_extract(file, {_BATCH_FOLDER}, 1))),
-               try_to_timestamp(regexp_extract(file, {_STAMP_IN_NAME}) || 'Z', 'yyyy-MM-dd_HHmmssX')
-            ) AS extracted_at""",
+        f"IF({micros} = '', {stand_in}, string(unhex({account}))) AS account_id",
+        f"timestamp_micros(unix_micros({whole_second}) + int('0' || {micros})) AS extracted_at",
     )
     return lookup(numbered, broadcast_if_small(splits), ["file", "split"]).selectExpr(
         "account_id", "extracted_at", "int(serial + shift) AS position", "element"

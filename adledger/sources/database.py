@@ -1,5 +1,6 @@
 """Staging tables in a relational database, over JDBC."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +11,8 @@ from adledger.sources.files import Folder
 
 URL_SETTING = "spark.adledger.jdbc.url"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,21 +38,24 @@ class Database:
         home.create()
         path = home.path.removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-        return cls(f"jdbc:derby:{path}/staging;create=true")
+        # Derby's inserts only slow each other down.
+        return cls(f"jdbc:derby:{path}/staging;create=true", connections=1)
 
-    def reload(self, table: str, rows: DataFrame) -> int:
+    def reload(self, table: str, rows: DataFrame, attempts: int = 3) -> int:
         """Empty a table but keep its definition, insert ``rows`` and return their number.
 
-        A missing table is created. A task that is retried after its commit would insert its rows
-        twice, so the stored count is checked, and the caller can simply reload on an error.
+        A missing table is created. A task that is lost just after its commit runs again and
+        inserts its rows twice, so the stored count is checked and the load repeated if it is off.
         """
         sent = rows.count()
-        writer = rows.repartition(self.connections).write.options(truncate=True, batchsize=5_000)
-        writer.jdbc(self.url, table, "overwrite", dict(self.options))
-        [stored] = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
-        if stored != sent:
-            raise RuntimeError(f"{table} holds {stored} rows after {sent} were sent")
-        return stored
+        writer = rows.write.options(truncate=True, batchsize=5_000, numPartitions=self.connections)
+        for _ in range(attempts):
+            writer.jdbc(self.url, table, "overwrite", dict(self.options))
+            [stored] = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
+            if stored == sent:
+                log.info("Loaded %d rows into %s", stored, table)
+                return stored
+        raise RuntimeError(f"{table} holds {stored} rows after {sent} were sent")
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
         """A table, read over all connections in ranges of a date or number column."""

@@ -4,7 +4,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+
+from adledger.session import set_default
+
+
+def reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for many small folders, which lists them in a task per core, not per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    return spark.read
 
 
 class Folder:
@@ -19,6 +28,10 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system spelled out."""
+        return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists below this one."""
         return self._system.exists(self._at(name))

@@ -28,7 +28,7 @@ from adledger.operators.relational import (
     without_key_in,
 )
 from adledger.session import materialize, materialize_measuring
-from adledger.sources.files import Folder
+from adledger.sources.files import Folder, reader
 
 UNDATED = "undated"
 
@@ -73,6 +73,15 @@ class SchemaChanged(ValueError):
         super().__init__(f"Refusing to write to {path}: {differences}")
 
 
+@dataclass(frozen=True)
+class _PendingSwap:
+    """New content for some partitions, which a stopped writer had not finished swapping in."""
+
+    rows: Folder
+    partitions: list[str]
+    done_mark: str
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -108,10 +117,10 @@ class Table:
 
     def partitions(self) -> dict[str, str]:
         """The folder that currently holds each partition, in order of their names."""
-        entry, pending = self._pending()
-        homes = {name: self.path for name in self._partitions_in(self.folder) if name not in pending}
-        if entry:
-            homes |= dict.fromkeys(self._partitions_in(entry), entry.path)
+        homes = dict.fromkeys(self._partitions_in(self.folder), self.path)
+        if pending := self._pending():
+            homes = {name: home for name, home in homes.items() if name not in pending.partitions}
+            homes |= dict.fromkeys(self._partitions_in(pending.rows), pending.rows.path)
         return {name: f"{homes[name]}/{name}" for name in sorted(homes)}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -124,9 +133,8 @@ class Table:
         if partitions is not None:
             paths = [path for name, path in self.partitions().items() if name in partitions]
         else:
-            entry, _ = self._pending()
-            paths = self.partitions().values() if entry else [self.path]
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+            paths = self.partitions().values() if self._pending() else [self.path]
+        return reader(self.spark).schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table, definition included. A stop leaves it uncreated, never partial."""
@@ -190,9 +198,9 @@ class Table:
         stored = self.schema()
         if _types(stored) != _types(rows.schema):
             raise SchemaChanged(self.path, _types(stored), _types(rows.schema))
-        entry, pending = self._pending()
-        if entry:
-            self._apply(entry, pending)
+        if pending := self._pending():
+            self._swap_in(pending.rows, pending.partitions)
+            self.folder.publish_text(pending.done_mark, "")
         return rows.selectExpr(*stored.names)
 
     def _pinned(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, set[str]]:
@@ -200,7 +208,7 @@ class Table:
         rows, seen = materialize_measuring(
             rows, partitions=f"collect_set({self._partition_of_row})", key_bytes=byte_size(key)
         )
-        keys = broadcast_if_fits(rows.selectExpr(*key), seen["key_bytes"])
+        keys = broadcast_if_fits(rows.selectExpr(*key).distinct(), seen["key_bytes"])
         return rows, keys, set(seen["partitions"])
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -218,33 +226,30 @@ class Table:
     def _partitions_in(self, folder: Folder) -> list[str]:
         return folder.matching("/".join(f"{name}=*" for name in self._levels))
 
-    def _pending(self) -> tuple[Folder | None, list[str]]:
-        """The journal entry that was written in full but not applied, and its partitions."""
-        marks = set(self.folder.matching(f"{_JOURNAL}/*.{{ready,applied}}"))
-        for mark in marks:
-            entry, _, state = mark.rpartition(".")
-            if state == "ready" and f"{entry}.applied" not in marks:
-                partitions = json.loads(self.folder.read_text(mark))
-                return Folder(self.spark, f"{self.path}/{entry}"), partitions
-        return None, []
+    def _pending(self) -> _PendingSwap | None:
+        for order in self.folder.matching(f"{_JOURNAL}/*/swap.json"):
+            if not self.folder.has(done_mark := f"{order}.done"):
+                swap = json.loads(self.folder.read_text(order))
+                rows = Folder(self.spark, f"{self.path}/{_JOURNAL}/{swap['rows']}")
+                return _PendingSwap(rows, swap["partitions"], done_mark)
+        return None
 
     def _replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         if not partitions:
             return
-        with Folder(self.spark, f"{self.path}/{_JOURNAL}").work_folder() as entry:
-            self._write(self._laid_out(rows), entry.path, "errorifexists")
-            self._mark(entry, "ready", json.dumps(sorted(partitions)))
-            self._apply(entry, partitions)
-
-    def _apply(self, entry: Folder, partitions: Collection[str]) -> None:
+        journal = Folder(self.spark, f"{self.path}/{_JOURNAL}")
+        # The order to swap is written after the rows and removed before them.
+        with journal.work_folder() as content, journal.work_folder() as order:
+            self._write(self._laid_out(rows), content.path, "errorifexists")
+            swap = {"rows": content.path.rpartition("/")[2], "partitions": sorted(partitions)}
+            order.publish_text("swap.json", json.dumps(swap))
+            self._swap_in(content, partitions)
+
+    def _swap_in(self, content: Folder, partitions: Collection[str]) -> None:
         schema = self.schema()
         for name in self._levels:
             schema = schema.add(name, "string")
-        rows = self.spark.read.schema(schema).parquet(entry.path)
+        rows = reader(self.spark).schema(schema).parquet(content.path)
         self._write(rows, self.path, "overwrite", scope="dynamic")
-        for emptied in set(partitions).difference(self._partitions_in(entry)):
+        for emptied in set(partitions).difference(self._partitions_in(content)):
             self._write(rows.where("false"), f"{self.path}/{emptied}", "overwrite")
-        self._mark(entry, "applied")
-
-    def _mark(self, entry: Folder, state: str, text: str = "") -> None:
-        self.folder.publish_text(f"{entry.path.removeprefix(self.path + '/')}.{state}", text)

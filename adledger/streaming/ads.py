@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.functions.times import utc_date
-from adledger.operators.batches import BATCH, Gate
+from adledger.operators.batches import BATCH, accepted_statements
 from adledger.operators.platforms import ALL_PLATFORMS, Platform
 from adledger.operators.records import count_outcomes, validate_all
 from adledger.operators.relational import derive, summarize
@@ -30,8 +30,8 @@ def refresh_from_archive(
     """
 
     def load(parts: Iterable[Part]) -> None:
-        validated = validate_all(archive.read_parts(parts), platforms)
-        SpendFact(warehouse).merge_batches(Gate(validated).statements())
+        statements, _ = accepted_statements(validate_all(archive.read_parts(parts), platforms))
+        SpendFact(warehouse).merge_batches(statements)
 
     def merge(commits: DataFrame, _: int) -> None:
         # A part that compaction has replaced is skipped, because its copy is announced too.

@@ -138,7 +138,8 @@ def api_responses(draw: random.Random) -> list[dict]:
         for cursor, following in zip(cursors, [*cursors[1:], pick([None] * 6 + ["b", "gone"])]):
             replies = [pick(limits) for _ in range(pick([0, 0, 0, 0, 0, 1, 3, 3, 4]))]
             replies += [pick(faults)] * (draw.random() < 0.08)
-            replies += [(200, page(pick(contents), following)) for _ in range(pick([0, *[1, 2] * 9]))]
+            deliveries = pick([0, *[1, 2] * 9])
+            replies += [(200, page(pick(contents), following)) for _ in range(deliveries)]
             rows += [
                 {
                     "account_id": pick(["", "act_"]) + ["7", "ACT_7", ""][number % 3],

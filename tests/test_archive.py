@@ -100,7 +100,8 @@ def test_schema_versions_continue_from_the_stored_ones(spark, warehouse):
 def test_each_batch_becomes_one_valid_array_file(spark, tmp_path):
     broken = ("act_3", "2026-03-01", [None, "[]"])
     write_array_files(frame(spark, "archive_records", batches(OLD, broken)), str(tmp_path / "out"))
-    arrays = [json.loads(file.read_text()) for file in tmp_path.rglob("part-*")]
+    files = tmp_path.glob("out/raw/facebook/ads/year=2026/month=03/day=01/facebook_*.json")
+    arrays = [json.loads(file.read_text()) for file in files]
     assert sorted(arrays, key=len) == [[], [insight(), insight()]]
 
 

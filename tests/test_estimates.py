@@ -104,7 +104,7 @@ def test_the_forecast_beats_last_weeks_mean(spark, data_root, scale):
     assert set(Counter(zip(week.platform, week.campaign_id)).values()) == {7}
     assert (week.forecast_spend - actual).abs().sum() < (week.baseline_spend - actual).abs().sum()
 
-    sql = """SELECT sum(spend) FROM campaign_days WHERE date BETWEEN '2026-03-18' AND '2026-03-24'"""
+    sql = "SELECT sum(spend) FROM campaign_days WHERE date BETWEEN '2026-03-18' AND '2026-03-24'"
     [(last_week,)] = exactly(sql, data_root / scale)
     assert week.baseline_spend.sum() == pytest.approx(float(last_week))
 
@@ -137,8 +137,8 @@ def test_lead_scores_rank_better_than_the_rate_of_their_source(spark, data_root,
 
 
 def test_a_model_without_history_is_stored_and_undecided(spark, tmp_path):
-    schema = """created_at timestamp, first_contact_at timestamp, source_type string, platform string,
-                office string, email string, phone string, signed boolean"""
+    schema = """created_at timestamp, first_contact_at timestamp, source_type string,
+                platform string, office string, email string, phone string, signed boolean"""
     conversion.train(frame(spark, schema, []), str(tmp_path / "model"))
     newcomer = frame(spark, schema, [{"created_at": at("2026-03-01"), "source_type": "unheard of"}])
     assert tuples(conversion.score(newcomer, str(tmp_path / "model")), "score") == [(0.5,)]

@@ -95,8 +95,9 @@ def test_extraction_archives_complete_pulls_once_and_logs_all(spark, archive, wa
 def test_a_crm_outage_is_retried_then_logged_without_raising(spark, archive, warehouse):
     stamp = "2026-03-10T08:00:00.000001Z"
     lead = {"export_id": 1, "lead_id": 2, "exported_at": stamp, "created_at": stamp}
+    exports = [lead | {"phone_number": "000 1"}, {"lead_id": 3}]
     script = {
-        "up": {None: [(503, "busy"), (200, page([lead | {"phone_number": "000 1"}, {"lead_id": 3}]))]},
+        "up": {None: [(503, "busy"), (200, page(exports))]},
         "down": {None: [(503, "busy")] * 3},
     }
     extract_crm(live(spark, script, policy=CRM_RETRIES), archive, warehouse)
@@ -104,8 +105,8 @@ def test_a_crm_outage_is_retried_then_logged_without_raising(spark, archive, war
         ("down", "page 1: ran out of attempts"),
         ("up", "1 invalid records"),
     ]
-    exports = tuples(archived_exports(archive.read()), "lead_id", "created_at", "phone_number")
-    assert exports == [(2, at("2026-03-10 08:00:00.000001"), "000 1")]
+    typed = tuples(archived_exports(archive.read()), "lead_id", "created_at", "phone_number")
+    assert typed == [(2, at("2026-03-10 08:00:00.000001"), "000 1")]
 
 
 def test_http_transport_asks_for_the_lookback_window_and_reports_refusals():
@@ -135,7 +136,8 @@ def test_extraction_queries_agree_with_the_recorded_bodies(spark, data_root):
     bodies = run_sql("SELECT response_id, body FROM api_responses", folder).to_pydict()
     bodies = dict(zip(*bodies.values()))
     for row in queries.page_flatten(spark, str(folder)).collect():
-        assert json.loads(row.record) == json.loads(bodies[row.response_id])["data"][row.position - 1]
+        records = json.loads(bodies[row.response_id])["data"]
+        assert json.loads(row.record) == records[row.position - 1]
 
     pull = ("account_id", "run_at")
     report = queries.extract_and_archive(spark, str(folder))

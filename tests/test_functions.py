@@ -39,7 +39,8 @@ def test_ratios_over_zero_are_null(spark):
 def test_office_is_exactly_the_third_part_of_the_name(spark):
     unknown = ["Market_2026", "FB_Market_hcm_2026Q1_Lead", "a_b_HN ", "HN", "a_HN", "", None]
     cases = {"FB_Fair_HCM_2026Q1_Lead": "HCM", "__DN": "DN", "a_b_HN_DN": "HN"}
-    assert_maps(spark, campaign_names.office_from_name("x"), cases | dict.fromkeys(unknown, "UNKNOWN"))
+    cases |= dict.fromkeys(unknown, "UNKNOWN")
+    assert_maps(spark, campaign_names.office_from_name("x"), cases)
     assert_maps(spark, campaign_names.office_from_name("x", ["CT"]), {"a_b_CT": "CT"})
 
 

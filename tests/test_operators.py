@@ -79,7 +79,8 @@ def test_exact_quantiles_match_numpy(spark, bucket_width):
     groups = {size: [draw.randint(-100, 300) for _ in range(size)] for size in (1, 2, 11, 700)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     wanted = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
-    result = exact_quantiles(frame(spark, "k int, v bigint", rows), ["k"], "v", wanted, bucket_width)
+    given = frame(spark, "k int, v bigint", rows)
+    result = exact_quantiles(given, ["k"], "v", wanted, bucket_width)
     found = {key: quantiles for key, *quantiles in tuples(result)}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
@@ -109,4 +110,4 @@ def test_changes_treat_null_as_a_value_and_count_repeats(spark):
         (4, None, "inserted"),
     ]
     states = [before, after, after.union(after)]
-    assert tuples(successive_changes(states, ["v"])) == [(1, 3, 7, 2, 2), (2, 6, 14, 3, 0)]
+    assert tuples(successive_changes(states)) == [(1, 2, 2), (2, 3, 0)]

@@ -4,7 +4,7 @@ from datetime import timedelta
 import pytest
 
 from adledger.operators.components import EDGES_PER_TASK, NotConverged, connected_components
-from adledger.operators.persons import assign_persons, surviving_leads
+from adledger.operators.persons import assign_persons, surviving_leads, without_contacts
 from tests.support import at, frame, tuples
 
 LEADS = "lead_id bigint, created_at timestamp, phone string, email string"
@@ -44,7 +44,17 @@ def test_links_are_transitive_but_null_and_unlike_contacts_never_match(spark):
     now = at("2026-01-01")
     contacts = [("1", None), ("1", "a"), (None, "a"), (None, None), (None, None), (None, "1")]
     leads = frame(spark, LEADS, [(n, now, *pair) for n, pair in enumerate(contacts)])
-    assert tuples(surviving_leads(leads), "lead_id", "lead_count") == [(0, 3), (3, 1), (4, 1), (5, 1)]
+    persons = surviving_leads(leads)
+    assert tuples(persons, "lead_id", "lead_count") == [(0, 3), (3, 1), (4, 1), (5, 1)]
+
+
+def test_ignored_contacts_link_nobody_but_the_others_still_do(spark):
+    now = at("2026-01-01")
+    contacts = [("000", "a"), ("000", "b"), ("000", "b"), (None, "000"), (None, "000")]
+    leads = frame(spark, LEADS, [(n, now, *pair) for n, pair in enumerate(contacts)])
+    ignored = frame(spark, "contact_type string, contact string", [("phone", "000")])
+    persons = surviving_leads(without_contacts(leads, ignored))
+    assert tuples(persons, "lead_id", "lead_count") == [(0, 1), (1, 2), (3, 2)]
 
 
 def test_a_long_chain_and_a_hub_shrink_in_few_passes(spark):

@@ -15,6 +15,7 @@ QUERIES = all_queries()
 
 # For a query with columns whose values are open, the statement that covers its other columns.
 FIXED_PART = {
+    "failed_pulls": "incomplete_pulls",
     "page_flatten": "page_elements",
     "paged_source": "pull_elements",
     "quality_log": "data_test_verdicts",

@@ -20,7 +20,7 @@ def ad(date, spend, **changes):
 
 
 HISTORY = batches(
-    ("act_1", "2026-03-10 02:00", [ad("02-27", "1"), ad("03-10", "2"), ad("03-10", "4", ad_id="2")]),
+    ("act_1", "2026-03-10", [ad("02-27", "1"), ad("03-10", "2"), ad("03-10", "4", ad_id="2")]),
     # The fact now reaches March 10, so March 3 may still be restated and March 2 may not.
     ("act_1", "2026-03-11 02:00", [ad("03-02", "8"), ad("03-03", "16"), ad("03-10", "32")]),
     ("act_2", "2026-03-11 02:00", [ad("03-03", "64"), ad("03-03", "64")]),
@@ -83,7 +83,11 @@ def test_a_failing_platform_is_held_back_and_the_others_load(spark, warehouse):
         jobs.refresh(records, warehouse, AS_OF, [FACEBOOK, OTHER, crashing], extra_checks=[limit])
     assert failure.value.reasons.keys() == {"tiktok", "zalo"}
     assert values(SpendFact(warehouse).read(), "platform") == ["facebook"]
-    assert runs(warehouse) == [("facebook", "success", 1), ("tiktok", "failed", 0), ("zalo", "failed", 0)]
+    assert runs(warehouse) == [
+        ("facebook", "success", 1),
+        ("tiktok", "failed", 0),
+        ("zalo", "failed", 0),
+    ]
 
 
 def test_a_changed_fact_schema_fails_the_run_and_is_logged(spark, records, warehouse):
@@ -111,7 +115,8 @@ def test_replay_rescues_a_rejected_batch_under_new_rules(spark, warehouse):
     rejected = jobs.replay(records, warehouse, [FACEBOOK, OTHER])
     assert tuples(rejected, "platform", "extracted_at") == [("facebook", at("2026-03-11"))]
 
-    jobs.replay(records, warehouse, [replace(FACEBOOK, spend=replace(FACEBOOK.spend, path="amount"))])
+    renamed = replace(FACEBOOK, spend=replace(FACEBOOK.spend, path="amount"))
+    jobs.replay(records, warehouse, [renamed])
     assert (spend(warehouse), spend(warehouse, "tiktok")) == ([("03-10", 2)], [("03-10", 4)])
 
 

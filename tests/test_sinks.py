@@ -1,5 +1,6 @@
 """Exports and the relational database. The database is embedded in the test's own process."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -29,7 +30,8 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
 
 
 def test_a_database_table_reads_back_exactly_and_an_empty_load_empties_it(spark):
-    database, rows = Database.of_session(spark), frame(spark, "raw_ads", awkward.tables()["raw_ads"])
+    database = replace(Database.of_session(spark), connections=3)
+    rows = frame(spark, "raw_ads", awkward.tables()["raw_ads"])
     assert database.reload("ads", rows) == rows.count()
     assert tuples(database.read(spark, "ads", "date")) == tuples(rows)
     assert database.reload("ads", rows.where("false")) == 0

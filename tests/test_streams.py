@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adledger.operators.platforms import FACEBOOK
+from adledger.operators.records import of_platform
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.definitions import definition
 from adledger.queries.inputs import AS_OF
@@ -54,6 +55,7 @@ def drain(monkeypatch):
 
     def start_unreliably(stream, merge, *settings):
         def merge_then_stop(batch, number):
+            assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             merge(batch, number)
             if number == 1 and not stopped:
                 stopped.append(number)
@@ -77,7 +79,8 @@ def drain(monkeypatch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_equals_its_statement(spark, tmp_path, warehouse, drain, name):
     tables, start, read = STREAMS[name]
-    shuffled = {table: random.Random(3).sample(TABLES[table], len(TABLES[table])) for table in tables}
+    draw = random.Random(3)
+    shuffled = {table: draw.sample(TABLES[table], len(TABLES[table])) for table in tables}
     for piece in range(PIECES):
         for table, rows in shuffled.items():
             land(tmp_path, table, rows[piece::PIECES])
@@ -93,7 +96,7 @@ def test_stream_equals_its_statement(spark, tmp_path, warehouse, drain, name):
 
 def test_following_the_archive_equals_a_replay(spark, tmp_path, archive, warehouse, drain):
     land(tmp_path, "archive_records", TABLES["archive_records"])
-    records = frame(spark, "archive_records", TABLES["archive_records"]).where("platform = 'facebook'")
+    records = of_platform(frame(spark, "archive_records", TABLES["archive_records"]), FACEBOOK)
     for piece in range(PIECES):
         archive.append(records.where(f"pmod(hash(account_id, extracted_at), {PIECES}) = {piece}"))
         if piece == 1:

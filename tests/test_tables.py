@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pytest
 
+from adledger.sources.files import Folder
 from adledger.sources.tables import SchemaChanged, Table, by_month
 from tests.support import Stop, data_files, day, frame, in_order, stop, tuples
 
@@ -34,6 +35,7 @@ def test_months_without_new_rows_keep_their_files(table, rows):
     assert table.upsert(rows([(FEB, "a", 2)]), KEY) == {"year_month=2026-02"}
     assert {file.parent.name for file in before ^ data_files(table.path)} == {"year_month=2026-02"}
     assert table.upsert(rows([]), KEY) == set()
+    assert not list(Path(table.path, "_journal").iterdir())
 
 
 def test_any_reader_sees_plain_partitioned_parquet(spark, table, rows):
@@ -79,7 +81,7 @@ def test_an_empty_table_keeps_its_schema(table, rows):
 
 
 def test_a_stop_before_the_journal_is_complete_changes_nothing(table, rows, monkeypatch):
-    monkeypatch.setattr(table, "_mark", stop)
+    monkeypatch.setattr(Folder, "publish_text", stop)
     with pytest.raises(Stop):
         table.upsert(rows([(FEB, "a", 2)]), KEY)
     assert tuples(table.read()) == in_order(STORED)
@@ -92,7 +94,7 @@ def test_a_stop_in_the_middle_of_the_swap_loses_no_row(spark, table, rows, monke
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(table, "_apply", lose_february)
+        patch.setattr(table, "_swap_in", lose_february)
         table.upsert(rows([(FEB, "a", 2)]), KEY)
     expected = [(FEB, "a", 2) if row == (FEB, "a", 1) else row for row in STORED]
     assert tuples(table.read()) == in_order(expected)
