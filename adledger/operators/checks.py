@@ -1,5 +1,6 @@
 """Declarative data tests, and the standard ones for the ad tables."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,54 +14,73 @@ from adledger.operators.spend import FACT_KEY
 from adledger.settings import FRESHNESS_HOURS, OFFICES, PLATFORMS, UNKNOWN_OFFICE
 
 
+class Check(ABC):
+    """A data test as two SQL aggregates, so that all tests of a table can share one pass."""
+
+    name: str
+    key: tuple[str, ...] = ()
+
+    @abstractmethod
+    def measure(self) -> str:
+        """What to find out about each group of rows. Groups are by ``key`` if there is one."""
+
+    @abstractmethod
+    def failures(self, measured: str, as_of: datetime) -> str:
+        """The number of failures, from the column of all groups' measures."""
+
+
 @dataclass(frozen=True)
-class Holds:
+class Holds(Check):
     """Each row fails for which a SQL condition is false. A null condition passes."""
 
     name: str
     condition: str
-    key = ()
 
-    def failures(self, as_of: datetime) -> str:
+    def measure(self) -> str:
         return f"count_if(NOT ({self.condition}))"
 
+    def failures(self, measured: str, as_of: datetime) -> str:
+        return f"coalesce(sum({measured}), 0)"
+
     def __str__(self) -> str:
         return f"every row satisfies {self.condition}"
 
 
 @dataclass(frozen=True)
-class Unique:
+class Unique(Check):
     """Each key fails that several rows hold, null being equal to null."""
 
     name: str
     key: tuple[str, ...]
 
-    def failures(self, as_of: datetime) -> str:
-        return "count_if(_rows_of_key > 1)"
+    def measure(self) -> str:
+        return "count(*)"
+
+    def failures(self, measured: str, as_of: datetime) -> str:
+        return f"count_if({measured} > 1)"
 
     def __str__(self) -> str:
         return f"one row per {', '.join(self.key)}"
 
 
 @dataclass(frozen=True)
-class Recent:
+class Recent(Check):
     """The table fails once if it is empty or its newest timestamp is too old."""
 
     name: str
     column: str
     hours: int = FRESHNESS_HOURS
-    key = ()
 
-    def failures(self, as_of: datetime) -> str:
-        return f"bigint({is_stale(f'max({self.column})', as_of, self.hours)})"
+    def measure(self) -> str:
+        return f"max({self.column})"
+
+    def failures(self, measured: str, as_of: datetime) -> str:
+        return f"bigint({is_stale(f'max({measured})', as_of, self.hours)})"
 
     def __str__(self) -> str:
         return f"the newest {self.column} is at most {self.hours} hours old"
 
 
-Check = Holds | Unique | Recent
-
-
 def not_null(column: str) -> Holds:
     """The column has a value."""
     return Holds(f"not_null_{column}", f"{column} IS NOT NULL")
@@ -78,44 +98,49 @@ def non_negative(column: str) -> Holds:
 
 SOURCE_CHECKS = (not_null("campaign_id"), not_null("date"))
 
-_MODEL_CHECKS = (
-    *SOURCE_CHECKS,
-    not_null("platform"),
-    not_null("spend"),
-    accepted_values("platform", PLATFORMS),
-    non_negative("spend"),
-    non_negative("leads"),
-)
 
-STAGING_CHECKS = (
-    *_MODEL_CHECKS,
-    Holds("clicks_leq_impressions", "clicks <= impressions OR impressions = 0"),
-)
+def _model_checks(platforms: Sequence[str]) -> list[Holds]:
+    return [
+        *SOURCE_CHECKS,
+        not_null("platform"),
+        not_null("spend"),
+        accepted_values("platform", platforms),
+        non_negative("spend"),
+        non_negative("leads"),
+    ]
+
 
-FACT_CHECKS = (
-    *_MODEL_CHECKS,
-    accepted_values("office", (*OFFICES, UNKNOWN_OFFICE)),
-    Unique("unique_grain", FACT_KEY),
-    Recent("freshness", "updated_at"),
-)
+def staging_checks(platforms: Sequence[str] = PLATFORMS) -> list[Holds]:
+    """The tests of a staging model that holds the given platforms."""
+    plausible_clicks = Holds("clicks_leq_impressions", "clicks <= impressions OR impressions = 0")
+    return [*_model_checks(platforms), plausible_clicks]
+
+
+def fact_checks(platforms: Sequence[str] = PLATFORMS) -> list[Check]:
+    """The tests of a spend fact that holds the given platforms."""
+    return [
+        *_model_checks(platforms),
+        accepted_values("office", (*OFFICES, UNKNOWN_OFFICE)),
+        Unique("unique_grain", FACT_KEY),
+        Recent("freshness", "updated_at"),
+    ]
 
 
 def run_checks(
     rows: DataFrame, table_name: str, checks: Sequence[Check], as_of: datetime
 ) -> DataFrame:
-    """One verdict per check. All checks share one scan, plus one for each uniqueness key."""
+    """One verdict per check, from one pass over the rows unless they need different keys."""
+    keys = list(dict.fromkeys(check.key for check in checks if check.key)) or [()]
     counts = []
-    for key in dict.fromkeys(check.key for check in checks):
-        verdicts = ", ".join(
-            f"{literal(check.name)}, {check.failures(as_of)}, {literal(str(check))}"
-            for check in checks
-            if check.key == key
-        )
-        number = sum(check.key == key for check in checks)
-        source = summarize(rows, key, _rows_of_key="count(*)") if key else rows
-        counts.append(
-            source.selectExpr(f"stack({number}, {verdicts}) AS (test_name, row_count, details)")
+    for key in keys:
+        sharing = {f"_measure_{n}": c for n, c in enumerate(checks) if (c.key or keys[0]) == key}
+        groups = summarize(rows, key, **{name: check.measure() for name, check in sharing.items()})
+        each = ", ".join(
+            f"{literal(check.name)}, {check.failures(measured, as_of)}, {literal(str(check))}"
+            for measured, check in sharing.items()
         )
+        verdicts = f"stack({len(sharing)}, {each}) AS (test_name, row_count, details)"
+        counts.append(groups.selectExpr(verdicts))
     return union_all(counts).selectExpr(
         f"{literal(table_name)} AS table_name",
         "test_name",

@@ -52,7 +52,7 @@ def join_as_of(events: DataFrame, history: DataFrame, key: str, at: str, value:
 
     ``history`` has one row per key and ``valid_from``, which holds until the key's next row. An
     event exactly at a change gets the new value. Events are never paired with all versions of
-    their key: each looks up one row that describes its own slice.
+    their key: each looks up one row that describes its own slice. They are read twice.
     """
     events = derive(events, _slice=time_slice(at, SLICE_SECONDS))
     changes = history.selectExpr(

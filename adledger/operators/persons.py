@@ -7,14 +7,7 @@ The person's earliest lead survives, and its ``lead_id`` is the ``person_id``.
 from pyspark.sql import DataFrame
 
 from adledger.operators.components import EDGES_PER_TASK, connected_components, relabel
-from adledger.operators.relational import (
-    broadcast_if_small,
-    derive,
-    lookup,
-    summarize,
-    union_all,
-    with_key_in,
-)
+from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize, with_key_in
 from adledger.session import materialize
 
 IDENTITY_COLUMNS = ("lead_id", "created_at", "phone", "email")
@@ -76,9 +69,8 @@ def leads_affected_by(changed: DataFrame, assigned: DataFrame) -> DataFrame:
     Those are the persons that hold a changed lead, or its new phone or email. No other person is
     linked to them, so regrouping just these gives the same result as regrouping everyone.
     """
-    touched = [
-        with_key_in(assigned, changed.select(column).dropna().distinct(), [column])
-        for column in ("lead_id", "phone", "email")
-    ]
-    persons = union_all(touched).selectExpr("person_id").distinct()
+    links = "explode(array('lead ' || lead_id, 'phone ' || phone, 'email ' || email)) AS link"
+    changed_links = broadcast_if_small(changed.selectExpr(links).dropna().distinct())
+    touched = with_key_in(assigned.selectExpr("person_id", links), changed_links, ["link"])
+    persons = broadcast_if_small(touched.selectExpr("person_id").distinct())
     return with_key_in(assigned, persons, ["person_id"])

@@ -1,4 +1,7 @@
-"""The CRM loads: new exports into the lead fact, and new transfers into the counselor dimension."""
+"""The CRM loads: new exports into the lead fact, and new transfers into the counselor dimension.
+
+Both build on everything that came before, so the first load of each ignores ``since``.
+"""
 
 from datetime import datetime
 
@@ -33,8 +36,8 @@ def load_leads(
     and deleted. Only the persons concerned are regrouped. Credit is derived anew for everyone,
     since forms arrive late and transfers get backdated, and only changed months are written.
     """
-    exports = exports.where(in_period("exported_at", since, until))
     archive, persons = warehouse.table("crm_exports"), warehouse.table("crm_lead_persons")
+    exports = exports.where(in_period("exported_at", since if persons.exists() else None, until))
     with logged_run(warehouse, "crm_daily", CRM, as_of) as run:
         run.rows_extracted, *_ = side_by_side(
             warehouse.spark,
@@ -66,9 +69,15 @@ def load_transfers(
     A backdated row can revive a statement that once merely repeated the office, so all statements
     are kept, and the versions of the counselors concerned are derived from them again.
     """
-    changes = changes.where(in_period("recorded_at", since, until))
-    history = warehouse.table("counselor_changes")
-    history.append_missing(changes, ["change_id"])
-    counselors = changes.selectExpr("counselor_id").distinct()
-    concerned = with_key_in(history.read(), counselors, ["counselor_id"])
-    warehouse.table("dim_counselor_scd2").upsert(counselor_dimension(concerned), ["counselor_id"])
+    history, dimension = warehouse.table("counselor_changes"), warehouse.table("dim_counselor_scd2")
+    if history.exists():
+        changes = changes.where(in_period("recorded_at", since, until))
+        history.append_missing(changes, ["change_id"])
+    else:
+        changes = changes.where(in_period("recorded_at", None, until))
+        history.overwrite(changes)
+
+    statements, key = history.read(), ["counselor_id"]
+    if dimension.exists():
+        statements = with_key_in(statements, changes.selectExpr(*key).distinct(), key)
+    dimension.upsert(counselor_dimension(statements), key)

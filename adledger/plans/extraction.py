@@ -109,7 +109,7 @@ def _reported(
         dag_id=literal(f"{platform}_extract"),
         started_at="run_at",
         status="IF(status = 'success', status, 'failed')",
-        rows_loaded="rows_extracted",
+        rows_loaded="IF(status = 'success', rows_extracted, 0)",
     )
     record_runs(warehouse, runs)
     return report

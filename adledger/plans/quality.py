@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from adledger.operators.checks import FACT_CHECKS, SOURCE_CHECKS, STAGING_CHECKS, run_checks
+from adledger.operators.checks import SOURCE_CHECKS, fact_checks, run_checks, staging_checks
 from adledger.operators.relational import union_all
 from adledger.session import materialize_measuring
 from adledger.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ def check_ad_models(
     """Run the standard tests on the source, the staging model and, if it is built, the fact."""
     suites = [
         (loaded, "raw_ads", SOURCE_CHECKS),
-        (staged, "stg_ads", STAGING_CHECKS),
-        (fact, "fct_ad_spend", FACT_CHECKS),
+        (staged, "stg_ads", staging_checks()),
+        (fact, "fct_ad_spend", fact_checks()),
     ]
     return evaluate(*(run_checks(*suite, as_of) for suite in suites if suite[0] is not None))

@@ -18,7 +18,7 @@ from adledger.operators.batches import (
     newest_valid_batches,
     staged_statements,
 )
-from adledger.operators.checks import STAGING_CHECKS, Check, accepted_values, run_checks
+from adledger.operators.checks import Check, run_checks, staging_checks
 from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platform
 from adledger.operators.records import validate, validate_all
 from adledger.operators.relational import union_all
@@ -27,7 +27,7 @@ from adledger.plans.quality import QualityReport, evaluate
 from adledger.plans.run_log import Run, batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
 from adledger.session import concurrently, materialize, observed
-from adledger.settings import LOOKBACK_DAYS
+from adledger.settings import LOOKBACK_DAYS, PLATFORMS
 from adledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,10 +99,9 @@ def refresh(
         typed = _typed_records(records, platform)
         gate = Gate(batch_totals(typed))
         _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
-        own_name = accepted_values("platform", [platform.name])
-        checks = {check.name: check for check in (*STAGING_CHECKS, own_name, *extra_checks)}
+        checks = [*staging_checks([platform.name]), *extra_checks]
         rows, model = warehouse.staging(platform.name).read(), f"stg_{platform.name}_ads"
-        tests = evaluate(run_checks(stage_ads(rows), model, [*checks.values()], as_of))
+        tests = evaluate(run_checks(stage_ads(rows), model, checks, as_of))
         return _StagedPlatform(platform.name, gate.verdicts, rows, tests)
 
     staged, reasons = [], {}
@@ -135,7 +134,8 @@ def _load_staged(
             for platform in ready:
                 Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
             raise
-        reports.append(fact.check(as_of, changed))
+        known = sorted({*PLATFORMS, *(platform.name for platform in ready)})
+        reports.append(fact.check(as_of, changed, known))
     runs = (batch_runs(platform.verdicts, "daily", platform.held_back) for platform in staged)
     record_runs(warehouse, union_all(runs))
     return sum(reports[1:], reports[0]).store(warehouse)

@@ -5,18 +5,18 @@ batch a row came from, so an older batch can never overwrite a newer one. It is
 were merged from a load buffer.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from adledger.functions.sql import one_of
 from adledger.operators.batches import latest_fact_rows
-from adledger.operators.checks import FACT_CHECKS, run_checks
+from adledger.operators.checks import fact_checks, run_checks
 from adledger.operators.relational import derive
 from adledger.operators.spend import FACT_KEY, drop_late, high_water_marks, spend_fact
 from adledger.plans.quality import QualityReport, evaluate
-from adledger.settings import LOOKBACK_DAYS
+from adledger.settings import LOOKBACK_DAYS, PLATFORMS
 from adledger.sources.files import Folder
 from adledger.sources.tables import UNDATED
 from adledger.sources.warehouse import Warehouse
@@ -67,7 +67,12 @@ class SpendFact:
             rows = rows.unionByName(self.table.read().where(f"NOT {one_of('platform', platforms)}"))
         return self.table.sync(rows)
 
-    def check(self, as_of: datetime, partitions: Collection[str] | None = None) -> QualityReport:
+    def check(
+        self,
+        as_of: datetime,
+        partitions: Collection[str] | None = None,
+        platforms: Sequence[str] = PLATFORMS,
+    ) -> QualityReport:
         """Run the fact's tests. A key lies in one partition, so the changed ones suffice."""
         rows = self.read(partitions or None)
-        return evaluate(run_checks(rows, "fct_ad_spend", FACT_CHECKS, as_of))
+        return evaluate(run_checks(rows, "fct_ad_spend", fact_checks(platforms), as_of))

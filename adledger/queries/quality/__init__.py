@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.sql import literal
-from adledger.operators.checks import STAGING_CHECKS, failing_rows
+from adledger.operators.checks import failing_rows, staging_checks
 from adledger.operators.relational import derive, union_all
 from adledger.operators.spend import METRICS, resolve_offices
 from adledger.plans.quality import check_ad_models
@@ -26,7 +26,7 @@ def quality_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def check_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded ad row with each test that it fails, before cleaning hides the fault."""
-    failures = failing_rows(Inputs(spark, data_dir).table("raw_ads"), STAGING_CHECKS)
+    failures = failing_rows(Inputs(spark, data_dir).table("raw_ads"), staging_checks())
     ids = ("platform", "campaign_id", "ad_set_id", "ad_id")
     return failures.selectExpr("test_name", *ids, "date", *METRICS)
 

@@ -9,7 +9,7 @@ from adledger.functions.ratios import total_money
 from adledger.functions.sql import literal
 from adledger.operators import campaigns, spend
 from adledger.operators.changes import successive_changes
-from adledger.operators.checks import STAGING_CHECKS, run_checks
+from adledger.operators.checks import run_checks, staging_checks
 from adledger.operators.relational import summarize, union_all
 from adledger.plans.build import SELECTIONS, SOURCES, build_models
 from adledger.plans.quality import evaluate
@@ -38,7 +38,7 @@ def _rebuilt(name: str, rows: DataFrame) -> DataFrame:
 def stg_ads(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the cleaned ad rows as the view ``stg_ads``. Failed tests are reported, rows kept."""
     Inputs(spark, data_dir).staged_ads().createOrReplaceTempView("stg_ads")
-    evaluate(run_checks(spark.table("stg_ads"), "stg_ads", STAGING_CHECKS, as_of))
+    evaluate(run_checks(spark.table("stg_ads"), "stg_ads", staging_checks(), as_of))
     return spark.table("stg_ads")
 
 

@@ -17,7 +17,14 @@ from adledger.functions.identifiers import date_folders, folder_label
 from adledger.functions.sql import literal, one_of
 from adledger.functions.times import utc_date
 from adledger.operators.batches import BATCH
-from adledger.operators.relational import add_up, clustered, derive, summarize, without_key_in
+from adledger.operators.relational import (
+    add_up,
+    broadcast_if_small,
+    clustered,
+    derive,
+    summarize,
+    without_key_in,
+)
 from adledger.session import materialize, observed
 from adledger.settings import COMPACT_AFTER_DAYS
 from adledger.sources.files import Folder, reader
@@ -77,7 +84,8 @@ class RawArchive:
         if stored := self.parts():
             days = set(map(tuple, records.selectExpr(_FEED, _RUN_DATE).distinct().collect()))
             archived = self.read_parts(part for part in stored if part.day in days)
-            records = without_key_in(records, archived.selectExpr(*BATCH).distinct(), BATCH)
+            batches = broadcast_if_small(archived.selectExpr(*BATCH).distinct())
+            records = without_key_in(records, batches, BATCH)
         parts = self._write(records, "uncompressed")
         self._commit(parts)
         return parts

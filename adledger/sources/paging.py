@@ -15,7 +15,7 @@ from adledger.functions import json_values
 from adledger.functions.identifiers import prefixed_account
 from adledger.functions.sql import one_of
 from adledger.operators.chains import follow_links
-from adledger.operators.json_objects import parse_fields
+from adledger.operators.json_objects import parse_fields, parse_json
 from adledger.operators.relational import (
     broadcast_if_small,
     derive,
@@ -79,10 +79,9 @@ def classify(responses: DataFrame, policy: RetryPolicy = INSIGHTS_RETRIES) -> Da
 
 def flatten_pages(responses: DataFrame) -> DataFrame:
     """One row per ``element`` of each good page's ``data`` array, with its ``position`` from 1."""
-    pages = parse_fields(responses.where("http_status = 200"), "body", ["data"])
-    elements = pages.selectExpr(
-        "* EXCEPT (body, fields)",
-        "posexplode(try_cast(fields.data AS array<variant>)) AS (position, element)",
+    answered = responses.where("http_status = 200")
+    elements = parse_json(answered, "body", "struct<data: array<variant>>", "page").selectExpr(
+        "* EXCEPT (body, page)", "posexplode(page.data) AS (position, element)"
     )
     return derive(elements, position="position + 1")
 

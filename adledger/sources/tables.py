@@ -7,6 +7,7 @@ next writer finishes the job. A table has one writer at a time.
 """
 
 import json
+import posixpath
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -138,12 +139,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table, definition included. A stop leaves it uncreated, never partial."""
+        self._claim()
         self._write(self._laid_out(rows), self.path, "overwrite")
         self._define(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         if not self.exists():
+            self._claim()
             self._define(rows)
         self._write(self._laid_out(self._admitted(rows)), self.path, "append")
 
@@ -190,6 +193,16 @@ class Table:
         self._replace(partitions, rows.where(one_of(self._partition_of_row, partitions)))
         return partitions
 
+    def _claim(self) -> None:
+        """Refuse a folder that holds anything but this table, or what a stop has left of it."""
+        parent, name = posixpath.split(self.path)
+        neighbours, claim = Folder(self.spark, parent or "."), f"_{name}.table"
+        if self.exists() or neighbours.has(claim):
+            return
+        if self.folder.has("") and self.folder.size() > 0:
+            raise FileExistsError(f"{self.path} holds files that were not written as a table")
+        neighbours.publish_text(claim, "")
+
     def _define(self, rows: DataFrame) -> None:
         self.folder.publish_text(_SCHEMA_FILE, rows.schema.toNullable().json())
 
@@ -241,7 +254,7 @@ class Table:
         # The order to swap is written after the rows and removed before them.
         with journal.work_folder() as content, journal.work_folder() as order:
             self._write(self._laid_out(rows), content.path, "errorifexists")
-            swap = {"rows": content.path.rpartition("/")[2], "partitions": sorted(partitions)}
+            swap = {"rows": posixpath.basename(content.path), "partitions": sorted(partitions)}
             order.publish_text("swap.json", json.dumps(swap))
             self._swap_in(content, partitions)
 

@@ -49,6 +49,10 @@ def test_a_new_lead_joins_persons_and_an_edit_splits_them(load, warehouse):
     assert values(warehouse.table("pipeline_runs").read(), "rows_loaded") == [1, 1, 3]
 
 
+def test_the_first_load_takes_in_all_earlier_exports(load):
+    assert load(FEB, MAR) == [(1, 3), (9, 1)]
+
+
 def test_a_failed_run_is_logged_and_keeps_the_fact_until_a_rerun(spark, load, warehouse):
     before = load(JAN, FEB)
     with pytest.raises(AnalysisException):

@@ -90,6 +90,13 @@ def test_a_failing_platform_is_held_back_and_the_others_load(spark, warehouse):
     ]
 
 
+def test_a_newly_declared_platform_passes_the_standard_tests(spark, warehouse):
+    rows = batches(("radio", "1", "2026-03-12", [ad("03-10", "1")]))
+    records, radio = frame(spark, "archive_records", rows), replace(FACEBOOK, name="radio")
+    assert jobs.refresh(records, warehouse, AS_OF, [radio]).passed
+    assert spend(warehouse, "radio") == [("03-10", 1)]
+
+
 def test_a_changed_fact_schema_fails_the_run_and_is_logged(spark, records, warehouse):
     schema = "date date, platform string, office string"
     warehouse.table("fct_ad_spend").overwrite(frame(spark, schema, []))

@@ -104,6 +104,24 @@ def test_a_stop_in_the_middle_of_the_swap_loses_no_row(spark, table, rows, monke
     assert recovered == tuples(table.read()) == in_order([*expected, (MAR, "a", 3)])
 
 
+def test_a_stopped_creation_leaves_no_table_and_a_rerun_starts_afresh(table, rows, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(table, "_define", stop)
+        table.overwrite(rows([(MAR, "a", 1)]))
+    assert not table.exists()
+    table.upsert(rows(STORED), KEY)
+    assert tuples(table.read()) == in_order(STORED)
+
+
+def test_files_of_another_origin_are_never_overwritten(spark, tmp_path, rows):
+    notes = tmp_path / "taken" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(notes.parent)).overwrite(rows(STORED))
+    assert notes.read_text() == "keep"
+
+
 def test_reading_a_missing_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="fct_leads"):
         warehouse.table("fct_leads").read()
