@@ -26,10 +26,12 @@ from adledger.session import session_builder
 from adledger.settings import LOOKBACK_DAYS
 from adledger.sources import transport
 from adledger.sources.archive import RawArchive
+from adledger.sources.array_files import array_file_records
+from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import export_months
 from adledger.sources.inputs import read_input, stream_input
 from adledger.sources.paging import with_prefixed_accounts
-from adledger.sources.warehouse import Warehouse
+from adledger.sources.warehouse import LAYOUTS, Warehouse
 from adledger.streaming import ads, alerts, leads
 
 TOKEN_VARIABLE = "ADLEDGER_API_TOKEN"
@@ -43,12 +45,24 @@ STREAMS = {
     "runs": (alerts.watch_runs, "run_history"),
 }
 
+COMMANDS: dict[str, Callable] = {}
+
+# The options that reach a command as an object rather than as a path.
+_OPENED_AS = {"archive": RawArchive, "crm_archive": RawArchive, "warehouse": Warehouse}
+
+
+def command(job: Callable) -> Callable:
+    """Offer a function as a command. Its parameters are ``spark`` and any of :func:`_options`."""
+    COMMANDS[job.__name__.replace("_", "-")] = job
+    return job
+
 
 def _pulls(spark: SparkSession, accounts: Sequence[str], as_of: datetime) -> DataFrame:
     each = f"explode(array({literals(accounts)}))"
     return spark.sql(f"SELECT {each} AS account_id, {literal(as_of)} AS run_at")
 
 
+@command
 def fetch_ads(spark, url, accounts, archive, warehouse, lookback_days, as_of):
     """Pull facebook accounts from the live insights source into the archive."""
     source = transport.insights_transport(url, os.environ[TOKEN_VARIABLE], lookback_days)
@@ -57,6 +71,7 @@ def fetch_ads(spark, url, accounts, archive, warehouse, lookback_days, as_of):
     extraction.extract_ads(responses, archive, warehouse, lookback_days).show(truncate=False)
 
 
+@command
 def fetch_crm(spark, url, accounts, archive, warehouse, lookback_days, as_of):
     """Pull leads from the live CRM into the archive. An outage is logged, not raised."""
     headers = {"Authorization": f"Bearer {os.environ[TOKEN_VARIABLE]}"}
@@ -66,40 +81,53 @@ def fetch_crm(spark, url, accounts, archive, warehouse, lookback_days, as_of):
     extraction.extract_crm(responses, archive, warehouse).show(truncate=False)
 
 
+@command
 def extract(spark, data, archive, warehouse, lookback_days):
     """Archive the complete pulls among recorded facebook responses."""
     responses = with_prefixed_accounts(read_input(spark, data, "api_responses"))
     extraction.extract_ads(responses, archive, warehouse, lookback_days).show(truncate=False)
 
 
+@command
 def store(spark, data, archive):
     """Archive raw batches that were fetched elsewhere."""
     archive.append(read_input(spark, data, "archive_records"))
 
 
+@command
+def import_files(spark, files, platform, account, archive):
+    """Archive one platform's existing JSON array files, each as a batch."""
+    archive.append(array_file_records(spark, files, platform.name, account))
+
+
+@command
 def refresh(archive, warehouse, platforms, first_day, last_day, lookback_days, as_of):
     """Load archived batches into the spend fact: the daily job."""
     records = archive.read(first_day, last_day)
     return ad_loads.refresh(records, warehouse, as_of, platforms, lookback_days=lookback_days)
 
 
+@command
 def replay(archive, warehouse, platforms, first_day, last_day):
     """Rebuild the spend fact from the archive, and show the rejected batches."""
     records = archive.read(first_day, last_day)
     ad_loads.replay(records, warehouse, platforms, first_day, last_day).show(truncate=False)
 
 
+@command
 def drift(archive, warehouse, first_day, last_day):
     """Record the changes in each platform's set of raw fields."""
     record_schema_versions(archive.read(first_day, last_day), warehouse)
 
 
+@command
 def compact(archive, as_of):
     """Compress the archive's old days, and list the folders that may now expire."""
     archive.compact(as_of.date())
     print(*archive.unused_folders(), sep="\n")
 
 
+@command
 def merge(spark, data, load, warehouse, lookback_days, as_of):
     """Merge a table of loaded ad rows into the spend fact."""
     fact = SpendFact(warehouse)
@@ -107,40 +135,59 @@ def merge(spark, data, load, warehouse, lookback_days, as_of):
     return fact.check(as_of, changed).store(warehouse)
 
 
-def load_crm(spark, data, warehouse, since, until, as_of):
+@command
+def load_crm(spark, data, crm_archive, warehouse, since, until, as_of):
     """Merge a period's counselor transfers and lead exports into the warehouse."""
     crm_load.load_transfers(read_input(spark, data, "counselor_history"), warehouse, since, until)
-    tables = (read_input(spark, data, name) for name in ("crm_leads", "platform_leads", "raw_ads"))
+    if crm_archive:
+        exports = extraction.archived_exports(crm_archive.read())
+    else:
+        exports = read_input(spark, data, "crm_leads")
+    forms, spend = read_input(spark, data, "platform_leads"), read_input(spark, data, "raw_ads")
     stays = warehouse.table("dim_counselor_scd2").read()
-    crm_load.load_leads(*tables, stays, warehouse, as_of, since, until)
+    crm_load.load_leads(exports, forms, spend, stays, warehouse, as_of, since, until)
 
 
+@command
 def build(spark, data, warehouse, select, as_of):
     """Build and test the warehouse's models."""
     sources = {name: read_input(spark, data, name) for name in models.SOURCES}
     return models.build_models(sources, warehouse, as_of, select)
 
 
+@command
 def register(warehouse):
     """Make the warehouse's tables known to the session's catalog."""
     print(*warehouse.register(), sep="\n")
 
 
+@command
 def export(warehouse, output):
     """Export the spend fact to monthly folders."""
     export_months(SpendFact(warehouse).read(), output or warehouse.root)
 
 
+@command
+def publish(spark, warehouse, tables):
+    """Reload warehouse tables in the database that spark.adledger.jdbc.url names."""
+    database = Database(spark.conf.get(URL_SETTING))
+    for name in tables:
+        database.reload(name, warehouse.table(name).read())
+
+
+@command
 def status(warehouse, as_of):
     """Show when each job last ran and last succeeded."""
     last_updated(warehouse.table("pipeline_runs").read(), as_of).show(truncate=False)
 
 
+@command
 def follow(archive, warehouse, platforms, every):
     """Fold batches into the spend fact as they are archived."""
     ads.refresh_from_archive(archive, warehouse, platforms, every).awaitTermination()
 
 
+@command
 def watch(spark, stream, data, warehouse, every):
     """Keep a table current from input files as they land."""
     start, *tables = STREAMS[stream]
@@ -148,6 +195,7 @@ def watch(spark, stream, data, warehouse, every):
     start(*inputs, warehouse, every=every).awaitTermination()
 
 
+@command
 def run(spark, query, data, output):
     """Run a ready-made query, and show its first rows or write all of them."""
     result = all_queries()[query](spark, data)
@@ -157,13 +205,6 @@ def run(spark, query, data, output):
         result.show(truncate=False)
 
 
-COMMANDS = (
-    *(fetch_ads, fetch_crm, extract, store, compact, drift),
-    *(refresh, replay, merge, load_crm, build, register, export),
-    *(follow, watch, status, run),
-)
-
-
 def _instant(text: str) -> datetime:
     given = datetime.fromisoformat(text)
     return given.replace(tzinfo=given.tzinfo or UTC).astimezone(UTC)
@@ -182,6 +223,11 @@ def _options() -> dict[str, dict]:
         "data": dict(required=True, help="folder of the input tables"),
         "archive": dict(required=True, help="root folder of the raw archive"),
         "warehouse": dict(required=True, help="root folder of the warehouse"),
+        "crm_archive": dict(help="archive that fetch-crm fills; default: the crm_leads table"),
+        "files": dict(required=True, help="root folder of the array files"),
+        "platform": dict(required=True, type=_platform),
+        "account": dict(required=True, help="account of the files whose name has none"),
+        "tables": dict(required=True, nargs="+", choices=LAYOUTS, metavar="TABLE"),
         "output": dict(help="folder to write to"),
         "url": dict(required=True, help=f"endpoint with {{account}}; token in ${TOKEN_VARIABLE}"),
         "accounts": dict(required=True, nargs="+", help="ids of the accounts to pull"),
@@ -203,12 +249,11 @@ def _options() -> dict[str, dict]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adledger", description=__doc__)
     commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
-    for job in COMMANDS:
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+    for name, job in COMMANDS.items():
+        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        own.set_defaults(job=job)
         for option in filter(options.get, inspect.signature(job).parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", **options[option])
+            own.add_argument(f"--{option.replace('_', '-')}", **options[option])
     return parser
 
 
@@ -217,7 +262,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     values = vars(_parser().parse_args(arguments))
     job: Callable = values.pop("job")
     values["spark"] = spark = session_builder(f"adledger {job.__name__}").getOrCreate()
-    for name, opened in (("archive", RawArchive), ("warehouse", Warehouse)):
+    for name, opened in _OPENED_AS.items():
         if name in values:
             values[name] = opened(spark, values[name])
     outcome = job(**{name: values[name] for name in inspect.signature(job).parameters})

@@ -9,12 +9,14 @@ from adledger.functions.sql import literal
 LEAD_ACTION_TYPES = ("offsite_conversion.fb_pixel_lead", "lead", "onsite_web_lead")
 
 
-def lead_action(value: str, priority: Sequence[str] = LEAD_ACTION_TYPES) -> str:
+def lead_action(
+    value: str, priority: Sequence[str] = LEAD_ACTION_TYPES, strict: bool = True
+) -> str:
     """The ``lead_type`` and ``leads`` that a JSON value of any type stands for, as a struct.
 
     In a list, the last entry of the most trusted type present decides, even if its count is 0.
-    One entry of any type with an unreadable count makes both fields null. A bare integer is the
-    count itself, and anything else means no leads.
+    An entry with an unreadable count makes both fields null; unless ``strict``, only an entry of a
+    lead type does. A bare integer is the count itself, and anything else means no leads.
     """
     trust = " ".join(f"WHEN {literal(name)} THEN {n}" for n, name in enumerate(reversed(priority)))
     entries = f"try_cast({value} AS array<struct<action_type: string, value: variant>>)"
@@ -23,15 +25,16 @@ def lead_action(value: str, priority: Sequence[str] = LEAD_ACTION_TYPES) -> str:
         'lead_type', entry.action_type,
         'leads', IF(entry.value IS NULL, 0, {json_values.integer("entry.value")})))"""
     chosen = f"""aggregate({counted}, {_without_type("0")}, (best, entry) -> CASE
+        WHEN entry.trust IS NULL AND NOT {strict} THEN best
         WHEN best.leads IS NULL OR entry.leads IS NULL THEN {_without_type("NULL")}
         WHEN entry.trust >= coalesce(best.trust, 0) THEN entry
         ELSE best END)"""
     return f"coalesce({chosen}, {_without_type(f'coalesce({json_values.integer(value)}, 0)')})"
 
 
-def lead_count(value: str) -> str:
+def lead_count(value: str, priority: Sequence[str] = LEAD_ACTION_TYPES, strict: bool = True) -> str:
     """The leads of :func:`lead_action` as a count, null if unreadable or out of range."""
-    return json_values.in_count_range(f"{lead_action(value)}.leads")
+    return json_values.in_count_range(f"{lead_action(value, priority, strict)}.leads")
 
 
 def _without_type(leads: str) -> str:

@@ -37,7 +37,9 @@ def load_leads(
     since forms arrive late and transfers get backdated, and only changed months are written.
     """
     archive, persons = warehouse.table("crm_exports"), warehouse.table("crm_lead_persons")
-    exports = exports.where(in_period("exported_at", since if persons.exists() else None, until))
+    fact = warehouse.table("fct_leads")
+    is_first = not (persons.exists() and fact.exists())
+    exports = exports.where(in_period("exported_at", None if is_first else since, until))
     with logged_run(warehouse, "crm_daily", CRM, as_of) as run:
         run.rows_extracted, *_ = side_by_side(
             warehouse.spark,
@@ -46,7 +48,7 @@ def load_leads(
             lambda: _regroup(persons, current_leads(exports)),
         )
         survivors = persons.read().where("is_survivor")
-        warehouse.table("fct_leads").sync(lead_fact(survivors, platform_leads, ads, stays))
+        fact.sync(lead_fact(survivors, platform_leads, ads, stays))
         run.rows_loaded = run.rows_extracted
 
 

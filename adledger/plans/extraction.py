@@ -61,8 +61,8 @@ def extract_crm(
 
 
 def archived_exports(records: DataFrame) -> DataFrame:
-    """The valid lead exports among archived CRM records, typed for the CRM load."""
-    return _with_export(records).where(_IS_EXPORT).selectExpr("export.*")
+    """Each valid lead export among archived CRM records once, typed for the CRM load."""
+    return _with_export(records).where(_IS_EXPORT).selectExpr("export.*").distinct()
 
 
 def _with_export(records: DataFrame) -> DataFrame:

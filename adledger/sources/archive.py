@@ -36,6 +36,9 @@ _COMMIT_SCHEMA = "feed string, run_date date, write_id string, replaces array<st
 _FEED = folder_label("platform")
 _RUN_DATE = utc_date("extracted_at")
 
+# Parsing is slow per byte, so readers should be able to split a file finely.
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Part:
@@ -172,7 +175,8 @@ class RawArchive:
         day = {"feed": _FEED, **date_folders(_RUN_DATE)}
         spread = clustered(derive(records, **day, write=literal(write_id)), list(day))
         spread, written = observed(spread, days=f"collect_set(concat(feed, ' ', {_RUN_DATE}))")
-        spread.write.parquet(f"{self.root}/data", "append", [*day, "write"], compression)
+        writer = spread.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{self.root}/data", "append", [*day, "write"], compression)
         days = (entry.split() for entry in sorted(written.get["days"]))
         return [Part(feed, date.fromisoformat(run_date), write_id) for feed, run_date in days]
 

@@ -111,3 +111,14 @@ def read_array_files(
     return lookup(numbered, broadcast_if_small(splits), ["file", "split"]).selectExpr(
         "account_id", "extracted_at", "int(serial + shift) AS position", "element"
     )
+
+
+def array_file_records(spark: SparkSession, root: str, platform: str, account_id: str) -> DataFrame:
+    """The elements of one platform's array files, as raw records ready to be archived."""
+    return read_array_files(spark, root, account_id).selectExpr(
+        "bigint(position) AS record_id",
+        f"{literal(platform)} AS platform",
+        "account_id",
+        "coalesce(extracted_at, raise_error('A file has no time in its name')) AS extracted_at",
+        "to_json(element) AS payload",
+    )

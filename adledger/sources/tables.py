@@ -8,6 +8,7 @@ next writer finishes the job. A table has one writer at a time.
 
 import json
 import posixpath
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -103,8 +104,6 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
         self._levels = [level.name for level in partition_by]
-        levels = ", ".join(f"concat('{level.name}=', {level.value})" for level in partition_by)
-        self._partition_of_row = f"concat_ws('/', {levels})"
 
     def exists(self) -> bool:
         """Whether the table was created in full, even if without rows."""
@@ -193,6 +192,13 @@ class Table:
         self._replace(partitions, rows.where(one_of(self._partition_of_row, partitions)))
         return partitions
 
+    @property
+    def _partition_of_row(self) -> str:
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions, so it cannot be merged into")
+        levels = ", ".join(f"concat('{level.name}=', {level.value})" for level in self.partition_by)
+        return f"concat_ws('/', {levels})"
+
     def _claim(self) -> None:
         """Refuse a folder that holds anything but this table, or what a stop has left of it."""
         parent, name = posixpath.split(self.path)
@@ -234,6 +240,8 @@ class Table:
         if order := [*self._levels, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+        # Under a shared attempt number, a commit would adopt what the tasks of a killed job left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*self._levels).parquet(path)
 
     def _partitions_in(self, folder: Folder) -> list[str]:

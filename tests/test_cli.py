@@ -1,13 +1,16 @@
 """The jobs end to end, as a scheduler would call them."""
 
+import json
+
 import pytest
 
 from adledger import cli
 from adledger.plans.build import MARTS
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.definitions import definition
+from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import list_months
-from tests.support import assert_same, run_sql, tuples
+from tests.support import assert_same, at, batches, frame, insight, run_sql, tuples
 
 AS_OF = "--as-of 2026-04-01T09:00+07:00"
 
@@ -55,6 +58,42 @@ def test_a_second_build_changes_no_model(spark, call, folder, warehouse):
             assert_same(published.toArrow(), expected)
 
 
+def test_existing_array_files_can_be_imported_and_replayed(call, warehouse, tmp_path):
+    files = tmp_path / "raw/facebook/ads/year=2026/month=03/day=11"
+    files.mkdir(parents=True)
+    for clock, spend in (("020000", "1.00"), ("090000", "2.00")):
+        batch = json.dumps([insight(spend=spend)] * 2)
+        (files / f"facebook_2026-03-11_{clock}.json").write_text(batch)
+    call(f"import-files --files {tmp_path}/raw --platform facebook --account act_1", "archive")
+    call("replay", "archive", "warehouse")
+    fact = SpendFact(warehouse).read()
+    assert tuples(fact, "spend", "updated_at") == [(4, at("2026-03-11 09:00"))]
+
+
+def test_archived_crm_pulls_reach_the_lead_fact_and_a_database(spark, call, archive, warehouse):
+    stamp = "2026-03-10T08:00:00Z"
+    lead = {"export_id": 1, "lead_id": 2, "exported_at": stamp, "created_at": stamp}
+    pulls = batches(*(("crm", "main", run_day, [lead]) for run_day in ("2026-03-11", "2026-03-12")))
+    archive.append(frame(spark, "archive_records", pulls))
+    call(f"load-crm --crm-archive {archive.root} {AS_OF}", "data", "warehouse")
+    assert warehouse.table("crm_exports").read().count() == 1
+
+    database = Database.of_session(spark)
+    spark.conf.set(URL_SETTING, database.url)
+    try:
+        call("publish --tables fct_leads", "warehouse")
+    finally:
+        spark.conf.unset(URL_SETTING)
+    published = database.read(spark, "fct_leads", "lead_id")
+    assert tuples(published, "lead_id", "source_type") == [(2, "organic")]
+
+
+def test_a_stream_runs_until_it_has_caught_up(call, folder, warehouse):
+    assert call("watch --stream forms", "data", "warehouse") == 0
+    counts = warehouse.table("form_leads_daily").read().toArrow()
+    assert_same(counts, run_sql(definition("stream_form_leads"), folder))
+
+
 def test_a_query_can_be_written_out(spark, call, folder, tmp_path):
     assert call(f"run --query dim_office --output {tmp_path}/offices", "data") == 0
     written = spark.read.parquet(f"{tmp_path}/offices").toArrow()

@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from adledger.functions.actions import lead_count
 from adledger.functions.json_values import calendar_date, count
 from adledger.operators.platforms import FACEBOOK, GOOGLE, STAGING_COLUMNS, Field
 from adledger.operators.records import resolve_leads, validate
@@ -103,6 +104,13 @@ def test_extraction_prefers_a_leads_field_of_any_type(spark):
     assert [row[3] for row in rows] == ["leads"] * 8 + ["actions"]
 
 
+def test_a_platform_may_choose_its_own_lead_rule(spark):
+    relaxed = Field("actions", partial(lead_count, priority=["call", "lead"], strict=False))
+    given = [actions(("view", "1.5"), ("call", 2), ("lead", 3)), actions(("lead", "x"))]
+    records = archived(spark, [insight(actions=entries) for entries in given])
+    assert tuples(validate(records, replace(FACEBOOK, leads=relaxed)), "leads") == [(None,), (2,)]
+
+
 def test_cost_in_micros_is_rounded_once(spark):
     costs = ["1004950", "1004949.9", 49, "1.5e6", "-1", "99999999999950"]
     records = archived(spark, [{"metrics": {"cost_micros": cost}} for cost in costs], "google")

@@ -61,6 +61,13 @@ def test_appending_again_adds_only_what_is_missing(table, rows):
     assert tuples(table.read()) == in_order([*STORED, (MAR, "a", 2)])
 
 
+def test_task_output_left_by_a_killed_append_is_never_picked_up(table, rows):
+    new = [(MAR, "a", 2)]
+    rows(new).write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000/year_month=2026-03")
+    table.append_missing(rows(new), KEY)
+    assert tuples(table.read()) == in_order(STORED + new)
+
+
 @pytest.mark.parametrize(
     ("columns", "offending"),
     [(["*", "1 AS extra"], ["extra"]), (KEY, ["n"]), ([*KEY, "bigint(n)", "1 AS m"], ["m", "n"])],
