@@ -101,7 +101,7 @@ def import_files(spark, files, platform, account, archive):
 
 
 @command
-def refresh(archive, warehouse, platforms, first_day, last_day, lookback_days, as_of):
+def refresh(archive, warehouse, platforms, first_day, last_day, as_of, lookback_days=None):
     """Load archived batches into the spend fact: the daily job."""
     records = archive.read(first_day, last_day)
     return ad_loads.refresh(records, warehouse, as_of, platforms, lookback_days=lookback_days)
@@ -251,9 +251,11 @@ def _parser() -> argparse.ArgumentParser:
     commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
     for name, job in COMMANDS.items():
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        own.set_defaults(job=job)
-        for option in filter(options.get, inspect.signature(job).parameters):
+        parameters = inspect.signature(job).parameters
+        for option in filter(options.get, parameters):
             own.add_argument(f"--{option.replace('_', '-')}", **options[option])
+        defaults = {p.name: p.default for p in parameters.values() if p.default is not p.empty}
+        own.set_defaults(job=job, **defaults)
     return parser
 
 
@@ -263,7 +265,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job: Callable = values.pop("job")
     values["spark"] = spark = session_builder(f"adledger {job.__name__}").getOrCreate()
     for name, opened in _OPENED_AS.items():
-        if name in values:
+        if values.get(name):
             values[name] = opened(spark, values[name])
     outcome = job(**{name: values[name] for name in inspect.signature(job).parameters})
     return int(isinstance(outcome, QualityReport) and not outcome.passed)

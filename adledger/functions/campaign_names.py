@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from adledger.functions.sql import literal, matches
+from adledger.functions.sql import literal, matches, translated
 from adledger.settings import OFFICES, UNKNOWN_OFFICE
 
 # The values that the naming convention allows in the first and the last part of a name.
@@ -23,8 +23,8 @@ def office_from_name(name: str, offices: Sequence[str] = OFFICES) -> str:
     """The third part of a name if it is exactly one of the offices, else the unknown office."""
     # This runs for every ad row, and is several times faster than splitting the whole name.
     tag = f"substring_index(substring_index(concat({name}, '__'), '_', 3), '_', -1)"
-    known = ", ".join(f"{literal(office)}, {literal(office)}" for office in offices)
-    return f"coalesce(try_element_at(map({known}), {tag}), {literal(UNKNOWN_OFFICE)})"
+    known = translated(tag, {office: office for office in offices})
+    return f"coalesce({known}, {literal(UNKNOWN_OFFICE)})"
 
 
 def is_conventional(name: str, offices: Sequence[str] = OFFICES) -> str:

@@ -2,6 +2,9 @@
 
 Each reader gives null for a value that is missing, null or breaks its rule, and never raises.
 Unpacking a variant is costly, so a reader does it only once for an ordinary value.
+
+Text and plain numbers are read exactly. A variant holds a number that is written with an exponent
+as a double, so only its first 15 digits are certain.
 """
 
 import re

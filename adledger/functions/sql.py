@@ -1,7 +1,8 @@
 """Small building blocks for SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from itertools import chain
 
 
 def literal(value: str | int | date | datetime) -> str:
@@ -28,6 +29,11 @@ def one_of(value: str, allowed: Iterable[str | int]) -> str:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def translated(value: str, table: Mapping[str, str | int]) -> str:
+    """What a small fixed table gives for ``value``, null if it has no such entry."""
+    return f"try_element_at(map({literals(chain.from_iterable(table.items()))}), {value})"
+
+
 def _anchored(pattern: str) -> str:
     return literal(rf"\A(?:{pattern})\z")
 

@@ -4,8 +4,11 @@ A batch is everything that one run fetched for one account. It restates about a
 numbers replace those of earlier batches and are never added to them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from adledger.functions.sql import translated
 from adledger.functions.times import utc_date
 from adledger.operators.relational import (
     broadcast_if_fits,
@@ -30,7 +33,6 @@ from adledger.operators.spend import (
     with_ratios,
 )
 from adledger.session import materialize, materialize_measuring
-from adledger.settings import LOOKBACK_DAYS
 
 BATCH = ("platform", "account_id", "extracted_at")
 
@@ -102,13 +104,13 @@ def newest_valid_batches(validated: DataFrame) -> DataFrame:
 
 
 def drop_late_by_run_day(
-    staged: DataFrame, marks: DataFrame | None, lookback_days: int = LOOKBACK_DAYS
+    staged: DataFrame, marks: DataFrame | None, lookback_days: Mapping[str, int]
 ) -> DataFrame:
     """Drop the rows that would come too late if each run day were loaded after the one before.
 
     A dropped row is older than the fact's latest date and so never moves it. The mark at the start
     of a day is therefore a running maximum over earlier days, beginning at the stored ``marks``,
-    and any number of days can be caught up in one pass.
+    and any number of days can be caught up in one pass. ``lookback_days`` is given per platform.
     """
     staged = derive(staged, run_date=utc_date("extracted_at"))
     days = summarize(staged, ["platform", "run_date"], high_water_mark="max(date)")
@@ -117,7 +119,7 @@ def drop_late_by_run_day(
     mark_at_start = """max(high_water_mark) OVER (
         PARTITION BY platform ORDER BY run_date NULLS FIRST
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    cutoff = f"date_sub({mark_at_start}, {lookback_days}) AS cutoff"
+    cutoff = f"date_sub({mark_at_start}, {translated('platform', lookback_days)}) AS cutoff"
     cutoffs = broadcast_if_small(days.selectExpr("platform", "run_date", cutoff))
     with_cutoff = lookup(staged, cutoffs, ["platform", "run_date"])
     return with_cutoff.where(IN_TIME).drop("run_date", "cutoff")

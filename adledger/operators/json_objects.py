@@ -7,23 +7,24 @@ from pyspark.sql import DataFrame
 from adledger.functions.sql import evaluated_once
 from adledger.session import set_default
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'damage')"""
 
 
 def parse_json(rows: DataFrame, text: str, data_type: str, into: str) -> DataFrame:
-    """Add the column ``into``: the one JSON value that ``text`` holds, else null.
+    """Add the column ``into``: the one JSON value of that type which ``text`` holds, else null.
 
-    Spark's parser stops after the first value and salvages what it can from cut-off text. So the
-    text is parsed inside a wrapper, whose end is reached only if the text is one complete value.
+    Spark's parser ignores whatever follows the first value, and salvages what it can from damaged
+    text. So the text is parsed inside a wrapper, which must be read to its end without any fault.
     """
     # JSON lets a name occur twice in an object; the last one counts.
     set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""concat('{{"found":[', {text}, '],"complete":true}}')"""
-    wrapper = f"from_json({wrapped}, 'found array<{data_type}>, complete boolean', {_STRICT})"
-    value = "IF(_wrapper.complete AND size(_wrapper.found) = 1, _wrapper.found[0], NULL)"
+    wrapped = f"""concat('{{"found":[', {text}, '],"ended":true}}')"""
+    schema = f"found array<{data_type}>, ended boolean, damage string"
+    is_whole = "_wrapper.ended AND _wrapper.damage IS NULL AND size(_wrapper.found) = 1"
     return (
-        rows.selectExpr("*", f"{wrapper} AS _wrapper")
-        .selectExpr("*", f"{evaluated_once(value)} AS {into}")
+        rows.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT}) AS _wrapper")
+        .selectExpr("*", f"{evaluated_once(f'IF({is_whole}, _wrapper.found[0], NULL)')} AS {into}")
         .drop("_wrapper")
     )
 

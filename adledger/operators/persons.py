@@ -27,7 +27,7 @@ def _with_person_label(leads: DataFrame, edges_per_task: int) -> DataFrame:
 def assign_persons(leads: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add to every staged lead its ``person_id``, ``is_survivor`` and the person's ``lead_count``.
 
-    All columns of ``leads`` are carried through a checkpoint, so pass only those that are needed.
+    ``leads`` is read twice and all its columns are checkpointed, so pass only the needed ones.
     """
     labelled = _with_person_label(leads, edges_per_task)
     persons = summarize(

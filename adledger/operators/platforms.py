@@ -17,6 +17,7 @@ from adledger.functions.json_values import (
     optional_count,
     text,
 )
+from adledger.settings import LOOKBACK_DAYS
 
 STAGING_COLUMNS = (
     "campaign_id",
@@ -43,7 +44,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Platform:
-    """A platform's name and the field behind each staging column."""
+    """A platform's name, the field behind each staging column, and how far back it restates."""
 
     name: str
     campaign_id: Field
@@ -57,6 +58,7 @@ class Platform:
     impressions: Field
     clicks: Field
     leads: Field
+    lookback_days: int = LOOKBACK_DAYS
 
     @property
     def fields(self) -> dict[str, Field]:

@@ -1,6 +1,7 @@
 """Running data tests inside jobs, and keeping their verdicts."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -31,9 +32,11 @@ class QualityReport:
         warehouse.table("data_quality_log").append(self.verdicts)
         return self
 
-    def __add__(self, other: "QualityReport") -> "QualityReport":
-        verdicts = self.verdicts.unionByName(other.verdicts)
-        return QualityReport(verdicts, self.failures + other.failures)
+
+def combined(reports: Sequence[QualityReport]) -> QualityReport:
+    """Several reports as one."""
+    verdicts = union_all(report.verdicts for report in reports)
+    return QualityReport(verdicts, [failure for report in reports for failure in report.failures])
 
 
 def evaluate(*verdicts: DataFrame) -> QualityReport:

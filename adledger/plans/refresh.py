@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -23,11 +24,11 @@ from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platfor
 from adledger.operators.records import validate, validate_all
 from adledger.operators.relational import union_all
 from adledger.operators.spend import stage_ads
-from adledger.plans.quality import QualityReport, evaluate
+from adledger.plans.quality import QualityReport, combined, evaluate
 from adledger.plans.run_log import Run, batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
-from adledger.session import concurrently, materialize, observed
-from adledger.settings import LOOKBACK_DAYS, PLATFORMS
+from adledger.session import concurrently, materialize, observed, side_by_side
+from adledger.settings import PLATFORMS
 from adledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,10 @@ class RefreshFailed(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _StagedPlatform:
-    name: str
+class _Staged:
+    """One platform's load, as far as its tested staging table."""
+
+    platform: Platform
     verdicts: DataFrame
     rows: DataFrame
     tests: QualityReport
@@ -82,7 +85,7 @@ def refresh(
     platforms: Sequence[Platform] = ALL_PLATFORMS,
     first_day: date | None = None,
     last_day: date | None = None,
-    lookback_days: int = LOOKBACK_DAYS,
+    lookback_days: int | None = None,
     extra_checks: Sequence[Check] = (),
 ) -> QualityReport:
     """The daily job: load the archived ``records`` of a range of run dates into the spend fact.
@@ -92,53 +95,71 @@ def refresh(
     once the others are loaded. The fact's own tests are reported and undo nothing.
 
     Several days are caught up in one pass, with the result of loading them one after another.
+    ``lookback_days`` overrides the platforms' own.
     """
+    if lookback_days is not None:
+        platforms = [replace(platform, lookback_days=lookback_days) for platform in platforms]
     records = records.where(on_days("extracted_at", first_day, last_day))
+    stage = partial(_stage, records, warehouse, as_of, extra_checks)
 
-    def stage(platform: Platform) -> _StagedPlatform:
-        typed = _typed_records(records, platform)
-        gate = Gate(batch_totals(typed))
-        _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
-        checks = [*staging_checks([platform.name]), *extra_checks]
-        rows, model = warehouse.staging(platform.name).read(), f"stg_{platform.name}_ads"
-        tests = evaluate(run_checks(stage_ads(rows), model, checks, as_of))
-        return _StagedPlatform(platform.name, gate.verdicts, rows, tests)
-
-    staged, reasons = [], {}
+    loads, reasons = [], {}
     for platform, outcome in zip(platforms, concurrently(warehouse.spark, stage, platforms)):
         if error := outcome.exception():
-            Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
+            _log_failure(warehouse, platform, as_of, error)
             reasons[platform.name] = str(error)
         else:
-            staged.append(outcome.result())
-    reasons |= {platform.name: platform.held_back for platform in staged if platform.held_back}
+            loads.append(outcome.result())
+    if not loads:
+        raise RefreshFailed(reasons)
 
-    if staged:
-        report = _load_staged(staged, warehouse, as_of, lookback_days)
+    reports = [load.tests for load in loads]
+    if ready := [load for load in loads if not load.held_back]:
+        reports.append(_merge(ready, warehouse, as_of))
+    runs = union_all(batch_runs(load.verdicts, "daily", load.held_back) for load in loads)
+    report, _ = side_by_side(
+        warehouse.spark,
+        partial(combined(reports).store, warehouse),
+        partial(record_runs, warehouse, runs),
+    )
+    reasons |= {load.platform.name: load.held_back for load in loads if load.held_back}
     if reasons:
         raise RefreshFailed(reasons)
     return report
 
 
-def _load_staged(
-    staged: Sequence[_StagedPlatform], warehouse: Warehouse, as_of: datetime, lookback_days: int
-) -> QualityReport:
-    reports = [platform.tests for platform in staged]
-    if ready := [platform for platform in staged if not platform.held_back]:
-        fact = SpendFact(warehouse)
-        rows = union_all(platform.rows for platform in ready)
-        try:
-            in_time = drop_late_by_run_day(rows, fact.marks(), lookback_days)
-            changed = fact.merge_batches(staged_statements(in_time))
-        except Exception as error:
-            for platform in ready:
-                Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
-            raise
-        known = sorted({*PLATFORMS, *(platform.name for platform in ready)})
-        reports.append(fact.check(as_of, changed, known))
-    runs = (batch_runs(platform.verdicts, "daily", platform.held_back) for platform in staged)
-    record_runs(warehouse, union_all(runs))
-    return sum(reports[1:], reports[0]).store(warehouse)
+def _stage(
+    records: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime,
+    extra_checks: Sequence[Check],
+    platform: Platform,
+) -> _Staged:
+    typed = _typed_records(records, platform)
+    gate = Gate(batch_totals(typed))
+    _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
+    rows = warehouse.staging(platform.name).read()
+    checks = [*staging_checks([platform.name]), *extra_checks]
+    tests = evaluate(run_checks(stage_ads(rows), f"stg_{platform.name}_ads", checks, as_of))
+    return _Staged(platform, gate.verdicts, rows, tests)
+
+
+def _merge(loads: Sequence[_Staged], warehouse: Warehouse, as_of: datetime) -> QualityReport:
+    fact, rows = SpendFact(warehouse), union_all(load.rows for load in loads)
+    lookback_days = {load.platform.name: load.platform.lookback_days for load in loads}
+    try:
+        in_time = drop_late_by_run_day(rows, fact.marks(), lookback_days)
+        changed = fact.merge_batches(staged_statements(in_time))
+    except Exception as error:
+        for load in loads:
+            _log_failure(warehouse, load.platform, as_of, error)
+        raise
+    return fact.check(as_of, changed, sorted({*PLATFORMS, *lookback_days}))
+
+
+def _log_failure(
+    warehouse: Warehouse, platform: Platform, as_of: datetime, error: BaseException
+) -> None:
+    Run(f"{platform.name}_daily", platform.name, as_of).record(warehouse, error)
 
 
 def replay(
@@ -157,8 +178,11 @@ def replay(
     statements, gate = accepted_statements(validate_all(records, platforms))
     if gate.rejected_count:
         log.warning("The replay rejected %d batches", gate.rejected_count)
+    fact = SpendFact(warehouse)
     if first_day or last_day:
-        SpendFact(warehouse).merge_batches(statements)
+        fact.merge_batches(statements)
+    elif fact.table.exists() and statements.isEmpty():
+        raise ValueError("No batch was accepted, so rebuilding would only erase the spend fact")
     else:
-        SpendFact(warehouse).rebuild(statements, [platform.name for platform in platforms])
+        fact.rebuild(statements, [platform.name for platform in platforms])
     return gate.rejected

@@ -88,7 +88,7 @@ class Run:
         """Log the run as a success or, given an error, as a failure."""
         values = {**vars(self), "status": "failed" if error else "success"}
         if error:
-            log.error("%s failed: %s", self.dag_id, error)
+            log.error("%s failed", self.dag_id, exc_info=error)
             values["error_message"] = f"{type(error).__name__}: {error}"
         row = ", ".join(f"{literal(value)} AS {column}" for column, value in values.items())
         record_runs(warehouse, warehouse.spark.sql(f"SELECT {row}"))

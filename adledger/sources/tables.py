@@ -152,8 +152,9 @@ class Table:
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not yet in their partition, so that a rerun adds nothing."""
         if self.exists():
-            rows, _, partitions = self._pinned(rows, key)
-            rows = without_key_in(rows, self.read(partitions), key)
+            rows, keys, partitions = self._pinned(rows, key)
+            # Narrowing the stored rows first spares them a shuffle when the new ones are few.
+            rows = without_key_in(rows, with_key_in(self.read(partitions), keys, key), key)
         self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> set[str]:

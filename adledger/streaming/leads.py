@@ -6,7 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from adledger.functions.contacts import trimmed
 from adledger.functions.times import SECONDS_PER_DAY, seconds_between, utc_date, utc_midnight
 from adledger.operators.leads import EXPORT_ORDER, current_leads, distinct_forms
-from adledger.operators.relational import derive, lookup, summarize, union_all, with_key_in
+from adledger.operators.relational import (
+    broadcast_if_small,
+    derive,
+    lookup,
+    summarize,
+    union_all,
+    with_key_in,
+)
 from adledger.session import materialize
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
@@ -39,7 +46,7 @@ def count_forms(forms: DataFrame, warehouse: Warehouse, every: str | None = None
         arrived = materialize(derive(distinct_forms(batch), date=utc_date("submitted_at")))
         seen.append_missing(arrived, ["fb_lead_id"])
         # The groups concerned are counted afresh, so no repeat or replay can inflate them.
-        groups = arrived.selectExpr(*group).distinct()
+        groups = broadcast_if_small(arrived.selectExpr(*group).distinct())
         counts = summarize(
             with_key_in(seen.read(seen.partitions_of(arrived)), groups, group),
             group,

@@ -8,9 +8,10 @@ from adledger import cli
 from adledger.plans.build import MARTS
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.definitions import definition
+from adledger.sources import transport
 from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import list_months
-from tests.support import assert_same, at, batches, frame, insight, run_sql, tuples
+from tests.support import assert_same, at, batches, frame, insight, page, run_sql, tuples
 
 AS_OF = "--as-of 2026-04-01T09:00+07:00"
 
@@ -88,6 +89,26 @@ def test_archived_crm_pulls_reach_the_lead_fact_and_a_database(spark, call, arch
     assert tuples(published, "lead_id", "source_type") == [(2, "organic")]
 
 
+def test_typed_loads_and_lead_exports_are_merged(call, folder, warehouse):
+    call("merge --as-of 2026-03-31T02:00", "data", "warehouse")
+    call(f"merge --load raw_ads_next {AS_OF}", "data", "warehouse")
+    assert_same(SpendFact(warehouse).read().toArrow(), run_sql(definition("fact_upsert"), folder))
+    assert call(f"load-crm {AS_OF}", "data", "warehouse") == 0
+    persons = warehouse.table("fct_leads").read().toArrow()
+    assert_same(persons, run_sql(definition("fct_leads"), folder))
+
+
+def test_a_live_pull_is_archived_and_its_fields_recorded(call, archive, warehouse, monkeypatch):
+    body = page([{"ad_id": "1", "reach": "5"}])
+    # A made-up token, and a transport that answers without any network.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(transport, "insights_transport", lambda *_: lambda *_: (200, body))
+    call(f"fetch-ads --url unused --accounts 7 act_8 {AS_OF}", "archive", "warehouse")
+    assert tuples(archive.read(), "account_id") == [("act_7",), ("act_8",)]
+    call("drift", "archive", "warehouse")
+    assert tuples(warehouse.table("schema_versions").read(), "fields") == [("ad_id,reach",)]
+
+
 def test_a_stream_runs_until_it_has_caught_up(call, folder, warehouse):
     assert call("watch --stream forms", "data", "warehouse") == 0
     counts = warehouse.table("form_leads_daily").read().toArrow()

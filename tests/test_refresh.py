@@ -90,11 +90,13 @@ def test_a_failing_platform_is_held_back_and_the_others_load(spark, warehouse):
     ]
 
 
-def test_a_newly_declared_platform_passes_the_standard_tests(spark, warehouse):
-    rows = batches(("radio", "1", "2026-03-12", [ad("03-10", "1")]))
-    records, radio = frame(spark, "archive_records", rows), replace(FACEBOOK, name="radio")
-    assert jobs.refresh(records, warehouse, AS_OF, [radio]).passed
-    assert spend(warehouse, "radio") == [("03-10", 1)]
+def test_a_newly_declared_platform_loads_with_its_own_lookback(records, warehouse):
+    radio = replace(FACEBOOK, name="radio", lookback_days=0)
+    both = records.union(records.replace("facebook", "radio", "platform"))
+    assert jobs.refresh(both, warehouse, AS_OF, [FACEBOOK, radio]).passed
+    assert spend(warehouse) == LOADED
+    # The first run has no cutoff. After it, nothing before March 10 may be restated.
+    assert spend(warehouse, "radio") == [("02-27", 1), ("03-10", 32)]
 
 
 def test_a_changed_fact_schema_fails_the_run_and_is_logged(spark, records, warehouse):
@@ -127,6 +129,13 @@ def test_replay_rescues_a_rejected_batch_under_new_rules(spark, warehouse):
     assert (spend(warehouse), spend(warehouse, "tiktok")) == ([("03-10", 2)], [("03-10", 4)])
 
 
+def test_replaying_an_empty_archive_does_not_erase_the_fact(records, warehouse):
+    jobs.replay(records, warehouse, [FACEBOOK])
+    with pytest.raises(ValueError, match="erase"):
+        jobs.replay(records.where("false"), warehouse, [FACEBOOK])
+    assert len(spend(warehouse)) == 5
+
+
 def test_replaying_some_days_never_overrides_newer_batches(records, warehouse):
     jobs.replay(records, warehouse, [FACEBOOK], first_day=day("2026-03-11"))
     jobs.replay(records, warehouse, [FACEBOOK], last_day=day("2026-03-10"))
