@@ -1,7 +1,9 @@
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from fractions import Fraction
+from urllib.parse import unquote_plus
 
 from adledger.functions import campaign_names, contacts, identifiers, ratios, times
 from adledger.functions.sql import literal
@@ -70,6 +72,25 @@ def test_campaign_tag_is_decoded_or_null(spark):
     assert_maps(spark, tag, cases)
 
 
+def tag_by_hand(url: str) -> str | None:
+    parts = url.partition("#")[0].partition("?")[2].split("&")
+    escaped = next((part[2:] for part in parts if part.startswith("t=")), "")
+    try:
+        broken = "%" in re.sub("%[0-9A-Fa-f]{2}", "", escaped)
+        return None if broken else unquote_plus(escaped, errors="strict") or None
+    except UnicodeDecodeError:
+        return None
+
+
+def test_tags_of_random_urls_match_decoding_by_hand(spark):
+    draw = random.Random(9)
+    escapes = ["%C3", "%a9", "%E1%BB%87", "%ED%A0%80", "%C0%AF", "%EF%BF%BD", "%25", "%00", "%2"]
+    pieces = [*"?&#=+%é�😀\n t", *["?t=", "&t="] * 4, *escapes]
+    urls = ["".join(draw.choices(pieces, k=draw.randint(1, 7))) for _ in range(5000)]
+    tag = contacts.percent_decoded(contacts.query_parameter("x", "t"))
+    assert_maps(spark, tag, {url: tag_by_hand(url) for url in urls})
+
+
 def test_durations_go_to_the_nearest_second_with_halves_away_from_zero(spark):
     start = at("2026-03-08 09:59:59")
     spans = [(start, start + timedelta(seconds=s)) for s in (2.5, -2.5, 2.499999, 0)]
