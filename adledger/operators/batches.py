@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.sql import translated
 from adledger.functions.times import utc_date
+from adledger.operators.platforms import STAGING_COLUMNS, Platform
+from adledger.operators.records import of_platform, validate
 from adledger.operators.relational import (
     broadcast_if_fits,
     broadcast_if_small,
@@ -34,7 +36,8 @@ from adledger.operators.spend import (
 )
 from adledger.session import materialize, materialize_measuring
 
-BATCH = ("platform", "account_id", "extracted_at")
+ACCOUNT = ("platform", "account_id")
+BATCH = (*ACCOUNT, "extracted_at")
 
 # Of two batches that hold the same fact key, the greater in this order wins.
 BATCH_ORDER = ("extracted_at", "account_id")
@@ -96,11 +99,30 @@ def staged_statements(staged: DataFrame) -> DataFrame:
     return summarize(clean_ads(staged), [*BATCH_ORDER, *FACT_GRAIN], **METRIC_SUMS)
 
 
-def newest_valid_batches(validated: DataFrame) -> DataFrame:
-    """The records of each account's latest batch that has no invalid record."""
-    batches = summarize(validated, BATCH, is_valid="every(is_valid)").where("is_valid")
-    latest = summarize(batches, ["platform", "account_id"], extracted_at="max(extracted_at)")
-    return with_key_in(validated, broadcast_if_small(latest), BATCH)
+def typed_records(records: DataFrame, platform: Platform) -> DataFrame:
+    """One platform's records, validated once and materialized without their payloads."""
+    return materialize(validate(records, platform).selectExpr(*BATCH, *STAGING_COLUMNS, "is_valid"))
+
+
+def _of_latest(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    latest = summarize(batches, ACCOUNT, extracted_at="max(extracted_at)")
+    return with_key_in(rows, broadcast_if_small(latest), BATCH)
+
+
+def newest_valid_batches(records: DataFrame, platform: Platform) -> DataFrame:
+    """The typed records of each account's latest batch that has no invalid record.
+
+    That is nearly always its very latest, so older batches are parsed only where it is not.
+    """
+    records = of_platform(records, platform)
+    latest = typed_records(_of_latest(records, records), platform)
+    spoiled = broadcast_if_small(
+        summarize(latest.where("NOT is_valid"), ACCOUNT, spoiled_at="max(extracted_at)")
+    )
+    older = lookup(records, spoiled, ACCOUNT).where("extracted_at < spoiled_at")
+    history = typed_records(older, platform)
+    valid = summarize(history, BATCH, is_valid="every(is_valid)").where("is_valid")
+    return without_key_in(latest, spoiled, ACCOUNT).unionByName(_of_latest(history, valid))
 
 
 def drop_late_by_run_day(

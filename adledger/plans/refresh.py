@@ -18,16 +18,17 @@ from adledger.operators.batches import (
     drop_late_by_run_day,
     newest_valid_batches,
     staged_statements,
+    typed_records,
 )
 from adledger.operators.checks import Check, run_checks, staging_checks
 from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platform
-from adledger.operators.records import validate, validate_all
+from adledger.operators.records import validate_all
 from adledger.operators.relational import union_all
 from adledger.operators.spend import stage_ads
 from adledger.plans.quality import QualityReport, combined, evaluate
 from adledger.plans.run_log import Run, batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
-from adledger.session import concurrently, materialize, observed, side_by_side
+from adledger.session import concurrently, observed, side_by_side
 from adledger.settings import PLATFORMS
 from adledger.sources.warehouse import Warehouse
 
@@ -56,10 +57,6 @@ class _Staged:
         return None if self.tests.passed else f"tests failed: {', '.join(self.tests.failures)}"
 
 
-def _typed_records(records: DataFrame, platform: Platform) -> DataFrame:
-    return materialize(validate(records, platform).selectExpr(*BATCH, *STAGING_COLUMNS, "is_valid"))
-
-
 def _overwrite_staging(
     warehouse: Warehouse, platform: Platform, rows: DataFrame, as_of: datetime
 ) -> int:
@@ -74,8 +71,7 @@ def load_staging(
     records: DataFrame, warehouse: Warehouse, platform: Platform, as_of: datetime
 ) -> int:
     """Replace a staging table by each account's newest valid batch, and return the row count."""
-    rows = newest_valid_batches(_typed_records(records, platform))
-    return _overwrite_staging(warehouse, platform, rows, as_of)
+    return _overwrite_staging(warehouse, platform, newest_valid_batches(records, platform), as_of)
 
 
 def refresh(
@@ -134,7 +130,7 @@ def _stage(
     extra_checks: Sequence[Check],
     platform: Platform,
 ) -> _Staged:
-    typed = _typed_records(records, platform)
+    typed = typed_records(records, platform)
     gate = Gate(batch_totals(typed))
     _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
     rows = warehouse.staging(platform.name).read()

@@ -95,7 +95,7 @@ class RawArchive:
 
     def is_empty(self) -> bool:
         """Whether nothing has been archived yet."""
-        return not self._commits.has("") or self._commits.size() == 0
+        return not self._commits.exists() or self._commits.size() == 0
 
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
         """The parts in use for a range of run dates."""

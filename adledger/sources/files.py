@@ -32,6 +32,10 @@ class Folder:
         """The folder's full address, with the file system spelled out."""
         return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
 
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self.has("")
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists below this one."""
         return self._system.exists(self._at(name))

@@ -69,6 +69,8 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = 64 * 1024**3
 ) -> DataFrame:
     """The same table as a stream of the files that land in it, a bounded amount at a time."""
+    if not Folder(spark, _path(data_dir, name)).exists():
+        raise FileNotFoundError(f"There is no input at {_path(data_dir, name)}")
     # As a pattern, the path may name a single file as well as a folder.
     pattern = _path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)

@@ -206,7 +206,7 @@ class Table:
         neighbours, claim = Folder(self.spark, parent or "."), f"_{name}.table"
         if self.exists() or neighbours.has(claim):
             return
-        if self.folder.has("") and self.folder.size() > 0:
+        if self.folder.exists() and self.folder.size() > 0:
             raise FileExistsError(f"{self.path} holds files that were not written as a table")
         neighbours.publish_text(claim, "")
 

@@ -103,3 +103,8 @@ def test_following_the_archive_equals_a_replay(spark, tmp_path, archive, warehou
             archive.compact(day("2026-04-01"))
         drain(lambda: ads.refresh_from_archive(archive, warehouse, [FACEBOOK]))
     assert_same(SpendFact(warehouse).read().toArrow(), run_sql(definition("raw_replay"), tmp_path))
+
+
+def test_a_missing_input_is_an_error_rather_than_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run_history"):
+        stream_input(spark, tmp_path, "run_history")
