@@ -143,7 +143,8 @@ def load_crm(spark, data, crm_archive, warehouse, since, until, as_of):
         exports = extraction.archived_exports(crm_archive.read())
     else:
         exports = read_input(spark, data, "crm_leads")
-    forms, spend = read_input(spark, data, "platform_leads"), read_input(spark, data, "raw_ads")
+    fact, forms = SpendFact(warehouse), read_input(spark, data, "platform_leads")
+    spend = fact.read() if fact.table.exists() else read_input(spark, data, "raw_ads")
     stays = warehouse.table("dim_counselor_scd2").read()
     crm_load.load_leads(exports, forms, spend, stays, warehouse, as_of, since, until)
 

@@ -63,8 +63,9 @@ def _overwrite_staging(
     rows = rows.selectExpr(*BATCH, *STAGING_COLUMNS, f"{literal(as_of)} AS loaded_at")
     rows, written = observed(rows, rows="count(*)")
     warehouse.staging(platform.name).overwrite(rows)
-    log.info("Loaded %d rows into the %s staging table", written.get["rows"], platform.name)
-    return written.get["rows"]
+    loaded = written()["rows"]
+    log.info("Loaded %d rows into the %s staging table", loaded, platform.name)
+    return loaded
 
 
 def load_staging(

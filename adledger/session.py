@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+OBSERVATION_WAIT_SECONDS = 120
+
 
 def session_builder(app_name: str = "adledger") -> SparkSession.Builder:
     """A builder with the settings the jobs are tuned for. Sizing is left to the cluster."""
@@ -61,17 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that are computed on the side by the next action on ``rows``."""
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Callable[[], dict]]:
+    """Attach SQL aggregates that the next action on ``rows`` computes on the side.
+
+    Returns the rows to act on, and a function that gives the values afterwards.
+    """
     observation = Observation()
-    columns = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    return rows.observe(observation, *columns), observation
+    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
+
+    def values() -> dict:
+        # Spark reports them in an event, which a busy cluster may drop. Waiting would never end.
+        delivery = SimpleQueue()
+        Thread(target=lambda: delivery.put(observation.get), daemon=True).start()
+        try:
+            return delivery.get(timeout=OBSERVATION_WAIT_SECONDS)
+        except Empty:
+            return rows.agg(*columns).first().asDict()
+
+    return rows.observe(observation, *columns), values
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and return the values of some SQL aggregates from the same pass."""
-    rows, observation = observed(rows, **aggregates)
-    return materialize(rows), observation.get
+    rows, values = observed(rows, **aggregates)
+    return materialize(rows), values()
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list[Future]:

@@ -177,7 +177,7 @@ class RawArchive:
         spread, written = observed(spread, days=f"collect_set(concat(feed, ' ', {_RUN_DATE}))")
         writer = spread.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(f"{self.root}/data", "append", [*day, "write"], compression)
-        days = (entry.split() for entry in sorted(written.get["days"]))
+        days = (entry.split() for entry in sorted(written()["days"]))
         return [Part(feed, date.fromisoformat(run_date), write_id) for feed, run_date in days]
 
     def _commit(self, parts: Sequence[Part]) -> None:

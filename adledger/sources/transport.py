@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import astuple, dataclass, field
 from datetime import UTC, datetime, timedelta
+from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -60,7 +61,7 @@ class HttpTransport:
                 return reply.status, reply.read().decode(errors="replace")
         except HTTPError as refusal:
             return refusal.code, refusal.read().decode(errors="replace")
-        except OSError as outage:
+        except (OSError, HTTPException) as outage:
             return UNREACHABLE, str(outage)
 
 

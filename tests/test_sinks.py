@@ -4,9 +4,9 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adledger.operators.spend import spend_fact, stage_ads
-from adledger.session import shared_folder
 from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import export_months, list_months, read_month
 from tests import awkward
@@ -38,10 +38,21 @@ def test_a_database_table_reads_back_exactly_and_an_empty_load_empties_it(spark)
     assert database.read(spark, "ads", "date").dtypes == rows.dtypes
 
 
-def test_a_cluster_never_falls_back_on_one_machines_storage():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={}, sparkContext=context)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_a_cluster_never_falls_back_on_an_embedded_database():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match=URL_SETTING):
         Database.of_session(cluster)
+
+
+def test_rows_doubled_by_a_repeated_task_cause_another_load(spark, monkeypatch):
+    database, rows = Database.of_session(spark), frame(spark, "n int", [(1,), (2,)])
+    insert, loads = DataFrameWriter.jdbc, []
+
+    def insert_twice_at_first(writer, url, table, mode, options):
+        insert(writer, url, table, mode, options)
+        if not loads:
+            insert(rows.write, url, table, "append", options)
+        loads.append(table)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice_at_first)
+    assert (database.reload("numbers", rows), len(loads)) == (2, 2)
