@@ -1,3 +1,5 @@
+"""The row-level expressions. Contact details and URLs are made up for the tests."""
+
 import random
 import re
 from datetime import datetime, timedelta, timezone

@@ -1,4 +1,4 @@
-"""JSON parsing and the readers against Python's own, on text that is damaged at random."""
+"""JSON parsing and reading against Python's own, on made-up text that is damaged at random."""
 
 import json
 import random

@@ -1,3 +1,5 @@
+"""Grouping leads into persons. Phones and emails are made up for the tests."""
+
 import random
 from datetime import timedelta
 

@@ -1,5 +1,7 @@
 """Every ready-made query against its plain SQL statement, on realistic, awkward and empty input."""
 
+import json
+from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -7,9 +9,9 @@ from pathlib import Path
 import pytest
 
 from adledger.queries.catalog import all_queries
-from adledger.queries.definitions import FILES, definition
+from adledger.queries.definitions import FILES, definition, standalone
 from tests import awkward
-from tests.support import assert_same, land, run_sql
+from tests.support import assert_same, at, land, run_sql
 
 QUERIES = all_queries()
 
@@ -58,6 +60,67 @@ def test_fixed_columns_equal_their_statement(results, name):
     assert_same(results.of[name].result().select(expected.column_names), expected)
 
 
+def rows_of(sql: str, folder: Path) -> list[dict]:
+    return run_sql(standalone(sql), folder).to_pylist()
+
+
+def with_table_replaced(source: Path, target: Path, table: str, rows: list) -> Path:
+    land(target, table, rows)
+    for other in source.glob("*.parquet"):
+        if other.stem != table:
+            (target / other.name).symlink_to(other)
+    return target
+
+
+def test_the_crm_load_changes_one_full_build_into_another(results, tmp_path):
+    exports = rows_of("FROM crm_leads", results.folder)
+    early = [export for export in exports if export["exported_at"] < at("2026-03-01")]
+    earlier = with_table_replaced(results.folder, tmp_path, "crm_leads", early)
+    before, after = (
+        {person["lead_id"]: person for person in rows_of("FROM fct_leads", folder)}
+        for folder in (earlier, results.folder)
+    )
+    expected = {key: person | {"change": "deleted"} for key, person in before.items()}
+    for key, person in after.items():
+        kept = "unchanged" if before.get(key) == person else "updated"
+        expected[key] = person | {"change": kept if key in before else "inserted"}
+    changes = results.of["crm_daily_refresh"].result().sort_by("lead_id").to_pylist()
+    assert changes == [expected[key] for key in sorted(expected)]
+
+
+def test_ignoring_placeholders_equals_grouping_leads_that_never_had_them(results, tmp_path):
+    leads = rows_of("FROM stream_crm_leads", results.folder)
+    for kind in ("phone", "email"):
+        holders = Counter(lead[kind] for lead in leads)
+        for lead in leads:
+            if 200 * holders[lead[kind]] >= len(leads):
+                lead[kind] = None
+    blanked = with_table_replaced(results.folder, tmp_path, "crm_leads", leads)
+    expected = run_sql(definition("lead_dedup"), blanked)
+    assert_same(results.of["lead_dedup_without_placeholders"].result(), expected)
+
+
+def test_extraction_reports_what_validating_each_pull_finds(results, tmp_path):
+    records = []
+    for page in rows_of("FROM pull_pages JOIN api_replies USING (response_id)", results.folder):
+        elements = json.loads(page["body"]).get("data")
+        batch = ("facebook", page["account_id"], page["run_at"])
+        for element in elements if isinstance(elements, list) else []:
+            records.append((len(records), *batch, json.dumps(element)))
+    archived = with_table_replaced(results.folder, tmp_path, "archive_records", records)
+    sql = """
+        SELECT account_id, run_at,
+               CASE WHEN failed THEN 'extract_failed' WHEN rows_invalid > 0 THEN 'invalid'
+                    ELSE 'success' END AS status,
+               coalesce(rows_extracted, 0) AS rows_extracted,
+               coalesce(rows_extracted - rows_invalid, 0) AS rows_validated
+        FROM (SELECT DISTINCT account_id, run_at, run_at AS extracted_at FROM api_replies)
+        LEFT JOIN (SELECT *, true AS failed FROM incomplete_pulls) USING (account_id, run_at)
+        LEFT JOIN validation_gate USING (account_id, extracted_at)"""
+    expected = run_sql(standalone(sql), archived)
+    assert_same(results.of["extract_and_archive"].result().select(expected.column_names), expected)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - FILES.keys() - FIXED_PART.keys()))
 def test_query_without_a_statement_has_rows_exactly_if_its_input_has(results, name):
     has_input = run_sql("FROM raw_ads LIMIT 1", results.folder).num_rows > 0
