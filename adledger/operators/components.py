@@ -44,10 +44,7 @@ def connected_components(
             raise NotConverged(f"{remaining} edges remain after {max_passes} passes")
         merges = materialize(_least_neighbours(edges))
         contractions.append(merges)
-        merged = relabel(relabel(edges, "a", merges), "b", merges)
-        edges, remaining = _counted(
-            merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        edges, remaining = _counted(_contracted(edges, merges))
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_finish, f"node {node_type}, component {node_type}")
@@ -69,6 +66,14 @@ def _counted(edges: DataFrame) -> tuple[DataFrame, int]:
     return edges, size["edges"]
 
 
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    # A hub's edges become copies of each other. Those compress so well that Spark would not see
+    # the skew in the next join, so they are combined first.
+    for end in ("a", "b"):
+        edges = relabel(edges.distinct(), end, merges)
+    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     # Nodes are ranked by hash: by value, a chain of rising ids would lose only one node per pass.
     lesser = "IF((xxhash64(a), a) < (xxhash64(b), b), a, b) AS lesser"
