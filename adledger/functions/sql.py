@@ -55,3 +55,13 @@ def evaluated_once(value: str) -> str:
     costly work such as JSON parsing. It cannot do so across a generator.
     """
     return f"explode_outer(array({value}))"
+
+
+def let(body: str, /, **values: str) -> str:
+    """``body`` with names for some values, each of which may use the names before it.
+
+    Every value is computed once per row, even where ``body`` reads it inside a lambda.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -81,18 +81,23 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
     return summarize(ends, ["node"], component="min_by(lesser, (xxhash64(lesser), lesser))")
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
-    nodes = ends.dictionary
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(nodes), dtype=a.dtype)
+def least_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes held in memory, the least node that edges ``(a, b)`` lead to."""
+    root = np.arange(count, dtype=a.dtype)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(higher := root[root], root):
             root = higher
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
+    nodes = ends.dictionary
+    root = least_roots(len(nodes), *np.split(ends.indices.to_numpy(), 2))
     yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
