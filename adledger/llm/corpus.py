@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def document_columns(docs: DataFrame) -> DataFrame:
+    """Only the columns of the table ``documents``."""
+    return docs.select("doc_id", "text", "lang", "source", "n_chars")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

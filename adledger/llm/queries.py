@@ -2,15 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.llm import byte_bpe
+from adledger.llm import byte_bpe, toxicity
 from adledger.llm.corpus import read_table, tokenizer_file
+from adledger.llm.embedding_dedup import near_duplicates
+from adledger.llm.jaccard import JaccardJoin
+from adledger.llm.language_model import score_texts
 from adledger.llm.licenses import scan_licenses
 from adledger.llm.line_dedup import remove_repeated_lines
 from adledger.llm.packing import pack
+from adledger.llm.substring_dedup import remove_repeated_spans
 from adledger.llm.token_pieces import token_pieces
 from adledger.llm.top_k import quantized, top_k
 
 
+def _fold(folds: int) -> str:
+    return f"crc32(string(doc_id)) % {folds}"
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.9 between three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin(docs, width=3, threshold=0.9).components()
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -22,12 +36,32 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by models learned from six sevenths of the documents."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=f"{_fold(7)} = 2")
+
+
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten others of greatest inner product."""
     vectors = quantized(read_table(spark, data_dir, "embeddings"))
     return top_k(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = f"({_fold(5)} = 0) IS TRUE"
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(f"NOT ({held_out})"))
+    return toxicity.score(docs, model).selectExpr(
+        "doc_id",
+        f"{held_out} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "n_abusive",
+        "n_mentioned",
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +76,22 @@ def byte_bpe_round_trip(
     )
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9, its component, and whether it is the one kept."""
+    return near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
