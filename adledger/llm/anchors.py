@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from adledger.llm.arrays import bytes_of, changes, lists, offsets_of, ranges, regroup
+from adledger.llm.corpus import use_small_batches
 
 SAMPLE_BYTES = 4 * 1024 * 1024
 
@@ -30,6 +31,7 @@ def anchor_runs(stretches: DataFrame, window: int, sample_bytes: int = SAMPLE_BY
     window offsets, and ``twice`` whether the anchor recurs in it, so that it may repeat itself.
     Common grams are learned from about ``sample_bytes``; they affect balance, never correctness.
     """
+    use_small_batches(stretches.sparkSession)
     common = _common_grams(stretches.select("bytes"), window, sample_bytes)
     return stretches.mapInArrow(
         partial(_runs, window, stretches.sparkSession.sparkContext.broadcast(common)),

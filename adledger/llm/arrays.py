@@ -59,6 +59,16 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def hashes_of(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each string: its eight-byte chunks, salted by place, scrambled and added."""
+    chunks = (lengths + 7) >> 3
+    done = ranges(0, chunks) << 3
+    remaining = (np.repeat(lengths, chunks) - done).view(np.uint64)
+    values = eight_bytes_from(data)[np.repeat(starts, chunks) + done]
+    values <<= 8 - np.minimum(remaining, 8) << 3
+    return row_sums(mix(values + mix(remaining)), offsets_of(chunks))
+
+
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column in one piece."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

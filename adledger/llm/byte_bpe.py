@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding, in which each distinct word of the corpus is merged only once.
 
 Texts are exploded into pre-tokens with their positions, a block at a time. The positions stay
-where they are. The block's distinct pre-tokens are shuffled by their spelling and encoded, and
-their ids return to the block, which puts them in position order.
+where they are. The block's distinct pre-tokens are shuffled by a hash of their spelling, in one
+parcel per shard, so even the commonest word arrives only once from each block. A shard encodes
+each word once. The ids are joined back to the block, which puts them in position order.
 """
 
 import base64
@@ -15,19 +16,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.arrays import binaries, bytes_of, items_of, regroup, row_sums, substituted, whole
-from adledger.llm.blocks import numbered_blocks, stored_by_block
+from adledger.llm.arrays import (
+    binaries,
+    bytes_of,
+    hashes_of,
+    items_of,
+    lists,
+    offsets_of,
+    regroup,
+    row_sums,
+    substituted,
+    whole,
+)
+from adledger.llm.blocks import BLOCK_BYTES, numbered_blocks, stored_by_block
 from adledger.llm.corpus import texts
-from adledger.llm.words import split_words
+from adledger.llm.words import in_portions, split_words
 
 # Pre-tokens: contractions, then letters, digits or other marks with a leading space, then spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 32 * 1024 * 1024
+# Separates the words of a parcel.
+_NOT_UTF8 = b"\xff"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -45,22 +57,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte")
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    id_type = np.min_scalar_type(max(ranks.values()))
+    # With as many shards as this, no shard receives more words than half a block holds.
+    shards = 2 * (docs.selectExpr("sum(octet_length(text))").first()[0] or 0) // block_bytes + 1
     exploded = stored_by_block(
         texts(docs).mapInArrow(
-            partial(_explode, block_bytes),
-            "block long, doc_id long, slots array<int>, slot int, word string",
+            partial(_explode, block_bytes, shards),
+            "block long, doc_id long, slots array<int>, shard long, words binary",
         )
     )
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     encoded = (
-        exploded.where("word IS NOT NULL")
-        .select("block", "slot", "word")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(partial(_encode_sorted, shared_ranks), "block long, slot int, ids array<int>")
+        exploded.where("shard IS NOT NULL")
+        .select("block", "shard", "words")
+        .repartition(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(
+            lambda parcels: _encode_shard(parcels, shared_ranks.value, id_type),
+            "block long, shard long, ids binary, counts array<int>",
+        )
     )
-    positions = exploded.where("word IS NULL").select("block", "doc_id", "slots")
+    positions = exploded.where("shard IS NULL").select("block", "doc_id", "slots")
     together = positions.groupBy("block").cogroup(encoded.groupBy("block"))
-    return together.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    return together.applyInArrow(
+        lambda rows, parcels: _reassemble(rows, parcels, id_type), "doc_id long, ids array<int>"
+    )
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -106,13 +127,17 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start : ends[start]]] for start in range(size) if ends[start]]
 
 
-def _explode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explode(
+    block_bytes: int, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # Two kinds of row: a document's slots by position, and a parcel of words for one shard. A
+    # block's slots number its words in the order of its parcels.
     types = {
         "block": pa.int64(),
         "doc_id": pa.int64(),
         "slots": pa.list_(pa.int32()),
-        "slot": pa.int32(),
-        "word": pa.string(),
+        "shard": pa.int64(),
+        "words": pa.binary(),
     }
 
     def padded(block: int, count: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -122,25 +147,40 @@ def _explode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     split = regex.compile(SPLIT_PATTERN).findall
     for block, rows in numbered_blocks(batches, block_bytes):
         words = split_words(rows["text"], split)
-        positions = padded(block, len(rows), doc_id=rows["doc_id"], slots=words.slots)
-        yield from regroup([positions], "slots")
-        count = len(words.vocabulary)
-        yield padded(block, count, slot=np.arange(count, dtype=np.int32), word=words.vocabulary)
-
-
-def _encode_sorted(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary, previous, ids = ranks.value, None, None
-    for batch in batches:
-        column = []
-        for word in batch["word"].cast(pa.binary()).to_numpy(zero_copy_only=False):
-            if word != previous:
-                previous, ids = word, merge_pairs(word, vocabulary)
-            column.append(ids)
-        yield batch.drop_columns("word").append_column("ids", pa.array(column, pa.list_(pa.int32())))
+        data, bounds = bytes_of(words.vocabulary)
+        shard = (hashes_of(data, bounds[:-1], np.diff(bounds)) % shards).view(np.int64)
+        order = np.argsort(shard)
+        renumbered = np.argsort(order).astype(np.int32)
+        coded = pa.record_batch({"doc_id": rows["doc_id"], "slots": words.slots})
+        for some in regroup([coded], "slots"):
+            slots, offsets = items_of(some["slots"])
+            slots = lists(renumbered[slots.to_numpy()], offsets)
+            yield padded(block, len(some), doc_id=some["doc_id"], slots=slots)
+        used, counts = np.unique(shard, return_counts=True)
+        parcels = lists(words.vocabulary.cast(pa.binary()).take(order), offsets_of(counts))
+        yield padded(block, len(used), shard=used, words=pc.binary_join(parcels, _NOT_UTF8))
+
+
+def _encode_shard(parcels: pa.Table, ranks: dict[bytes, int], id_type: np.dtype) -> pa.Table:
+    words, offsets = items_of(pc.split_pattern(parcels["words"], _NOT_UTF8))
+    words = words.dictionary_encode()
+    merge, id_lists = partial(merge_pairs, ranks=ranks), pa.list_(pa.from_numpy_dtype(id_type))
+    merged = [pa.array(map(merge, some), id_lists) for some in in_portions(words.dictionary)]
+    ids, bounds = items_of(pa.concat_arrays(merged).take(words.indices))
+    return pa.table(
+        {
+            "block": parcels["block"],
+            "shard": parcels["shard"],
+            "ids": binaries(ids.to_numpy().view(np.uint8), bounds[offsets] * id_type.itemsize),
+            "counts": lists(np.diff(bounds).astype(np.int32), offsets),
+        }
+    )
 
 
-def _reassemble(positions: pa.Table, encoded: pa.Table) -> pa.Table:
-    table = whole(encoded["ids"].take(pc.sort_indices(encoded["slot"])))
+def _reassemble(positions: pa.Table, parcels: pa.Table, id_type: np.dtype) -> pa.Table:
+    parcels = parcels.sort_by("shard")
+    counts = items_of(parcels["counts"])[0].to_numpy()
+    table = lists(bytes_of(parcels["ids"])[0].view(id_type).astype(np.int32), offsets_of(counts))
     slices = regroup(positions.to_batches(), "slots")
     ids = pa.chunked_array([substituted(*items_of(some["slots"]), table) for some in slices])
     return pa.table({"doc_id": positions["doc_id"], "ids": ids})

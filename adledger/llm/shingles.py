@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from adledger.llm.arrays import (
     bytes_of,
     changes,
-    eight_bytes_from,
+    hashes_of,
     items_of,
     mix,
     offsets_of,
@@ -38,7 +38,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     # Zeros after each text complete the shingle of a short one.
     starts = offsets_of(counts + width - 1)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], counts)] = _word_hashes(data, bounds[:-1][filled], lengths[filled])
+    padded[ranges(starts[:-1], counts)] = hashes_of(data, bounds[:-1][filled], lengths[filled])
     shingles = padded[:-width]
     for step in range(1, width):
         shingles = mix(shingles) + padded[step : step - width]
@@ -90,13 +90,3 @@ def meeting_keys(
     place = chosen + np.repeat((top << _INDEX_BITS) - first_part[:-1], needed)
     keys = contents[chosen] + mix(place.view(np.uint64))
     return keys.view(np.int64), offsets_of(needed)[offsets_of(entries)]
-
-
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    # The sum of a word's scrambled eight-byte chunks, each salted with how many bytes remain.
-    chunks = (lengths + 7) >> 3
-    done = ranges(0, chunks) << 3
-    remaining = (np.repeat(lengths, chunks) - done).view(np.uint64)
-    values = eight_bytes_from(data)[np.repeat(starts, chunks) + done]
-    values <<= 8 - np.minimum(remaining, 8) << 3
-    return row_sums(mix(values + mix(remaining)), offsets_of(chunks))

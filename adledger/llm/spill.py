@@ -28,7 +28,7 @@ def scratch_file() -> BinaryIO:
 class Workspace:
     """How many records are handled at a time, and how much memory one array or queue may take."""
 
-    batch: int = 16_384
+    batch: int = 32_768
     memory_bytes: int = 32 * 1024 * 1024
 
     def zeros(self, count: int, dtype: type) -> np.ndarray:

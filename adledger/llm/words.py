@@ -31,6 +31,13 @@ def split_words(texts: pa.Array, split: Callable[[str], list[str]]) -> Words:
     No word may continue from a printable ASCII character into a space. Texts are cut at those
     places first, so that ``split`` sees each distinct stretch only once.
     """
+    words = _split_stretches(texts, split)
+    # A worker outlives its task, and would otherwise sit on the freed hash tables.
+    pa.default_memory_pool().release_unused()
+    return words
+
+
+def _split_stretches(texts: pa.Array, split: Callable[[str], list[str]]) -> Words:
     slices = [_stretches(rows["text"]) for rows in regroup([pa.record_batch({"text": texts})])]
     coded = pa.chunked_array([stretches for stretches, _ in slices]).dictionary_encode()
     distinct = coded.chunk(0).dictionary.cast(pa.string())
