@@ -54,7 +54,8 @@ def fit(sample: np.ndarray, rows: int, threshold: float, recall: float) -> Binar
     """
     random = np.random.default_rng(0)
     mean = sample.mean(axis=0)
-    centred = sample - mean
+    # Half of the sample is learned from. Trials on that half would promise too much.
+    centred = sample[: (len(sample) + 1) // 2] - mean
     components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_ROTATION_BITS:]
     projected = centred @ components
     # A centre inside a tight cluster would put near duplicates on opposite sides of every plane.
@@ -63,7 +64,7 @@ def fit(sample: np.ndarray, rows: int, threshold: float, recall: float) -> Binar
     key_bits = max(4, math.ceil(math.log2(max(rows / _BUCKET_ROWS, 1))))
     coder = BinaryCoder(centre, np.zeros((len(mean), 0)), key_bits)
 
-    probes = _trial_pairs(sample, threshold, random)
+    probes = _trial_pairs(sample[len(sample) // 2 :], threshold, random)
     met = np.zeros(_PROBES, bool)
 
     def meeting(rotations: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
