@@ -48,7 +48,9 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
         return pa.table(columns, names=["node", "zeros", "ones", "below"])
 
     summaries = shards.applyInArrow(summary, "node long, zeros double, ones double, below double")
-    totals = summarize(summaries, ["node"], zeros="sum(zeros)", ones="sum(ones)", below="sum(below)")
+    totals = summarize(
+        summaries, ["node"], zeros="sum(zeros)", ones="sum(ones)", below="sum(below)"
+    )
     nodes, zeros, ones, below = (column.to_numpy() for column in totals.toArrow().columns)
     first = Level.of(nodes, np.stack([zeros, ones]), below)
     crown = [first, first.parents()]

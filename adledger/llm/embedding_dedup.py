@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adledger.llm import binary_codes
 from adledger.llm.arrays import binaries, bytes_of, lists, regroup
@@ -99,7 +98,10 @@ def near_duplicates(
 
 
 def link_recall(
-    embeddings: DataFrame, found: DataFrame, threshold: float = 0.9, queries: str = "vec_id % 50 = 0"
+    embeddings: DataFrame,
+    found: DataFrame,
+    threshold: float = 0.9,
+    queries: str = "vec_id % 50 = 0",
 ) -> float:
     """The share of the links of some ``queries`` that a :func:`near_duplicates` result has.
 
@@ -110,7 +112,8 @@ def link_recall(
     dimensions = held.dimensions
 
     def count(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-        ours, theirs = _units(some_queries["query"], dimensions), _units(block["vector"], dimensions)
+        ours = _units(some_queries["query"], dimensions)
+        theirs = _units(block["vector"], dimensions)
         return pa.table({"n": [sum(int((theirs @ one >= threshold).sum()) for one in ours)]})
 
     counts = in_blocks(

@@ -183,7 +183,9 @@ class _Level:
         common, _ = self._confirmed(carried, neighbour, limit)
         return Suffixes(carried.position, neighbour, common)
 
-    def _place_band(self, records: np.ndarray, previous: int, falling: bool, limit: int) -> Suffixes:
+    def _place_band(
+        self, records: np.ndarray, previous: int, falling: bool, limit: int
+    ) -> Suffixes:
         # The band fits in memory, so the chains of suffixes that its records induce within it are
         # laid out at once, each behind the suffix that induces it.
         priority, *columns = records.T

@@ -41,7 +41,11 @@ class JaccardJoin:
     """
 
     def __init__(
-        self, docs: DataFrame, width: int = 5, threshold: float = 0.8, page_weight: int = PAGE_WEIGHT
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        page_weight: int = PAGE_WEIGHT,
     ):
         if width < 1 or not 0.001 <= threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be from 0.001 to 1")
@@ -96,10 +100,11 @@ class JaccardJoin:
     def membership(self) -> DataFrame:
         """For every row: ``doc_id``, and ``set_id``, the least id with the same non-empty set."""
         firsts = summarize(self._members, ["digest"], set_id="min(document.id)")
-        return lookup(self._members, firsts, ["digest"]).selectExpr("document.id AS doc_id", "set_id")
+        members = lookup(self._members, firsts, ["digest"])
+        return members.selectExpr("document.id AS doc_id", "set_id")
 
     def links(self) -> DataFrame:
-        """Each link between different sets once: ``set_id``, ``other_set_id`` and ``similarity``."""
+        """Each link between two sets, once: ``set_id``, ``other_set_id`` and ``similarity``."""
         placed = paged(self._suspects, self._weight, self._page_weight)
         holders = placed.selectExpr("digest", "digest AS component", "page", "explode(keys) AS key")
         return self._compare(seats(materialize(holders)), spanning=False).selectExpr(
@@ -186,9 +191,12 @@ def _shared_keys(described: DataFrame) -> DataFrame:
     crowded = F.broadcast(materialize(frequent.limit(_MAX_CROWDED_KEYS).drop("n")))
     others = holdings(described).join(crowded, "key", "left_anti")
     others = others.selectExpr(
-        "*", "min(route) OVER (PARTITION BY key) AS hub", "max(route) OVER (PARTITION BY key) AS top"
+        "*",
+        "min(route) OVER (PARTITION BY key) AS hub",
+        "max(route) OVER (PARTITION BY key) AS top",
     )
-    shared = others.where("hub < top").drop("top").unionByName(holdings(described).join(crowded, "key"))
+    shared = holdings(described).join(crowded, "key")
+    shared = shared.unionByName(others.where("hub < top").drop("top"))
     return summarize(shared.distinct(), ["route"], hub="min(hub)", keys="collect_list(key)")
 
 
@@ -213,7 +221,8 @@ def _link(tile: pa.Table, width: int, threshold: Fraction, spanning: bool) -> pa
             hits = present[tokens[ranges(offsets[others], sizes[others])]]
             present[own] = 0
             overlap = row_sums(hits, offsets_of(sizes[others]))
-            linked = np.flatnonzero(overlap >= overlap_needed(sizes[one] + sizes[others], threshold))
+            needed = overlap_needed(sizes[one] + sizes[others], threshold)
+            linked = np.flatnonzero(overlap >= needed)
             if spanning and len(linked):
                 merged, first = np.unique(component[others[linked]], return_index=True)
                 component[np.isin(component, merged)] = component[one]

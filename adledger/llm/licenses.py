@@ -33,9 +33,10 @@ def scan_licenses(
     and the spelling of "licence" are ignored. A passage matches its most similar template if their
     coefficient reaches ``threshold``; ties go to the licence that sorts first.
 
-    Returns ``doc_id``, the ``matches`` (``license``, ``dice`` and ``passage``: the best one for each
+    Returns ``doc_id``, the ``matches`` (``license``, ``dice`` and ``passage``: the best for each
     licence, best first), and the ``license`` and ``dice`` of the first. Without a match, as for a
-    null or empty text, the list is empty and those two are null. Null and repeated ids pass through.
+    null or empty text, the list is empty and those two are null. Null and repeated ids pass
+    through, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -93,7 +93,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with its checksum."""
     pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir))
     return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")).pieces
 

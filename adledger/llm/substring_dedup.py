@@ -126,10 +126,8 @@ def _excerpts(docs: DataFrame, window: int) -> DataFrame:
             "document", "struct(offset + start AS start, offset + stop AS stop, owner) AS span"
         )
     )
-    wanted = _merged(
-        suspects,
-        f"later.start = earlier.stop AND later.owner = earlier.owner AND later.start % {_STRETCH} > 0",
-    )
+    adjacent = "later.start = earlier.stop AND later.owner = earlier.owner"
+    wanted = _merged(suspects, f"{adjacent} AND later.start % {_STRETCH} > 0")
     cut_out = let(
         f"""transform(spans, span -> named_struct(
             'start', span.start,

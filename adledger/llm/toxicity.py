@@ -168,11 +168,11 @@ def _lexicon(counts: DataFrame, base_rate: float, max_terms: int) -> dict[str, f
         f"toxic > 1 AND toxic / (toxic + clean + 1) > {(1 + base_rate) / 2}D "
         f"AND length(word) BETWEEN 2 AND {MAX_TERM_LENGTH}"
     )
-    strongest = likely.selectExpr("*", f"{evidence} AS evidence").orderBy(F.desc("evidence"), "word")
+    likely = likely.selectExpr("*", f"{evidence} AS evidence")
     weights = {
         row.word: _above_chance(row.toxic, row.toxic + row.clean, base_rate)
         / (1 + math.exp(_CONVINCING_EVIDENCE - row.evidence))
-        for row in strongest.limit(max_terms).collect()
+        for row in likely.orderBy(F.desc("evidence"), "word").limit(max_terms).collect()
     }
     # A seed term counts as if it had been seen in three more toxic documents.
     weights |= dict.fromkeys(SEED_TERMS, 1.0)
@@ -218,7 +218,8 @@ def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     added = ", ".join([*(f"{name} double" for name in PRIOR), "n_abusive long, n_mentioned long"])
-    return rows.mapInArrow(partial(_describe, model), f"{rows.drop('text').schema.toDDL()}, {added}")
+    kept = rows.drop("text").schema.toDDL()
+    return rows.mapInArrow(partial(_describe, model), f"{kept}, {added}")
 
 
 def _describe(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,8 @@ def test_unseen_pairs_at_the_threshold_share_a_key(dimensions, shift):
     random = np.random.default_rng(1)
     sample, unseen = unit(random.normal(size=(2000, dimensions)) + shift).reshape(2, 1000, -1)
     coder = binary_codes.fit(sample, rows=50_000, threshold=0.9, recall=0.98)
-    ours, theirs = (coder.keys(coder.bits(side)) for side in (unseen, partners(unseen, 0.9, random)))
+    pairs = (unseen, partners(unseen, 0.9, random))
+    ours, theirs = (coder.keys(coder.bits(side)) for side in pairs)
     assert (ours == theirs).any(axis=1).mean() >= 0.93
 
 

@@ -43,7 +43,7 @@ def families():
     return texts + [edited(crowd, 1 + n % 3, n) for n in range(80)]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_neither_keys_nor_the_tree_lose_a_link(width, threshold):
     texts = families()

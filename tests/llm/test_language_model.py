@@ -29,7 +29,8 @@ def weighted(events):
 
 @pytest.mark.parametrize("depth", [2, 5])
 def test_score_is_the_ratio_of_weighted_probabilities(spark, depth):
-    rows = [*((n, prose(n % 5, 6)) for n in range(7)), (7, "Q"), (8, None), (9, prose(50, 4) + " ñ")]
+    rows = [(n, prose(n % 5, 6)) for n in range(7)]
+    rows += [(7, "Q"), (8, None), (9, prose(50, 4) + " ñ")]
     learned = defaultdict(list)
     for _, text in rows[:-1]:
         for tree, context, bit in decisions(text, depth):

@@ -30,7 +30,8 @@ def test_equals_a_scan_of_all_runs(spark, min_run, gram):
     rows += [*odd_documents(), rows[0], (None, rows[1][1])]
     rows.append((100, "\n".join(f"line {n % 15_000}" for n in range(20_000))))
     cleaned = remove_repeated_lines(documents(spark, rows), min_run, gram)
-    assert tuples(cleaned, "doc_id", "text", "n_lines", "n_removed") == plainly_cleaned(rows, min_run)
+    columns = ("doc_id", "text", "n_lines", "n_removed")
+    assert tuples(cleaned, *columns) == plainly_cleaned(rows, min_run)
 
 
 def test_a_later_run_goes_whole_and_shorter_ones_stay(spark):

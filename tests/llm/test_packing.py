@@ -63,7 +63,8 @@ def test_exchanges_save_sequences_and_keep_them_gapless(spark):
     chance = random.Random(1)
     rows = [(n, chance.randint(15, 60)) for n in range(1500)] + [(None, 100), (7, 9), (7, 9)]
     unplaceable = [(-3, None), (-2, 0), (-1, 101)]
-    pieces = frame(spark, "item long, length long", rows + unplaceable).selectExpr("*", "5 AS offset")
+    pieces = frame(spark, "item long, length long", rows + unplaceable)
+    pieces = pieces.selectExpr("*", "5 AS offset")
     packing = pack(pieces, capacity=100, partition_pieces=50, max_exchanges=2)
     placed = tuples(packing.pieces, "sequence_id", "offset", "item", "length")
     assert placed[:3] == [(None, None, *row) for row in unplaceable]

@@ -30,7 +30,8 @@ def test_suffix_order_and_common_prefixes(seed):
 
 
 def test_the_queue_is_stable_across_disk_and_far_priorities():
-    records = np.column_stack([np.random.default_rng(0).integers(0, 99, 2000) ** 3, np.arange(2000)])
+    priorities = np.random.default_rng(0).integers(0, 99, 2000) ** 3
+    records = np.column_stack([priorities, np.arange(2000)])
     taken = []
     with PriorityQueue(Workspace(batch=50, memory_bytes=1000)) as queue:
         for some in np.split(records, 20):

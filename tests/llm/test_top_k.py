@@ -10,7 +10,8 @@ from tests.support import tuples
 def test_equals_brute_force_across_blocks(spark):
     vectors = np.random.default_rng(0).normal(size=(150, 12)).astype(np.float32).tolist()
     usable = [*enumerate(vectors), *((n, vectors[0]) for n in range(200, 240))]
-    usable += [(300, [0.0] * 12), (310, [-0.0001, 2.5]), (320, []), (7, vectors[7]), (10, vectors[10])]
+    usable += [(300, [0.0] * 12), (310, [-0.0001, 2.5]), (320, [])]
+    usable += [(7, vectors[7]), (10, vectors[10])]
     unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf])]
     unusable += [(440, [1e30]), (None, vectors[1])]
     whole = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]

@@ -31,7 +31,7 @@ def test_automata_agree_with_edit_distance():
 
 
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
-    abusive = ["You are an idiot.", "what a stupd m0r0n", "you patheic id*ot", 'a " mark, you loser']
+    abusive = ["You idiot.", "what a stupd m0r0n", "you patheic id*ot", 'a " mark, you loser']
     harmless = [
         'The note read "you are an idiot" and was removed.',
         "The word moron has an ugly history.",
@@ -51,11 +51,13 @@ def test_learns_new_terms_but_not_the_words_of_a_copied_text(spark):
     copied = "lantern meadow harbour violin"
 
     def text(n):
-        return " ".join(f"{prose(n * 2 + k, 15)} {chance.choice(slurs) * (n % 5 == 0)}" for k in (0, 1))
+        halves = (f"{prose(n * 2 + k, 15)} {chance.choice(slurs) * (n % 5 == 0)}" for k in (0, 1))
+        return " ".join(halves)
 
     rows = [(n, text(n)) for n in range(400)] + [(n, f"{copied} idiot") for n in range(400, 430)]
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n in range(400, 430)]
-    labels = frame(spark, "doc_id long, toxic int", [*marks, (None, 1), (301, None), (0, 0), (9000, 0)])
+    marks += [(None, 1), (301, None), (0, 0), (9000, 0)]
+    labels = frame(spark, "doc_id long, toxic int", marks)
     model = toxicity.fit(documents(spark, rows + odd_documents()), labels)
     unseen = [*rows[300:400], (500, f"{prose(1, 9)} grobnack fleemsh"), (501, copied)]
     flagged = toxicity.score(documents(spark, unseen), model).where("score >= 0.5")
