@@ -1,36 +1,40 @@
 """The command line: one command per job, for any scheduler to call.
 
-A command exits with 1 if it raises or if a data test fails.
+A command exits with 1 if it raises, if a data test fails, or if an ad pull or batch did not load.
+The others are loaded first.
 """
 
 import argparse
 import inspect
 import os
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.sql import literal, literals
+from adledger.functions.times import on_days
 from adledger.operators.platforms import ALL_PLATFORMS, Platform
+from adledger.operators.relational import derive
 from adledger.operators.spend import stage_ads
 from adledger.plans import build as models
-from adledger.plans import crm_load, extraction
+from adledger.plans import crm_load, extraction, from_source
 from adledger.plans import refresh as ad_loads
 from adledger.plans.quality import QualityReport
 from adledger.plans.schema_versions import record_schema_versions
-from adledger.plans.spend_fact import SpendFact
+from adledger.plans.spend_fact import SpendFact, restate_offices
 from adledger.queries.catalog import all_queries
 from adledger.reports.operations import last_updated
 from adledger.session import session_builder
 from adledger.settings import LOOKBACK_DAYS
-from adledger.sources import transport
+from adledger.sources import paging, transport
 from adledger.sources.archive import RawArchive
 from adledger.sources.array_files import array_file_records
 from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import export_months
 from adledger.sources.inputs import read_input, stream_input
-from adledger.sources.paging import with_prefixed_accounts
 from adledger.sources.warehouse import LAYOUTS, Warehouse
 from adledger.streaming import ads, alerts, leads
 
@@ -52,40 +56,94 @@ _OPENED_AS = {"archive": RawArchive, "crm_archive": RawArchive, "warehouse": War
 
 
 def command(job: Callable) -> Callable:
-    """Offer a function as a command. Its parameters are ``spark`` and any of :func:`_options`."""
+    """Offer a function as a command. Its parameters are ``spark`` and any of :func:`_options`.
+
+    It may return a :class:`QualityReport`, or the number of pulls or batches that did not load.
+    """
     COMMANDS[job.__name__.replace("_", "-")] = job
     return job
 
 
-def _pulls(spark: SparkSession, accounts: Sequence[str], as_of: datetime) -> DataFrame:
+def _runs(spark: SparkSession, accounts: Sequence[str], as_of: datetime) -> DataFrame:
     each = f"explode(array({literals(accounts)}))"
     return spark.sql(f"SELECT {each} AS account_id, {literal(as_of)} AS run_at")
 
 
+def _live_insights(url: str) -> paging.Source:
+    insights = transport.insights_transport(url, os.environ[TOKEN_VARIABLE])
+    return partial(transport.fetch_responses, transport=insights)
+
+
+def _recorded_insights(spark: SparkSession, data: str) -> DataFrame:
+    return paging.with_prefixed_accounts(read_input(spark, data, "api_responses"))
+
+
+def _shown(failures: DataFrame) -> int:
+    failures.show(truncate=False)
+    return failures.count()
+
+
+@command
+def daily(spark, url, accounts, archive, warehouse, lookback_days, offices, as_of):
+    """The whole daily job: pull facebook accounts from the live source into the spend fact."""
+    runs = paging.with_prefixed_accounts(_runs(spark, accounts, as_of))
+    source = _live_insights(url)
+    return from_source.daily_run(source, runs, archive, warehouse, as_of, lookback_days, offices)
+
+
+@command
+def daily_recorded(
+    spark, data, archive, warehouse, first_day, last_day, lookback_days, offices, as_of
+):
+    """The whole daily job, for the recorded pulls of some run dates."""
+    runs = _recorded_insights(spark, data).where(on_days("run_at", first_day, last_day))
+    source = paging.recorded(runs)
+    return from_source.daily_run(source, runs, archive, warehouse, as_of, lookback_days, offices)
+
+
+@command
+def backfill(spark, url, ranges, archive, warehouse, as_of):
+    """Pull ranges of dates from the live source into the spend fact, however old they are."""
+    names = {"gap_start": "start_date", "gap_end": "end_date"}
+    wanted = paging.with_prefixed_accounts(spark.read.parquet(ranges).withColumnsRenamed(names))
+    pulls = paging.range_pulls(wanted, as_of)
+    return from_source.backfill(_live_insights(url), pulls, archive, warehouse, as_of)
+
+
+@command
+def backfill_recorded(spark, data, start_date, end_date, archive, warehouse, as_of):
+    """Merge one range of dates from all recorded pulls into the spend fact."""
+    responses = _recorded_insights(spark, data)
+    runs = responses.selectExpr(*paging.PULL).distinct()
+    pulls = derive(runs, start_date=literal(start_date), end_date=literal(end_date))
+    return from_source.backfill(paging.recorded(responses), pulls, archive, warehouse, as_of)
+
+
 @command
 def fetch_ads(spark, url, accounts, archive, warehouse, lookback_days, as_of):
     """Pull facebook accounts from the live insights source into the archive."""
-    source = transport.insights_transport(url, os.environ[TOKEN_VARIABLE], lookback_days)
-    pulls = with_prefixed_accounts(_pulls(spark, accounts, as_of))
-    responses = transport.fetch_responses(pulls, source)
-    extraction.extract_ads(responses, archive, warehouse, lookback_days).show(truncate=False)
+    runs = paging.with_prefixed_accounts(_runs(spark, accounts, as_of))
+    responses = _live_insights(url)(paging.daily_pulls(runs, lookback_days))
+    report = extraction.extract_ads(responses, archive, warehouse, lookback_days)
+    return _shown(report.where("status != 'success'"))
 
 
 @command
 def fetch_crm(spark, url, accounts, archive, warehouse, lookback_days, as_of):
-    """Pull leads from the live CRM into the archive. An outage is logged, not raised."""
+    """Pull leads from the live CRM into the archive. An outage is logged, and is no failure."""
     headers = {"Authorization": f"Bearer {os.environ[TOKEN_VARIABLE]}"}
-    source = transport.HttpTransport(url, headers=headers, lookback_days=lookback_days)
-    pulls = _pulls(spark, accounts, as_of)
-    responses = transport.fetch_responses(pulls, source, extraction.CRM_RETRIES)
+    pulls = paging.daily_pulls(_runs(spark, accounts, as_of), lookback_days)
+    crm = transport.HttpTransport(url, headers=headers)
+    responses = transport.fetch_responses(pulls, crm, paging.CRM_API)
     extraction.extract_crm(responses, archive, warehouse).show(truncate=False)
 
 
 @command
 def extract(spark, data, archive, warehouse, lookback_days):
     """Archive the complete pulls among recorded facebook responses."""
-    responses = with_prefixed_accounts(read_input(spark, data, "api_responses"))
-    extraction.extract_ads(responses, archive, warehouse, lookback_days).show(truncate=False)
+    responses = _recorded_insights(spark, data)
+    report = extraction.extract_ads(responses, archive, warehouse, lookback_days)
+    return _shown(report.where("status != 'success'"))
 
 
 @command
@@ -102,16 +160,16 @@ def import_files(spark, files, platform, account, archive):
 
 @command
 def refresh(archive, warehouse, platforms, first_day, last_day, as_of, lookback_days=None):
-    """Load archived batches into the spend fact: the daily job."""
-    records = archive.read(first_day, last_day)
+    """Load archived batches into the spend fact."""
+    records = archive.read(first_day, last_day, [platform.name for platform in platforms])
     return ad_loads.refresh(records, warehouse, as_of, platforms, lookback_days=lookback_days)
 
 
 @command
 def replay(archive, warehouse, platforms, first_day, last_day):
     """Rebuild the spend fact from the archive, and show the rejected batches."""
-    records = archive.read(first_day, last_day)
-    ad_loads.replay(records, warehouse, platforms, first_day, last_day).show(truncate=False)
+    records = archive.read(first_day, last_day, [platform.name for platform in platforms])
+    return _shown(ad_loads.replay(records, warehouse, platforms, first_day, last_day))
 
 
 @command
@@ -131,8 +189,16 @@ def compact(archive, as_of):
 def merge(spark, data, load, warehouse, lookback_days, as_of):
     """Merge a table of loaded ad rows into the spend fact."""
     fact = SpendFact(warehouse)
-    changed = fact.merge_load(stage_ads(read_input(spark, data, load)), as_of, lookback_days)
-    return fact.check(as_of, changed).store(warehouse)
+    fact.merge_load(stage_ads(read_input(spark, data, load)), as_of, lookback_days)
+    return fact.check(as_of).store(warehouse)
+
+
+@command
+def set_offices(warehouse, offices, as_of):
+    """Change the offices that all jobs use, and restate the stored spend to match."""
+    if SpendFact(warehouse).table.exists():
+        return restate_offices(warehouse, offices, as_of)
+    return warehouse.set_offices(offices)
 
 
 @command
@@ -150,10 +216,12 @@ def load_crm(spark, data, crm_archive, warehouse, since, until, as_of):
 
 
 @command
-def build(spark, data, warehouse, select, as_of):
-    """Build and test the warehouse's models."""
-    sources = {name: read_input(spark, data, name) for name in models.SOURCES}
-    return models.build_models(sources, warehouse, as_of, select)
+def build(data, warehouse, select, as_of):
+    """Build, test and publish the warehouse's models, with their data dictionary."""
+    report = models.build_models(data, warehouse, as_of, select)
+    if select != "staging":
+        models.store_dictionary(warehouse)
+    return report
 
 
 @command
@@ -197,9 +265,11 @@ def watch(spark, stream, data, warehouse, every):
 
 
 @command
-def run(spark, query, data, output):
+def run(spark, query, data, output, as_of):
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[query](spark, data)
+    function = all_queries()[query]
+    timed = "as_of" in inspect.signature(function).parameters
+    result = function(spark, data, as_of=as_of) if timed else function(spark, data)
     if output:
         result.write.parquet(output)
     else:
@@ -235,6 +305,10 @@ def _options() -> dict[str, dict]:
         "platforms": dict(nargs="+", type=_platform, default=ALL_PLATFORMS, help="default: all"),
         "first_day": dict(type=date.fromisoformat, help="first run date; default: the earliest"),
         "last_day": dict(type=date.fromisoformat, help="last run date; default: the latest"),
+        "start_date": dict(required=True, type=date.fromisoformat, help="first date to fetch"),
+        "end_date": dict(required=True, type=date.fromisoformat, help="last date to fetch"),
+        "ranges": dict(required=True, help="Parquet rows of account_id, start_date and end_date"),
+        "offices": dict(nargs="+", help="the offices from now on"),
         "since": dict(type=_instant, help="start of the period, included"),
         "until": dict(type=_instant, help="end of the period, left out"),
         "as_of": dict(type=_instant, default=datetime.now(UTC), help="run time; default: now"),
@@ -269,4 +343,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if values.get(name):
             values[name] = opened(spark, values[name])
     outcome = job(**{name: values[name] for name in inspect.signature(job).parameters})
-    return int(isinstance(outcome, QualityReport) and not outcome.passed)
+    is_report = isinstance(outcome, QualityReport)
+    if unloaded := outcome.unloaded if is_report else outcome:
+        print(f"{unloaded} pulls or batches did not load", file=sys.stderr)
+    return int(bool(unloaded) or is_report and not outcome.passed)

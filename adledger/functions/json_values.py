@@ -3,14 +3,14 @@
 Each reader gives null for a value that is missing, null or breaks its rule, and never raises.
 Unpacking a variant is costly, so a reader does it only once for an ordinary value.
 
-Text and plain numbers are read exactly. A variant holds a number that is written with an exponent
-as a double, so only its first 15 digits are certain.
+Text and plain numbers are read exactly. A variant would hold any other number as a double, so JSON
+goes through :func:`with_plain_numbers` before it is parsed.
 """
 
 import re
 from collections.abc import Iterable
 
-from adledger.functions.sql import literal, matches, matching_or_empty
+from adledger.functions.sql import let, literal, matches, matching_or_empty
 
 _INTEGER = " *[+-]?[0-9]+ *"
 _DIGITS = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -21,6 +21,35 @@ _ZERO = r" *[+-]?(?:0+(?:\.0*)?|\.0+)(?:[eE][+-]?[0-9]+)? *"
 
 _DATE_PARTS = {"YYYY": "(?<y>(?!0000)[0-9]{4})", "MM": "(?<m>[0-9]{2})", "DD": "(?<d>[0-9]{2})"}
 
+_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|[-+.0-9eE]++|."""
+_NUMBER = r"(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?"
+_LONG_OR_SCIENTIFIC = r":\s*+-?+[0-9](?:[0-9.]{37}|[0-9.]*+[eE])"
+_INSTANT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9:]{5})"
+
+
+def with_plain_numbers(json: str) -> str:
+    """JSON text in which the members' numbers below 10^19 are plain and fit 38 digits.
+
+    Whatever follows the 18th decimal place becomes a 1 in the 19th. That keeps the number's sign,
+    and the result of any coarser rounding. Damaged text stays damaged.
+    """
+
+    def part(group: int) -> str:
+        return f"regexp_extract(token, {literal(_NUMBER)}, {group})"
+
+    plain = let(
+        f"""CASE WHEN digits = '' THEN '0' WHEN point > 19 THEN token ELSE concat(
+            {part(1)}, IF(point > 0, rpad(digits, point, '0'), '0'), '.', rpad(fraction, 18, '0'),
+            int(substring(fraction, 19) RLIKE '[1-9]')) END""",
+        digits=f"trim(LEADING '0' FROM {part(2)} || {part(3)})",
+        point=f"""int(greatest(-19, least(20,
+            length(digits) - length({part(3)}) + coalesce(try_cast({part(4)} AS double), 0))))""",
+        fraction="repeat('0', -point) || substring(digits, greatest(point, 0) + 1)",
+    )
+    rewritten = f"""transform(regexp_extract_all({json}, {literal(_TOKEN)}, 0),
+        token -> IF({matches("token", _NUMBER)}, {plain}, token))"""
+    return f"IF({json} RLIKE {literal(_LONG_OR_SCIENTIFIC)}, array_join({rewritten}, ''), {json})"
+
 
 def member(value: str, path: str) -> str:
     """The value at a dotted path inside a JSON object."""
@@ -94,3 +123,8 @@ def calendar_date(value: str, layout: str = "YYYY-MM-DD") -> str:
         iso = "-".join(f"${order.index(part) + 1}" for part in _DATE_PARTS)
         written = f"regexp_replace({written}, {literal(pattern)}, '{iso}')"
     return f"try_cast({written} AS date)"
+
+
+def instant(value: str) -> str:
+    """Text that spells a real time in ISO 8601, with seconds and a zone."""
+    return f"try_cast({matching_or_empty(text(value), _INSTANT)} AS timestamp_ltz)"

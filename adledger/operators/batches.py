@@ -4,7 +4,7 @@ A batch is everything that one run fetched for one account. It restates about a
 numbers replace those of earlier batches and are never added to them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +38,7 @@ from adledger.session import materialize, materialize_measuring
 
 ACCOUNT = ("platform", "account_id")
 BATCH = (*ACCOUNT, "extracted_at")
+TYPED_COLUMNS = (*BATCH, *STAGING_COLUMNS, "is_valid")
 
 # Of two batches that hold the same fact key, the greater in this order wins.
 BATCH_ORDER = ("extracted_at", "account_id")
@@ -94,14 +95,11 @@ def accepted_statements(validated: DataFrame) -> tuple[DataFrame, Gate]:
     return gate.admit(totals), gate
 
 
-def staged_statements(staged: DataFrame) -> DataFrame:
-    """What the batches in a staging table state, one row per batch and fact key."""
-    return summarize(clean_ads(staged), [*BATCH_ORDER, *FACT_GRAIN], **METRIC_SUMS)
-
-
-def typed_records(records: DataFrame, platform: Platform) -> DataFrame:
-    """One platform's records, validated once and materialized without their payloads."""
-    return materialize(validate(records, platform).selectExpr(*BATCH, *STAGING_COLUMNS, "is_valid"))
+def _typed_records(records: DataFrame, platform: Platform) -> tuple[DataFrame, bool]:
+    """The records validated once and kept without their payloads, and whether all are valid."""
+    typed = validate(records, platform).selectExpr(*TYPED_COLUMNS)
+    typed, found = materialize_measuring(typed, invalid="count_if(NOT is_valid)")
+    return typed, not found["invalid"]
 
 
 def _of_latest(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -115,12 +113,14 @@ def newest_valid_batches(records: DataFrame, platform: Platform) -> DataFrame:
     That is nearly always its very latest, so older batches are parsed only where it is not.
     """
     records = of_platform(records, platform)
-    latest = typed_records(_of_latest(records, records), platform)
+    latest, all_valid = _typed_records(_of_latest(records, records), platform)
+    if all_valid:
+        return latest
     spoiled = broadcast_if_small(
         summarize(latest.where("NOT is_valid"), ACCOUNT, spoiled_at="max(extracted_at)")
     )
     older = lookup(records, spoiled, ACCOUNT).where("extracted_at < spoiled_at")
-    history = typed_records(older, platform)
+    history, _ = _typed_records(older, platform)
     valid = summarize(history, BATCH, is_valid="every(is_valid)").where("is_valid")
     return without_key_in(latest, spoiled, ACCOUNT).unionByName(_of_latest(history, valid))
 
@@ -147,11 +147,11 @@ def drop_late_by_run_day(
     return with_cutoff.where(IN_TIME).drop("run_date", "cutoff")
 
 
-def latest_fact_rows(totals: DataFrame) -> DataFrame:
+def latest_fact_rows(totals: DataFrame, offices: Sequence[str]) -> DataFrame:
     """One fact row per key, from the newest batch that holds the key.
 
     The whole ad set day comes from that batch, so an ad that it omits is gone. ``updated_at`` and
     ``account_id`` name the batch.
     """
     winners = derive(newest(totals, FACT_KEY, BATCH_ORDER), updated_at="extracted_at")
-    return with_ratios(with_office(winners)).selectExpr(*FACT_COLUMNS, "account_id")
+    return with_ratios(with_office(winners, offices)).selectExpr(*FACT_COLUMNS, "account_id")

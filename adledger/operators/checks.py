@@ -116,11 +116,13 @@ def staging_checks(platforms: Sequence[str] = PLATFORMS) -> list[Holds]:
     return [*_model_checks(platforms), plausible_clicks]
 
 
-def fact_checks(platforms: Sequence[str] = PLATFORMS) -> list[Check]:
-    """The tests of a spend fact that holds the given platforms."""
+def fact_checks(
+    platforms: Sequence[str] = PLATFORMS, offices: Sequence[str] = OFFICES
+) -> list[Check]:
+    """The tests of a spend fact that holds the given platforms and offices."""
     return [
         *_model_checks(platforms),
-        accepted_values("office", (*OFFICES, UNKNOWN_OFFICE)),
+        accepted_values("office", (*offices, UNKNOWN_OFFICE)),
         Unique("unique_grain", FACT_KEY),
         Recent("freshness", "updated_at"),
     ]

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.ratios import total_money
 from adledger.operators.counselors import with_counselor_office
-from adledger.operators.leads import attribute
-from adledger.operators.relational import lookup, summarize
+from adledger.operators.leads import attribute, campaigns_by_name, with_campaign_tag
+from adledger.operators.relational import (
+    broadcast_if_small,
+    lookup,
+    summarize,
+    union_all,
+    with_key_in,
+)
 from adledger.session import materialize
 from adledger.settings import UNKNOWN_OFFICE
 
@@ -24,6 +30,40 @@ def lead_fact(
     return located.selectExpr(*LEAD_FACT_COLUMNS)
 
 
+def credit_basis(ads: DataFrame, stays: DataFrame) -> DataFrame:
+    """What credit depends on beside leads and forms: a row per campaign name and per posting."""
+    postings = stays.selectExpr("counselor_id", "valid_from", "office")
+    return union_all([campaigns_by_name(ads).selectExpr("campaign_name", "campaign.*"), postings])
+
+
+def due_for_credit(
+    survivors: DataFrame,
+    fact: DataFrame,
+    platform_leads: DataFrame,
+    old_basis: DataFrame,
+    new_basis: DataFrame,
+) -> DataFrame:
+    """The ``lead_id`` of each person in ``fact`` whose credit may be out of date.
+
+    That is so if their form has turned up, or if the :func:`credit_basis` has changed for their
+    campaign tag or, at or before their creation, for their counselor. Forms never change.
+    """
+    both = summarize(union_all([old_basis, new_basis]), new_basis.columns, versions="count(*)")
+    changes = materialize(both.where("versions = 1"))
+    names = broadcast_if_small(changes.selectExpr("campaign_name AS _tag").dropna())
+    moves = broadcast_if_small(summarize(changes, ["counselor_id"], since="min(valid_from)"))
+    waiting = with_key_in(
+        survivors.where("fb_lead_id IS NOT NULL"), fact.where("source_type != 'form'"), ["lead_id"]
+    )
+    waiting = broadcast_if_small(waiting.selectExpr("lead_id", "fb_lead_id"))
+    reasons = [
+        platform_leads.where("campaign_id IS NOT NULL").join(waiting, "fb_lead_id"),
+        with_key_in(with_campaign_tag(survivors), names, ["_tag"]),
+        fact.join(moves, "counselor_id").where("created_at >= since"),
+    ]
+    return union_all(rows.selectExpr("lead_id") for rows in reasons).distinct()
+
+
 def signed_contracts(contracts: DataFrame, assigned: DataFrame) -> DataFrame:
     """Each signed contract once, with the ``person_id`` of its lead if the lead is known."""
     columns = ("contract_id", "lead_id", "signed_at", "contract_value")

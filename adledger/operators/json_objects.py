@@ -1,39 +1,60 @@
 """Parsing a column of JSON text strictly, and once."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from adledger.functions.json_values import member, with_plain_numbers
 from adledger.functions.sql import evaluated_once
 from adledger.session import set_default
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                  'columnNameOfCorruptRecord', 'damage')"""
 
+# A name that no text can know, and so none can use to pass itself off as the wrapper.
+_MARK = f"mark_{secrets.token_hex(8)}"
 
-def parse_json(rows: DataFrame, text: str, data_type: str, into: str) -> DataFrame:
-    """Add the column ``into``: the one JSON value of that type which ``text`` holds, else null.
 
-    Spark's parser ignores whatever follows the first value, and salvages what it can from damaged
-    text. So the text is parsed inside a wrapper, which must be read to its end without any fault.
-    """
+def _two_values(rows: DataFrame, text: str, data_type: str, is_mark: str, into: str) -> DataFrame:
+    # Spark's parser ignores whatever follows the first value, and salvages what it can from damaged
+    # text. So the text is put in a list before a mark, and exactly those two must be read.
+    wrapped = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+    schema = f"{_MARK} array<{data_type}>, damage string"
+    found = f"_wrapper.{_MARK}"
+    is_whole = f"_wrapper.damage IS NULL AND size({found}) = 2 AND {is_mark.format(f'{found}[1]')}"
     # JSON lets a name occur twice in an object; the last one counts.
     set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""concat('{{"found":[', {text}, '],"ended":true}}')"""
-    schema = f"found array<{data_type}>, ended boolean, damage string"
-    is_whole = "_wrapper.ended AND _wrapper.damage IS NULL AND size(_wrapper.found) = 1"
     return (
         rows.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT}) AS _wrapper")
-        .selectExpr("*", f"{evaluated_once(f'IF({is_whole}, _wrapper.found[0], NULL)')} AS {into}")
+        .selectExpr("*", f"{evaluated_once(f'IF({is_whole}, {found}[0], NULL)')} AS {into}")
         .drop("_wrapper")
     )
 
 
-def parse_fields(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    """Add ``fields``, a struct of the named members of a JSON object, each still of any type.
+def parse_object(rows: DataFrame, text: str, members: str, into: str) -> DataFrame:
+    """Add the struct ``into``: some typed members of the one JSON object in ``text``, else null."""
+    return _two_values(rows, text, f"struct<{members}, {_MARK}: boolean>", "{}." + _MARK, into)
+
+
+def parse_json(rows: DataFrame, text: str, data_type: str, into: str) -> DataFrame:
+    """Add the column ``into``: the one JSON value which ``text`` holds, if it has that type."""
+    found = _two_values(rows, text, "variant", f"{member('{}', _MARK)} IS NOT NULL", into)
+    return found.withColumn(into, found[into].try_cast(data_type))
+
+
+def parse_fields(rows: DataFrame, text: str, paths: Iterable[str]) -> DataFrame:
+    """Add ``fields``, a struct of the members that some dotted paths lead into, of any type.
 
     It is null unless ``text`` is a well-formed object. Other members are skipped without being
     built, and names are case-sensitive.
     """
-    members = ", ".join(f"`{name}`: variant" for name in dict.fromkeys(names))
-    return parse_json(rows, text, f"struct<{members}>", "fields")
+    names = dict.fromkeys(path.partition(".")[0] for path in paths)
+    members = ", ".join(f"`{name}`: variant" for name in names)
+    return parse_object(rows, with_plain_numbers(text), members, "fields")
+
+
+def field_at(path: str) -> str:
+    """The value at one of the paths given to :func:`parse_fields`."""
+    top, _, nested = path.partition(".")
+    return member(f"fields.`{top}`", nested) if nested else f"fields.`{top}`"

@@ -26,20 +26,20 @@ LEAD_COLUMNS = (
 # Of two exports of a lead, the greater in this order is the newer.
 EXPORT_ORDER = ("exported_at", "export_id")
 
+# The CRM renamed ``phone_number`` to ``phone``, so either field is accepted.
+_NORMALISED = {
+    "phone": f"coalesce({contacts.phone_digits('phone')}, {contacts.phone_digits('phone_number')})",
+    "email": contacts.normal_email("email"),
+    "fb_lead_id": contacts.trimmed("fb_lead_id"),
+    "landing_url": contacts.trimmed("landing_url"),
+}
+_STAGED = [f"{_NORMALISED.get(name, name)} AS {name}" for name in LEAD_COLUMNS]
 
-def current_leads(exports: DataFrame) -> DataFrame:
-    """Each lead's newest export, whole, with contact details normalised for matching.
 
-    The CRM renamed ``phone_number`` to ``phone``, so either field is accepted.
-    """
-    phones = map(contacts.phone_digits, ["phone", "phone_number"])
-    return derive(
-        newest(exports, ["lead_id"], EXPORT_ORDER),
-        phone=f"coalesce({', '.join(phones)})",
-        email=contacts.normal_email("email"),
-        fb_lead_id=contacts.trimmed("fb_lead_id"),
-        landing_url=contacts.trimmed("landing_url"),
-    ).selectExpr(*LEAD_COLUMNS, "export_id", "exported_at")
+def current_leads(exports: DataFrame) -> DataFrame:
+    """Each lead's newest export, whole, with contact details normalised for matching."""
+    latest = newest(exports, ["lead_id"], EXPORT_ORDER)
+    return latest.selectExpr(*_STAGED, "export_id", "exported_at")
 
 
 def stage_leads(exports: DataFrame) -> DataFrame:
@@ -47,6 +47,19 @@ def stage_leads(exports: DataFrame) -> DataFrame:
     return current_leads(exports).selectExpr(*LEAD_COLUMNS)
 
 
+def staged_leads_view(table: str) -> str:
+    """:func:`stage_leads` of a catalog table, as the text of a view."""
+    order = ", ".join(f"{column} DESC" for column in EXPORT_ORDER)
+    recency = f"row_number() OVER (PARTITION BY lead_id ORDER BY {order}) AS recency"
+    return f"SELECT {', '.join(_STAGED)} FROM (SELECT *, {recency} FROM {table}) WHERE recency = 1"
+
+
+def with_campaign_tag(leads: DataFrame) -> DataFrame:
+    """Add ``_tag``, the campaign name that the landing page was tagged with."""
+    tagged = derive(leads, _tag=contacts.query_parameter("landing_url", "utm_campaign"))
+    return derive(tagged, _tag=contacts.percent_decoded("_tag"))
+
+
 def distinct_forms(platform_leads: DataFrame) -> DataFrame:
     """Each submitted form once. Platforms deliver some again, as exact copies."""
     columns = ("fb_lead_id", "platform", "campaign_id", "submitted_at")
@@ -75,8 +88,7 @@ def attribute(leads: DataFrame, platform_leads: DataFrame, ads: DataFrame) -> Da
         .selectExpr("fb_lead_id", "struct(platform, campaign_id) AS _by_form")
     )
     names = campaigns_by_name(ads).selectExpr("campaign_name AS _tag", "campaign AS _by_tag")
-    tagged = derive(leads, _escaped=contacts.query_parameter("landing_url", "utm_campaign"))
-    tagged = derive(tagged, _tag=contacts.percent_decoded("_escaped"))
+    tagged = with_campaign_tag(leads)
     return lookup(lookup(tagged, forms, ["fb_lead_id"]), names, ["_tag"]).selectExpr(
         *leads.columns,
         """CASE WHEN _by_form IS NOT NULL THEN 'form'

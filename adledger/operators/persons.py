@@ -53,6 +53,12 @@ def surviving_leads(leads: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     return persons.selectExpr(*(f"survivor.{column}" for column in leads.columns), "lead_count")
 
 
+def placeholders(leads: DataFrame, max_holders: int) -> DataFrame:
+    """Each ``contact``, with its ``contact_type``, that more than ``max_holders`` leads have."""
+    held = leads.unpivot([], ["phone", "email"], "contact_type", "contact").dropna()
+    return summarize(held, held.columns, holders="count(*)").where(f"holders > {max_holders}")
+
+
 def without_contacts(leads: DataFrame, ignored: DataFrame) -> DataFrame:
     """Blank each ``contact`` listed with its ``contact_type``, so that it links nobody."""
     ignored = broadcast_if_small(ignored)

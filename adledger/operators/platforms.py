@@ -40,6 +40,13 @@ class Field:
 
     path: str
     read: Callable[[str], str] = text
+    # Another path, which is read instead wherever the record has it.
+    overridden_by: str | None = None
+
+    @property
+    def paths(self) -> list[str]:
+        """Where the value is looked for, in order."""
+        return [path for path in (self.overridden_by, self.path) if path]
 
 
 @dataclass(frozen=True)

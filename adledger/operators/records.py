@@ -4,16 +4,16 @@ A raw record has a ``platform`` and a JSON ``payload``; its other columns pass t
 here shuffles, and each payload is parsed once.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from adledger.functions import json_values
 from adledger.functions.actions import lead_action
-from adledger.functions.sql import evaluated_once, literal
-from adledger.operators.json_objects import parse_fields
-from adledger.operators.platforms import ALL_PLATFORMS, FACEBOOK, Field, Platform
-from adledger.operators.relational import summarize, union_all
+from adledger.functions.sql import evaluated_once, literal, one_of
+from adledger.operators.json_objects import field_at, parse_fields
+from adledger.operators.platforms import ALL_PLATFORMS, FACEBOOK, STAGING_COLUMNS, Field, Platform
+from adledger.operators.relational import summarize
 
 
 def of_platform(records: DataFrame, platform: Platform) -> DataFrame:
@@ -22,41 +22,52 @@ def of_platform(records: DataFrame, platform: Platform) -> DataFrame:
 
 
 def _typed(field: Field) -> str:
-    top, _, nested = field.path.partition(".")
-    value = f"fields.`{top}`"
-    return field.read(json_values.member(value, nested) if nested else value)
+    return field.read(f"coalesce({', '.join(map(field_at, field.paths))})")
+
+
+def _broken(platform: Platform) -> str:
+    by_path = sorted((field.path, column) for column, field in platform.fields.items())
+    names = ", ".join(f"IF({column} IS NULL, {literal(path)}, NULL)" for path, column in by_path)
+    return f"concat_ws(',', {names})"
+
+
+def _by_platform(expressions: Mapping[str, str]) -> str:
+    sharing = defaultdict(list)
+    for platform, sql in expressions.items():
+        sharing[sql].append(platform)
+    *others, last = sharing
+    branches = " ".join(f"WHEN {one_of('platform', sharing[sql])} THEN {sql}" for sql in others)
+    return f"CASE {branches} ELSE {last} END" if others else last
 
 
 def validate(records: DataFrame, platform: Platform = FACEBOOK) -> DataFrame:
-    """One platform's records with the staging columns, ``errors`` and ``is_valid`` added.
+    """One platform's records, as :func:`validate_all` returns them."""
+    return validate_all(records, [platform])
+
+
+def validate_all(records: DataFrame, platforms: Sequence[Platform] = ALL_PLATFORMS) -> DataFrame:
+    """Some platforms' records with the staging columns, ``errors`` and ``is_valid`` added.
 
     ``errors`` names the broken fields, sorted and comma-joined, and their columns are null. It is
-    just ``payload`` for text that is no JSON object, and empty for a valid record.
+    just ``payload`` for text that is no JSON object, and empty for a valid record. The records are
+    scanned once, and each is read under its own platform's declaration.
     """
-    fields = platform.fields
-    top_level = (field.path.partition(".")[0] for field in fields.values())
-    broken = ", ".join(
-        f"IF({column} IS NULL, {literal(fields[column].path)}, NULL)"
-        for column in sorted(fields, key=lambda column: fields[column].path)
+    paths = (path for one in platforms for field in one.fields.values() for path in field.paths)
+    typed = (
+        f"{_by_platform({one.name: _typed(one.fields[column]) for one in platforms})} AS {column}"
+        for column in STAGING_COLUMNS
     )
-    errors = f"IF(_unreadable, 'payload', concat_ws(',', {broken}))"
+    broken = _by_platform({one.name: _broken(one) for one in platforms})
+    errors = f"IF(_unreadable, 'payload', {broken})"
+    records = records.where(one_of("platform", [one.name for one in platforms]))
     return (
-        parse_fields(of_platform(records, platform), "payload", top_level)
-        .selectExpr(
-            "* EXCEPT (fields)",
-            "fields IS NULL AS _unreadable",
-            *(f"{_typed(field)} AS {column}" for column, field in fields.items()),
-        )
+        parse_fields(records, "payload", paths)
+        .selectExpr("* EXCEPT (fields)", "fields IS NULL AS _unreadable", *typed)
         .selectExpr("*", f"{evaluated_once(errors)} AS errors")
         .selectExpr("* EXCEPT (_unreadable)", "errors = '' AS is_valid")
     )
 
 
-def validate_all(records: DataFrame, platforms: Sequence[Platform] = ALL_PLATFORMS) -> DataFrame:
-    """The records of several platforms, each validated under its own declaration."""
-    return union_all(validate(records, platform) for platform in platforms)
-
-
 def count_outcomes(validated: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count ``records`` per ``outcome``: ``valid``, or else each field that a record breaks."""
     outcome = "explode(split(IF(is_valid, 'valid', errors), ',')) AS outcome"

@@ -33,24 +33,31 @@ FACT_COLUMNS = (*FACT_GRAIN, "office", *METRICS, "cpl", "ctr_pct", "updated_at")
 # Whether a row may still restate the fact, once its platform's cutoff has been looked up.
 IN_TIME = "(cutoff IS NULL OR coalesce(date >= cutoff, false))"
 
+_CLEANED = {
+    "ad_set_id": "coalesce(ad_set_id, 'unknown')",
+    "ad_id": "coalesce(ad_id, 'unknown')",
+    "spend": "CAST(greatest(spend, 0) AS decimal(12,2))",
+    "impressions": "bigint(greatest(impressions, 0))",
+    "clicks": "bigint(greatest(clicks, 0))",
+    "leads": "greatest(leads, 0)",
+}
+_AD = ("campaign_id", "campaign_name", "ad_set_id", "ad_id", "date", "platform")
+_STAGED = [f"{_CLEANED.get(name, name)} AS {name}" for name in (*_AD, *METRICS, "loaded_at")]
+
 
 def clean_ads(loaded: DataFrame) -> DataFrame:
     """Default the missing ids, round spend to cents and floor every metric at zero."""
-    return derive(
-        loaded,
-        ad_set_id="coalesce(ad_set_id, 'unknown')",
-        ad_id="coalesce(ad_id, 'unknown')",
-        spend="CAST(greatest(spend, 0) AS decimal(12,2))",
-        impressions="bigint(greatest(impressions, 0))",
-        clicks="bigint(greatest(clicks, 0))",
-        leads="greatest(leads, 0)",
-    )
+    return derive(loaded, **_CLEANED)
 
 
 def stage_ads(loaded: DataFrame) -> DataFrame:
     """The staging model: every loaded row, cleaned and without the ad set and ad names."""
-    ids = ("campaign_id", "campaign_name", "ad_set_id", "ad_id")
-    return clean_ads(loaded).selectExpr(*ids, "date", "platform", *METRICS, "loaded_at")
+    return loaded.selectExpr(*_STAGED)
+
+
+def staged_ads_view(table: str) -> str:
+    """:func:`stage_ads` of a catalog table, as the text of a view."""
+    return f"SELECT {', '.join(_STAGED)} FROM {table}"
 
 
 def with_office(rows: DataFrame, offices: Sequence[str] = OFFICES) -> DataFrame:

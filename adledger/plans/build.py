@@ -1,45 +1,58 @@
 """Building the warehouse's models from its sources, and publishing each under its name.
 
 A ``view`` is never stored, a ``table`` is rebuilt in full, and an ``incremental`` table is created
-once and merged afterwards. Models read each other only by their published names.
+once and merged afterwards. Models read each other only by name. In the end each is
+published in the catalog as ``<layer>.<name>``, for any session to read.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from adledger.functions.sql import literal, literals
 from adledger.operators.campaigns import campaign_dimension, office_dimension
 from adledger.operators.counselors import counselor_dimension
 from adledger.operators.crm_facts import contract_fact, lead_fact, signed_contracts
-from adledger.operators.leads import stage_leads
+from adledger.operators.leads import staged_leads_view
 from adledger.operators.persons import assign_persons
-from adledger.operators.spend import stage_ads
+from adledger.operators.relational import union_all
+from adledger.operators.spend import staged_ads_view
 from adledger.plans.quality import QualityReport, check_ad_models
 from adledger.plans.spend_fact import SpendFact
 from adledger.reports.acquisition import cpl_daily
 from adledger.reports.spend import office_monthly
 from adledger.session import materialize, side_by_side
-from adledger.sources.warehouse import LAYOUTS, Warehouse
+from adledger.sources.inputs import SCHEMAS, input_path, read_input
+from adledger.sources.warehouse import LAYOUTS, Layout, Warehouse, publish_files
 
 SOURCES = ("raw_ads", "crm_leads", "platform_leads", "counselor_history", "crm_contracts")
 
 
 @dataclass(frozen=True)
 class Model:
-    """A model's name and materialization, and its definition over the names that it ``reads``."""
+    """A model's name and materialization, and its definition over the names that it ``reads``.
+
+    A view is defined as SQL text over the name of one source, and any other model over DataFrames.
+    """
 
     name: str
     materialization: str
     reads: tuple[str, ...]
-    define: Callable[..., DataFrame] | None
+    define: Callable | None
+    needs_offices: bool = False
 
     @property
-    def layer(self) -> str:
-        """The warehouse layer that the model belongs to."""
-        return LAYOUTS[self.name].layer if self.name in LAYOUTS else "raw"
+    def layout(self) -> Layout:
+        """Where and how the model is kept."""
+        return LAYOUTS.get(self.name, Layout("raw"))
+
+    @property
+    def published_name(self) -> str:
+        """The model's name in the catalog."""
+        return f"{self.layout.layer}.{self.name}"
 
 
 def _persons(leads: DataFrame) -> DataFrame:
@@ -55,8 +68,8 @@ def _contracts(contracts: DataFrame, persons: DataFrame, leads: DataFrame) -> Da
 
 
 STAGING = (
-    Model("stg_ads", "view", ("raw_ads",), stage_ads),
-    Model("stg_crm_leads", "view", ("crm_leads",), stage_leads),
+    Model("stg_ads", "view", ("raw_ads",), staged_ads_view),
+    Model("stg_crm_leads", "view", ("crm_leads",), staged_leads_view),
 )
 
 # The spend fact has no definition here: what it takes in depends on what it holds already.
@@ -66,8 +79,8 @@ MARTS = (
     SPEND_FACT,
     Model("int_persons", "intermediate", ("stg_crm_leads",), _persons),
     Model("dim_counselor_scd2", "table", ("counselor_history",), counselor_dimension),
-    Model("dim_campaign", "table", ("fct_ad_spend",), campaign_dimension),
-    Model("dim_office", "table", ("fct_ad_spend",), office_dimension),
+    Model("dim_campaign", "table", ("fct_ad_spend",), campaign_dimension, needs_offices=True),
+    Model("dim_office", "table", ("fct_ad_spend",), office_dimension, needs_offices=True),
     Model(
         "fct_leads",
         "incremental",
@@ -82,42 +95,76 @@ MARTS = (
 )
 
 SELECTIONS = {"staging": STAGING, "marts": MARTS, "all": STAGING + MARTS}
+PUBLISHED = [model for model in SELECTIONS["all"] if model.materialization != "intermediate"]
 
 
 def build_models(
-    sources: Mapping[str, DataFrame], warehouse: Warehouse, as_of: datetime, select: str = "all"
+    data_dir: str, warehouse: Warehouse, as_of: datetime, select: str = "all"
 ) -> QualityReport:
-    """Build ``staging``, ``marts`` or ``all`` models, then run and log the standard data tests.
+    """Build and publish ``staging``, ``marts`` or ``all`` models, then run and log their tests.
 
-    Models whose inputs are ready are built side by side. Staging views cost nothing and last only
-    for the session, so they are always published. Failed tests do not stop the build.
+    Models whose inputs are ready are built side by side. Staging views cost nothing, so they are
+    always published. Failed tests do not stop the build.
     """
     spark = warehouse.spark
-    waiting = list(dict.fromkeys(STAGING + SELECTIONS[select]))
-
-    def build(model: Model) -> None:
-        inputs = [sources[name] if name in sources else spark.table(name) for name in model.reads]
-        _materialized(model, inputs, warehouse, as_of).createOrReplaceTempView(model.name)
-
-    while waiting:
-        unbuilt = {model.name for model in waiting}
-        ready = [model for model in waiting if unbuilt.isdisjoint(model.reads)]
-        side_by_side(spark, *(partial(build, model) for model in ready))
-        waiting = [model for model in waiting if model not in ready]
-
-    fact = spark.table(SPEND_FACT.name) if SPEND_FACT in SELECTIONS[select] else None
-    return check_ad_models(sources["raw_ads"], spark.table("stg_ads"), fact, as_of).store(warehouse)
-
-
-def _materialized(
+    named = {name: read_input(spark, data_dir, name) for name in SOURCES}
+    named |= {model.name: _view(model, data_dir, warehouse) for model in STAGING}
+    while waiting := [model for model in SELECTIONS[select] if model.name not in named]:
+        ready = {
+            model.name: partial(_stored, model, [named[n] for n in model.reads], warehouse, as_of)
+            for model in waiting
+            if named.keys() >= set(model.reads)
+        }
+        named |= zip(ready, side_by_side(spark, *ready.values()))
+
+    tested = (named["raw_ads"], named["stg_ads"], named.get(SPEND_FACT.name))
+    report = check_ad_models(*tested, as_of, warehouse.offices()).store(warehouse)
+    warehouse.register()
+    return report
+
+
+def describe_models(spark: SparkSession) -> DataFrame:
+    """Each published model's columns, with their types, rows and nulls, as its name serves them."""
+
+    def describe(model: Model) -> DataFrame:
+        rows = spark.table(model.published_name).drop(*model.layout.storage_columns)
+        each = ", ".join(
+            f"{literals([name, data_type])}, count(*), count_if({name} IS NULL)"
+            for name, data_type in rows.dtypes
+        )
+        names = "(column_name, data_type, row_count, null_count)"
+        counted = rows.selectExpr(f"stack({len(rows.columns)}, {each}) AS {names}")
+        return counted.selectExpr(f"{literal(model.published_name)} AS table_name", "*")
+
+    return union_all(map(describe, PUBLISHED))
+
+
+def store_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Replace and publish ``meta.data_dictionary``, and return it."""
+    dictionary = warehouse.table("data_dictionary")
+    dictionary.overwrite(describe_models(warehouse.spark))
+    warehouse.register(only=["data_dictionary"])
+    return dictionary.read()
+
+
+def _view(model: Model, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    [source], spark = model.reads, warehouse.spark
+    table = f"{warehouse.database(model.layout.layer)}.{source}"
+    publish_files(spark, table, SCHEMAS[source], input_path(data_dir, source))
+    spark.sql(f"CREATE OR REPLACE VIEW {model.published_name} AS {model.define(table)}")
+    return spark.table(model.published_name)
+
+
+def _stored(
     model: Model, inputs: list[DataFrame], warehouse: Warehouse, as_of: datetime
 ) -> DataFrame:
     if model is SPEND_FACT:
         fact = SpendFact(warehouse)
         fact.merge_load(*inputs, as_of)
         return fact.read()
-    rows = model.define(*inputs)
-    if model.materialization in ("view", "intermediate"):
+    settings = {"offices": warehouse.offices()} if model.needs_offices else {}
+    rows = model.define(*inputs, **settings)
+    if model.materialization == "intermediate":
         return rows
     table = warehouse.table(model.name)
     if model.materialization == "incremental":

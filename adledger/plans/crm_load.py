@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.times import in_period
 from adledger.operators.counselors import counselor_dimension
-from adledger.operators.crm_facts import lead_fact
+from adledger.operators.crm_facts import credit_basis, due_for_credit, lead_fact
 from adledger.operators.leads import EXPORT_ORDER, current_leads
 from adledger.operators.persons import assign_persons, leads_affected_by
-from adledger.operators.relational import newest, with_key_in
+from adledger.operators.relational import (
+    broadcast_if_small,
+    derive,
+    newest,
+    with_key_in,
+    without_key_in,
+)
 from adledger.plans.run_log import logged_run
-from adledger.session import materialize, side_by_side
+from adledger.session import materialize, materialize_measuring, side_by_side
 from adledger.settings import CRM
-from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
 
 
@@ -33,31 +38,48 @@ def load_leads(
     """Archive the exports from ``since`` up to ``until``, and merge them into the lead fact.
 
     A new lead can join two persons and an edit can split one, so fact rows are inserted, updated
-    and deleted. Only the persons concerned are regrouped. Credit is derived anew for everyone,
-    since forms arrive late and transfers get backdated, and only changed months are written.
+    and deleted. Only the persons concerned are regrouped. They are credited anew, with those whom
+    a late form, a campaign name or a backdated transfer touches. Only changed months are written.
     """
-    archive, persons = warehouse.table("crm_exports"), warehouse.table("crm_lead_persons")
-    fact = warehouse.table("fct_leads")
-    is_first = not (persons.exists() and fact.exists())
+    persons = warehouse.latest("crm_lead_persons", ["lead_id"], ["revision"])
+    fact, old_basis = warehouse.table("fct_leads"), warehouse.table("crm_credit_basis")
+    is_first = not (persons.exists() and fact.exists() and old_basis.exists())
     exports = exports.where(in_period("exported_at", None if is_first else since, until))
     with logged_run(warehouse, "crm_daily", CRM, as_of) as run:
-        run.rows_extracted, *_ = side_by_side(
+        stored = persons.read() if persons.exists() else None
+        run.rows_extracted, regrouped, basis, _ = side_by_side(
             warehouse.spark,
             exports.count,
-            lambda: archive.append_missing(exports, ["export_id"]),
-            lambda: _regroup(persons, current_leads(exports)),
+            lambda: materialize(_regrouped(current_leads(exports), stored)),
+            lambda: materialize(credit_basis(ads, stays)),
+            lambda: warehouse.table("crm_exports").append_missing(exports, ["export_id"]),
         )
-        survivors = persons.read().where("is_survivor")
-        fact.sync(lead_fact(survivors, platform_leads, ads, stays))
+        concerned, keys = regrouped, None
+        if not is_first:
+            survivors = stored.where("is_survivor")
+            due = due_for_credit(survivors, fact.read(), platform_leads, old_basis.read(), basis)
+            due = broadcast_if_small(without_key_in(due, regrouped, ["lead_id"]))
+            concerned = materialize(regrouped.unionByName(with_key_in(stored, due, ["lead_id"])))
+            forms = broadcast_if_small(concerned.selectExpr("fb_lead_id").distinct())
+            platform_leads = with_key_in(platform_leads, forms, ["fb_lead_id"])
+            keys = concerned.selectExpr("lead_id")
+        # The fact is written before the state it follows from, so a rerun finds the same work.
+        fact.sync(lead_fact(concerned.where("is_survivor"), platform_leads, basis, stays), keys)
+        persons.add(regrouped)
+        old_basis.overwrite(basis)
         run.rows_loaded = run.rows_extracted
 
 
-def _regroup(persons: Table, leads: DataFrame) -> None:
-    if persons.exists():
+def _regrouped(leads: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """New and edited leads with all stored ones that they affect, grouped into persons."""
+    revision = 0
+    if stored is not None:
         changed = materialize(leads)
-        affected = leads_affected_by(changed, persons.read()).selectExpr(*changed.columns)
-        leads = materialize(newest(changed.unionByName(affected), ["lead_id"], EXPORT_ORDER))
-    persons.upsert(assign_persons(leads), ["lead_id"])
+        affected = leads_affected_by(changed, stored).selectExpr(*changed.columns, "revision")
+        both = changed.unionByName(affected, allowMissingColumns=True)
+        both, seen = materialize_measuring(both, revision="coalesce(max(revision), 0)")
+        leads, revision = newest(both, ["lead_id"], EXPORT_ORDER), seen["revision"] + 1
+    return derive(assign_persons(leads.drop("revision")), revision=f"{revision}L")
 
 
 def load_transfers(

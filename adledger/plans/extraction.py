@@ -4,29 +4,51 @@ A failed pull archives nothing and stops no other. A complete pull is archived b
 validated, so that one which today's rules reject can be replayed under tomorrow's.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from adledger.functions import json_values
 from adledger.functions.identifiers import archive_key
 from adledger.functions.sql import literal
-from adledger.functions.times import utc_date
 from adledger.operators.batches import BATCH
-from adledger.operators.json_objects import parse_json
-from adledger.operators.platforms import FACEBOOK, Platform
+from adledger.operators.json_objects import field_at, parse_fields
+from adledger.operators.platforms import FACEBOOK
 from adledger.operators.records import validate
-from adledger.operators.relational import derive, summarize
+from adledger.operators.relational import derive, lookup, summarize
 from adledger.plans.run_log import record_runs
 from adledger.session import materialize
 from adledger.settings import CRM, LOOKBACK_DAYS
 from adledger.sources.archive import RawArchive
-from adledger.sources.inputs import SCHEMAS
-from adledger.sources.paging import INSIGHTS_RETRIES, Pulls, RetryPolicy, follow_cursors
+from adledger.sources.paging import CRM_API, PULL, Pulls, daily_pulls, follow_cursors
 from adledger.sources.warehouse import Warehouse
 
-# The CRM is retried through short outages too, not only when it throttles.
-CRM_RETRIES = RetryPolicy(attempts=3, statuses=(429, 500, 502, 503, 504))
+# At extraction, a record's own ``leads`` field counts instead of its actions.
+_AS_EXTRACTED = replace(FACEBOOK, leads=replace(FACEBOOK.leads, overridden_by="leads"))
+
+# How each field of a CRM lead is read. All but the first two may be missing or null.
+_LEAD_FIELDS = {
+    "lead_id": json_values.integer,
+    "created_at": json_values.instant,
+    "first_contact_at": json_values.instant,
+    "phone": json_values.text,
+    "phone_number": json_values.text,
+    "email": json_values.text,
+    "fb_lead_id": json_values.text,
+    "landing_url": json_values.text,
+    "counselor_id": json_values.integer,
+    "notes": json_values.text,
+}
+
 
-_REQUIRED_IN_EXPORT = ("export_id", "lead_id", "exported_at", "created_at")
-_IS_EXPORT = " AND ".join(f"export.{column} IS NOT NULL" for column in _REQUIRED_IN_EXPORT)
+def archive_ads(responses: DataFrame, archive: RawArchive) -> DataFrame:
+    """Archive and validate facebook pulls, and report each with its counts and any error.
+
+    Its ``status`` is ``success``, ``invalid`` or ``extract_failed``.
+    """
+    pulls = follow_cursors(responses)
+    records = _archived(pulls, FACEBOOK.name, archive)
+    return _reported(pulls, validate(records, _AS_EXTRACTED), FACEBOOK.name, "ads")
 
 
 def extract_ads(
@@ -34,63 +56,78 @@ def extract_ads(
     archive: RawArchive,
     warehouse: Warehouse,
     lookback_days: int = LOOKBACK_DAYS,
-    platform: Platform = FACEBOOK,
-    policy: RetryPolicy = INSIGHTS_RETRIES,
 ) -> DataFrame:
-    """Archive and validate an ad platform's pulls, and report each with the dates it asked for."""
-    pulls = follow_cursors(responses, policy)
-    records = _archived(pulls, platform.name, archive)
-    report = _reported(pulls, validate(records, platform), platform.name, "ads", warehouse)
-    end_date = utc_date("run_at")
-    return derive(report, start_date=f"date_sub({end_date}, {lookback_days})", end_date=end_date)
+    """Run :func:`archive_ads`, log each pull, and report it with the dates it asked for."""
+    report = archive_ads(responses, archive)
+    record_runs(warehouse, pull_runs(report, "extract"))
+    return lookup(report, daily_pulls(report, lookback_days), PULL)
 
 
-def extract_crm(
-    responses: DataFrame,
-    archive: RawArchive,
-    warehouse: Warehouse,
-    policy: RetryPolicy = CRM_RETRIES,
-) -> DataFrame:
-    """Archive and validate the CRM's pulls, and report each.
+def extract_crm(responses: DataFrame, archive: RawArchive, warehouse: Warehouse) -> DataFrame:
+    """Archive and validate the CRM's pulls, and log and report each.
 
     An outage is logged as a failed run and raises nothing, so the ad loads that follow go ahead.
     """
-    pulls = follow_cursors(responses, policy)
-    validated = derive(_with_export(_archived(pulls, CRM, archive)), is_valid=_IS_EXPORT)
-    return _reported(pulls, validated, CRM, "leads", warehouse)
+    pulls = follow_cursors(responses, CRM_API)
+    report = _reported(pulls, _typed_leads(_archived(pulls, CRM, archive)), CRM, "leads")
+    record_runs(warehouse, pull_runs(report, "extract"))
+    return report
 
 
 def archived_exports(records: DataFrame) -> DataFrame:
-    """Each valid lead export among archived CRM records once, typed for the CRM load."""
-    return _with_export(records).where(_IS_EXPORT).selectExpr("export.*").distinct()
+    """Each valid lead among archived CRM records, as an export made at the time of its pull."""
+    lead_id, *details = _LEAD_FIELDS
+    return (
+        _typed_leads(records)
+        .where("is_valid")
+        .selectExpr(
+            # Within a pull, a later record has the greater id.
+            "shiftright(xxhash64(account_id, extracted_at), 1) + record_id AS export_id",
+            lead_id,
+            "extracted_at AS exported_at",
+            *details,
+        )
+    )
+
+
+def pull_runs(report: DataFrame, job: str) -> DataFrame:
+    """One run for each reported pull, which has failed if it has an ``error_message``."""
+    return derive(
+        report,
+        dag_id=f"concat(platform, {literal(f'_{job}')})",
+        started_at="run_at",
+        status="IF(error_message IS NULL, 'success', 'failed')",
+        rows_loaded="IF(error_message IS NULL, rows_extracted, 0)",
+    )
 
 
-def _with_export(records: DataFrame) -> DataFrame:
-    return parse_json(records, "payload", f"struct<{SCHEMAS['crm_leads']}>", "export")
+def _typed_leads(records: DataFrame) -> DataFrame:
+    parsed = parse_fields(records.where(f"platform = {literal(CRM)}"), "payload", _LEAD_FIELDS)
+    typed = derive(parsed, **{name: read(field_at(name)) for name, read in _LEAD_FIELDS.items()})
+    readable = (f"({n} IS NOT NULL OR {json_values.is_absent(field_at(n))})" for n in _LEAD_FIELDS)
+    required = ("lead_id IS NOT NULL", "created_at IS NOT NULL")
+    return derive(typed, is_valid=" AND ".join([*required, *readable]))
 
 
 def _archived(pulls: Pulls, platform: str, archive: RawArchive) -> DataFrame:
     records = materialize(
-        pulls.records.selectExpr(
+        pulls.payloads.selectExpr(
             "shiftleft(bigint(page_no), 32) + position AS record_id",
             f"{literal(platform)} AS platform",
             "account_id",
             "run_at AS extracted_at",
-            "to_json(element) AS payload",
+            "payload",
         )
     )
     archive.append(records)
     return records
 
 
-def _reported(
-    pulls: Pulls, validated: DataFrame, platform: str, entity: str, warehouse: Warehouse
-) -> DataFrame:
-    """One row per pull, with the status ``success``, ``invalid`` or ``extract_failed``."""
+def _reported(pulls: Pulls, validated: DataFrame, platform: str, entity: str) -> DataFrame:
     counts = summarize(validated, BATCH, found="count(*)", valid="count_if(is_valid)")
     outcomes = derive(pulls.outcomes, platform=literal(platform), extracted_at="run_at")
     key = archive_key("platform", "run_at", entity)
-    report = materialize(
+    return materialize(
         outcomes.join(counts, list(BATCH), "left").selectExpr(
             "account_id",
             "run_at",
@@ -104,12 +141,3 @@ def _reported(
             "coalesce(failure, nullif(found - valid, 0) || ' invalid records') AS error_message",
         )
     )
-    runs = derive(
-        report,
-        dag_id=literal(f"{platform}_extract"),
-        started_at="run_at",
-        status="IF(status = 'success', status, 'failed')",
-        rows_loaded="IF(status = 'success', rows_extracted, 0)",
-    )
-    record_runs(warehouse, runs)
-    return report

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from adledger.operators.checks import SOURCE_CHECKS, fact_checks, run_checks, staging_checks
 from adledger.operators.relational import union_all
 from adledger.session import materialize_measuring
+from adledger.settings import OFFICES
 from adledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,10 +22,12 @@ class QualityReport:
 
     verdicts: DataFrame
     failures: list[str]
+    # How many pulls or batches the job that was tested could not load.
+    unloaded: int = 0
 
     @property
     def passed(self) -> bool:
-        """The overall verdict."""
+        """Whether every test passed."""
         return not self.failures
 
     def store(self, warehouse: Warehouse) -> "QualityReport":
@@ -52,12 +55,16 @@ def evaluate(*verdicts: DataFrame) -> QualityReport:
 
 
 def check_ad_models(
-    loaded: DataFrame, staged: DataFrame, fact: DataFrame | None, as_of: datetime
+    loaded: DataFrame,
+    staged: DataFrame,
+    fact: DataFrame | None,
+    as_of: datetime,
+    offices: Sequence[str] = OFFICES,
 ) -> QualityReport:
     """Run the standard tests on the source, the staging model and, if it is built, the fact."""
     suites = [
         (loaded, "raw_ads", SOURCE_CHECKS),
         (staged, "stg_ads", staging_checks()),
-        (fact, "fct_ad_spend", fact_checks()),
+        (fact, "fct_ad_spend", fact_checks(offices=offices)),
     ]
     return evaluate(*(run_checks(*suite, as_of) for suite in suites if suite[0] is not None))

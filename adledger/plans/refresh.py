@@ -1,28 +1,26 @@
 """From archived batches to the spend fact: the daily job, the staging load and the replay."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adledger.functions.sql import literal
+from adledger.functions.sql import literal, one_of
 from adledger.functions.times import on_days
 from adledger.operators.batches import (
     BATCH,
+    TYPED_COLUMNS,
     Gate,
     accepted_statements,
-    batch_totals,
     drop_late_by_run_day,
     newest_valid_batches,
-    staged_statements,
-    typed_records,
 )
 from adledger.operators.checks import Check, run_checks, staging_checks
 from adledger.operators.platforms import ALL_PLATFORMS, STAGING_COLUMNS, Platform
-from adledger.operators.records import validate_all
+from adledger.operators.records import of_platform, validate_all
 from adledger.operators.relational import union_all
 from adledger.operators.spend import stage_ads
 from adledger.plans.quality import QualityReport, combined, evaluate
@@ -30,6 +28,7 @@ from adledger.plans.run_log import Run, batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
 from adledger.session import concurrently, observed, side_by_side
 from adledger.settings import PLATFORMS
+from adledger.sources.tables import ByPlatform, split_by_platform
 from adledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,15 +42,28 @@ class RefreshFailed(RuntimeError):
         super().__init__("; ".join(f"{name}: {reason}" for name, reason in reasons.items()))
 
 
+@dataclass(frozen=True, eq=False)
+class _Judged:
+    """Some platforms' typed records, the gate on their batches, and what accepted ones state."""
+
+    typed: ByPlatform
+    statements: DataFrame
+    gate: Gate
+
+
 @dataclass(frozen=True)
 class _Staged:
     """One platform's load, as far as its tested staging table."""
 
     platform: Platform
-    verdicts: DataFrame
-    rows: DataFrame
+    judged: _Judged
     tests: QualityReport
 
+    @property
+    def runs(self) -> DataFrame:
+        verdicts = of_platform(self.judged.gate.verdicts, self.platform)
+        return batch_runs(verdicts, "daily", self.held_back)
+
     @property
     def held_back(self) -> str | None:
         return None if self.tests.passed else f"tests failed: {', '.join(self.tests.failures)}"
@@ -84,20 +96,31 @@ def refresh(
     last_day: date | None = None,
     lookback_days: int | None = None,
     extra_checks: Sequence[Check] = (),
+    logged_as: Callable[[DataFrame], DataFrame] = lambda runs: runs,
 ) -> QualityReport:
     """The daily job: load the archived ``records`` of a range of run dates into the spend fact.
 
-    Each platform is validated, staged and tested on its own. A rejected batch is only logged. A
-    platform that raises or fails a staging test is held back, and :class:`RefreshFailed` is raised
-    once the others are loaded. The fact's own tests are reported and undo nothing.
+    Records are scanned and summed once, and each platform is staged and tested on its own. A
+    rejected batch is logged and counted as ``unloaded``. A platform that raises or fails a staging
+    test is held back, and :class:`RefreshFailed` is raised once the others are loaded. The whole
+    fact is tested afterwards, which undoes nothing.
 
     Several days are caught up in one pass, with the result of loading them one after another.
-    ``lookback_days`` overrides the platforms' own.
+    ``lookback_days`` overrides the platforms' own, and ``logged_as`` may edit the run log's rows.
     """
     if lookback_days is not None:
         platforms = [replace(platform, lookback_days=lookback_days) for platform in platforms]
     records = records.where(on_days("extracted_at", first_day, last_day))
-    stage = partial(_stage, records, warehouse, as_of, extra_checks)
+    together = None
+    if len(platforms) > 1:
+        try:
+            together = _judge(records, platforms)
+        except Exception:
+            log.exception("Reading each platform by itself, to find the one at fault")
+
+    def stage(platform: Platform) -> _Staged:
+        judged = together or _judge(records, [platform])
+        return _stage(judged, warehouse, as_of, extra_checks, platform)
 
     loads, reasons = [], {}
     for platform, outcome in zip(platforms, concurrently(warehouse.spark, stage, platforms)):
@@ -112,7 +135,7 @@ def refresh(
     reports = [load.tests for load in loads]
     if ready := [load for load in loads if not load.held_back]:
         reports.append(_merge(ready, warehouse, as_of))
-    runs = union_all(batch_runs(load.verdicts, "daily", load.held_back) for load in loads)
+    runs = logged_as(union_all(load.runs for load in loads))
     report, _ = side_by_side(
         warehouse.spark,
         partial(combined(reports).store, warehouse),
@@ -121,36 +144,42 @@ def refresh(
     reasons |= {load.platform.name: load.held_back for load in loads if load.held_back}
     if reasons:
         raise RefreshFailed(reasons)
-    return report
+    judged = {load.judged for load in loads}
+    return replace(report, unloaded=sum(some.gate.rejected_count for some in judged))
+
+
+def _judge(records: DataFrame, platforms: Sequence[Platform]) -> _Judged:
+    typed = split_by_platform(validate_all(records, platforms).selectExpr(*TYPED_COLUMNS))
+    return _Judged(typed, *accepted_statements(typed.rows))
 
 
 def _stage(
-    records: DataFrame,
+    judged: _Judged,
     warehouse: Warehouse,
     as_of: datetime,
     extra_checks: Sequence[Check],
     platform: Platform,
 ) -> _Staged:
-    typed = typed_records(records, platform)
-    gate = Gate(batch_totals(typed))
-    _overwrite_staging(warehouse, platform, gate.admit(typed), as_of)
+    admitted = judged.gate.admit(judged.typed.of(platform.name))
+    _overwrite_staging(warehouse, platform, admitted, as_of)
     rows = warehouse.staging(platform.name).read()
     checks = [*staging_checks([platform.name]), *extra_checks]
     tests = evaluate(run_checks(stage_ads(rows), f"stg_{platform.name}_ads", checks, as_of))
-    return _Staged(platform, gate.verdicts, rows, tests)
+    return _Staged(platform, judged, tests)
 
 
 def _merge(loads: Sequence[_Staged], warehouse: Warehouse, as_of: datetime) -> QualityReport:
-    fact, rows = SpendFact(warehouse), union_all(load.rows for load in loads)
+    fact = SpendFact(warehouse)
     lookback_days = {load.platform.name: load.platform.lookback_days for load in loads}
+    statements = union_all(judged.statements for judged in {load.judged for load in loads})
+    statements = statements.where(one_of("platform", lookback_days))
     try:
-        in_time = drop_late_by_run_day(rows, fact.marks(), lookback_days)
-        changed = fact.merge_batches(staged_statements(in_time))
+        fact.merge_batches(drop_late_by_run_day(statements, fact.marks(), lookback_days))
     except Exception as error:
         for load in loads:
             _log_failure(warehouse, load.platform, as_of, error)
         raise
-    return fact.check(as_of, changed, sorted({*PLATFORMS, *lookback_days}))
+    return fact.check(as_of, sorted({*PLATFORMS, *lookback_days}))
 
 
 def _log_failure(

@@ -10,16 +10,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from adledger.functions.campaign_names import office_from_name
 from adledger.functions.sql import one_of
 from adledger.operators.batches import latest_fact_rows
+from adledger.operators.campaigns import office_dimension
 from adledger.operators.checks import fact_checks, run_checks
 from adledger.operators.relational import derive
 from adledger.operators.spend import FACT_KEY, drop_late, high_water_marks, spend_fact
 from adledger.plans.quality import QualityReport, evaluate
 from adledger.settings import LOOKBACK_DAYS, PLATFORMS
-from adledger.sources.files import Folder
 from adledger.sources.tables import UNDATED
-from adledger.sources.warehouse import Warehouse
+from adledger.sources.warehouse import Warehouse, checked_offices
 
 
 class SpendFact:
@@ -27,22 +28,19 @@ class SpendFact:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("fct_ad_spend")
+        self._offices = warehouse.offices
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The fact's rows."""
-        return self.table.read(partitions).drop("account_id")
+        return self.table.read().drop("account_id")
 
     def marks(self, lookback_days: int = LOOKBACK_DAYS) -> DataFrame | None:
         """The high-water marks, read from each platform's latest month; None before any load."""
         if not self.table.exists():
             return None
-        latest = {}
-        for name, path in reversed(self.table.partitions().items()):
-            month, feed = name.split("/")
-            is_candidate = feed not in latest and not month.endswith(UNDATED)
-            if is_candidate and Folder(self.table.spark, path).size() > 0:
-                latest[feed] = name
-        return high_water_marks(self.read(set(latest.values())), lookback_days)
+        dated = (name for name in self.table.partitions() if f"={UNDATED}/" not in name)
+        latest = {name.partition("/")[2]: name for name in dated}
+        return high_water_marks(self.table.read(latest.values()), lookback_days)
 
     def upsert(self, fact_rows: DataFrame) -> set[str]:
         """Replace every stored row whose key occurs among ``fact_rows``, refusing other columns."""
@@ -54,25 +52,38 @@ class SpendFact:
         """The incremental run: sum the staged rows that are not too late, and upsert them."""
         marks = self.marks(lookback_days)
         in_time = staged if marks is None else drop_late(staged, marks)
-        return self.upsert(spend_fact(in_time, as_of))
+        return self.upsert(spend_fact(in_time, as_of, self._offices()))
 
     def merge_batches(self, totals: DataFrame) -> set[str]:
         """Upsert the totals of accepted batches, except where a newer batch is stored already."""
-        return self.table.upsert(latest_fact_rows(totals), FACT_KEY, ["updated_at", "account_id"])
+        rows = latest_fact_rows(totals, self._offices())
+        return self.table.upsert(rows, FACT_KEY, ["updated_at", "account_id"])
+
+    def correct(self, totals: DataFrame) -> set[str]:
+        """Upsert the totals of accepted batches over whatever is stored for their keys."""
+        return self.table.upsert(latest_fact_rows(totals, self._offices()), FACT_KEY)
 
     def rebuild(self, totals: DataFrame, platforms: Collection[str]) -> set[str]:
         """Make the rows of some platforms what these batches state, and nothing else."""
-        rows = latest_fact_rows(totals)
+        rows = latest_fact_rows(totals, self._offices())
         if self.table.exists():
             rows = rows.unionByName(self.table.read().where(f"NOT {one_of('platform', platforms)}"))
         return self.table.sync(rows)
 
-    def check(
-        self,
-        as_of: datetime,
-        partitions: Collection[str] | None = None,
-        platforms: Sequence[str] = PLATFORMS,
-    ) -> QualityReport:
-        """Run the fact's tests. A key lies in one partition, so the changed ones suffice."""
-        rows = self.read(partitions or None)
-        return evaluate(run_checks(rows, "fct_ad_spend", fact_checks(platforms), as_of))
+    def check(self, as_of: datetime, platforms: Sequence[str] = PLATFORMS) -> QualityReport:
+        """Run the fact's tests on all its stored rows."""
+        checks = fact_checks(platforms, self._offices())
+        return evaluate(run_checks(self.read(), "fct_ad_spend", checks, as_of))
+
+
+def restate_offices(warehouse: Warehouse, offices: Sequence[str], as_of: datetime) -> QualityReport:
+    """Make ``offices`` the warehouse's setting, and bring its spend fact and dimension in line.
+
+    Only months in which an office changes are written. The setting changes last, so a run that
+    stops is simply run again. Returns the logged tests of the whole fact.
+    """
+    fact, offices = SpendFact(warehouse), checked_offices(offices)
+    fact.table.update(office=office_from_name("campaign_name", offices))
+    warehouse.table("dim_office").overwrite(office_dimension(fact.read(), offices))
+    warehouse.set_offices(offices)
+    return fact.check(as_of).store(warehouse)

@@ -8,11 +8,16 @@ from adledger.operators.changes import keyed_changes
 from adledger.operators.counselors import counselor_dimension, with_counselor_office
 from adledger.operators.crm_facts import contract_fact
 from adledger.operators.leads import reconcile
-from adledger.operators.persons import IDENTITY_COLUMNS, assign_persons, without_contacts
+from adledger.operators.persons import (
+    IDENTITY_COLUMNS,
+    assign_persons,
+    placeholders,
+    without_contacts,
+)
 from adledger.plans.crm_load import load_leads, load_transfers
 from adledger.queries.inputs import AS_OF, Inputs
-from adledger.reports.estimates import shared_contacts
 from adledger.session import materialize
+from adledger.settings import MAX_LEADS_PER_CONTACT
 from adledger.sources.warehouse import Warehouse
 
 
@@ -33,10 +38,12 @@ def lead_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.selectExpr("lead_id", "person_id", "is_survivor", "lead_count")
 
 
-def lead_dedup_without_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same grouping, except that widely shared phones and emails no longer merge strangers."""
+def lead_dedup_without_placeholders(
+    spark: SparkSession, data_dir: str, max_holders: int = MAX_LEADS_PER_CONTACT
+) -> DataFrame:
+    """The same grouping, but a phone or email on more than ``max_holders`` leads links nobody."""
     leads = materialize(Inputs(spark, data_dir).leads().selectExpr(*IDENTITY_COLUMNS))
-    assigned = assign_persons(without_contacts(leads, shared_contacts(leads)))
+    assigned = assign_persons(without_contacts(leads, placeholders(leads, max_holders)))
     return assigned.selectExpr("lead_id", "person_id", "is_survivor", "lead_count")
 
 

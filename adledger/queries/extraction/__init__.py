@@ -1,21 +1,31 @@
-"""Queries over the recorded responses of the insights source."""
+"""Queries over the recorded responses of the insights source and the CRM."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.json_values import text_members
-from adledger.plans.extraction import extract_ads
+from adledger.plans.extraction import extract_ads, extract_crm
 from adledger.plans.run_log import record_runs
 from adledger.queries.inputs import Inputs
 from adledger.reports.operations import quota_usage
-from adledger.session import new_folder
+from adledger.session import materialize_measuring, new_folder
 from adledger.settings import LOOKBACK_DAYS
 from adledger.sources.archive import RawArchive
 from adledger.sources.paging import PULL, classify, flatten_pages, follow_cursors
 from adledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def paged_source(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The records of every complete pull, by page and position.
 
-def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every complete pull, by page and position. Failed pulls go to the run log."""
+    Failed pulls go to the run log of ``warehouse``, by default a new one, which a warning names.
+    """
+    warehouse = warehouse or Warehouse.empty(spark)
     pulls = follow_cursors(Inputs(spark, data_dir).responses())
     failed = pulls.outcomes.where("failure IS NOT NULL").selectExpr(
         "'facebook_extract' AS dag_id",
@@ -25,7 +35,10 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "'failed' AS status",
         "failure AS error_message",
     )
-    record_runs(Warehouse.empty(spark), failed)
+    failed, found = materialize_measuring(failed, pulls="count(*)")
+    if found["pulls"]:
+        record_runs(warehouse, failed)
+        log.warning("%d pulls failed; see the run log in %s", found["pulls"], warehouse.root)
     fields = text_members("element", ["ad_id", "date_start"])
     return pulls.records.selectExpr("* EXCEPT (element)", *fields, "to_json(element) AS record")
 
@@ -57,6 +70,13 @@ def extract_and_archive(
     return report.selectExpr(*PULL, "platform", "start_date", "end_date", *outcome)
 
 
+def crm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the CRM's complete pulls, log its outages, and report each pull with its counts."""
+    responses = Inputs(spark, data_dir).table("crm_responses")
+    archive = RawArchive(spark, new_folder(spark, "crm-archive"))
+    return extract_crm(responses, archive, Warehouse.empty(spark))
+
+
 def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily calls and throttled ones, and its busiest hour against the quota."""
     return quota_usage(classify(Inputs(spark, data_dir).responses()))

@@ -1,18 +1,49 @@
 """Queries that load archived batches into the warehouse, and trace how they restate each other."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.functions.sql import literal
 from adledger.operators.platforms import ALL_PLATFORMS, FACEBOOK
+from adledger.operators.relational import derive
 from adledger.plans import refresh as jobs
+from adledger.plans.from_source import backfill, daily_run
 from adledger.plans.run_log import batch_runs, record_runs
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.inputs import AS_OF, Inputs
 from adledger.reports import restatements
+from adledger.session import new_folder
+from adledger.sources.archive import RawArchive
+from adledger.sources.paging import PULL, recorded
 from adledger.sources.warehouse import Warehouse
 
 
+def end_to_end_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Take every recorded pull through the archive and staging, and return the spend fact."""
+    responses, warehouse = Inputs(spark, data_dir).responses(), Warehouse.empty(spark)
+    archive = RawArchive(spark, new_folder(spark, "archive"))
+    daily_run(recorded(responses), responses.selectExpr(*PULL), archive, warehouse, as_of)
+    return SpendFact(warehouse).read()
+
+
+def spend_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date = date(2026, 1, 1),
+    end_date: date = date(2026, 3, 23),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Store the fact of the loaded ads, fetch a range of dates again into it, and return it."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.empty(spark)
+    SpendFact(warehouse).merge_load(inputs.staged_ads(), as_of)
+    runs = inputs.responses().selectExpr(*PULL).distinct()
+    pulls = derive(runs, start_date=literal(start_date), end_date=literal(end_date))
+    archive = RawArchive(spark, new_folder(spark, "archive"))
+    backfill(recorded(inputs.responses()), pulls, archive, warehouse, as_of)
+    return SpendFact(warehouse).read()
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the daily job over every archived facebook day, and return the stored spend fact."""
     warehouse = Warehouse.empty(spark)

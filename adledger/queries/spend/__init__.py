@@ -1,22 +1,23 @@
 """Queries that build, merge and export the spend models from loaded ad rows."""
 
-from datetime import date, datetime
-from functools import partial
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.ratios import total_money
 from adledger.functions.sql import literal
+from adledger.functions.times import month_of
 from adledger.operators import campaigns, spend
 from adledger.operators.changes import successive_changes
 from adledger.operators.checks import run_checks, staging_checks
-from adledger.operators.relational import summarize, union_all
-from adledger.plans.build import SELECTIONS, SOURCES, build_models
+from adledger.operators.relational import derive, lookup, summarize, union_all
+from adledger.plans.build import PUBLISHED, build_models, store_dictionary
 from adledger.plans.quality import evaluate
-from adledger.plans.spend_fact import SpendFact
+from adledger.plans.spend_fact import SpendFact, restate_offices
 from adledger.queries.inputs import AS_OF, ONE_DAY, Inputs
-from adledger.session import materialize, new_folder, side_by_side
-from adledger.settings import LOOKBACK_DAYS
+from adledger.session import materialize, new_folder, other_session
+from adledger.settings import LOOKBACK_DAYS, OFFICES
 from adledger.sources.database import Database
 from adledger.sources.exports import export_months, list_months
 from adledger.sources.warehouse import Warehouse
@@ -48,47 +49,38 @@ def fct_ad_spend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Store yesterday's fact, merge today's restated load into it by key, and return the table."""
+    """Store yesterday's fact, merge today's restated load into it by key, and return the table.
+
+    The whole fact is tested after the merge, and failures are reported.
+    """
     inputs = Inputs(spark, data_dir)
     fact = first_load(inputs, as_of - ONE_DAY)
-    fact.check(as_of, fact.merge_load(inputs.staged_ads("raw_ads_next"), as_of))
+    fact.merge_load(inputs.staged_ads("raw_ads_next"), as_of)
+    fact.check(as_of)
     return fact.read()
 
 
 def idempotent_rerun(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, runs: int = 3
 ) -> DataFrame:
-    """Merge the same load several times, and show what each run did to the stored fact.
-
-    Totals cover the whole table. Rows are compared in the partitions that the load can reach.
-    """
+    """Merge the same load several times, and show what each run did to the whole stored fact."""
     inputs = Inputs(spark, data_dir)
     fact, load = first_load(inputs, as_of - ONE_DAY), inputs.staged_ads("raw_ads_next")
-    in_reach = fact.table.partitions_of(load)
-
-    def snapshot() -> DataFrame:
-        return materialize(fact.read(in_reach).drop("updated_at"))
-
-    def measure(run_no: int) -> DataFrame:
-        sums = (f"{total_money('spend')} AS spend", "coalesce(sum(leads), 0) AS leads")
-        totals = fact.read().selectExpr(f"{run_no} AS run_no", "count(*) AS row_count", *sums)
-        return materialize(totals)
-
-    states, totals = [snapshot()], []
+    sums = (f"{total_money('spend')} AS spend", "coalesce(sum(leads), 0) AS leads")
+    states, totals = [materialize(fact.read().drop("updated_at"))], []
     for run_no in range(1, runs + 1):
         fact.merge_load(load, as_of)
-        state, total = side_by_side(spark, snapshot, partial(measure, run_no))
-        states.append(state)
-        totals.append(total)
+        states.append(materialize(fact.read().drop("updated_at")))
+        totals.append(states[-1].selectExpr(f"{run_no} AS run_no", "count(*) AS row_count", *sums))
     changes = successive_changes(states).withColumnRenamed("state_no", "run_no")
     return union_all(totals).join(changes, "run_no")
 
 
 def lookback_window(
-    spark: SparkSession, data_dir: str, run_date: date = AS_OF.date(), days: int = LOOKBACK_DAYS
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The loaded ad rows inside a run's attribution window, with their age."""
-    return spend.within_lookback(Inputs(spark, data_dir).table("raw_ads"), run_date, days)
+    return spend.within_lookback(Inputs(spark, data_dir).table("raw_ads"), as_of.date(), days)
 
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,17 +145,45 @@ def dim_office(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.office_dimension(Inputs(spark, data_dir).spend())
 
 
+def office_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    offices: Sequence[str] = (*OFFICES, "HCM+HN"),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Store the fact under the usual offices, restate it under others, and sum up what moved."""
+    warehouse = Warehouse.empty(spark)
+    fact, row = SpendFact(warehouse), f"struct({', '.join(spend.FACT_GRAIN)})"
+    fact.merge_load(Inputs(spark, data_dir).staged_ads(), as_of)
+    warehouse.table("dim_office").overwrite(campaigns.office_dimension(fact.read()))
+    before = materialize(fact.read().selectExpr(f"{row} AS row", "office AS previous_office"))
+    restate_offices(warehouse, offices, as_of)
+    return summarize(
+        lookup(derive(fact.read(), row=row, month=month_of("date")), before, ["row"]),
+        ["month", "platform", "previous_office", "office"],
+        fact_rows="count(*)",
+        spend=spend.METRIC_SUMS["spend"],
+        leads=spend.METRIC_SUMS["leads"],
+    )
+
+
 def warehouse_build(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build and test all models, and count the rows that each has under its published name."""
-    inputs = Inputs(spark, data_dir)
-    build_models({name: inputs.table(name) for name in SOURCES}, Warehouse.empty(spark), as_of)
+    build_models(data_dir, Warehouse.empty(spark), as_of)
     return union_all(
-        spark.table(model.name).selectExpr(
+        spark.table(model.published_name).selectExpr(
             f"{literal(model.name)} AS model",
-            f"{literal(model.layer)} AS layer",
+            f"{literal(model.layout.layer)} AS layer",
             f"{literal(model.materialization)} AS materialization",
             "count(*) AS row_count",
         )
-        for model in SELECTIONS["all"]
-        if model.materialization != "intermediate"
+        for model in PUBLISHED
     )
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Build all models, then store and return the data dictionary as another session finds it."""
+    warehouse = Warehouse.empty(spark)
+    build_models(data_dir, warehouse, as_of)
+    store_dictionary(Warehouse(other_session(spark), warehouse.root))
+    return warehouse.table("data_dictionary").read()

@@ -40,7 +40,7 @@ def stream_crm_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each lead's current, cleaned state from a stream of exports."""
     exports, warehouse = Inputs(spark, data_dir).stream("crm_leads"), Warehouse.empty(spark)
     leads.track_leads(exports, warehouse).awaitTermination()
-    return warehouse.table("crm_current_leads").read()
+    return leads.tracked_leads(warehouse).read()
 
 
 def stream_lead_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

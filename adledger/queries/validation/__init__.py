@@ -1,6 +1,7 @@
 """Queries that validate and type archived records."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from adledger.functions.sql import literal
 from adledger.operators.platforms import STAGING_COLUMNS
 from adledger.operators.records import fault_history, resolve_leads, validate, validate_all
 from adledger.queries.inputs import Inputs
-from adledger.session import materialize_measuring
+from adledger.session import reporting
 from adledger.settings import PLATFORMS
 
 log = logging.getLogger(__name__)
@@ -44,15 +45,16 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid records of all platforms in the one staging schema. Rejections are reported."""
-    validated = validate_all(Inputs(spark, data_dir).records())
-    conformed, rejected = materialize_measuring(
-        validated.selectExpr("record_id", "platform", *STAGING_COLUMNS, "is_valid"),
+    """The valid records of all platforms in the one staging schema.
+
+    Each platform's number of rejected records is logged once the result has been read.
+    """
+    validated = reporting(
+        validate_all(Inputs(spark, data_dir).records()),
+        partial(log.warning, "Rejected records per platform: %s"),
         **{name: f"count_if(platform = {literal(name)} AND NOT is_valid)" for name in PLATFORMS},
     )
-    if any(rejected.values()):
-        log.warning("Rejected records per platform: %s", rejected)
-    return conformed.where("is_valid").drop("is_valid")
+    return validated.where("is_valid").selectExpr("record_id", "platform", *STAGING_COLUMNS)
 
 
 def platform_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def session_builder(app_name: str = "adledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def other_session(spark: SparkSession) -> SparkSession:
+    """A session that shares only the catalog with ``spark``, which remains the active one."""
+    other = spark.newSession()
+    # Making a session object activates it, so the first one is wrapped again.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return other
+
+
 def set_default(spark: SparkSession, setting: str, value: str | int) -> None:
     """Give a session setting a value, unless its owner has chosen one."""
     if spark.conf.get(setting, None) is None:
@@ -85,6 +93,14 @@ def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Callable
     return rows.observe(observation, *columns), values
 
 
+def reporting(rows: DataFrame, report: Callable[[dict], None], /, **aggregates: str) -> DataFrame:
+    """``rows``, still lazy. The first action on them also hands SQL aggregates to ``report``."""
+    observation = Observation()
+    rows = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    Thread(target=lambda: report(observation.get), daemon=True).start()
+    return rows
+
+
 def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and return the values of some SQL aggregates from the same pass."""
     rows, values = observed(rows, **aggregates)

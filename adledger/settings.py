@@ -16,3 +16,6 @@ FRESHNESS_HOURS = 25
 
 # Archived days older than this are rarely read, and are kept compressed.
 COMPACT_AFTER_DAYS = 30
+
+# No one person files more leads than this, so a phone or email on more of them is a placeholder.
+MAX_LEADS_PER_CONTACT = 25

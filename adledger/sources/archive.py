@@ -1,12 +1,13 @@
 """The append-only archive of raw batches, from which everything else can be rebuilt.
 
 Records lie in ``data/feed=<platform>/year=/month=/day=/write=<id>``, by the date of the run that
-fetched them. A write counts only once a small file in ``commits`` lists its folders, so readers
-never see half a batch. Nothing is ever changed or removed.
+fetched them. A day's write counts only once a small file in ``commits/<date>`` lists its folders,
+so readers never see half a batch. Nothing is ever changed or removed.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -84,8 +85,9 @@ class RawArchive:
     def append(self, records: DataFrame) -> list[Part]:
         """Store, unchanged, the batches among ``records`` that are not archived yet."""
         records = records.selectExpr(*RECORD_COLUMNS)
-        if stored := self.parts():
+        if not self.is_empty():
             days = set(map(tuple, records.selectExpr(_FEED, _RUN_DATE).distinct().collect()))
+            stored = self.parts_on({run_date for _, run_date in days})
             archived = self.read_parts(part for part in stored if part.day in days)
             batches = broadcast_if_small(archived.selectExpr(*BATCH).distinct())
             records = without_key_in(records, batches, BATCH)
@@ -95,28 +97,43 @@ class RawArchive:
 
     def is_empty(self) -> bool:
         """Whether nothing has been archived yet."""
-        return not self._commits.exists() or self._commits.size() == 0
+        return not self._commits.matching("*")
 
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
         """The parts in use for a range of run dates."""
-        committed = self._committed(first_day, last_day)
+        return self.parts_on(self._days(first_day, last_day))
+
+    def parts_on(self, days: Iterable[date]) -> list[Part]:
+        """The parts in use for some run dates. The commits of other days are not read."""
+        committed = self._committed(days)
         replaced = _replaced_among(committed)
         return [part for part in committed if part not in replaced]
 
-    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The records of a range of run dates, by default all. Other days are not even listed."""
-        return self.read_parts(self.parts(first_day, last_day))
+    def read(
+        self,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        platforms: Collection[str] = (),
+    ) -> DataFrame:
+        """The records of some run dates and platforms, by default all. No others are listed."""
+        parts = self.parts(first_day, last_day)
+        if platforms:
+            labels = ", ".join(folder_label(literal(platform)) for platform in platforms)
+            feeds = set(self.spark.sql(f"SELECT {labels}").first())
+            parts = [part for part in parts if part.feed in feeds]
+        return self.read_parts(parts)
 
     def read_parts(self, parts: Iterable[Part]) -> DataFrame:
         """The records of some parts."""
         folders = (f"{self.root}/{part.folder}" for part in parts)
         return reader(self.spark).schema(SCHEMAS["archive_records"]).parquet(*folders)
 
-    def commit_stream(self, commits_per_trigger: int = 100) -> DataFrame:
+    def commit_stream(self, commits_per_trigger: int = 200) -> DataFrame:
         """A stream that announces each part as soon as it is complete; see :func:`parts_in`."""
         self._commits.create()
         reader = self.spark.readStream.schema(_COMMIT_SCHEMA)
-        return reader.option("maxFilesPerTrigger", commits_per_trigger).json(self._commits.path)
+        reader.options(maxFilesPerTrigger=commits_per_trigger, maxFileAge="36500d")
+        return reader.json(self._commits.path, recursiveFileLookup=True)
 
     def compact(self, as_of: date, after_days: int = COMPACT_AFTER_DAYS) -> list[Part]:
         """Switch the days more than ``after_days`` old to verified, compressed copies.
@@ -129,17 +146,19 @@ class RawArchive:
             return []
         originals = [part for part in old if part.day in due]
         records = self.read_parts(originals)
-        copies = [
-            Part(*copy.day, copy.write_id, [p.write_id for p in originals if p.day == copy.day])
-            for copy in self._write(records, "zstd")
-        ]
+        writes = defaultdict(list)
+        for part in originals:
+            writes[part.day].append(part.write_id)
+        written = self._write(records, "zstd")
+        copies = [Part(*copy.day, copy.write_id, writes[copy.day]) for copy in written]
         _verify(records, self.read_parts(copies))
         self._commit(copies)
         return copies
 
     def unused_folders(self) -> list[str]:
         """The folders that compaction has replaced, which are safe to expire."""
-        return sorted(f"{self.root}/{part.folder}" for part in _replaced_among(self._committed()))
+        replaced = _replaced_among(self._committed(self._days()))
+        return sorted(f"{self.root}/{part.folder}" for part in replaced)
 
     def inventory(self) -> DataFrame:
         """What the archive holds per platform and run date, measured from its files."""
@@ -163,12 +182,14 @@ class RawArchive:
             files.selectExpr(*day, "stored_bytes", f"int(NOT {is_copy}) AS originals"),
         ).selectExpr(*day, "originals = 0 AS compacted", "* EXCEPT (platform, run_date, originals)")
 
-    def _committed(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
-        if self.is_empty():
-            return []
-        log = self.spark.read.json(self._commits.path, _COMMIT_SCHEMA, mode="FAILFAST")
-        first, last = literal(first_day or date.min), literal(last_day or date.max)
-        return parts_in(log.where(f"run_date BETWEEN {first} AND {last}"))
+    def _days(self, first_day: date | None = None, last_day: date | None = None) -> list[date]:
+        days = map(date.fromisoformat, self._commits.matching("*"))
+        return [day for day in days if (first_day or date.min) <= day <= (last_day or date.max)]
+
+    def _committed(self, days: Iterable[date]) -> list[Part]:
+        folders = [f"{self._commits.path}/{day}" for day in days if self._commits.has(str(day))]
+        log = reader(self.spark).option("mode", "FAILFAST")
+        return parts_in(log.json(folders, _COMMIT_SCHEMA)) if folders else []
 
     def _write(self, records: DataFrame, compression: str) -> list[Part]:
         write_id = uuid.uuid4().hex
@@ -181,9 +202,13 @@ class RawArchive:
         return [Part(feed, date.fromisoformat(run_date), write_id) for feed, run_date in days]
 
     def _commit(self, parts: Sequence[Part]) -> None:
-        if parts:
-            lines = (json.dumps(asdict(part), default=date.isoformat) for part in parts)
-            self._commits.publish_text(f"{parts[0].write_id}.json", "\n".join(lines))
+        lines = defaultdict(list)
+        for part in parts:
+            name = f"{part.run_date}/{part.write_id}.json"
+            lines[name].append(json.dumps(asdict(part), default=date.isoformat))
+        for name, content in lines.items():
+            day, file = name.split("/")
+            (self._commits / day).publish_text(file, "\n".join(content))
 
 
 def _replaced_among(parts: Collection[Part]) -> set[Part]:

@@ -14,11 +14,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.identifiers import archive_key, folder_label
+from adledger.functions.json_source import source_elements
 from adledger.functions.sql import literal
 from adledger.operators.json_objects import parse_fields, parse_json
 from adledger.operators.relational import broadcast_if_small, lookup, summarize
@@ -54,21 +56,32 @@ def write_array_files(records: DataFrame, root: str) -> int:
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(root_uri)
-    rows = (row for b in batches for row in zip(b["file"].to_pylist(), b["line"].to_pylist()))
-    for file, members in groupby(rows, itemgetter(0)):
-        _write_array(system, f"{root}/{file}", (line for _, line in members if line is not None))
+    for file, stretches in groupby(_stretches(batches), itemgetter(0)):
+        _write_array(system, f"{root}/{file}", (lines for _, lines in stretches if len(lines)))
         yield pa.record_batch({"file": [file]})
 
 
-def _write_array(system: FileSystem, path: str, elements: Iterable[bytes]) -> None:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    # Each file's lines within one Arrow batch, joined.
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            lines = batch["line"][start:end].drop_null()
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b",\n")
+            yield file, joined[0].as_buffer()
+
+
+def _write_array(system: FileSystem, path: str, stretches: Iterable[pa.Buffer]) -> None:
     # A hidden draft is renamed when it is complete, so a lost task leaves no partial file behind.
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(draft, buffer_size=1 << 16) as file:
         file.write(b"[")
-        for number, element in enumerate(elements):
-            file.write((b",\n" if number else b"\n") + element)
+        for number, lines in enumerate(stretches):
+            file.write(b",\n" if number else b"\n")
+            file.write(lines)
         file.write(b"\n]\n")
     system.move(draft, path)
 
@@ -78,21 +91,35 @@ def read_array_files(
 ) -> DataFrame:
     """One row per array element: ``account_id``, ``extracted_at``, ``position`` and ``element``.
 
-    ``account_id`` stands in where a file's name has none. Arrays may be on one line or have one
-    element per line; the latter are read in splits, however large. ``indented`` files, whose
-    elements span lines, are each read whole. A damaged line raises rather than losing records.
+    ``payload`` is the element exactly as it was written. ``account_id`` stands in where a file's
+    name has none. Arrays may be on one line or have one element per line; the latter are read in
+    splits, however large. ``indented`` files, whose elements span lines, are each read whole. A
+    damaged line or a missing bracket raises rather than losing records.
     """
     lines = reader(spark).text(root, wholetext=indented, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         r"btrim(value, ', \t\r\n') AS line",
     )
-    array = "IF(startswith(line, '['), line, concat('[', line, ']'))"
-    arrays = parse_json(lines.where("line NOT IN ('[', ']')"), array, "array<variant>", "elements")
-    elements = "coalesce(elements, raise_error(concat('Not a JSON array: ', file)))"
+    is_array = "(startswith(line, '[') AND line != '[')"
+    array = f"""CASE WHEN line IN ('[', ']') THEN '[]'
+                     WHEN {is_array} THEN line ELSE concat('[', line, ']') END"""
+    parsed = parse_json(lines, array, "array<variant>", "parsed")
+    needs_cutting = f"{is_array} AND parsed IS NOT NULL OR size(parsed) > 1"
+    cut_out = source_elements(f"IF({needs_cutting}, {array}, NULL)")
+    payloads = f"""CASE WHEN parsed IS NULL THEN raise_error(concat('Not a JSON array: ', file))
+                        WHEN size(parsed) = 1 AND NOT {is_array} THEN array(line)
+                        ELSE cut_out END"""
+    elements = parsed.withColumn("cut_out", cut_out).selectExpr(
+        "file",
+        "split",
+        "startswith(line, '[') AS opens",
+        f"line = ']' OR {is_array} AS closes",
+        f"explode_outer({payloads}) AS payload",
+    )
     # Serial numbers are consecutive within a split. They are fixed by materializing them.
     numbered = materialize(
-        arrays.selectExpr("file", "split", f"explode({elements}) AS element").selectExpr(
+        elements.where("opens OR closes OR payload IS NOT NULL").selectExpr(
             "*", "monotonically_increasing_id() AS serial"
         )
     )
@@ -100,16 +127,31 @@ def read_array_files(
     second, micros, account = (f"regexp_extract(file, {_LINEAGE_IN_NAME}, {n})" for n in (1, 2, 3))
     whole_second = f"try_to_timestamp({second} || 'Z', 'yyyy-MM-dd_HHmmssX')"
     stand_in = "NULL" if account_id is None else literal(account_id)
-    sizes = summarize(numbered, ["file", "split"], first="min(serial)", size="count(*)")
+    sizes = summarize(
+        numbered,
+        ["file", "split"],
+        first="min(IF(payload IS NULL, NULL, serial))",
+        size="count(payload)",
+        opened="count_if(opens)",
+        closed="count_if(closes)",
+    )
+    opened, closed = (f"sum({count}) OVER (PARTITION BY file)" for count in ("opened", "closed"))
+    shift = "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first + 1"
     splits = sizes.selectExpr(
         "file",
         "split",
-        "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first + 1 AS shift",
+        f"""IF({opened} > 0 AND {opened} = {closed}, {shift},
+               raise_error(concat('Not a JSON array, a bracket is missing: ', file))) AS shift""",
         f"IF({micros} = '', {stand_in}, string(unhex({account}))) AS account_id",
         f"timestamp_micros(unix_micros({whole_second}) + int('0' || {micros})) AS extracted_at",
     )
-    return lookup(numbered, broadcast_if_small(splits), ["file", "split"]).selectExpr(
-        "account_id", "extracted_at", "int(serial + shift) AS position", "element"
+    found = numbered.where("payload IS NOT NULL")
+    return lookup(found, broadcast_if_small(splits), ["file", "split"]).selectExpr(
+        "account_id",
+        "extracted_at",
+        "int(serial + shift) AS position",
+        "parse_json(payload) AS element",
+        "payload",
     )
 
 
@@ -120,5 +162,5 @@ def array_file_records(spark: SparkSession, root: str, platform: str, account_id
         f"{literal(platform)} AS platform",
         "account_id",
         "coalesce(extracted_at, raise_error('A file has no time in its name')) AS extracted_at",
-        "to_json(element) AS payload",
+        "payload",
     )

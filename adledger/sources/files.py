@@ -28,8 +28,15 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def address(self) -> str:
+        """The folder's full path, with the file system spelled out."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def uri(self) -> str:
-        """The folder's full address, with the file system spelled out."""
+        """The same, with special characters escaped."""
         return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
 
     def exists(self) -> bool:
@@ -73,9 +80,15 @@ class Folder:
         if not self._system.rename(draft, self._at(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Give a file the same relative path below another folder."""
+        self._system.mkdirs(target._at(name).getParent())
+        if not self._system.rename(self._at(name), target._at(name)):
+            raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
     @contextmanager
     def work_folder(self) -> Iterator["Folder"]:
         """A new subfolder, removed if the block succeeds and left for recovery if it does not."""
         name = uuid.uuid4().hex
-        yield Folder(self.spark, f"{self.path}/{name}")
+        yield self / name
         self._system.delete(self._at(name), True)

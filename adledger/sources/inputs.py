@@ -9,10 +9,13 @@ _LOADED_ADS = """
     ad_set_name string, ad_id string, ad_name string, date date, spend decimal(12,4),
     impressions int, clicks int, leads int, loaded_at timestamp"""
 
+_RESPONSES = """
+    response_id bigint, account_id string, run_at timestamp, after_cursor string,
+    fetched_at timestamp, http_status int, body string"""
+
 SCHEMAS = {
-    "api_responses": """
-        response_id bigint, account_id string, run_at timestamp, after_cursor string,
-        fetched_at timestamp, http_status int, body string""",
+    "api_responses": _RESPONSES,
+    "crm_responses": _RESPONSES,
     "archive_records": """
         record_id bigint, platform string, account_id string, extracted_at timestamp,
         payload string""",
@@ -45,13 +48,14 @@ SCHEMAS = {
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def _path(data_dir: str, name: str) -> str:
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored in ``data_dir`` as the file or folder ``<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -61,7 +65,7 @@ def spread_for_parsing(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     have enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = Folder(rows.sparkSession, _path(data_dir, name)).size() / _LEAST_SPLIT_BYTES
+    splits = Folder(rows.sparkSession, input_path(data_dir, name)).size() / _LEAST_SPLIT_BYTES
     return rows.repartition(cores, rows.columns[0]) if splits < cores / 2 else rows
 
 
@@ -69,10 +73,10 @@ def stream_input(
     spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = 64 * 1024**3
 ) -> DataFrame:
     """The same table as a stream of the files that land in it, a bounded amount at a time."""
-    if not Folder(spark, _path(data_dir, name)).exists():
-        raise FileNotFoundError(f"There is no input at {_path(data_dir, name)}")
+    if not Folder(spark, input_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"There is no input at {input_path(data_dir, name)}")
     # As a pattern, the path may name a single file as well as a folder.
-    pattern = _path(data_dir, f"{{{name}}}")
+    pattern = input_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
     # By default a file is ignored if it was last modified a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(pattern)

@@ -1,32 +1,41 @@
 """Reading a paged, rate-limited API from the log of its responses.
 
-A pull is one account's run. It starts with the request that has no cursor and follows
-``paging.cursors.after`` for as long as there is a ``paging.next``. The log may be a recording or
-come live from :mod:`adledger.sources.transport`; it has the columns of ``api_responses``.
+A pull is one account's run. It starts with the request that has no cursor and follows each page's
+cursor. The log may be a recording or come live from :mod:`adledger.sources.transport`; it has the
+columns of ``api_responses``.
 
 Cursors are followed over small summaries of the responses. Bodies are only parsed where they lie.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adledger.functions import json_values
 from adledger.functions.identifiers import prefixed_account
-from adledger.functions.sql import one_of
+from adledger.functions.json_source import source_elements
+from adledger.functions.sql import literal, one_of
+from adledger.functions.times import utc_date
 from adledger.operators.chains import follow_links
-from adledger.operators.json_objects import parse_fields, parse_json
+from adledger.operators.json_objects import field_at, parse_fields, parse_object
 from adledger.operators.relational import (
     broadcast_if_small,
     derive,
     first_rows,
     summarize,
     union_all,
+    with_key_in,
 )
 from adledger.session import materialize
 
 PULL = ("account_id", "run_at")
 
+# Gives the log of responses to some pulls, each of which has a ``start_date`` and an ``end_date``.
+Source = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -37,8 +46,33 @@ class RetryPolicy:
     error_codes: tuple[int, ...] = ()
 
 
-# The HTTP status and the error codes by which the insights source signals its rate limit.
-INSIGHTS_RETRIES = RetryPolicy(attempts=4, statuses=(429,), error_codes=(17, 32, 613))
+@dataclass(frozen=True)
+class Api:
+    """How a source's pages are laid out, and when it is asked again."""
+
+    retries: RetryPolicy
+    # The member that lists a page's records.
+    records: str
+    # The path of the next cursor, then of anything else that must be non-empty text to go on.
+    onward: tuple[str, ...]
+    # Whether a cursor that is neither text nor null fails the pull instead of ending it.
+    strict_cursor: bool = False
+
+
+# The insights source signals its rate limit by one HTTP status and three error codes.
+INSIGHTS_API = Api(
+    RetryPolicy(attempts=4, statuses=(429,), error_codes=(17, 32, 613)),
+    records="data",
+    onward=("paging.cursors.after", "paging.next"),
+)
+
+# The CRM is retried through short outages too, not only when it throttles.
+CRM_API = Api(
+    RetryPolicy(attempts=3, statuses=(429, 500, 502, 503, 504)),
+    records="leads",
+    onward=("next_cursor",),
+    strict_cursor=True,
+)
 
 
 @dataclass(frozen=True)
@@ -46,11 +80,47 @@ class Pulls:
     """What a log of responses amounts to.
 
     ``outcomes`` has one row per pull, with a ``failure`` that is null if the pull is complete.
-    ``records`` has the elements of the complete pulls' pages; a failed pull gives none.
+    ``pages`` has the ``page_no`` and ``body`` of the complete pulls' pages.
     """
 
     outcomes: DataFrame
-    records: DataFrame
+    pages: DataFrame
+    api: Api
+
+    @property
+    def records(self) -> DataFrame:
+        """Each parsed ``element`` of those pages, with its ``position``."""
+        elements = flatten_pages(self.pages, self.api)
+        return elements.selectExpr(*PULL, "page_no", "position", "element")
+
+    @property
+    def payloads(self) -> DataFrame:
+        """The same elements as the ``payload`` that the source wrote, character for character."""
+        each = F.posexplode(source_elements("body", self.api.records)).alias("position", "payload")
+        elements = self.pages.select(*PULL, "page_no", each)
+        return derive(elements, position="position + 1")
+
+
+def daily_pulls(runs: DataFrame, lookback_days: int) -> DataFrame:
+    """For each ``account_id`` and ``run_at``, a pull of the run day and some days before it."""
+    day = utc_date("run_at")
+    dates = (f"date_sub({day}, {lookback_days}) AS start_date", f"{day} AS end_date")
+    return runs.selectExpr(*PULL, *dates).distinct()
+
+
+def range_pulls(ranges: DataFrame, as_of: datetime) -> DataFrame:
+    """A pull for each ``account_id``, ``start_date`` and ``end_date``.
+
+    A pull is known by its start, so those of one account start a second apart from ``as_of`` on.
+    """
+    number = "row_number() OVER (PARTITION BY account_id ORDER BY start_date, end_date)"
+    distinct = ranges.selectExpr("account_id", "start_date", "end_date").distinct()
+    return derive(distinct, run_at=f"{literal(as_of)} + ({number} - 1) * INTERVAL 1 SECOND")
+
+
+def recorded(responses: DataFrame) -> Source:
+    """A source that answers each pull with its recorded responses, whatever dates it asks for."""
+    return lambda pulls: with_key_in(responses, broadcast_if_small(pulls.selectExpr(*PULL)), PULL)
 
 
 def with_prefixed_accounts(responses: DataFrame) -> DataFrame:
@@ -58,38 +128,40 @@ def with_prefixed_accounts(responses: DataFrame) -> DataFrame:
     return derive(responses, account_id=prefixed_account("account_id"))
 
 
-def classify(responses: DataFrame, policy: RetryPolicy = INSIGHTS_RETRIES) -> DataFrame:
-    """Replace each body by its ``reply`` (``page``, ``retry`` or ``fatal``) and ``next_cursor``."""
+def classify(responses: DataFrame, api: Api = INSIGHTS_API) -> DataFrame:
+    """Replace each body by its ``reply`` (``page``, ``retry`` or ``fatal``) and ``next_cursor``.
 
-    def paging(path: str) -> str:
-        return f"nullif({json_values.text(json_values.member('fields.paging', path))}, '')"
-
-    code = json_values.member("fields.error", "code")
-    is_limit = one_of(f"try_cast({code} AS double)", policy.error_codes)
+    Where the cursor is strict, a page with one that cannot be followed is a ``dead end``.
+    """
+    cursor, *others = (field_at(path) for path in api.onward)
+    goes_on = " AND ".join(f"{json_values.text(value)} != ''" for value in (cursor, *others))
+    is_usable = f"{json_values.is_absent(cursor)} OR {json_values.text(cursor)} IS NOT NULL"
+    page = f"IF({is_usable}, 'page', 'dead end')" if api.strict_cursor else "'page'"
+    code = field_at("error.code")
+    is_limit = one_of(f"try_cast({code} AS double)", api.retries.error_codes)
     return derive(
-        parse_fields(responses, "body", ["paging", "error"]),
-        reply=f"""CASE WHEN http_status = 200 THEN IF(fields IS NULL, 'fatal', 'page')
-                       WHEN {one_of("http_status", policy.statuses)} THEN 'retry'
+        parse_fields(responses, "body", [*api.onward, "error"]),
+        reply=f"""CASE WHEN http_status = 200 THEN IF(fields IS NULL, 'fatal', {page})
+                       WHEN {one_of("http_status", api.retries.statuses)} THEN 'retry'
                        WHEN {json_values.is_number(code)} AND {is_limit} THEN 'retry'
                        ELSE 'fatal' END""",
-        next_cursor=f"""IF(http_status = 200 AND {paging("next")} IS NOT NULL,
-                           {paging("cursors.after")}, NULL)""",
+        next_cursor=f"IF(http_status = 200 AND {goes_on}, {json_values.text(cursor)}, NULL)",
     ).drop("body", "fields")
 
 
-def flatten_pages(responses: DataFrame) -> DataFrame:
-    """One row per ``element`` of each good page's ``data`` array, with its ``position`` from 1."""
+def flatten_pages(responses: DataFrame, api: Api = INSIGHTS_API) -> DataFrame:
+    """One row per ``element`` of each good page's list of records, with its ``position`` from 1."""
     answered = responses.where("http_status = 200")
-    elements = parse_json(answered, "body", "struct<data: array<variant>>", "page").selectExpr(
-        "* EXCEPT (body, page)", "posexplode(page.data) AS (position, element)"
+    elements = parse_object(answered, "body", f"{api.records}: array<variant>", "page").selectExpr(
+        "* EXCEPT (body, page)", f"posexplode(page.{api.records}) AS (position, element)"
     )
     return derive(elements, position="position + 1")
 
 
-def _requests(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
+def _requests(responses: DataFrame, api: Api) -> DataFrame:
     """One link per cursor sent: the first answer within the allowed attempts, if there was one."""
-    request, replies = [*PULL, "after_cursor"], classify(responses, policy)
-    attempts = first_rows(replies, request, "response_id", policy.attempts, "attempt")
+    request, replies = [*PULL, "after_cursor"], classify(responses, api)
+    attempts = first_rows(replies, request, "response_id", api.retries.attempts, "attempt")
     answer = "min(IF(reply = 'retry', NULL, struct(response_id, reply, http_status, next_cursor)))"
     return summarize(attempts, request, answer=answer).selectExpr(
         *PULL,
@@ -98,14 +170,15 @@ def _requests(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
         "answer.response_id",
         """CASE WHEN answer IS NULL THEN 'ran out of attempts'
                 WHEN answer.reply = 'page' THEN NULL
+                WHEN answer.reply = 'dead end' THEN 'its cursor is not text'
                 WHEN answer.http_status = 200 THEN 'body is not a JSON object'
                 ELSE concat('HTTP status ', answer.http_status) END AS fault""",
     )
 
 
-def follow_cursors(responses: DataFrame, policy: RetryPolicy = INSIGHTS_RETRIES) -> Pulls:
+def follow_cursors(responses: DataFrame, api: Api = INSIGHTS_API) -> Pulls:
     """Resolve every pull of a response log. Responses that no cursor leads to are ignored."""
-    requests = materialize(_requests(responses, policy))
+    requests = materialize(_requests(responses, api))
     reached = materialize(follow_links(requests, PULL))
 
     # A walk that ends on a page which still points onward has met a missing or a repeated cursor.
@@ -122,5 +195,4 @@ def follow_cursors(responses: DataFrame, policy: RetryPolicy = INSIGHTS_RETRIES)
 
     last_pages = reached.where("fault IS NULL AND next_node IS NULL").selectExpr(*PULL)
     pages = reached.join(last_pages, list(PULL)).selectExpr("response_id", "step AS page_no")
-    elements = flatten_pages(responses.join(broadcast_if_small(pages), "response_id"))
-    return Pulls(outcomes, elements.selectExpr(*PULL, "page_no", "position", "element"))
+    return Pulls(outcomes, responses.join(broadcast_if_small(pages), "response_id"), api)

@@ -1,25 +1,26 @@
 """Warehouse tables: plain partitioned Parquet that is safe to load again.
 
-Changing a table means overwriting the partitions concerned. Spark swaps those one at a time, so a
-stop in between could lose rows. The new content is therefore first written to a journal inside the
-table's folder. Until it has been applied, readers take those partitions from the journal, and the
-next writer finishes the job. A table has one writer at a time.
+Changing a table means replacing the partitions concerned. Their new files are written once, to a
+journal inside the table's folder, and then moved into place. If the writer stops in between,
+readers take the files from where they are, and the next writer finishes the move. Replaced files
+are kept below ``_retired`` for the storage's own rules to expire. A table has one writer at a time.
 """
 
 import json
 import posixpath
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adledger.functions.identifiers import folder_label
-from adledger.functions.sql import one_of
+from adledger.functions.sql import literal, one_of
 from adledger.functions.times import utc_date
 from adledger.operators.relational import (
     broadcast_if_fits,
+    broadcast_if_small,
     byte_size,
     clustered,
     derive,
@@ -29,13 +30,14 @@ from adledger.operators.relational import (
     with_key_in,
     without_key_in,
 )
-from adledger.session import materialize, materialize_measuring
+from adledger.session import materialize, materialize_measuring, new_folder, observed
 from adledger.sources.files import Folder, reader
 
 UNDATED = "undated"
 
 _SCHEMA_FILE = "_schema.json"
 _JOURNAL = "_journal"
+_RETIRED = "_retired"
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,36 @@ def by_utc(period: str, instant: str) -> Partitioning:
     return Partitioning(f"utc_{period}", instant, value)
 
 
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """A fixed number of folders, for a table whose rows are replaced by key and not by time."""
+    return Partitioning("bucket", key, f"string(pmod(xxhash64({key}), {buckets}))")
+
+
 BY_PLATFORM = Partitioning("feed", "platform", folder_label("platform"))
 
 
+@dataclass(frozen=True)
+class ByPlatform:
+    """Stored ``rows``, their ``platforms``, and a way to read only those ``of`` one."""
+
+    rows: DataFrame
+    platforms: list[str]
+    of: Callable[[str], DataFrame]
+
+
+def split_by_platform(rows: DataFrame) -> ByPlatform:
+    """Compute ``rows`` once into the shared folder, where each platform gets files of its own."""
+    folder = new_folder(rows.sparkSession, "platforms")
+    labelled, seen = observed(derive(rows, feed=BY_PLATFORM.value), names="collect_set(platform)")
+    labelled.write.parquet(folder, partitionBy="feed")
+    stored = reader(rows.sparkSession).schema(labelled.schema).parquet(folder)
+    return ByPlatform(
+        stored.drop("feed"),
+        seen()["names"],
+        lambda name: stored.where(f"feed = {folder_label(literal(name))}").drop("feed"),
+    )
+
+
 class SchemaChanged(ValueError):
     """New rows were refused because their columns or types differ from the stored table's."""
 
@@ -76,12 +105,12 @@ class SchemaChanged(ValueError):
 
 
 @dataclass(frozen=True)
-class _PendingSwap:
-    """New content for some partitions, which a stopped writer had not finished swapping in."""
+class _Swap:
+    """An order to exchange some files of a table for those in the journal folder ``content``."""
 
-    rows: Folder
-    partitions: list[str]
-    done_mark: str
+    content: str
+    leaving: list[str]
+    arriving: list[str]
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -107,21 +136,18 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was created in full, even if without rows."""
-        return self.folder.has(_SCHEMA_FILE)
+        return self.folder.has(_SCHEMA_FILE) or bool(self._pending())
 
     def schema(self) -> StructType:
         """The stored columns."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been created at {self.path}")
-        return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
+        home = self._home_of(_SCHEMA_FILE, self._pending())
+        return StructType.fromJson(json.loads(home.read_text(_SCHEMA_FILE)))
 
-    def partitions(self) -> dict[str, str]:
-        """The folder that currently holds each partition, in order of their names."""
-        homes = dict.fromkeys(self._partitions_in(self.folder), self.path)
-        if pending := self._pending():
-            homes = {name: home for name, home in homes.items() if name not in pending.partitions}
-            homes |= dict.fromkeys(self._partitions_in(pending.rows), pending.rows.path)
-        return {name: f"{homes[name]}/{name}" for name in sorted(homes)}
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, in order of their names."""
+        return sorted(set(map(posixpath.dirname, self._current_files())))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
@@ -130,23 +156,33 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions without even listing the others' files."""
         schema = self.schema()
-        if partitions is not None:
-            paths = [path for name, path in self.partitions().items() if name in partitions]
+        if pending := self._pending():
+            paths = [
+                f"{self._home_of(file, pending).path}/{file}"
+                for file in self._current_files()
+                if partitions is None or posixpath.dirname(file) in partitions
+            ]
+        elif partitions is None:
+            paths = [self.path]
         else:
-            paths = self.partitions().values() if self._pending() else [self.path]
+            paths = [f"{self.path}/{name}" for name in sorted(partitions) if self.folder.has(name)]
         return reader(self.spark).schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table, definition included. A stop leaves it uncreated, never partial."""
-        self._claim()
-        self._write(self._laid_out(rows), self.path, "overwrite")
-        self._define(rows)
+        """Replace the table, definition included. After a failure it is what it was before."""
+        if self.exists():
+            self._finish_stopped_swap()
+            self._replace(None, rows)
+        else:
+            self._claim()
+            self._write(self._laid_out(rows), self.path, "overwrite")
+            self._define(rows, self.folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         if not self.exists():
             self._claim()
-            self._define(rows)
+            self._define(rows, self.folder)
         self._write(self._laid_out(self._admitted(rows)), self.path, "append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -171,26 +207,42 @@ class Table:
             partitions |= self.partitions_of(with_key_in(self.read(), keys, key))
         stored = self.read(partitions)
         if version:
-            both = union_all([stored, derive(rows, _incoming="true")])
-            merged = newest(both, key, [*version, "_incoming"]).drop("_incoming")
-        else:
-            merged = union_all([without_key_in(stored, keys, key), rows])
-        self._replace(partitions, merged)
+            rivals = union_all([with_key_in(stored, keys, key), derive(rows, _incoming="true")])
+            rows = newest(rivals, key, [*version, "_incoming"]).drop("_incoming")
+        self._replace(partitions, union_all([without_key_in(stored, keys, key), rows]))
         return partitions
 
-    def sync(self, rows: DataFrame) -> set[str]:
+    def sync(self, rows: DataFrame, keys: DataFrame | None = None) -> set[str]:
         """Insert, update and delete until the table equals ``rows``; return the changed partitions.
 
+        With ``keys``, only the stored rows that have one of those keys are compared and replaced.
         Partitions that are equal already are not written.
         """
         if not self.exists():
             self.overwrite(rows)
             return set(self.partitions())
-        rows = materialize(self._admitted(rows))
-        both = union_all([derive(rows, _copies="1"), derive(self.read(), _copies="-1")])
+        rows, stored = materialize(self._admitted(rows)), self.read()
+        if keys is not None:
+            keys = broadcast_if_small(keys)
+            stored = with_key_in(stored, keys, keys.columns)
+        both = union_all([derive(rows, _copies="1"), derive(stored, _copies="-1")])
         balance = summarize(both, rows.columns, _copies="sum(_copies)")
         partitions = self.partitions_of(balance.where("_copies != 0"))
-        self._replace(partitions, rows.where(one_of(self._partition_of_row, partitions)))
+        content = rows.where(one_of(self._partition_of_row, partitions))
+        if keys is not None:
+            content = content.union(without_key_in(self.read(partitions), keys, keys.columns))
+        self._replace(partitions, content)
+        return partitions
+
+    def update(self, **columns: str) -> set[str]:
+        """Set columns to SQL expressions in all rows, and return the partitions that changed.
+
+        The columns must not be ones that the table is partitioned by.
+        """
+        self._admitted(derive(self.read(), **columns))
+        same = " AND ".join(f"{column} <=> ({value})" for column, value in columns.items())
+        partitions = self.partitions_of(self.read().where(f"NOT ({same})"))
+        self._replace(partitions, derive(self.read(partitions), **columns))
         return partitions
 
     @property
@@ -210,17 +262,15 @@ class Table:
             raise FileExistsError(f"{self.path} holds files that were not written as a table")
         neighbours.publish_text(claim, "")
 
-    def _define(self, rows: DataFrame) -> None:
-        self.folder.publish_text(_SCHEMA_FILE, rows.schema.toNullable().json())
+    def _define(self, rows: DataFrame, folder: Folder) -> None:
+        folder.publish_text(_SCHEMA_FILE, rows.schema.toNullable().json())
 
     def _admitted(self, rows: DataFrame) -> DataFrame:
         """Get ready to change the table: refuse a schema change, and finish a stopped write."""
         stored = self.schema()
         if _types(stored) != _types(rows.schema):
             raise SchemaChanged(self.path, _types(stored), _types(rows.schema))
-        if pending := self._pending():
-            self._swap_in(pending.rows, pending.partitions)
-            self.folder.publish_text(pending.done_mark, "")
+        self._finish_stopped_swap()
         return rows.selectExpr(*stored.names)
 
     def _pinned(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, set[str]]:
@@ -237,41 +287,62 @@ class Table:
         labelled = derive(rows, **{level.name: level.value for level in self.partition_by})
         return clustered(labelled, self._levels)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, scope: str = "static") -> None:
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         if order := [*self._levels, *self.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
         # Under a shared attempt number, a commit would adopt what the tasks of a killed job left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*self._levels).parquet(path)
 
-    def _partitions_in(self, folder: Folder) -> list[str]:
-        return folder.matching("/".join(f"{name}=*" for name in self._levels))
-
-    def _pending(self) -> _PendingSwap | None:
-        for order in self.folder.matching(f"{_JOURNAL}/*/swap.json"):
-            if not self.folder.has(done_mark := f"{order}.done"):
-                swap = json.loads(self.folder.read_text(order))
-                rows = Folder(self.spark, f"{self.path}/{_JOURNAL}/{swap['rows']}")
-                return _PendingSwap(rows, swap["partitions"], done_mark)
-        return None
-
-    def _replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        if not partitions:
+    def _files_in(self, folder: Folder, partitions: Collection[str] | None = None) -> list[str]:
+        if partitions is None:
+            partitions = ["/".join(f"{name}=*" for name in self._levels)]
+        patterns = (posixpath.join(partition, "part-*") for partition in partitions)
+        return [file for pattern in patterns for file in folder.matching(pattern)]
+
+    def _current_files(self) -> set[str]:
+        files = set(self._files_in(self.folder))
+        for swap in self._pending().values():
+            files = files.difference(swap.leaving).union(swap.arriving) - {_SCHEMA_FILE}
+        return files
+
+    def _home_of(self, file: str, pending: dict[str, _Swap]) -> Folder:
+        journals = (self.folder / f"{_JOURNAL}/{swap.content}" for swap in pending.values())
+        return next((journal for journal in journals if journal.has(file)), self.folder)
+
+    def _pending(self) -> dict[str, _Swap]:
+        """The order that a stopped writer has left unfinished, if any, by its file."""
+        orders = self.folder.matching(f"{_JOURNAL}/*/swap.json")
+        unfinished = (order for order in orders if not self.folder.has(f"{order}.done"))
+        return {order: _Swap(**json.loads(self.folder.read_text(order))) for order in unfinished}
+
+    def _finish_stopped_swap(self) -> None:
+        for order, swap in self._pending().items():
+            self._swap_in(swap)
+            self.folder.publish_text(f"{order}.done", "")
+
+    def _replace(self, partitions: Collection[str] | None, rows: DataFrame) -> None:
+        """Make ``rows`` the content of some partitions or, given None, of the whole table."""
+        if partitions is not None and not partitions:
             return
-        journal = Folder(self.spark, f"{self.path}/{_JOURNAL}")
+        journal = self.folder / _JOURNAL
         # The order to swap is written after the rows and removed before them.
         with journal.work_folder() as content, journal.work_folder() as order:
             self._write(self._laid_out(rows), content.path, "errorifexists")
-            swap = {"rows": posixpath.basename(content.path), "partitions": sorted(partitions)}
-            order.publish_text("swap.json", json.dumps(swap))
-            self._swap_in(content, partitions)
-
-    def _swap_in(self, content: Folder, partitions: Collection[str]) -> None:
-        schema = self.schema()
-        for name in self._levels:
-            schema = schema.add(name, "string")
-        rows = reader(self.spark).schema(schema).parquet(content.path)
-        self._write(rows, self.path, "overwrite", scope="dynamic")
-        for emptied in set(partitions).difference(self._partitions_in(content)):
-            self._write(rows.where("false"), f"{self.path}/{emptied}", "overwrite")
+            leaving, arriving = self._files_in(self.folder, partitions), self._files_in(content)
+            if partitions is None:
+                self._define(rows, content)
+                leaving, arriving = [*leaving, _SCHEMA_FILE], [*arriving, _SCHEMA_FILE]
+            swap = _Swap(posixpath.basename(content.path), leaving, arriving)
+            order.publish_text("swap.json", json.dumps(asdict(swap)))
+            self._swap_in(swap)
+
+    def _swap_in(self, swap: _Swap) -> None:
+        content, retired = (self.folder / f"{area}/{swap.content}" for area in (_JOURNAL, _RETIRED))
+        for file in swap.leaving:
+            if self.folder.has(file) and not retired.has(file):
+                self.folder.move(file, retired)
+        for file in swap.arriving:
+            if not self.folder.has(file):
+                content.move(file, self.folder)

@@ -1,7 +1,7 @@
 """Fetching pages from a live API, on the executors.
 
-A transport is any picklable function from an account, the run time and a cursor to an HTTP status
-and body. Fetching only keeps a log of the responses. What they amount to is decided in
+A transport is any picklable function from a pull and a cursor to an HTTP status and body. Fetching
+only keeps a log of the responses. What they amount to is decided in
 :mod:`adledger.sources.paging`, just as for a recording.
 """
 
@@ -10,7 +10,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import astuple, dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -24,11 +24,8 @@ from pyspark.sql.types import StructType
 
 from adledger.operators.platforms import FACEBOOK
 from adledger.session import materialize
-from adledger.settings import LOOKBACK_DAYS
 from adledger.sources.inputs import SCHEMAS
-from adledger.sources.paging import INSIGHTS_RETRIES, PULL, RetryPolicy
-
-Transport = Callable[[str, datetime, str | None], tuple[int, str | None]]
+from adledger.sources.paging import INSIGHTS_API, PULL, Api
 
 # Logged in place of a status when the server could not be reached at all.
 UNREACHABLE = 503
@@ -37,24 +34,35 @@ UNREACHABLE = 503
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class Pull:
+    """One account's run, and the dates that it asks for, both included."""
+
+    account_id: str
+    run_at: datetime
+    start_date: date
+    end_date: date
+
+
+Transport = Callable[[Pull, str | None], tuple[int, str | None]]
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """Requests the run day and the days before it from ``url``, with ``{account}`` filled in."""
+    """Requests a pull's dates from ``url``, with ``{account}`` filled in."""
 
     url: str
     parameters: Mapping[str, str | int] = field(default_factory=dict)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    lookback_days: int = LOOKBACK_DAYS
     timeout_seconds: float = 30
     open_url: Callable = urlopen
 
-    def __call__(self, account_id: str, run_at: datetime, cursor: str | None) -> tuple[int, str]:
-        until = run_at.astimezone(UTC).date()
-        days = {"since": str(until - timedelta(days=self.lookback_days)), "until": str(until)}
+    def __call__(self, pull: Pull, cursor: str | None) -> tuple[int, str]:
+        days = {"since": str(pull.start_date), "until": str(pull.end_date)}
         query = {**self.parameters, "time_range": json.dumps(days)}
         if cursor:
             query["after"] = cursor
-        url = f"{self.url.format(account=quote(account_id, safe=''))}?{urlencode(query)}"
+        url = f"{self.url.format(account=quote(pull.account_id, safe=''))}?{urlencode(query)}"
         request = Request(url, headers=dict(self.headers))
         try:
             with self.open_url(request, timeout=self.timeout_seconds) as reply:
@@ -65,12 +73,12 @@ class HttpTransport:
             return UNREACHABLE, str(outage)
 
 
-def insights_transport(url: str, token: str, lookback_days: int = LOOKBACK_DAYS) -> HttpTransport:
+def insights_transport(url: str, token: str) -> HttpTransport:
     """Asks the facebook insights source for the declared fields of every ad and day."""
     # The source's parameters for one record per ad and day, in pages of the largest size.
     parameters = {"level": "ad", "time_increment": 1, "limit": 500}
     parameters["fields"] = ",".join(declared.path for declared in FACEBOOK.fields.values())
-    return HttpTransport(url, parameters, {"Authorization": f"Bearer {token}"}, lookback_days)
+    return HttpTransport(url, parameters, {"Authorization": f"Bearer {token}"})
 
 
 def _member(document: object, *path: str) -> object:
@@ -79,31 +87,31 @@ def _member(document: object, *path: str) -> object:
     return document
 
 
-def _next_cursor(page: object) -> str | None:
-    link, cursor = _member(page, "paging", "next"), _member(page, "paging", "cursors", "after")
-    return cursor if all(isinstance(value, str) and value for value in (link, cursor)) else None
+def _next_cursor(page: object, onward: tuple[str, ...]) -> str | None:
+    values = [_member(page, *path.split(".")) for path in onward]
+    return values[0] if all(isinstance(value, str) and value for value in values) else None
 
 
 def fetch_responses(
     pulls: DataFrame,
     transport: Transport,
-    policy: RetryPolicy = INSIGHTS_RETRIES,
+    api: Api = INSIGHTS_API,
     first_wait_seconds: float = 60,
     connections: int | None = None,
 ) -> DataFrame:
-    """Run the ``pulls`` (``account_id``, ``run_at``) and return the log of all their responses.
+    """Run the ``pulls`` (rows with the fields of :class:`Pull`) and return the log of responses.
 
     Pulls run side by side over at most ``connections`` tasks, each holding one page at a time. The
     wait doubles with every retry. The log is materialized, so using it never calls the API again.
     """
-    attempts, retry_statuses, retry_codes = astuple(policy)
+    (attempts, retry_statuses, retry_codes), onward = astuple(api.retries), api.onward
     schema = StructType.fromDDL(SCHEMAS["api_responses"])
     arrow_schema = to_arrow_schema(schema)
 
-    def replies(account_id: str, run_at: datetime) -> Iterator[dict]:
+    def replies(pull: Pull) -> Iterator[dict]:
         cursor, sent, attempt = None, {None}, 1
         while True:
-            status, body = transport(account_id, run_at, cursor)
+            status, body = transport(pull, cursor)
             now = datetime.now(UTC)
             yield {"after_cursor": cursor, "fetched_at": now, "http_status": status, "body": body}
             try:
@@ -111,7 +119,7 @@ def fetch_responses(
             except ValueError:
                 document = None
             if status == 200:
-                cursor, attempt = _next_cursor(document), 1
+                cursor, attempt = _next_cursor(document, onward), 1
                 if cursor in sent:
                     return
                 sent.add(cursor)
@@ -124,10 +132,10 @@ def fetch_responses(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (pull for batch in batches for pull in batch.to_pylist())
-        log = (pull | reply for pull in wanted for reply in replies(**pull))
+        log = (pull | reply for pull in wanted for reply in replies(Pull(**pull)))
         for response_id, entry in enumerate(log, TaskContext.get().partitionId() << 40):
             yield pa.RecordBatch.from_pylist([entry | {"response_id": response_id}], arrow_schema)
 
     tasks = connections or pulls.sparkSession.sparkContext.defaultParallelism
-    work = pulls.selectExpr(*PULL).distinct().repartition(tasks, *PULL)
+    work = pulls.selectExpr(*PULL, "start_date", "end_date").distinct().repartition(tasks, *PULL)
     return materialize(work.mapInArrow(fetch, schema))

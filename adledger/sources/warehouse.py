@@ -1,11 +1,17 @@
 """Where each warehouse table lives and how it is laid out."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from adledger.functions.sql import literal
 from adledger.session import new_folder
-from adledger.sources.tables import BY_PLATFORM, Partitioning, Table, by_month, by_utc
+from adledger.settings import OFFICES, UNKNOWN_OFFICE
+from adledger.sources.files import Folder
+from adledger.sources.latest import LatestRows
+from adledger.sources.tables import BY_PLATFORM, Partitioning, Table, by_hash, by_month, by_utc
 
 
 @dataclass(frozen=True)
@@ -18,23 +24,35 @@ class Layout:
     layer: str
     partition_by: tuple[Partitioning, ...] = ()
     sort_by: tuple[str, ...] = ()
+    # Columns that only the loads need.
+    internal: tuple[str, ...] = ()
+
+    @property
+    def storage_columns(self) -> set[str]:
+        """The columns that are no part of the model."""
+        return {*self.internal, *(level.name for level in self.partition_by)}
 
 
 # raw holds loaded data and working state, dw the models that people query, meta the logs.
 LAYOUTS = {
     "crm_exports": Layout("raw", (by_utc("day", "exported_at"),)),
     "crm_lead_persons": Layout("raw", (by_utc("month", "created_at"),)),
+    "crm_lead_persons_changes": Layout("raw"),
     "crm_current_leads": Layout("raw", (by_utc("month", "created_at"),)),
-    "counselor_changes": Layout("raw", (by_utc("year", "recorded_at"),)),
+    "crm_current_leads_changes": Layout("raw"),
+    "crm_credit_basis": Layout("raw"),
+    "counselor_changes": Layout("raw", (by_hash("counselor_id", 16),), ("counselor_id",)),
     "counted_forms": Layout("raw", (by_month("date"),), ("date",)),
     "seen_forms": Layout("raw", (by_utc("month", "submitted_at"),), ("submitted_at",)),
     "seen_form_claims": Layout("raw", (by_utc("month", "created_at"),), ("created_at",)),
-    "fct_ad_spend": Layout("dw", (by_month("date"), BY_PLATFORM), ("date", "office")),
+    "fct_ad_spend": Layout(
+        "dw", (by_month("date"), BY_PLATFORM), ("date", "office"), internal=("account_id",)
+    ),
     "fct_leads": Layout("dw", (by_utc("month", "created_at"),), ("created_at",)),
     "fct_contracts": Layout("dw", (by_utc("month", "signed_at"),), ("signed_at",)),
     "dim_campaign": Layout("dw"),
     "dim_office": Layout("dw"),
-    "dim_counselor_scd2": Layout("dw", (by_utc("year", "valid_from"),), ("counselor_id",)),
+    "dim_counselor_scd2": Layout("dw", (by_hash("counselor_id", 16),), ("counselor_id",)),
     "rpt_cpl_daily": Layout("dw", (by_month("date"),)),
     "rpt_office_monthly": Layout("dw", (by_month("month"),)),
     "form_leads_daily": Layout("dw", (by_month("date"),)),
@@ -44,10 +62,18 @@ LAYOUTS = {
     "schema_versions": Layout("meta", (BY_PLATFORM,)),
     "rejected_records": Layout("meta", (by_month("run_date"),)),
     "record_outcomes": Layout("meta", (by_month("run_date"),)),
-    "success_streaks": Layout("meta", (by_utc("year", "last_success_at"),)),
+    "success_streaks": Layout("meta", (by_hash("dag_id", 16),)),
+    "data_dictionary": Layout("meta"),
 }
 
 
+def checked_offices(offices: Sequence[str]) -> tuple[str, ...]:
+    """Offices without repeats. Each must be able to stand as one part of a campaign name."""
+    if not offices or any("_" in office or office == UNKNOWN_OFFICE for office in offices):
+        raise ValueError(f"Name offices without an underscore, other than {UNKNOWN_OFFICE}")
+    return tuple(dict.fromkeys(offices))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """All tables below one root folder, as ``<root>/<layer>/<table>``."""
@@ -66,6 +92,10 @@ class Warehouse:
         path = f"{self.root}/{layout.layer}/{name}"
         return Table(self.spark, path, layout.partition_by, layout.sort_by)
 
+    def latest(self, name: str, key: Sequence[str], version: Sequence[str]) -> LatestRows:
+        """A table together with the table of its recent changes."""
+        return LatestRows(self.table(name), self.table(f"{name}_changes"), key, version)
+
     def staging(self, platform: str) -> Table:
         """A platform's load buffer, which every run replaces."""
         return Table(self.spark, f"{self.root}/raw/{platform}_ads")
@@ -74,27 +104,54 @@ class Warehouse:
         """Where a stream saves how far it has come."""
         return f"{self.root}/meta/streams/{stream}"
 
-    def register(self, database_prefix: str = "") -> list[str]:
-        """Make the stored tables known to the catalog as ``<prefix><layer>.<table>``.
+    def offices(self) -> tuple[str, ...]:
+        """The offices that all loads and tests of this warehouse use."""
+        settings = Folder(self.spark, f"{self.root}/meta/offices")
+        versions = settings.matching("*.json")
+        return tuple(json.loads(settings.read_text(versions[-1]))) if versions else OFFICES
 
-        Call it again after a load to pick up new partitions. Returns the registered names.
+    def set_offices(self, offices: Sequence[str]) -> None:
+        """Change that setting, keeping its earlier versions. Stored rows are not restated."""
+        if checked_offices(offices) != self.offices():
+            settings = Folder(self.spark, f"{self.root}/meta/offices")
+            version = len(settings.matching("*.json"))
+            settings.publish_text(f"{version:06}.json", json.dumps(checked_offices(offices)))
+
+    def register(self, database_prefix: str = "", only: Sequence[str] = ()) -> list[str]:
+        """Publish all stored tables, or ``only`` some, as ``<prefix><layer>.<table>``.
+
+        The names then serve this warehouse, whichever they served before. Call it again after a
+        load to pick up new partitions. Returns the names.
         """
         names = []
-        for name, layout in LAYOUTS.items():
+        for name in only or LAYOUTS:
             table = self.table(name)
-            if not table.exists():
-                continue
-            database = f"{database_prefix}{layout.layer}"
-            levels = ", ".join(f"{level.name} string" for level in layout.partition_by)
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/{layout.layer}'"
-            )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({table.schema().toDDL()}) "
-                f"USING parquet {levels and f'PARTITIONED BY ({levels})'} LOCATION '{table.path}'"
-            )
-            if levels:
-                self.spark.catalog.recoverPartitions(f"{database}.{name}")
-            self.spark.catalog.refreshTable(f"{database}.{name}")
-            names.append(f"{database}.{name}")
+            if table.exists():
+                names.append(f"{self.database(LAYOUTS[name].layer, database_prefix)}.{name}")
+                levels = [level.name for level in table.partition_by]
+                publish_files(self.spark, names[-1], table.schema().toDDL(), table.path, levels)
         return names
+
+    def database(self, layer: str, prefix: str = "") -> str:
+        """The catalog's database for a layer, created if it is missing."""
+        location = literal(Folder(self.spark, f"{self.root}/{layer}").address())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
+        return f"{prefix}{layer}"
+
+
+def publish_files(
+    spark: SparkSession, name: str, columns: str, path: str, levels: Sequence[str] = ()
+) -> None:
+    """Point a catalog name at Parquet files. A name whose data the catalog owns is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a view or a managed table")
+        spark.sql(f"DROP TABLE {name}")
+    folders = ", ".join(f"{level} string" for level in levels)
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"{folders and f'PARTITIONED BY ({folders})'} "
+        f"LOCATION {literal(Folder(spark, path).address())}"
+    )
+    if levels:
+        spark.catalog.recoverPartitions(name)

@@ -35,7 +35,8 @@ def refresh_from_archive(
 
     def merge(commits: DataFrame, _: int) -> None:
         # A part that compaction has replaced is skipped, because its copy is announced too.
-        load(set(parts_in(commits)).intersection(archive.parts()))
+        announced = set(parts_in(commits))
+        load(announced.intersection(archive.parts_on({part.run_date for part in announced})))
 
     if archive.is_empty():
         # Readers then find an empty fact rather than none.

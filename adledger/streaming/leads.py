@@ -15,6 +15,7 @@ from adledger.operators.relational import (
     with_key_in,
 )
 from adledger.session import materialize
+from adledger.sources.latest import LatestRows
 from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
 from adledger.streaming.runner import start
@@ -26,13 +27,18 @@ MATCH_DAYS = 7
 _CLAIM = ("fb_lead_id", "lead_id", "created_at")
 
 
+def tracked_leads(warehouse: Warehouse) -> LatestRows:
+    """Each lead's newest, cleaned export."""
+    return warehouse.latest("crm_current_leads", ["lead_id"], EXPORT_ORDER)
+
+
 def track_leads(
     exports: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each lead's newest, cleaned export in ``crm_current_leads``, ignoring late old ones."""
+    """Keep :func:`tracked_leads` up to date. An old export that comes late changes nothing."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        warehouse.table("crm_current_leads").upsert(current_leads(batch), ["lead_id"], EXPORT_ORDER)
+        tracked_leads(warehouse).add(current_leads(batch))
 
     return start(exports, merge, warehouse.progress("leads"), every)
 

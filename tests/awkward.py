@@ -9,7 +9,7 @@ from datetime import timedelta
 from decimal import Decimal
 from urllib.parse import quote_plus
 
-from tests.support import MISSING, at, day, insight, page
+from tests.support import MISSING, at, day, insight, lead_page, page
 
 PLATFORMS = ["facebook", "facebook", "google", "tiktok", "zalo", "Facebook", "", "a/b", "_x", ".."]
 CAMPAIGNS = ["1", "01", "1_2", "", None]
@@ -22,6 +22,7 @@ NAMES = [
     "ZL__HN_2026Q5_Conv",
     "fb_x_hcm",
     "a_b_DN",
+    "a_b_HCM+HN",
     "HN",
     "it's 100% \\ �",
     "",
@@ -155,6 +156,14 @@ def api_responses(draw: random.Random) -> list[dict]:
     return [row | {"response_id": n} for n, row in enumerate(rows)]
 
 
+def crm_responses() -> list[tuple]:
+    lead = {"lead_id": "1", "created_at": "2026-03-30T08:00:00Z"}
+    bodies = [lead_page([lead, lead]), lead_page([lead, 5, {}]), lead_page(None), lead_page([], 7)]
+    replies = [(503, None), *((200, body) for body in [*bodies, *UNREADABLE])]
+    run_at = at("2026-03-31")
+    return [(n, str(n), run_at, None, run_at, *reply) for n, reply in enumerate(replies)]
+
+
 def _moment(draw: random.Random):
     days = ["2025-12-31", "2026-01-25", "2026-02-01", "2026-02-08", "2026-03-01", "2026-03-08"]
     return at(draw.choice(days)) + draw.choice(STEPS)
@@ -249,6 +258,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     newcomers = [{"platform": name, "date": day("2020-01-01")} for name in ("undated", "new")]
     return {
         "api_responses": api_responses(draw),
+        "crm_responses": crm_responses(),
         "archive_records": archive_records(draw),
         "raw_ads": _loaded_ads(draw, 900, "2026-02-25", 35) + undated,
         "raw_ads_next": _loaded_ads(draw, 300, "2026-03-22", 12) + undated + newcomers,

@@ -1,10 +1,13 @@
 import os
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adledger.session import session_builder
 from adledger.sources.archive import RawArchive
+from adledger.sources.tables import Table
 from adledger.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -53,3 +56,18 @@ def configure(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> Counter:
+    """How many rows Spark writes for each table, wherever it puts them."""
+    counts, write = Counter(), Table._write
+
+    def counted_write(table, rows, path, mode):
+        before = set(Path(path).rglob("*.parquet"))
+        write(table, rows, path, mode)
+        for file in set(Path(path).rglob("*.parquet")) - before:
+            counts[Path(table.path).name] += pq.read_metadata(file).num_rows
+
+    monkeypatch.setattr(Table, "_write", counted_write)
+    return counts

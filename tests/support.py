@@ -108,7 +108,8 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def data_files(folder: str) -> set[Path]:
-    return set(Path(folder).rglob("*.parquet"))
+    """The Parquet files in use below a folder."""
+    return {file for file in Path(folder).rglob("*.parquet") if "_retired" not in file.parts}
 
 
 def insight(**changes: object) -> dict:
@@ -149,3 +150,8 @@ def page(records: object, cursor: str | None = None) -> str:
     """A response body that leads on to ``cursor`` if one is given."""
     paging = {"cursors": {"after": cursor}, "next": "https://ads.example/next"} if cursor else {}
     return json.dumps({"data": records, "paging": paging})
+
+
+def lead_page(leads: object, cursor: object = None) -> str:
+    """The same for the CRM."""
+    return json.dumps({"leads": leads, "next_cursor": cursor})

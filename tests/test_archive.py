@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from adledger.plans.schema_versions import record_schema_versions
 from adledger.sources.archive import CorruptCopy
-from adledger.sources.array_files import read_array_files, write_array_files
+from adledger.sources.array_files import array_file_records, read_array_files, write_array_files
 from tests.support import Stop, at, batches, data_files, day, frame, insight, stop, tuples, values
 
 OLD = ("act_1", "2026-03-01 23:59:59", [insight(), insight(), None, "", '{"cut', " é\n"])
@@ -38,6 +38,14 @@ def test_a_range_of_days_reads_only_their_folders(archive, records):
     assert "/feed=facebook/year=2026/month=03/day=01/" in file
 
 
+def test_other_days_commits_and_other_platforms_files_are_not_read(archive, records):
+    archive.append(records.where("platform = 'facebook'"))
+    Path(archive.root, "commits/2026-03-01/damaged.json").write_text("{")
+    assert len(archive.append(records.where("platform = 'a/b'"))) == 1
+    assert archive.read(day("2026-03-02"), platforms=["a/b"]).count() == 1
+    assert archive.read(day("2026-03-02"), platforms=["facebook"]).inputFiles() == []
+
+
 def test_a_stopped_write_is_invisible_and_a_rerun_completes_it(archive, records, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(archive, "_commit", stop)
@@ -125,7 +133,15 @@ def test_files_of_a_single_machine_extractor_are_read(spark, tmp_path, indent):
     ]
 
 
-def test_a_cut_off_array_is_an_error(spark, tmp_path):
-    Path(tmp_path, "cut.json").write_text('[{"a": 1}, {"a"')
+def test_imported_elements_keep_their_spelling(spark, tmp_path):
+    elements = ['{"b": 12.50, "a": 1e400, "a": "\\u00e9"}', "1" * 43]
+    Path(tmp_path, "facebook_2026-03-08_023005.json").write_text(f"[{' , '.join(elements)}]")
+    records = array_file_records(spark, str(tmp_path), "facebook", "act_1")
+    assert tuples(records, "record_id", "payload") == list(enumerate(elements, 1))
+
+
+@pytest.mark.parametrize("text", ['[{"a": 1}, {"a"', '[\n{"a": 1},\n{"a": 2},\n', "[\n"])
+def test_a_cut_off_array_is_an_error(spark, tmp_path, text):
+    Path(tmp_path, "cut.json").write_text(text)
     with pytest.raises(PySparkException, match="Not a JSON array"):
         read_array_files(spark, str(tmp_path))

@@ -5,13 +5,14 @@ import json
 import pytest
 
 from adledger import cli
-from adledger.plans.build import MARTS
+from adledger.plans.build import PUBLISHED
 from adledger.plans.spend_fact import SpendFact
 from adledger.queries.definitions import definition
+from adledger.session import other_session
 from adledger.sources import transport
 from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import list_months
-from tests.support import assert_same, at, batches, frame, insight, page, run_sql, tuples
+from tests.support import assert_same, at, batches, day, frame, insight, page, run_sql, tuples
 
 AS_OF = "--as-of 2026-04-01T09:00+07:00"
 
@@ -51,12 +52,13 @@ def test_a_second_build_changes_no_model(spark, call, folder, warehouse):
     assert not warehouse.table("fct_ad_spend").exists()
     assert call(f"build {AS_OF}", "data", "warehouse") == 1, "the dirty input fails some tests"
     call(f"build --select marts {AS_OF}", "data", "warehouse")
-    call("register", "warehouse")
-    for model in MARTS:
-        if model.materialization != "intermediate":
-            expected = run_sql(definition(model.name), folder)
-            published = spark.table(f"dw.{model.name}").select(expected.column_names)
-            assert_same(published.toArrow(), expected)
+    reader = other_session(spark)
+    for model in PUBLISHED:
+        expected = run_sql(definition(model.name), folder)
+        published = reader.table(model.published_name).select(expected.column_names)
+        assert_same(published.toArrow(), expected)
+    assert reader.table("meta.data_dictionary").select("table_name").distinct().count() == 10
+    assert not reader.table("meta.data_quality_log").isEmpty()
 
 
 def test_existing_array_files_can_be_imported_and_replayed(call, warehouse, tmp_path):
@@ -72,12 +74,11 @@ def test_existing_array_files_can_be_imported_and_replayed(call, warehouse, tmp_
 
 
 def test_archived_crm_pulls_reach_the_lead_fact_and_a_database(spark, call, archive, warehouse):
-    stamp = "2026-03-10T08:00:00Z"
-    lead = {"export_id": 1, "lead_id": 2, "exported_at": stamp, "created_at": stamp}
+    lead = {"lead_id": "2", "created_at": "2026-03-10T08:00:00Z"}
     pulls = batches(*(("crm", "main", run_day, [lead]) for run_day in ("2026-03-11", "2026-03-12")))
     archive.append(frame(spark, "archive_records", pulls))
     call(f"load-crm --crm-archive {archive.root} {AS_OF}", "data", "warehouse")
-    assert warehouse.table("crm_exports").read().count() == 1
+    assert warehouse.table("crm_exports").read().count() == 2
 
     database = Database.of_session(spark)
     spark.conf.set(URL_SETTING, database.url)
@@ -109,6 +110,49 @@ def test_a_live_pull_is_archived_and_its_fields_recorded(call, archive, warehous
     assert tuples(warehouse.table("schema_versions").read(), "fields") == [("ad_id,reach",)]
 
 
+@pytest.fixture
+def live_source(monkeypatch):
+    """A source, with a made-up token, that has one ad on each pull's first day or else refuses."""
+
+    def answer(pull, cursor):
+        if pull.account_id == "act_refused":
+            return 401, None
+        return 200, json.dumps({"data": [record | {"date_start": str(pull.start_date)}]})
+
+    record = insight(campaign_name="FB_Summer_CT_2026Q1_Lead")
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up")
+    monkeypatch.setattr(transport, "insights_transport", lambda *_: answer)
+
+
+def test_a_failed_pull_fails_the_command_after_the_others_load(call, warehouse, live_source):
+    options = f"--url unused --accounts 7 refused {AS_OF}"
+    assert call(f"fetch-ads {options}", "archive", "warehouse") == 1
+    assert call(f"daily {options} --offices HN CT", "archive", "warehouse") == 1
+    assert tuples(SpendFact(warehouse).read(), "string(date)", "office") == [("2026-03-25", "CT")]
+
+
+def test_gaps_are_fetched_with_their_own_dates(spark, call, warehouse, tmp_path, live_source):
+    gaps = [("act_7", day(f"2025-0{n}-01"), day(f"2025-0{n}-03")) for n in (1, 6)]
+    frame(spark, "account_id string, gap_start date, gap_end date", gaps).write.parquet(
+        f"{tmp_path}/gaps"
+    )
+    assert call(f"backfill --url unused --ranges {tmp_path}/gaps", "archive", "warehouse") == 0
+    assert tuples(SpendFact(warehouse).read(), "date") == [(start,) for _, start, _ in gaps]
+
+
+def test_a_rejected_batch_fails_the_refresh(spark, call, archive, warehouse):
+    rows = batches(("1", "2026-04-01", [insight()]), ("2", "2026-04-01", [insight(spend="-1")]))
+    archive.append(frame(spark, "archive_records", rows))
+    assert call(f"refresh --platforms facebook {AS_OF}", "archive", "warehouse") == 1
+    assert SpendFact(warehouse).read().count() == 1
+    assert warehouse.table("data_quality_log").read().where("status = 'fail'").isEmpty()
+
+
+def test_a_query_runs_as_of_the_given_time(spark, call, tmp_path):
+    call(f"run --query check_recency --as-of 2031-01-01 --output {tmp_path}/recency", "data")
+    assert tuples(spark.read.parquet(f"{tmp_path}/recency"), "status") == [("fail",)] * 9
+
+
 def test_a_stream_runs_until_it_has_caught_up(call, folder, warehouse):
     assert call("watch --stream forms", "data", "warehouse") == 0
     counts = warehouse.table("form_leads_daily").read().toArrow()

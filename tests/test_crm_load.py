@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from adledger.operators.counselors import postings
+from adledger.operators.crm_facts import lead_fact
+from adledger.plans import crm_load
 from adledger.plans.crm_load import load_leads, load_transfers
 from tests.support import at, data_files, frame, tuples, values
 
@@ -63,6 +65,46 @@ def test_a_failed_run_is_logged_and_keeps_the_fact_until_a_rerun(spark, load, wa
     assert load(FEB, MAR) == [(1, 3), (9, 1)]
 
 
+def test_only_persons_touched_by_something_new_are_credited(
+    spark, warehouse, monkeypatch, rows_written
+):
+    exports = [export(n, n, JAN, at("2025-10-01"), counselor_id=7) for n in range(10, 60)]
+    exports += [
+        export(1, 1, JAN, JAN, fb_lead_id="late"),
+        export(2, 2, JAN, JAN, landing_url="https://x.example/?utm_campaign=New"),
+        export(3, 3, JAN, JAN, counselor_id=7),
+        export(4, 4, FEB, JAN),
+    ]
+
+    def load(since, until, forms, ads, changes):
+        tables = {"crm_leads": exports, "platform_leads": forms, "raw_ads": ads}
+        stays = postings(frame(spark, "counselor_history", changes))
+        inputs = (frame(spark, *table) for table in tables.items())
+        load_leads(*inputs, stays, warehouse, until, since, until)
+
+    def noting_lead_fact(survivors, *others):
+        credited.extend(values(survivors, "lead_id"))
+        return lead_fact(survivors, *others)
+
+    credited, hired = [], (1, 7, "HN", at("2025-01-01"), JAN)
+    load(JAN, FEB, [], [], [hired])
+    rows_written.clear()
+    monkeypatch.setattr(crm_load, "lead_fact", noting_lead_fact)
+    moved = (2, 7, "DN", at("2025-12-01"), FEB)
+    load(FEB, MAR, [("late", "zalo", "1", "1", JAN)], [("google", "2", "New")], [hired, moved])
+
+    assert credited == [1, 2, 3, 4]
+    fact = warehouse.table("fct_leads").read().where("lead_id <= 10")
+    assert tuples(fact, "lead_id", "source_type", "office") == [
+        (1, "form", "UNKNOWN"),
+        (2, "website", "UNKNOWN"),
+        (3, "organic", "DN"),
+        (4, "organic", "UNKNOWN"),
+        (10, "organic", "HN"),
+    ]
+    assert (rows_written["fct_leads"], rows_written["crm_lead_persons"]) == (4, 0)
+
+
 def test_backdated_transfers_split_and_remove_versions(spark, warehouse):
     changes = [
         (1, 7, "HN", at("2024-01-01"), JAN),

@@ -6,6 +6,7 @@ import pytest
 
 from adledger.operators import relational
 from adledger.queries.catalog import all_queries
+from adledger.sources.tables import split_by_platform
 
 QUERIES = all_queries()
 
@@ -51,6 +52,18 @@ def test_a_filter_on_validity_parses_and_types_nothing_twice(plan):
     assert (text.count("from_json("), text.count("aggregate(")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["platform_adapter", "platform_faults"])
+def test_all_platforms_are_read_in_one_scan(plan, name):
+    text = plan(name)
+    assert (text.count("ReadSchema"), text.count("from_json(")) == (1, 1)
+
+
+def test_one_platform_of_a_split_reads_only_its_own_files(spark, capsys):
+    split = split_by_platform(spark.range(10).selectExpr("id", "string(id % 2) AS platform"))
+    assert sorted(split.platforms) == ["0", "1"] and split.of("1").count() == 5
+    assert re.search(r"PartitionFilters: .*feed#\d+ = 1", plan_of(split.of("1"), capsys))
+
+
 def test_only_one_export_per_lead_leaves_each_task(plan):
     assert re.search(r"row_number\(\), 1, Partial", plan("stg_crm_leads"))
 

@@ -7,11 +7,11 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from adledger.plans.extraction import CRM_RETRIES, archived_exports, extract_ads, extract_crm
+from adledger.plans.extraction import archived_exports, extract_ads, extract_crm
 from adledger.queries import extraction as queries
-from adledger.sources.paging import follow_cursors
-from adledger.sources.transport import HttpTransport, fetch_responses, insights_transport
-from tests.support import at, day, frame, insight, page, run_sql, tuples
+from adledger.sources.paging import CRM_API, daily_pulls, follow_cursors
+from adledger.sources.transport import HttpTransport, Pull, fetch_responses, insights_transport
+from tests.support import at, day, frame, insight, lead_page, page, run_sql, tuples
 
 RUN_AT = at("2026-03-11 02:00")
 THROTTLED = (400, '{"error": {"code": 17}}')
@@ -53,10 +53,11 @@ def recorded(spark, script):
 
 
 def live(spark, script, **options):
-    def transport(account, run_at, cursor):
-        return script[account][cursor].pop(0)
+    def transport(pull, cursor):
+        return script[pull.account_id][cursor].pop(0)
 
-    pulls = frame(spark, "account_id string, run_at timestamp", [(name, RUN_AT) for name in script])
+    runs = frame(spark, "account_id string, run_at timestamp", [(name, RUN_AT) for name in script])
+    pulls = daily_pulls(runs, 7)
     return fetch_responses(pulls, transport, first_wait_seconds=0, connections=2, **options)
 
 
@@ -92,24 +93,45 @@ def test_extraction_archives_complete_pulls_once_and_logs_all(spark, archive, wa
     assert logged == sorted((dict(FAILURES) | {"invalid": "2 invalid records"}).items())
 
 
+def test_records_are_archived_character_for_character(spark, archive, warehouse):
+    records = ['{"z": 12.50, "a": 1e400,\n "a": "\\u00e9 ],"}', "9" * 43, '[ {"data": []} ]']
+    body = f' {{"data": 1, "other": {{"data": [2]}}, "d\\u0061ta": [ {" , ".join(records)} ]}}'
+    extract_ads(recorded(spark, {"1": {None: [(200, body)]}}), archive, warehouse)
+    assert [payload for _, payload in tuples(archive.read(), "record_id", "payload")] == records
+
+
+def test_a_records_own_leads_field_overrides_its_actions(spark, archive, warehouse):
+    unreadable = [{"action_type": "lead", "value": "many"}]
+    script = {
+        "negative": {None: [(200, page([insight(leads=-1)]))]},
+        "rescued": {None: [(200, page([insight(leads=None, actions=unreadable)]))]},
+        "unreadable": {None: [(200, page([insight(actions=unreadable)]))]},
+    }
+    report = extract_ads(recorded(spark, script), archive, warehouse)
+    found = tuples(report, "account_id", "status")
+    assert found == [("negative", "invalid"), ("rescued", "success"), ("unreadable", "invalid")]
+
+
 def test_a_crm_outage_is_retried_then_logged_without_raising(spark, archive, warehouse):
-    stamp = "2026-03-10T08:00:00.000001Z"
-    lead = {"export_id": 1, "lead_id": 2, "exported_at": stamp, "created_at": stamp}
-    exports = [lead | {"phone_number": "000 1"}, {"lead_id": 3}]
+    lead = {"lead_id": "2", "created_at": "2026-03-10T08:00:00Z", "phone_number": "000 1"}
+    leads = [lead, {"lead_id": "3"}, lead | {"first_contact_at": "2026-02-30T08:00:00Z"}]
     script = {
-        "up": {None: [(503, "busy"), (200, page(exports))]},
+        "up": {None: [(503, "busy"), (200, lead_page([], "b"))], "b": [(200, lead_page(leads))]},
         "down": {None: [(503, "busy")] * 3},
+        "lost": {None: [(200, lead_page([lead], 7))]},
     }
-    extract_crm(live(spark, script, policy=CRM_RETRIES), archive, warehouse)
+    extract_crm(live(spark, script, api=CRM_API), archive, warehouse)
     assert tuples(warehouse.table("pipeline_runs").read(), "account_id", "error_message") == [
         ("down", "page 1: ran out of attempts"),
-        ("up", "1 invalid records"),
+        ("lost", "page 1: its cursor is not text"),
+        ("up", "2 invalid records"),
     ]
-    typed = tuples(archived_exports(archive.read()), "lead_id", "created_at", "phone_number")
-    assert typed == [(2, at("2026-03-10 08:00:00.000001"), "000 1")]
+    columns = ("lead_id", "exported_at", "created_at", "phone_number")
+    typed = tuples(archived_exports(archive.read()), *columns)
+    assert typed == [(2, RUN_AT, at("2026-03-10 08:00"), "000 1")]
 
 
-def test_http_transport_asks_for_the_lookback_window_and_reports_refusals():
+def test_http_transport_asks_for_the_pulls_dates_and_reports_refusals():
     requests = []
 
     def refuse(request, timeout):
@@ -120,9 +142,10 @@ def test_http_transport_asks_for_the_lookback_window_and_reports_refusals():
         raise TimeoutError("timed out")
 
     insights = insights_transport("https://ads.example/{account}/insights", "made-up")
+    pull = Pull("act_1", RUN_AT, day("2026-03-04"), day("2026-03-11"))
     settings = (insights.url, insights.parameters, insights.headers)
-    assert HttpTransport(*settings, open_url=refuse)("act_1", RUN_AT, "c") == (429, "slow down")
-    assert HttpTransport(*settings, open_url=time_out)("act_1", RUN_AT, None) == (503, "timed out")
+    assert HttpTransport(*settings, open_url=refuse)(pull, "c") == (429, "slow down")
+    assert HttpTransport(*settings, open_url=time_out)(pull, None) == (503, "timed out")
 
     url = urlsplit(requests[0].full_url)
     query = parse_qs(url.query)

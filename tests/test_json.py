@@ -34,9 +34,26 @@ def test_exactly_the_well_formed_objects_are_read(spark):
     assert 500 < sum(verdict for _, verdict in verdicts) < 5500
 
 
-def as_number(spelled: str) -> Decimal:
-    """A number with an exponent is a double, and any other is exact."""
-    return Decimal(repr(float(spelled)) if "e" in spelled.lower() else spelled)
+def test_text_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    tails = ['],"x":[1', '],"ended":true} junk', ",{}", ',{}],"x":[{}', ",{}]} junk", "]}"]
+    texts = ['{"a": 1}' + tail for tail in tails]
+    assert parsed(spark, texts).where("fields IS NOT NULL").isEmpty()
+
+
+def test_numbers_are_rounded_as_written_and_not_as_doubles(spark):
+    cases = {
+        "1.00004999999999999999e0": (1, Decimal("1.0000")),
+        "1.0000" + "4" + "9" * 40: (1, Decimal("1.0000")),
+        "100005e-5": (1, Decimal("1.0001")),
+        "0.99999999999999999999E0": (0, Decimal("1.0000")),
+        "-1e-400": (0, None),
+        "1e-400": (0, Decimal("0.0000")),
+        "-0e5": (0, Decimal("0.0000")),
+        "1e400": (None, None),
+    }
+    objects = parsed(spark, [f'{{"b": "\\": 1e5", "a": {number}}}' for number in cases])
+    readers = (json_values.integer("fields.a"), json_values.amount("fields.a"))
+    assert [row[1:] for row in tuples(objects, "n", *readers)] == list(cases.values())
 
 
 def as_integer(value: Decimal | str) -> int | None:
@@ -70,7 +87,7 @@ def test_numbers_and_numeric_text_are_read_as_python_reads_them(spark):
     readers = (json_values.integer("fields.a"), json_values.amount("fields.a"))
     wrong = []
     for n, *results in tuples(objects, "n", *readers):
-        value = json.loads(values[n], parse_float=as_number, parse_int=Decimal)
+        value = json.loads(values[n], parse_float=Decimal, parse_int=Decimal)
         if results != [as_integer(value), as_amount(value)]:
             wrong.append((values[n], *results))
     assert wrong == []

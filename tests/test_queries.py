@@ -3,11 +3,14 @@
 import json
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Lock
 
 import pytest
 
+from adledger.plans.build import PUBLISHED
 from adledger.queries.catalog import all_queries
 from adledger.queries.definitions import FILES, definition, standalone
 from tests import awkward
@@ -41,8 +44,12 @@ def results(request, spark, data_root, tmp_path_factory):
         for table, rows in awkward.tables().items():
             land(folder, table, rows if request.param == "awkward" else [])
 
+    # The builds publish the same catalog names, so they take turns.
+    catalog = Lock()
+
     def run(name: str):
-        return QUERIES[name](spark, str(folder)).toArrow()
+        with catalog if name.startswith("warehouse_") else nullcontext():
+            return QUERIES[name](spark, str(folder)).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         yield Results(folder, {name: pool.submit(run, name) for name in sorted(QUERIES)})
@@ -93,34 +100,70 @@ def test_ignoring_placeholders_equals_grouping_leads_that_never_had_them(results
     for kind in ("phone", "email"):
         holders = Counter(lead[kind] for lead in leads)
         for lead in leads:
-            if 200 * holders[lead[kind]] >= len(leads):
+            if holders[lead[kind]] > 25:
                 lead[kind] = None
     blanked = with_table_replaced(results.folder, tmp_path, "crm_leads", leads)
     expected = run_sql(definition("lead_dedup"), blanked)
     assert_same(results.of["lead_dedup_without_placeholders"].result(), expected)
+    assert (False in expected["is_survivor"].to_pylist()) == bool(leads)
 
 
-def test_extraction_reports_what_validating_each_pull_finds(results, tmp_path):
+def with_pulls_archived(source: Path, target: Path, left_out=()) -> Path:
     records = []
-    for page in rows_of("FROM pull_pages JOIN api_replies USING (response_id)", results.folder):
-        elements = json.loads(page["body"]).get("data")
-        batch = ("facebook", page["account_id"], page["run_at"])
-        for element in elements if isinstance(elements, list) else []:
-            records.append((len(records), *batch, json.dumps(element)))
-    archived = with_table_replaced(results.folder, tmp_path, "archive_records", records)
+    for page in rows_of("FROM pull_pages JOIN api_replies USING (response_id)", source):
+        elements, pull = json.loads(page["body"]).get("data"), (page["account_id"], page["run_at"])
+        for element in elements if isinstance(elements, list) and pull not in left_out else []:
+            records.append((len(records), "facebook", *pull, json.dumps(element)))
+    return with_table_replaced(source, target, "archive_records", records)
+
+
+def test_extraction_reports_what_validating_each_pull_finds(results, tmp_path):
     sql = """
         SELECT account_id, run_at,
-               CASE WHEN failed THEN 'extract_failed' WHEN rows_invalid > 0 THEN 'invalid'
+               CASE WHEN failed THEN 'extract_failed' WHEN valid < found THEN 'invalid'
                     ELSE 'success' END AS status,
-               coalesce(rows_extracted, 0) AS rows_extracted,
-               coalesce(rows_extracted - rows_invalid, 0) AS rows_validated
-        FROM (SELECT DISTINCT account_id, run_at, run_at AS extracted_at FROM api_replies)
+               coalesce(found, 0) AS rows_extracted,
+               coalesce(valid, 0) AS rows_validated
+        FROM (SELECT DISTINCT account_id, run_at FROM api_replies)
         LEFT JOIN (SELECT *, true AS failed FROM incomplete_pulls) USING (account_id, run_at)
-        LEFT JOIN validation_gate USING (account_id, extracted_at)"""
-    expected = run_sql(standalone(sql), archived)
+        LEFT JOIN (
+            SELECT account_id, extracted_at AS run_at, count(*) AS found, count(*) FILTER (
+                errors IN ('', 'actions') AND extraction_leads BETWEEN 0 AND 2147483647) AS valid
+            FROM archive_records
+            JOIN insight_validate USING (record_id)
+            LEFT JOIN leads_resolve USING (record_id)
+            GROUP BY ALL
+        ) USING (account_id, run_at)"""
+    expected = run_sql(standalone(sql), with_pulls_archived(results.folder, tmp_path))
     assert_same(results.of["extract_and_archive"].result().select(expected.column_names), expected)
 
 
+def test_jobs_from_the_source_load_what_the_successful_pulls_state(results, tmp_path):
+    pulls = results.of["extract_and_archive"].result().to_pylist()
+    invalid = {(one["account_id"], one["run_at"]) for one in pulls if one["status"] != "success"}
+    archived = with_pulls_archived(results.folder, tmp_path, invalid)
+    refreshed = run_sql(definition("daily_refresh"), archived)
+    assert_same(results.of["end_to_end_refresh"].result(), refreshed)
+    backfilled = """
+        WITH fetched AS (FROM raw_replay WHERE date BETWEEN '2026-01-01' AND '2026-03-23')
+        FROM fetched UNION ALL
+        FROM fct_ad_spend ANTI JOIN fetched USING (date, platform, campaign_id, ad_set_id)"""
+    assert_same(results.of["spend_backfill"].result(), run_sql(standalone(backfilled), archived))
+
+
+def test_the_dictionary_describes_each_models_own_statement(results):
+    expected = sorted(
+        (model.published_name, name, rows.num_rows, rows[name].null_count)
+        for model in PUBLISHED
+        for rows in [run_sql(definition(model.name), results.folder)]
+        for name in rows.column_names
+    )
+    dictionary = results.of["warehouse_catalog"].result()
+    assert sorted(zip(*dictionary.drop_columns("data_type").to_pydict().values())) == expected
+    types = {tuple(row.values())[:3] for row in dictionary.to_pylist()}
+    assert {("raw.stg_ads", "leads", "int"), ("dw.fct_ad_spend", "cpl", "decimal(22,2)")} <= types
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - FILES.keys() - FIXED_PART.keys()))
 def test_query_without_a_statement_has_rows_exactly_if_its_input_has(results, name):
     has_input = run_sql("FROM raw_ads LIMIT 1", results.folder).num_rows > 0

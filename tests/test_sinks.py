@@ -10,7 +10,7 @@ from adledger.operators.spend import spend_fact, stage_ads
 from adledger.sources.database import URL_SETTING, Database
 from adledger.sources.exports import export_months, list_months, read_month
 from tests import awkward
-from tests.support import at, data_files, day, frame, tuples
+from tests.support import at, data_files, day, frame, tuples, values
 
 
 def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
@@ -29,6 +29,15 @@ def test_exporting_a_month_again_replaces_only_its_folder(spark, tmp_path):
     assert tuples(read_month(spark, root, "zalo", march)) == tuples(restated)
 
 
+def test_the_listed_folder_has_the_platform_as_it_is_and_exists(spark, tmp_path):
+    names = ["_x", "google_ads", "x.y é+50%z"]
+    loaded = frame(spark, "raw_ads", [{"platform": n, "date": day("2026-03-09")} for n in names])
+    export_months(spend_fact(stage_ads(loaded), at("2026-04-01")), str(tmp_path))
+    folders = values(list_months(spark, str(tmp_path)), "folder")
+    assert folders == [f"processed/{name}/ads/year=2026/month=03/" for name in names]
+    assert all(data_files(tmp_path / folder) for folder in folders)
+
+
 def test_a_database_table_reads_back_exactly_and_an_empty_load_empties_it(spark):
     database = replace(Database.of_session(spark), connections=3)
     rows = frame(spark, "raw_ads", awkward.tables()["raw_ads"])

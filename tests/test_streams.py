@@ -33,7 +33,7 @@ STREAMS = {
     "stream_crm_leads": (
         ["crm_leads"],
         leads.track_leads,
-        lambda warehouse: warehouse.table("crm_current_leads").read(),
+        lambda warehouse: leads.tracked_leads(warehouse).read(),
     ),
     "stream_lead_reconcile": (
         ["platform_leads", "crm_leads"],

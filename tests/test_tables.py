@@ -1,9 +1,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from adledger.sources.files import Folder
+from adledger.sources.latest import LatestRows
 from adledger.sources.tables import SchemaChanged, Table, by_month
+from adledger.sources.warehouse import Warehouse
 from tests.support import Stop, data_files, day, frame, in_order, stop, tuples
 
 JAN, FEB, MAR = day("2026-01-05"), day("2026-02-05"), day("2026-03-05")
@@ -94,14 +97,15 @@ def test_a_stop_before_the_journal_is_complete_changes_nothing(table, rows, monk
     assert tuples(table.read()) == in_order(STORED)
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_no_row(spark, table, rows, monkeypatch):
-    def lose_february(*_):
-        for file in data_files(Path(table.path, "year_month=2026-02")):
-            file.unlink()
-        raise Stop
+def stop_after_moves(patch, count):
+    moves = iter([*[Folder.move] * count, stop])
+    patch.setattr(Folder, "move", lambda *arguments: next(moves)(*arguments))
 
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_stop_in_the_middle_of_the_swap_loses_no_row(spark, table, rows, monkeypatch, moves):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(table, "_swap_in", lose_february)
+        stop_after_moves(patch, moves)
         table.upsert(rows([(FEB, "a", 2)]), KEY)
     expected = [(FEB, "a", 2) if row == (FEB, "a", 1) else row for row in STORED]
     assert tuples(table.read()) == in_order(expected)
@@ -112,6 +116,7 @@ def test_a_stop_in_the_middle_of_the_swap_loses_no_row(spark, table, rows, monke
 
 
 def test_a_stopped_creation_leaves_no_table_and_a_rerun_starts_afresh(table, rows, monkeypatch):
+    table = Table(table.spark, f"{table.path}_new", table.partition_by)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(table, "_define", stop)
         table.overwrite(rows([(MAR, "a", 1)]))
@@ -120,6 +125,62 @@ def test_a_stopped_creation_leaves_no_table_and_a_rerun_starts_afresh(table, row
     assert tuples(table.read()) == in_order(STORED)
 
 
+def test_a_failed_rebuild_leaves_the_previous_table(table, rows):
+    with pytest.raises(PySparkException, match="broken"):
+        table.overwrite(rows(STORED).selectExpr("date", "string(raise_error('broken')) AS other"))
+    assert tuples(table.read()) == in_order(STORED)
+
+
+@pytest.mark.parametrize("moves", [2, 4, 5])
+def test_a_rebuild_that_stops_while_swapping_is_read_whole(table, rows, monkeypatch, moves):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after_moves(patch, moves)
+        table.overwrite(rows([(MAR, "a", 1)]).drop("n"))
+    assert tuples(table.read()) == [(MAR, "a")]
+    table.append(rows([(JAN, "b", 1)]).drop("n"))
+    assert tuples(table.read()) == [(JAN, "b"), (MAR, "a")]
+
+
+def test_a_touched_month_is_written_once(table, rows, rows_written):
+    table.upsert(rows([(FEB, "a", 2)]), KEY)
+    assert rows_written == {"table": 3}
+
+
+def test_sync_of_some_keys_and_update_leave_other_rows_alone(table, rows):
+    keys = rows([(FEB, "a", 0), (FEB, "b", 0), (JAN, "a", 0)]).select(KEY)
+    assert table.sync(rows([(JAN, "a", 1), (FEB, "b", 7)]), keys) == {"year_month=2026-02"}
+    assert table.update(n="IF(id = 'c', 9, n)") == {"year_month=undated"}
+    assert tuples(table.read()) == [(None, "c", 9), (JAN, "a", 1), (FEB, None, 1), (FEB, "b", 7)]
+
+
+def test_few_changes_are_only_appended_until_they_are_worth_folding(table, rows, rows_written):
+    latest = LatestRows(table, Table(table.spark, f"{table.path}_changes"), ["id"], ["n"])
+    table.overwrite(rows([(JAN, str(n), 1) for n in range(100)]))
+    rows_written.clear()
+    for _ in range(2):
+        latest.add(rows([(FEB, "0", 2), (FEB, "1", 0)]))
+    assert rows_written == {"table_changes": 4}
+    assert tuples(latest.read().where("id < '10'")) == [(JAN, "1", 1), (FEB, "0", 2)]
+
+    latest.add(rows([(MAR, str(n), 3) for n in range(70, 100)]))
+    assert latest.changes.read().isEmpty()
+    assert tuples(table.read().groupBy("date").count()) == [(JAN, 69), (FEB, 1), (MAR, 30)]
+
+
+def test_registered_names_follow_a_new_root_but_spare_a_managed_table(spark, tmp_path):
+    for root, columns in (("old", ["1 AS n"]), ("it's new", ["2 AS n", "3 AS m"])):
+        warehouse = Warehouse(spark, str(tmp_path / root))
+        warehouse.table("dim_office").overwrite(spark.range(1).selectExpr(*columns))
+        assert warehouse.register("moved_") == ["moved_dw.dim_office"]
+    assert tuples(spark.table("moved_dw.dim_office")) == [(2, 3)]
+
+    spark.range(1).write.saveAsTable("moved_dw.dim_campaign")
+    warehouse.table("dim_campaign").overwrite(spark.range(5))
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.register("moved_")
+    assert spark.table("moved_dw.dim_campaign").count() == 1
+
+
 def test_files_of_another_origin_are_never_overwritten(spark, tmp_path, rows):
     notes = tmp_path / "taken" / "notes.txt"
     notes.parent.mkdir()
