@@ -21,8 +21,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         (3, prose(3, 50) + footer),
         (4, prose(4, 200)),
         (5, edited(prose(4, 200), 2, 0)),
-        (6, f"first-{passage}!"),
-        (7, f"second+{passage}?"),
+        (6, f"{prose(7, 40)}-{passage}!"),
+        (7, f"{prose(8, 40)}+{passage}?"),
         (8, prose(1, 50) + footer),
         *odd_documents(),
     ]
@@ -43,8 +43,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         1: prose(1, 50) + footer,
         3: prose(3, 50),
         4: prose(4, 200),
-        6: "first-!",
-        7: "second+?",
+        6: f"{prose(7, 40)}-!",
+        7: f"{prose(8, 40)}+?",
     }
     odd = tuples(docs.where("(doc_id < 100) IS NOT TRUE"), "doc_id", "text")
     assert len(odd) == len(set(odd)) and set(odd) == set(odd_documents())
