@@ -2,18 +2,19 @@
 
 Looking up every word of a corpus in a corpus-sized table would shuffle a row per word, most of
 them to the few tasks that hold the commonest words. Instead each block sends out its distinct
-words once, and the answers return to the block. Blocks lie in a bucketed table, so grouping and
-cogrouping them needs no shuffle.
+words once, in a parcel for each shard of that table, and the answers return to the block. Blocks
+lie in a bucketed table, so grouping and cogrouping them needs no shuffle.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from adledger.llm.arrays import regroup
+from adledger.llm.arrays import bytes_of, hashes_of, mix, regroup
 from adledger.session import new_folder
 
 BLOCK_BYTES = 32 * 1024 * 1024
@@ -27,6 +28,21 @@ def numbered_blocks(
     return enumerate(regroup(batches, limit=block_bytes), first)
 
 
+def shard_count(docs: DataFrame, block_bytes: int) -> int:
+    """So many shards that each receives about half of what one block sends out."""
+    return 2 * (docs.selectExpr("sum(octet_length(text))").first()[0] or 0) // block_bytes + 1
+
+
+def shards_of(items: pa.Array, shards: int) -> np.ndarray:
+    """The shard that owns each word or number."""
+    if pa.types.is_integer(items.type):
+        hashes = mix(items.to_numpy().astype(np.uint64))
+    else:
+        data, offsets = bytes_of(items)
+        hashes = hashes_of(data, offsets[:-1], np.diff(offsets))
+    return (hashes % shards).view(np.int64)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute many narrow rows once into the shared folder, far smaller than a checkpoint."""
     folder = new_folder(rows.sparkSession, "rows")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from adledger.llm.arrays import (
     binaries,
     bytes_of,
-    hashes_of,
     items_of,
     lists,
     offsets_of,
@@ -31,7 +30,13 @@ from adledger.llm.arrays import (
     substituted,
     whole,
 )
-from adledger.llm.blocks import BLOCK_BYTES, numbered_blocks, stored_by_block
+from adledger.llm.blocks import (
+    BLOCK_BYTES,
+    numbered_blocks,
+    shard_count,
+    shards_of,
+    stored_by_block,
+)
 from adledger.llm.corpus import texts
 from adledger.llm.words import in_portions, split_words
 
@@ -58,11 +63,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], block_bytes: int = BLOCK_BY
         raise ValueError("A byte-level vocabulary needs a token for every byte")
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     id_type = np.min_scalar_type(max(ranks.values()))
-    # With as many shards as this, no shard receives more words than half a block holds.
-    shards = 2 * (docs.selectExpr("sum(octet_length(text))").first()[0] or 0) // block_bytes + 1
     exploded = stored_by_block(
         texts(docs).mapInArrow(
-            partial(_explode, block_bytes, shards),
+            partial(_explode, block_bytes, shard_count(docs, block_bytes)),
             "block long, doc_id long, slots array<int>, shard long, words binary",
         )
     )
@@ -147,8 +150,7 @@ def _explode(
     split = regex.compile(SPLIT_PATTERN).findall
     for block, rows in numbered_blocks(batches, block_bytes):
         words = split_words(rows["text"], split)
-        data, bounds = bytes_of(words.vocabulary)
-        shard = (hashes_of(data, bounds[:-1], np.diff(bounds)) % shards).view(np.int64)
+        shard = shards_of(words.vocabulary, shards)
         order = np.argsort(shard)
         renumbered = np.argsort(order).astype(np.int32)
         coded = pa.record_batch({"doc_id": rows["doc_id"], "slots": words.slots})

@@ -36,7 +36,7 @@ def grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
-    """The ``bits`` that each distinct gram ``item`` costs, given its training count ``n``.
+    """Add the ``bits`` that each distinct gram ``item`` costs, given its training count ``n``.
 
     A gram that is only to be scored has a count of 0. ``counts`` is read twice.
     """
@@ -60,9 +60,9 @@ def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
         chance = 0.0
         for level in _subtrees(shard, depth) + crown:
             chance, nodes = level.mixed(nodes, bits, chance), nodes >> 8
-        return pa.table({"item": shard["item"], "bits": -np.log2(chance).sum(axis=0)})
+        return shard.drop_columns("recent").append_column("bits", [-np.log2(chance).sum(axis=0)])
 
-    return shards.applyInArrow(costs, "item long, bits double")
+    return shards.applyInArrow(costs, f"{counts.schema.toDDL()}, bits double")
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Scoring texts by a byte-level context tree, beside a word-frequency baseline.
 
 Both models are tables that grow with the corpus, and neither is ever broadcast. Each block of
-texts reports how often it holds each of its distinct items, which are grams or words. The totals
-give every item a value. The values return to the blocks, which add them up per text.
+texts counts its distinct items, which are grams or words, and sends them in parcels to the shards
+that own them. The totals give every item a value. Each parcel is answered with its items' values,
+and the block adds them up per text.
 """
 
 import math
@@ -16,10 +17,15 @@ from pyspark.sql import DataFrame
 
 from adledger.llm import context_tree
 from adledger.llm.arrays import items_of, lists, offsets_of, regroup, row_sums, whole
-from adledger.llm.blocks import BLOCK_BYTES, numbered_blocks, stored, stored_by_block
+from adledger.llm.blocks import (
+    BLOCK_BYTES,
+    numbered_blocks,
+    shard_count,
+    shards_of,
+    stored,
+    stored_by_block,
+)
 from adledger.llm.corpus import texts
-from adledger.operators.relational import lookup, summarize
-from adledger.session import side_by_side
 
 # Gives the items of some texts, and where each text's items begin.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -28,7 +34,7 @@ _SLICE_BYTES = 4 * 1024 * 1024
 
 
 def score_texts(
-    docs: DataFrame, held_out: str = "false", depth: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, held_out: str = "false", depth: int = 5, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Score every row of ``docs``, learning from those for which ``held_out`` (SQL) is not true.
 
@@ -39,63 +45,83 @@ def score_texts(
     ``train_tokens``, ``base_score`` (log10 probability by add-one word frequencies), ``score``
     (log10 probability by the context tree) and ``bits_per_byte``. A null or empty text is only an
     end. Null and repeated ids pass through, and a repeated row is learned from again. Without any
-    training text, a byte costs 8 bits.
+    training text, a byte costs 8 bits. No rows give no rows.
     """
     if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
         raise ValueError(f"The depth must be {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
+    shards, grams = shard_count(docs, block_bytes), partial(context_tree.grams, depth=depth)
     blocks = stored_by_block(
         texts(docs, f"({held_out}) IS TRUE AS held_out").mapInArrow(
             partial(_normalized, block_bytes),
-            "doc_id long, held_out boolean, text string, block long, row long",
+            "doc_id long, held_out boolean, text string, block long",
         )
     )
 
-    def by_words() -> DataFrame:
-        in_blocks, counts = _count(blocks, _tokens, "string")
-        total, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()
-        values = lookup(in_blocks, counts, ["item"]).selectExpr(
-            "block",
-            "item",
-            "bigint(n > 0) AS n_known",
-            f"log10((n + 1) / {total + distinct + 1}D) AS base_score",
+    def parcels(split: Splitter, item_type: str) -> DataFrame:
+        return blocks.groupBy("block").applyInArrow(
+            lambda block: _parcels(block, split, shards),
+            f"block long, shard long, items array<{item_type}>, counts array<int>",
         )
-        sums = _add_up(blocks, _tokens, values)
-        return sums.selectExpr("*", "items AS n_tokens", f"{total}L AS train_tokens").drop("items")
-
-    def by_bytes() -> DataFrame:
-        split = partial(context_tree.grams, depth=depth)
-        in_blocks, counts = _count(blocks, split, "long")
-        values = lookup(in_blocks, context_tree.code_lengths(counts, depth), ["item"])
-        return _add_up(blocks, split, values).select("block", "row", "items", "bits")
-
-    words, coded = side_by_side(docs.sparkSession, by_words, by_bytes)
-    return words.join(coded, ["block", "row"]).selectExpr(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        "train_tokens",
-        "base_score",
-        f"-bits * {math.log10(2)}D AS score",
-        "bits / items AS bits_per_byte",
+
+    word_answers = stored(
+        parcels(_tokens, "string")
+        .groupBy("shard")
+        .applyInArrow(
+            _answer_counts, "block long, shard long, counts array<long>, tokens long, words long"
+        )
+    )
+    tokens, words = (total or 0 for total in word_answers.groupBy().sum("tokens", "words").first())
+
+    gram_parcels = stored(parcels(grams, "long"))
+    totals = gram_parcels.groupBy("shard").applyInArrow(_totals, "shard long, item long, n long")
+    costs = context_tree.code_lengths(stored(totals), depth).select("shard", "item", "bits")
+    gram_answers = (
+        gram_parcels.drop("counts")
+        .groupBy("shard")
+        .cogroup(costs.groupBy("shard"))
+        .applyInArrow(_answer_costs, "block long, shard long, bits array<double>")
+    )
+
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        counts, bits = (items_of(answers[name])[0].to_numpy() for name in ("counts", "bits"))
+        known, chance = np.minimum(counts, 1), (counts + 1) / (tokens + words + 1)
+        n_tokens, n_known, base_score = _add_up(block, _tokens, shards, known, np.log10(chance))
+        n_bytes, bits = _add_up(block, grams, shards, bits)
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "held_out": block["held_out"],
+                "n_tokens": n_tokens,
+                "n_known": n_known,
+                "train_tokens": np.full(len(block), tokens),
+                "base_score": base_score,
+                "score": -bits * math.log10(2),
+                "bits_per_byte": bits / n_bytes,
+            }
+        )
+
+    both = word_answers.drop("tokens", "words").unionByName(gram_answers, allowMissingColumns=True)
+    together = blocks.groupBy("block").cogroup(both.groupBy("block"))
+    return together.applyInArrow(
+        score_block,
+        """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
+        base_score double, score double, bits_per_byte double""",
     )
 
 
 def _normalized(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, block_rows in numbered_blocks(batches, block_bytes):
-        done = 0
         for rows in regroup([block_rows]):
             words, offsets = items_of(pc.ascii_split_whitespace(pc.ascii_lower(rows["text"])))
             filled = pc.binary_length(words).to_numpy() > 0
             joined = pc.binary_join(lists(words.filter(filled), offsets_of(filled)[offsets]), " ")
-            ended = pc.ascii_ltrim(pc.binary_join_element_wise(joined, "\n", " "), " ")
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "held_out": rows["held_out"],
-                    "text": ended,
+                    "text": pc.ascii_ltrim(pc.binary_join_element_wise(joined, "\n", " "), " "),
                     "block": np.full(len(rows), block),
-                    "row": np.arange(done, done := done + len(rows)),
                 }
             )
 
@@ -104,43 +130,76 @@ def _tokens(normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return items_of(pc.split_pattern(normalized, " "))
 
 
-def _count(blocks: DataFrame, split: Splitter, item_type: str) -> tuple[DataFrame, DataFrame]:
-    # Which block holds which item, and each item's count ``n`` in all training texts.
-    def count_block(block: pa.Table) -> pa.Table:
-        parts = []
-        for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
-            items, offsets = split(rows["text"])
-            items = items.dictionary_encode()
-            learned = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            counts = np.zeros(len(items.dictionary), np.int64)
-            np.add.at(counts, items.indices.to_numpy()[learned], 1)
-            parts.append(pa.table({"item": items.dictionary, "n": counts}))
-        sums = pa.concat_tables(parts).group_by("item", use_threads=False).aggregate([("n", "sum")])
-        numbers = pa.repeat(block["block"][0], len(sums))
-        return pa.table({"block": numbers, "item": sums["item"], "n": sums["n_sum"]})
-
-    counted = stored(
-        blocks.groupBy("block").applyInArrow(count_block, f"block long, item {item_type}, n long")
+def _inventory(block: pa.Table, split: Splitter, shards: int) -> pa.Table:
+    # Each distinct ``item`` with its ``shard`` and training count ``n``. The order depends only on
+    # the block's content, so answers need not name their items.
+    seen, counts = [], []
+    for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
+        items, offsets = split(rows["text"])
+        items = items.dictionary_encode()
+        learned = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
+        seen.append(items.dictionary)
+        counts.append(np.bincount(items.indices.to_numpy()[learned], minlength=len(seen[-1])))
+    items, totals = _summed(pa.concat_arrays(seen), np.concatenate(counts))
+    pa.default_memory_pool().release_unused()
+    found = {"shard": shards_of(items.dictionary, shards), "item": items.dictionary, "n": totals}
+    return pa.table(found).sort_by([("shard", "ascending"), ("item", "ascending")])
+
+
+def _summed(items: pa.Array, counts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    items = items.dictionary_encode()
+    totals = np.zeros(len(items.dictionary), np.int64)
+    np.add.at(totals, items.indices.to_numpy(), counts.astype(np.int64, copy=False))
+    return items, totals
+
+
+def _parcels(block: pa.Table, split: Splitter, shards: int) -> pa.Table:
+    own = _inventory(block, split, shards)
+    used, sizes = np.unique(own["shard"].to_numpy(), return_counts=True)
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(used)),
+            "shard": used,
+            "items": lists(whole(own["item"]), offsets_of(sizes)),
+            "counts": lists(whole(own["n"]).cast(pa.int32()), offsets_of(sizes)),
+        }
     )
-    return counted.drop("n"), stored(summarize(counted, ["item"], n="sum(n)"))
-
-
-def _add_up(blocks: DataFrame, split: Splitter, values: DataFrame) -> DataFrame:
-    # For each text, its number of ``items`` and the sum over them of each column of ``values``.
-    measures = values.drop("block", "item").schema
-    names = measures.names
-
-    def add_block(block: pa.Table, table: pa.Table) -> pa.Table:
-        known, columns = whole(table["item"]), {name: table[name].to_numpy() for name in names}
-        parts = []
-        for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
-            items, offsets = split(rows["text"])
-            index = pc.index_in(items, known).to_numpy()
-            sums = rows.drop_columns("text").append_column("items", pa.array(np.diff(offsets)))
-            for name, column in columns.items():
-                sums = sums.append_column(name, pa.array(row_sums(column[index], offsets)))
-            parts.append(sums)
-        return pa.Table.from_batches(parts)
-
-    schema = f"{blocks.drop('text').schema.toDDL()}, items long, {measures.toDDL()}"
-    return blocks.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(add_block, schema)
+
+
+def _totals(parcels: pa.Table) -> pa.Table:
+    counts, _ = items_of(parcels["counts"])
+    items, totals = _summed(items_of(parcels["items"])[0], counts.to_numpy())
+    shard = pa.repeat(parcels["shard"][0], len(totals))
+    return pa.table({"shard": shard, "item": items.dictionary, "n": totals})
+
+
+def _answer_counts(parcels: pa.Table) -> pa.Table:
+    # The shard's numbers of training tokens and of distinct ones go with its first answer.
+    counts, offsets = items_of(parcels["counts"])
+    items, totals = _summed(items_of(parcels["items"])[0], counts.to_numpy())
+    first = np.arange(len(parcels)) == 0
+    return pa.table(
+        {
+            "block": parcels["block"],
+            "shard": parcels["shard"],
+            "counts": lists(totals[items.indices.to_numpy()], offsets),
+            "tokens": first * totals.sum(),
+            "words": first * np.count_nonzero(totals),
+        }
+    )
+
+
+def _answer_costs(parcels: pa.Table, costs: pa.Table) -> pa.Table:
+    items, offsets = items_of(parcels["items"])
+    bits = whole(costs["bits"]).take(pc.index_in(items, costs["item"]))
+    return parcels.select(["block", "shard"]).append_column("bits", lists(bits, offsets))
+
+
+def _add_up(block: pa.Table, split: Splitter, shards: int, *values: np.ndarray) -> list[np.ndarray]:
+    # For each text, its number of items and their sum of each kind of value.
+    known, parts = whole(_inventory(block, split, shards)["item"]), []
+    for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
+        items, offsets = split(rows["text"])
+        index = pc.index_in(items, known).to_numpy()
+        parts.append([np.diff(offsets), *(row_sums(column[index], offsets) for column in values)])
+    return [np.concatenate(column) for column in zip(*parts)]
