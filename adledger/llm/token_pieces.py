@@ -17,8 +17,11 @@ from adledger.llm.words import in_portions, split_words
 
 BLOCK_BYTES = 32 * 1024 * 1024
 
-# Words end at a space or a line break, and plain letters also before closing punctuation.
-_WORD = r"[A-Za-z]+(?=[.,!?])|[^ \n]+"
+# Latin letters that normalise one by one, whatever letter follows.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſ]"
+
+# Words end at a space or a line break, and those letters also before closing punctuation.
+_WORD = rf"{_LETTER}++(?=[.,!?]|\Z)|[^ \n]+"
 
 # Shows whether a tokenizer treats each word by itself, whatever its case and the spaces around it.
 _PROBE = "It's  THE Unheardof word,\nthe\n\nword. Naïve? No!! 3.14 x-ray\tend "
@@ -62,6 +65,8 @@ def _whole_text_tokenizer(definition: str) -> Tokenizer:
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
     probe = pa.record_batch({"doc_id": [0], "text": [_PROBE]})
     return list(_by_word(tokenizer, probe)) == list(_by_text(tokenizer, probe))
 
@@ -73,11 +78,17 @@ def _by_text(tokenizer: Tokenizer, block: pa.RecordBatch) -> Iterator[tuple[pa.A
 
 
 def _by_word(tokenizer: Tokenizer, block: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
-    merge = tokenizer.model.tokenize
+    merge, is_plain = tokenizer.model.tokenize, re.compile(f"{_LETTER}+").fullmatch
+    # A word of plain letters is respelt letter by letter and goes straight to the model.
+    spelling = {
+        code: tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
+        for code in range(0x180)
+        if is_plain(chr(code)) and (normalized := tokenizer.normalizer.normalize_str(chr(code)))
+    }
 
     def word_ids(word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return [token.id for token in merge(word.lower())]
+        if is_plain(word):
+            return [token.id for token in merge(word.translate(spelling))]
         return _ids(tokenizer, word)
 
     words = split_words(block["text"], re.compile(_WORD).findall)

@@ -22,14 +22,14 @@ class Words:
 def in_portions(words: pa.Array) -> Iterator[list[str]]:
     """The words as Python strings, a few thousand at a time and in at least one portion."""
     for start in range(0, max(len(words), 1), _WORDS_AT_A_TIME):
-        yield words.slice(start, _WORDS_AT_A_TIME).to_pylist()
+        yield words.slice(start, _WORDS_AT_A_TIME).to_numpy(zero_copy_only=False).tolist()
 
 
 def split_words(texts: pa.Array, split: Callable[[str], list[str]]) -> Words:
     """Apply ``split`` to texts without nulls.
 
-    No word may continue from a printable ASCII character into a space. Texts are cut at those
-    places first, so that ``split`` sees each distinct stretch only once.
+    No word may continue from a printable ASCII character into a space or a line break. Texts are
+    cut at those places first, so that ``split`` sees each distinct stretch only once.
     """
     words = _split_stretches(texts, split)
     # A worker outlives its task, and would otherwise sit on the freed hash tables.
@@ -55,7 +55,8 @@ def _split_stretches(texts: pa.Array, split: Callable[[str], list[str]]) -> Word
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = bytes_of(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    cut[:-1] = (data == ord(" ")) | (data == ord("\n"))
+    cut[1:] &= (data > ord(" ")) & (data <= ord("~"))
     cut[offsets] = True
     # One more, empty stretch at the end keeps a slice of empty texts from vanishing.
     bounds = np.append(np.flatnonzero(cut), len(data))

@@ -15,7 +15,7 @@ from tests.support import frame, in_order, tuples
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_are_the_tokenizers_ids(spark, name):
     chance = random.Random(0)
-    parts = [*"   \n\t\xa0'.,!1ΣİJ̌世", "'s", "It", "the", "WORD", "<|endoftext|>"]
+    parts = [*"   \n\t\xa0'.,!1ΣİJ̌世ÉßŸſ×", "'s", "It", "the", "WORD", "<|endoftext|>"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randrange(50)))) for n in range(300)]
     rows += [*odd_documents(), (400, "a " * 15), (401, "a " * 16)]
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file(name))), []
