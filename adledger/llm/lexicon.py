@@ -39,21 +39,20 @@ class Trie:
         self._first_child = offsets_of(self._children) + 1
         self._term = np.full(len(nodes), -1)
         self._allowed = np.array(list(terms.values()), np.int64)
-        # For each node: the most edits, and as bits the word lengths, that a term below accepts.
-        self._reach = np.zeros(len(nodes), np.int64)
-        self._lengths = np.zeros(len(nodes), np.uint32)
+        # For each number of edits and node, as bits: the word lengths that a term below accepts.
+        self._lengths = np.zeros((MAX_EDITS + 1, len(nodes)), np.uint32)
         for number, (term, edits) in enumerate(terms.items()):
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
             self._term[path[-1]] = number
-            self._reach[path] = np.maximum(self._reach[path], edits)
-            self._lengths[path] |= (2 << len(term) + edits) - (1 << max(len(term) - edits, 0))
+            shortest, longest = max(len(term) - edits, 0), len(term) + edits
+            self._lengths[edits, path] |= (2 << longest) - (1 << shortest)
 
     def nearest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its closest term or -1, and their distance. Ties go to the first term."""
         terms, distances = np.full(len(words), -1), np.full(len(words), MAX_EDITS + 1)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.where(lengths < 32, 1 << lengths % 32, 0).astype(np.uint32)
-        word = np.flatnonzero(ends & self._lengths[0])
+        word = np.flatnonzero(ends & np.bitwise_or.reduce(self._lengths[:, 0]))
         places = self._places_of_letters(words)
         node = np.zeros(len(word), np.int64)
         # Bit i of row e: the word's first i letters are within e edits of the node's prefix.
@@ -62,12 +61,12 @@ class Trie:
             fan = self._children[node]
             word, before = np.repeat(word, fan), np.repeat(rows, fan, axis=1)
             node = ranges(self._first_child[node], fan)
-            rows = before << 1 & places[word, self._letter[node]]
+            rows = before << 1 & places.take(word * len(self._letters) + self._letter[node])
             for edits in range(MAX_EDITS):
                 rows[edits + 1] |= before[edits] | (before[edits] | rows[edits]) << 1
             end = ends[word]
-            alive = np.take_along_axis(rows, self._reach[node][None], 0)[0] & (end - 1 | end) > 0
-            alive = np.flatnonzero(alive & (self._lengths[node] & end > 0))
+            hopeful = (rows & (end - 1 | end) > 0) & (self._lengths.take(node, axis=1) & end > 0)
+            alive = np.flatnonzero(hopeful.any(axis=0))
             word, node, rows = word[alive], node[alive], rows.take(alive, axis=1)
 
             at_term = np.flatnonzero(self._term[node] >= 0)

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from adledger.llm.arrays import binaries, items_of, ranges, regroup, row_numbers, substituted
+from adledger.llm.blocks import BLOCK_BYTES
 from adledger.llm.corpus import texts
 from adledger.llm.words import in_portions, split_words
 
-BLOCK_BYTES = 32 * 1024 * 1024
-
 # Latin letters that normalise one by one, whatever letter follows.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſ]"
 

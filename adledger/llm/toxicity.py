@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.arrays import items_of, regroup, row_numbers
+from adledger.llm.blocks import BLOCK_BYTES
 from adledger.llm.corpus import DOCUMENT, texts, unwrapped, with_findings
 from adledger.llm.lexicon import MAX_TERM_LENGTH, Trie, edits_allowed
 from adledger.llm.words import Words, in_portions, split_words
@@ -45,7 +46,6 @@ _ADDRESSED_FACTOR = 1.5
 
 # A word joins the lexicon with half its weight at this log likelihood ratio against chance.
 _CONVINCING_EVIDENCE = 8
-_BLOCK_BYTES = 16 * 1024 * 1024
 
 # The features in order, with the coefficients that hold until labels say otherwise.
 PRIOR = {"bias": -4.0, "abuse": 5.0, "densest": 4.0, "mentions": 0.5, "length": 0.0}
@@ -132,14 +132,17 @@ def _words(column: pa.Array) -> Words:
     find = regex.compile(_TOKEN).findall
 
     def split(text: str) -> list[str]:
-        found = find(text.casefold())
+        text = text.casefold()
+        if (bare := text.strip(" .,")).isalpha():
+            return [bare]
+        found = find(text)
         return [w if w.isalpha() or w.isdigit() else w.translate(_DISGUISES) for w in found]
 
     return split_words(column, split)
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in regroup(batches, limit=_BLOCK_BYTES):
+    for block in regroup(batches, limit=BLOCK_BYTES):
         words = _words(block["text"])
         size = len(words.vocabulary)
         clean = np.zeros(size, np.int64)
@@ -226,7 +229,7 @@ def _describe(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterat
     trie, innocent = model.trie(), pa.array(model.innocent, pa.string())
     # The last row is for words without a term.
     term_weights = np.array([*model.terms.values(), (0.0, 0.0)])
-    for block in regroup(batches, limit=_BLOCK_BYTES):
+    for block in regroup(batches, limit=BLOCK_BYTES):
         words = _words(block["text"])
         terms, edits = _nearest(trie, words.vocabulary)
         harmless, *kinds = (
