@@ -7,8 +7,10 @@ of all depths by how well each explained the training data.
 
 A *gram* is a number that holds a byte in its highest place and the context below it, most recent
 byte first. A node is the bits so far, led by a 1, above a context; its parent drops the last byte.
-The trees are sharded by the two most recent bytes. Only the nodes above those, at most
-255 x 257 whatever the corpus, are weighed in one place.
+
+The trees are cut into tiers of subtrees two bytes deep, so the alphabet bounds what must be held
+together, however common a context is. A tier sends its roots' weights up, and gets back how the
+tiers above will change any chance that it predicts.
 """
 
 import math
@@ -16,12 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+
+from adledger.llm.arrays import bytes_of, eight_bytes_from, lists, ranges
+from adledger.llm.blocks import stored
+from adledger.llm.vectors import matrix
+from adledger.operators.relational import derive
+
+MAX_DEPTH = 6
 
-from adledger.llm.arrays import bytes_of, eight_bytes_from, ranges
-from adledger.operators.relational import derive, summarize
+_TIER_BYTES = 2
+_SHARD_GRAMS = 20_000
 
-MIN_DEPTH, MAX_DEPTH = 2, 6
+# For each of a gram's decisions, what a deeper chance of 0 ends up as, and then one of 1.
+_MIXTURE = "item long, mixture array<double>"
 
 
 def grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
@@ -38,31 +49,50 @@ def grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
 def code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """Add the ``bits`` that each distinct gram ``item`` costs, given its training count ``n``.
 
-    A gram that is only to be scored has a count of 0. ``counts`` is read twice.
+    A gram that is only to be scored has a count of 0.
     """
-    shards = derive(counts, recent=f"shiftright(item, {8 * depth - 16}) & 65535").groupBy("recent")
-
-    def summary(shard: pa.Table) -> pa.Table:
-        roots = _subtrees(shard, depth)[-1]
-        columns = [roots.nodes >> 8, *roots.counts, roots.log_weighted]
-        return pa.table(columns, names=["node", "zeros", "ones", "below"])
-
-    summaries = shards.applyInArrow(summary, "node long, zeros double, ones double, below double")
-    totals = summarize(
-        summaries, ["node"], zeros="sum(zeros)", ones="sum(ones)", below="sum(below)"
-    )
-    nodes, zeros, ones, below = (column.to_numpy() for column in totals.toArrow().columns)
-    first = Level.of(nodes, np.stack([zeros, ones]), below)
-    crown = [first, first.parents()]
-
-    def costs(shard: pa.Table) -> pa.Table:
-        nodes, bits = _decisions(shard["item"].to_numpy(), depth)
-        chance = 0.0
-        for level in _subtrees(shard, depth) + crown:
-            chance, nodes = level.mixed(nodes, bits, chance), nodes >> 8
-        return shard.drop_columns("recent").append_column("bits", [-np.log2(chance).sum(axis=0)])
-
-    return shards.applyInArrow(costs, f"{counts.schema.toDDL()}, bits double")
+    return _tier(stored(counts), depth, are_leaves=True)
+
+
+def _tier(counts: DataFrame, depth: int, are_leaves: bool) -> DataFrame:
+    top, shards = max(depth - _TIER_BYTES, 0), counts.count() // _SHARD_GRAMS + 1
+    dropped_bits = 8 * (depth - top)
+
+    def by_root(rows: DataFrame, root: str) -> GroupedData:
+        shard = f"pmod(xxhash64({root} & {256**top - 1}), {shards})"
+        return derive(rows, subtrees=shard).groupBy("subtrees")
+
+    def roots(shard: pa.Table) -> pa.Table:
+        level = _levels(shard, depth, top)[-1]
+        items, index = np.unique(shard["item"].to_numpy() >> dropped_bits, return_inverse=True)
+        weights = level.log_weighted[np.searchsorted(level.nodes, _decisions(items, top)[0])]
+        totals = np.bincount(index, shard["n"].to_numpy())
+        return pa.table({"item": items, "n": totals, "log_weighted": _by_gram(weights)})
+
+    def mixed(shard: pa.Table, above: pa.Table) -> pa.Table:
+        items = shard["item"].to_numpy()
+        nodes, bits = _decisions(items, depth)
+        own, *higher = _levels(shard, depth, top)
+        chance = own.mixed(nodes, bits, 0.0) if are_leaves else np.reshape([0.0, 1.0], (2, 1, 1))
+        for level in higher:
+            nodes = nodes >> 8
+            chance = level.mixed(nodes, bits, chance)
+        if top:
+            root = pc.index_in(pa.array(items >> dropped_bits), above["item"])
+            least, most = matrix(above["mixture"].take(root), 16).T.reshape(2, 8, -1)
+            chance = least + chance * (most - least)
+        if not are_leaves:
+            return pa.table({"item": items, "mixture": _by_gram(chance)})
+        return shard.drop_columns("subtrees").append_column("bits", [-np.log2(chance).sum(axis=0)])
+
+    subtrees = by_root(counts, f"shiftright(item, {dropped_bits})")
+    if top:
+        summary = subtrees.applyInArrow(roots, "item long, n double, log_weighted array<double>")
+        above = _tier(stored(summary), top, are_leaves=False)
+    else:
+        above = counts.sparkSession.range(0).toDF("item")
+    schema = f"{counts.schema.toDDL()}, bits double" if are_leaves else _MIXTURE
+    return subtrees.cogroup(by_root(above, "item")).applyInArrow(mixed, schema)
 
 
 @dataclass(frozen=True)
@@ -105,11 +135,20 @@ def _decisions(items: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return (byte | 256) >> undecided << 8 * depth | context, byte >> undecided - 1 & 1
 
 
-def _subtrees(shard: pa.Table, depth: int) -> list[Level]:
+def _by_gram(values: np.ndarray) -> pa.ListArray:
+    rows = values.reshape(-1, values.shape[-1]).T
+    return lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+def _levels(shard: pa.Table, depth: int, top: int) -> list[Level]:
     nodes, bits = _decisions(shard["item"].to_numpy(), depth)
     counts = np.stack([1 - bits, bits]) * shard["n"].to_numpy()
     levels = [Level.of(nodes.ravel(), counts.reshape(2, -1))]
-    for _ in range(depth - MIN_DEPTH):
+    if "log_weighted" in shard.column_names:
+        # These nodes are no leaves, and the tier below has weighed them.
+        index = np.searchsorted(levels[0].nodes, nodes)
+        levels[0].log_weighted[index] = matrix(shard["log_weighted"], 8).T
+    for _ in range(depth - top):
         levels.append(levels[-1].parents())
     return levels
 

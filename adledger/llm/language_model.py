@@ -47,8 +47,8 @@ def score_texts(
     end. Null and repeated ids pass through, and a repeated row is learned from again. Without any
     training text, a byte costs 8 bits. No rows give no rows.
     """
-    if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
-        raise ValueError(f"The depth must be {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
+    if not 0 <= depth <= context_tree.MAX_DEPTH:
+        raise ValueError(f"The depth must be from 0 to {context_tree.MAX_DEPTH}")
     shards, grams = shard_count(docs, block_bytes), partial(context_tree.grams, depth=depth)
     blocks = stored_by_block(
         texts(docs, f"({held_out}) IS TRUE AS held_out").mapInArrow(
@@ -74,7 +74,7 @@ def score_texts(
 
     gram_parcels = stored(parcels(grams, "long"))
     totals = gram_parcels.groupBy("shard").applyInArrow(_totals, "shard long, item long, n long")
-    costs = context_tree.code_lengths(stored(totals), depth).select("shard", "item", "bits")
+    costs = context_tree.code_lengths(totals, depth).select("shard", "item", "bits")
     gram_answers = (
         gram_parcels.drop("counts")
         .groupBy("shard")
