@@ -3,6 +3,8 @@
 Equal vectors are combined first. Every other vector enters each Hamming table under a stretch of
 its code, and is retrieved if its bucket holds another code within the Hamming radius. Retrieved
 vectors are reranked in tiles, which report link counts and a spanning forest instead of pairs.
+Vectors within half the threshold's angle of one pivot all link with each other, so a tight crowd of
+near copies is counted without comparing its pairs.
 """
 
 import math
@@ -14,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adledger.llm import binary_codes
-from adledger.llm.arrays import binaries, bytes_of, lists, regroup
+from adledger.llm.arrays import binaries, bytes_of, lists, regroup, whole
 from adledger.llm.binary_codes import BinaryCoder, unit
-from adledger.llm.tiles import by_tile, paged, seats, with_components
+from adledger.llm.tiles import by_tile, crowds_apart, paged, seats, with_components
 from adledger.llm.vectors import BLOCK_VALUES, FINITE, SHAPE, block_count, in_blocks, matrix
 from adledger.operators.components import least_roots
-from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize
+from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize, union_all
 from adledger.session import materialize, materialize_measuring
 
 PAGE_ROWS = 1024
@@ -28,6 +30,9 @@ PAGE_ROWS = 1024
 _CROWDED_BUCKET = 256
 _ENTRIES_PER_GROUP = 20_000
 
+# Keeps rounding from admitting a vector that lies exactly on a bound.
+_SLACK = 1e-9
+
 _VECTOR = f"IF({FINITE} AND exists(embedding, x -> x != 0), embedding, NULL) AS vector"
 
 
@@ -69,24 +74,29 @@ def near_duplicates(
     coder = binary_codes.fit(units, shape["rows"], threshold, recall)
 
     retrieved = materialize(_retrieve(distinct, shape["rows"], coder))
-    hubs = lookup(retrieved, summarize(retrieved, ["key"], hub="min(xxhash64(digest))"), ["key"])
     suspects, size = materialize_measuring(
-        summarize(hubs, ["digest"], hub="min(hub)", keys="collect_list(key)", weight="1"),
-        rows="count(*)",
-    )
-    holders = materialize(paged(suspects, size["rows"], page_rows)).selectExpr(
-        "digest", "digest AS component", "page", "explode(keys) AS key"
+        _in_cliques(retrieved, distinct, threshold), n="count(*)"
     )
+    placed = paged(crowds_apart(suspects.drop("vector"), page_rows), size["n"], page_rows)
+    holders = materialize(placed).selectExpr("digest", "component", "page", "explode(keys) AS key")
+    tiles = by_tile(seats(holders), suspects.select("digest", "component", "vector", "copies"))
     reranked = materialize(
-        by_tile(seats(holders), distinct).applyInArrow(
+        tiles.applyInArrow(
             lambda tile: _rerank(tile, dimensions, threshold), "a binary, b binary, links long"
         )
     )
 
-    tallies = reranked.selectExpr("a AS digest", "links").unionByName(
-        distinct.where("copies > 1").selectExpr("digest", "copies - 1 AS links")
+    cliques = summarize(suspects, ["component"], members="sum(copies)")
+    in_cliques = lookup(suspects, cliques, ["component"])
+    tallies = union_all(
+        [
+            distinct.where("copies > 1").selectExpr("digest", "copies - 1 AS links"),
+            in_cliques.selectExpr("digest", "members - copies AS links"),
+            reranked.selectExpr("a AS digest", "links"),
+        ]
     )
-    labelled = materialize(with_components(rows.drop("vector"), reranked.select("a", "b")))
+    edges = reranked.select("a", "b").union(suspects.where("close").select("digest", "pivot"))
+    labelled = materialize(with_components(rows.drop("vector"), edges))
     firsts = summarize(labelled, ["component"], first="min(vec_id)")
     linked = lookup(labelled, summarize(tallies, ["digest"], links="sum(links)"), ["digest"])
     return lookup(linked, firsts, ["component"]).selectExpr(
@@ -148,6 +158,30 @@ def _retrieve(distinct: DataFrame, count: int, coder: BinaryCoder) -> DataFrame:
     return near.unionByName(entries.where("crowd IS NOT NULL").select("digest", "key"))
 
 
+def _in_cliques(retrieved: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    # A vector's pivot is the least digest in its buckets. Those ``close`` to one pivot form a
+    # ``component`` in which all pairs link; any other vector is a component by itself.
+    def product(a: str, b: str) -> str:
+        terms = f"zip_with({a}, {b}, (x, y) -> coalesce(double(x) * y, 0))"
+        return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+
+    pivots = lookup(retrieved, summarize(retrieved, ["key"], pivot="min(digest)"), ["key"])
+    suspects = summarize(pivots, ["digest"], pivot="min(pivot)", keys="collect_list(key)")
+    axes = distinct.selectExpr("digest AS pivot", "vector AS axis")
+    norms = f"sqrt({product('vector', 'vector')} * {product('axis', 'axis')})"
+    half_angle = math.sqrt((1 + threshold) / 2) + _SLACK
+    measured = derive(
+        lookup(lookup(suspects, distinct, ["digest"]), axes, ["pivot"]),
+        close=f"{product('vector', 'axis')} >= {half_angle}D * {norms}",
+    )
+    return derive(
+        measured.drop("axis"),
+        component="IF(close, concat(pivot, X'00'), digest)",
+        hub="xxhash64(pivot)",
+        weight="1",
+    )
+
+
 def _encode(coder: BinaryCoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in regroup(batches, "vector", 128 * 1024):
         bits = coder.bits(_units(rows["vector"], len(coder.centre)))
@@ -176,12 +210,15 @@ def _within_radius(entries: pa.Table, radius: int) -> pa.Table:
 
 
 def _rerank(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    # For each linked vector ``a``: the root ``b`` of its tree in this tile, and its links here.
+    # For each linked vector ``a``: the root ``b`` of its tree in this tile, and its links here
+    # outside its own clique.
     vectors = matrix(tile["vector"], dimensions).astype(np.float64)
     page, low, high, copies = (tile[name].to_numpy() for name in ("page", "low", "high", "copies"))
     left, right = np.flatnonzero(page == low), np.flatnonzero(page == high)
     norms = np.linalg.norm(vectors, axis=1)
     linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+    clique = whole(tile["component"]).dictionary_encode().indices.to_numpy()
+    linked &= np.not_equal.outer(clique[left], clique[right])
     a, b = np.nonzero(np.triu(linked, 1) if low[0] == high[0] else linked)
     a, b = left[a], right[b]
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))

@@ -19,7 +19,7 @@ from adledger.llm.arrays import changes, lists, offsets_of, ranges, regroup, row
 from adledger.llm.corpus import DOCUMENT, texts, unwrapped, with_findings
 from adledger.llm.count_tree import GROUPS, candidate_pairs, overlap_needed
 from adledger.llm.shingles import meeting_keys, shingle_sets
-from adledger.llm.tiles import by_tile, heavy, paged, seats, with_components
+from adledger.llm.tiles import by_tile, crowds_apart, paged, seats, with_components
 from adledger.operators.relational import derive, lookup, summarize, with_key_in
 from adledger.session import materialize, materialize_measuring
 
@@ -143,13 +143,8 @@ class JaccardJoin:
         )
         if not size["weight"]:
             return edges
-        # A heavy component gets pages of its own, which need not meet each other.
-        crowds = heavy(unsettled, "component", self._page_weight)
-        regrouped = derive(
-            lookup(unsettled, crowds, ["component"]),
-            hub="IF(load IS NULL, hub, xxhash64(component, 0))",
-        )
-        placed = materialize(paged(regrouped.drop("load"), size["weight"], self._page_weight))
+        regrouped = crowds_apart(unsettled, self._page_weight)
+        placed = materialize(paged(regrouped, size["weight"], self._page_weight))
         holders = placed.selectExpr("digest", "component", "page", "explode(keys) AS key")
         return edges.unionByName(self._compare(seats(holders), spanning=True).select("a", "b"))
 

@@ -7,16 +7,23 @@ possible partner, not once per key or per partner, and each pair belongs to exac
 """
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from adledger.operators.components import connected_components, relabel
 from adledger.operators.relational import derive, lookup, summarize
 
 
-def heavy(items: DataFrame, label: str, page_weight: int) -> DataFrame:
+def _heavy(items: DataFrame, label: str, page_weight: int) -> DataFrame:
     """The values of ``label`` that deserve pages of their own, with their total ``load``."""
     return summarize(items, [label], load="sum(weight)").where(f"load * 8 > {page_weight}")
 
 
+def crowds_apart(items: DataFrame, page_weight: int) -> DataFrame:
+    """Make each heavy ``component`` a hub of its own, whose pages need not meet each other."""
+    loaded = lookup(items, _heavy(items, "component", page_weight), ["component"])
+    return derive(loaded, hub="IF(load IS NULL, hub, xxhash64(component, 0))").drop("load")
+
+
 def paged(items: DataFrame, total_weight: int, page_weight: int) -> DataFrame:
     """Give items (``digest``, ``hub``, ``weight``) a ``page``, and a ``spare_page`` dealt anew."""
 
@@ -25,7 +32,7 @@ def paged(items: DataFrame, total_weight: int, page_weight: int) -> DataFrame:
         return f"""IF(load IS NULL,
             pmod(xxhash64(hub), {total_weight // page_weight + 1}), xxhash64(hub, {share}))"""
 
-    loaded = lookup(items, heavy(items, "hub", page_weight), ["hub"])
+    loaded = lookup(items, _heavy(items, "hub", page_weight), ["hub"])
     return derive(loaded, page=page(0), spare_page=page(1)).drop("load")
 
 
@@ -35,15 +42,22 @@ def seats(holders: DataFrame) -> DataFrame:
     ``holders`` also gives each item's ``key`` values and its ``component`` so far. An item need not
     meet a page on which all holders of their common key are in its component already.
     """
+    # A key's leading component skips the pages that it has to itself, without being joined to them.
     pages = summarize(
-        holders.withColumnsRenamed({"key": "their_key", "page": "their_page"}),
-        ["their_key", "their_page"],
-        first="min(component)",
-        last="max(component)",
+        holders, ["key", "page"], sole="IF(min(component) = max(component), min(component), NULL)"
+    )
+    filled = summarize(pages.dropna(subset="sole"), ["key", "sole"], pages="count(*)")
+    leads = summarize(filled, ["key"], lead="max(struct(pages, sole)).sole")
+    hosts = lookup(pages, leads, ["key"]).selectExpr(
+        "key AS their_key",
+        "page AS their_page",
+        "sole",
+        "explode(IF(sole = lead, array(false), array(false, true))) AS admits_lead",
     )
+    guests = derive(lookup(holders, leads, ["key"]), leads="component <=> lead")
     return (
-        holders.join(pages, holders["key"].eqNullSafe(pages["their_key"]))
-        .where("component != first OR component != last")
+        guests.join(hosts, F.expr("key <=> their_key AND leads <=> admits_lead"))
+        .where("NOT component <=> sole")
         .selectExpr(
             "digest", "page", "least(page, their_page) AS low", "greatest(page, their_page) AS high"
         )

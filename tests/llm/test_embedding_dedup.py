@@ -52,7 +52,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
     random = np.random.default_rng(3)
-    crowd = random.normal(size=8) + 0.02 * random.normal(size=(400, 8))
+    spread = np.linspace(0.01, 0.4, 400)[:, None]
+    crowd = random.normal(size=8) + spread * random.normal(size=(400, 8))
     chain = np.pad([[math.cos(n / 4), math.sin(n / 4)] for n in range(9)], [(0, 0), (0, 6)])
     vectors = np.vstack([crowd, chain, crowd[[0] * 30], random.normal(size=(9, 8))]).astype("f4")
     ids = [*range(len(vectors) - 11), None, 409, *range(500, 509)]
@@ -65,7 +66,8 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
     ]
     odd = list(enumerate([None, [], [0.0], [0.0], [1.0, None], [math.nan], [math.inf]], 1000))
     expected += [(n, 0, n, True) for n, _ in odd]
-    found = near_duplicates(embeddings(spark, [*zip(ids, vectors.tolist()), *odd]), page_rows=100)
+    table = embeddings(spark, [*zip(ids, vectors.tolist()), *odd])
+    found = near_duplicates(table, recall=0.9999, page_rows=100)
     assert tuples(found) == in_order(expected)
 
 
