@@ -16,6 +16,9 @@ from adledger.llm.substring_dedup import remove_repeated_spans
 from adledger.operators.relational import derive
 from adledger.session import new_folder
 
+# Fifty short words with their spaces, so that any longer passage of prose is caught.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model learned from the labelled documents in ``data_dir`` calls toxic.
@@ -43,11 +46,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out all 400-byte strings that occur more than once, and documents emptied by that.
+    """Cut out all passages that occur more than once, and documents emptied by that.
 
     Null, empty and short texts stay. Repeated rows repeat their text, and lose it.
     """
-    return _edited(remove_repeated_spans(document_columns(docs)), "size(spans) > 0")
+    return _edited(remove_repeated_spans(document_columns(docs), PASSAGE_BYTES), "size(spans) > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
