@@ -85,9 +85,9 @@ def score_texts(
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         counts, bits = (items_of(answers[name])[0].to_numpy() for name in ("counts", "bits"))
-        known, chance = np.minimum(counts, 1), (counts + 1) / (tokens + words + 1)
-        n_tokens, n_known, base_score = _add_up(block, _tokens, shards, known, np.log10(chance))
-        n_bytes, bits = _add_up(block, grams, shards, bits)
+        known, base = np.minimum(counts, 1), np.log10((counts + 1) / (tokens + words + 1))
+        n_tokens, n_known, base_score = _Inventory(block, _tokens, shards).add_up(known, base)
+        n_bytes, bits = _Inventory(block, grams, shards).add_up(bits)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
@@ -130,20 +130,37 @@ def _tokens(normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return items_of(pc.split_pattern(normalized, " "))
 
 
-def _inventory(block: pa.Table, split: Splitter, shards: int) -> pa.Table:
-    # Each distinct ``item`` with its ``shard`` and training count ``n``. The order depends only on
-    # the block's content, so answers need not name their items.
-    seen, counts = [], []
-    for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
-        items, offsets = split(rows["text"])
-        items = items.dictionary_encode()
-        learned = np.repeat(~rows["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        seen.append(items.dictionary)
-        counts.append(np.bincount(items.indices.to_numpy()[learned], minlength=len(seen[-1])))
-    items, totals = _summed(pa.concat_arrays(seen), np.concatenate(counts))
-    pa.default_memory_pool().release_unused()
-    found = {"shard": shards_of(items.dictionary, shards), "item": items.dictionary, "n": totals}
-    return pa.table(found).sort_by([("shard", "ascending"), ("item", "ascending")])
+class _Inventory:
+    """A block's distinct items: a ``table`` of ``shard``, ``item`` and training count ``n``.
+
+    Their order depends only on the block's content, so answers need not name their items.
+    """
+
+    def __init__(self, block: pa.Table, split: Splitter, shards: int):
+        self._slices, counts = [], []
+        for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
+            items, offsets = split(rows["text"])
+            items = items.dictionary_encode()
+            held_out = rows["held_out"].to_numpy(zero_copy_only=False)
+            learned = items.indices.to_numpy()[np.repeat(~held_out, np.diff(offsets))]
+            counts.append(np.bincount(learned, minlength=len(items.dictionary)))
+            self._slices.append((items, offsets))
+        seen = pa.concat_arrays([items.dictionary for items, _ in self._slices])
+        self._merged, totals = _summed(seen, np.concatenate(counts))
+        distinct = self._merged.dictionary
+        table = pa.table({"shard": shards_of(distinct, shards), "item": distinct, "n": totals})
+        self._order = pc.sort_indices(table, [("shard", "ascending"), ("item", "ascending")])
+        self.table = table.take(self._order)
+        pa.default_memory_pool().release_unused()
+
+    def add_up(self, *values: np.ndarray) -> list[np.ndarray]:
+        """For each text, its number of items and their sum of each column of ``values``."""
+        places, parts = np.argsort(self._order.to_numpy())[self._merged.indices.to_numpy()], []
+        for items, offsets in self._slices:
+            own, places = np.split(places, [len(items.dictionary)])
+            sums = (row_sums(column[own][items.indices.to_numpy()], offsets) for column in values)
+            parts.append([np.diff(offsets), *sums])
+        return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _summed(items: pa.Array, counts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -154,7 +171,7 @@ def _summed(items: pa.Array, counts: np.ndarray) -> tuple[pa.DictionaryArray, np
 
 
 def _parcels(block: pa.Table, split: Splitter, shards: int) -> pa.Table:
-    own = _inventory(block, split, shards)
+    own = _Inventory(block, split, shards).table
     used, sizes = np.unique(own["shard"].to_numpy(), return_counts=True)
     return pa.table(
         {
@@ -193,13 +210,3 @@ def _answer_costs(parcels: pa.Table, costs: pa.Table) -> pa.Table:
     items, offsets = items_of(parcels["items"])
     bits = whole(costs["bits"]).take(pc.index_in(items, costs["item"]))
     return parcels.select(["block", "shard"]).append_column("bits", lists(bits, offsets))
-
-
-def _add_up(block: pa.Table, split: Splitter, shards: int, *values: np.ndarray) -> list[np.ndarray]:
-    # For each text, its number of items and their sum of each kind of value.
-    known, parts = whole(_inventory(block, split, shards)["item"]), []
-    for rows in regroup(block.to_batches(), limit=_SLICE_BYTES):
-        items, offsets = split(rows["text"])
-        index = pc.index_in(items, known).to_numpy()
-        parts.append([np.diff(offsets), *(row_sums(column[index], offsets) for column in values)])
-    return [np.concatenate(column) for column in zip(*parts)]
