@@ -84,7 +84,7 @@ def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`bytes_of`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -110,6 +110,12 @@ def regroup(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end as soon as a text or list column reaches ``limit``."""
     held, room = [], limit
+
+    def gathered() -> pa.RecordBatch:
+        rows = pa.concat_batches(held)
+        held.clear()
+        return rows
+
     for batch in batches:
         length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
         ends = offsets_of(length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
@@ -120,7 +126,13 @@ def regroup(
             room -= ends[stop] - ends[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], limit
+                yield gathered()
+                room = limit
     if held:
-        yield pa.concat_batches(held)
+        yield gathered()
+
+
+def return_memory() -> None:
+    """Give freed buffers back to the system. A worker outlives its task and would sit on them."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

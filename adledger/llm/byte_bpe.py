@@ -10,6 +10,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,7 @@ from adledger.llm.arrays import (
     lists,
     offsets_of,
     regroup,
+    return_memory,
     row_sums,
     substituted,
     whole,
@@ -133,34 +135,38 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _explode(
     block_bytes: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    yield from chain.from_iterable(
+        _explode_block(block, rows, shards) for block, rows in numbered_blocks(batches, block_bytes)
+    )
+    return_memory()
+
+
+def _explode_block(block: int, rows: pa.RecordBatch, shards: int) -> Iterator[pa.RecordBatch]:
     # Two kinds of row: a document's slots by position, and a parcel of words for one shard. A
     # block's slots number its words in the order of its parcels.
     types = {
-        "block": pa.int64(),
         "doc_id": pa.int64(),
         "slots": pa.list_(pa.int32()),
         "shard": pa.int64(),
         "words": pa.binary(),
     }
 
-    def padded(block: int, count: int, **columns: pa.Array) -> pa.RecordBatch:
+    def padded(count: int, **columns: pa.Array) -> pa.RecordBatch:
         nulls = {name: pa.nulls(count, kind) for name, kind in types.items()}
-        return pa.record_batch(nulls | columns | {"block": np.full(count, block)})
-
-    split = regex.compile(SPLIT_PATTERN).findall
-    for block, rows in numbered_blocks(batches, block_bytes):
-        words = split_words(rows["text"], split)
-        shard = shards_of(words.vocabulary, shards)
-        order = np.argsort(shard)
-        renumbered = np.argsort(order).astype(np.int32)
-        coded = pa.record_batch({"doc_id": rows["doc_id"], "slots": words.slots})
-        for some in regroup([coded], "slots"):
-            slots, offsets = items_of(some["slots"])
-            slots = lists(renumbered[slots.to_numpy()], offsets)
-            yield padded(block, len(some), doc_id=some["doc_id"], slots=slots)
-        used, counts = np.unique(shard, return_counts=True)
-        parcels = lists(words.vocabulary.cast(pa.binary()).take(order), offsets_of(counts))
-        yield padded(block, len(used), shard=used, words=pc.binary_join(parcels, _NOT_UTF8))
+        return pa.record_batch({"block": np.full(count, block)} | nulls | columns)
+
+    words = split_words(rows["text"], regex.compile(SPLIT_PATTERN).findall)
+    shard = shards_of(words.vocabulary, shards)
+    order = np.argsort(shard)
+    renumbered = np.argsort(order).astype(np.int32)
+    coded = pa.record_batch({"doc_id": rows["doc_id"], "slots": words.slots})
+    for some in regroup([coded], "slots"):
+        slots, offsets = items_of(some["slots"])
+        slots = lists(renumbered[slots.to_numpy()], offsets)
+        yield padded(len(some), doc_id=some["doc_id"], slots=slots)
+    used, counts = np.unique(shard, return_counts=True)
+    parcels = lists(words.vocabulary.cast(pa.binary()).take(order), offsets_of(counts))
+    yield padded(len(used), shard=used, words=pc.binary_join(parcels, _NOT_UTF8))
 
 
 def _encode_shard(parcels: pa.Table, ranks: dict[bytes, int], id_type: np.dtype) -> pa.Table:
@@ -185,6 +191,7 @@ def _reassemble(positions: pa.Table, parcels: pa.Table, id_type: np.dtype) -> pa
     table = lists(bytes_of(parcels["ids"])[0].view(id_type).astype(np.int32), offsets_of(counts))
     slices = regroup(positions.to_batches(), "slots")
     ids = pa.chunked_array([substituted(*items_of(some["slots"]), table) for some in slices])
+    return_memory()
     return pa.table({"doc_id": positions["doc_id"], "ids": ids})
 
 

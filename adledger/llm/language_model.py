@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from adledger.llm import context_tree
-from adledger.llm.arrays import items_of, lists, offsets_of, regroup, row_sums, whole
+from adledger.llm.arrays import items_of, lists, offsets_of, regroup, return_memory, row_sums, whole
 from adledger.llm.blocks import (
     BLOCK_BYTES,
     numbered_blocks,
@@ -151,7 +151,7 @@ class _Inventory:
         table = pa.table({"shard": shards_of(distinct, shards), "item": distinct, "n": totals})
         self._order = pc.sort_indices(table, [("shard", "ascending"), ("item", "ascending")])
         self.table = table.take(self._order)
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
     def add_up(self, *values: np.ndarray) -> list[np.ndarray]:
         """For each text, its number of items and their sum of each column of ``values``."""

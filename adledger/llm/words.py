@@ -6,7 +6,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from adledger.llm.arrays import binaries, bytes_of, items_of, lists, regroup, substituted
+from adledger.llm.arrays import (
+    SLICE_BYTES,
+    binaries,
+    bytes_of,
+    items_of,
+    lists,
+    regroup,
+    return_memory,
+    substituted,
+)
 
 _WORDS_AT_A_TIME = 8192
 
@@ -31,33 +40,31 @@ def split_words(texts: pa.Array, split: Callable[[str], list[str]]) -> Words:
     No word may continue from a printable ASCII character into a space or a line break. Texts are
     cut at those places first, so that ``split`` sees each distinct stretch only once.
     """
-    words = _split_stretches(texts, split)
-    # A worker outlives its task, and would otherwise sit on the freed hash tables.
-    pa.default_memory_pool().release_unused()
-    return words
-
-
-def _split_stretches(texts: pa.Array, split: Callable[[str], list[str]]) -> Words:
-    slices = [_stretches(rows["text"]) for rows in regroup([pa.record_batch({"text": texts})])]
-    coded = pa.chunked_array([stretches for stretches, _ in slices]).dictionary_encode()
-    distinct = coded.chunk(0).dictionary.cast(pa.string())
-    parts = [pa.array(map(split, some), pa.list_(pa.string())) for some in in_portions(distinct)]
-    words, bounds = items_of(pa.concat_arrays(parts))
+    stretches = _distinct_stretches(texts)
+    return_memory()
+    portions = in_portions(stretches.vocabulary)
+    words, bounds = items_of(
+        pa.concat_arrays([pa.array(map(split, some), pa.list_(pa.string())) for some in portions])
+    )
     words = words.dictionary_encode()
+    return_memory()
     table = lists(words.indices, bounds)
-    slots = [
-        substituted(stretches.indices, offsets, table)
-        for stretches, (_, offsets) in zip(coded.chunks, slices, strict=True)
-    ]
-    return Words(words.dictionary, pa.concat_arrays(slots))
+    slices = regroup([pa.record_batch({"slots": stretches.slots})], "slots")
+    slots = pa.concat_arrays([substituted(*items_of(rows["slots"]), table) for rows in slices])
+    return Words(words.dictionary, slots)
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _distinct_stretches(texts: pa.Array) -> Words:
     data, offsets = bytes_of(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-1] = (data == ord(" ")) | (data == ord("\n"))
-    cut[1:] &= (data > ord(" ")) & (data <= ord("~"))
+    for start in range(1, len(data), SLICE_BYTES):
+        own = data[start : start + SLICE_BYTES]
+        before = data[start - 1 :][: len(own)]
+        is_gap = (own == ord(" ")) | (own == ord("\n"))
+        cut[start : start + len(own)] = is_gap & (before > ord(" ")) & (before <= ord("~"))
     cut[offsets] = True
-    # One more, empty stretch at the end keeps a slice of empty texts from vanishing.
-    bounds = np.append(np.flatnonzero(cut), len(data))
-    return binaries(data, bounds), np.searchsorted(bounds, offsets)
+    cut = np.flatnonzero(cut).astype(np.int32)
+    return_memory()
+    coded = binaries(data, cut).dictionary_encode()
+    slots = lists(coded.indices, np.searchsorted(cut, offsets.astype(np.int32)))
+    return Words(coded.dictionary.cast(pa.string()), slots)
