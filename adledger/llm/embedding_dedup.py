@@ -69,7 +69,8 @@ def near_duplicates(
         **SHAPE,
     )
     dimensions = shape["dimensions"]
-    sample = distinct.orderBy("digest").limit(sample_rows).toArrow()["vector"]
+    drawn = distinct.where(f"pmod(xxhash64(digest), {shape['rows'] + 1}) < {2 * sample_rows}")
+    sample = drawn.orderBy("digest").limit(sample_rows).toArrow()["vector"]
     units = _units(sample, dimensions) if len(sample) else np.ones((1, 1))
     coder = binary_codes.fit(units, shape["rows"], threshold, recall)
 
