@@ -18,10 +18,18 @@ from pyspark.sql import DataFrame
 from adledger.llm import binary_codes
 from adledger.llm.arrays import binaries, bytes_of, lists, regroup, whole
 from adledger.llm.binary_codes import BinaryCoder, unit
-from adledger.llm.tiles import by_tile, crowds_apart, paged, seats, with_components
+from adledger.llm.tiles import Pages, by_tile, seats, with_components
 from adledger.llm.vectors import BLOCK_VALUES, FINITE, SHAPE, block_count, in_blocks, matrix
 from adledger.operators.components import least_roots
-from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize, union_all
+from adledger.operators.relational import (
+    broadcast_if_small,
+    derive,
+    lookup,
+    summarize,
+    union_all,
+    with_key_in,
+    without_key_in,
+)
 from adledger.session import materialize, materialize_measuring
 
 PAGE_ROWS = 1024
@@ -78,9 +86,9 @@ def near_duplicates(
     suspects, size = materialize_measuring(
         _in_cliques(retrieved, distinct, threshold), n="count(*)"
     )
-    placed = paged(crowds_apart(suspects.drop("vector"), page_rows), size["n"], page_rows)
-    holders = materialize(placed).selectExpr("digest", "component", "page", "explode(keys) AS key")
-    tiles = by_tile(seats(holders), suspects.select("digest", "component", "vector", "copies"))
+    pages = Pages(size["n"], page_rows)
+    placed = materialize(pages.place(pages.crowds_apart(suspects.drop("vector"))))
+    tiles = by_tile(seats(placed), suspects.select("digest", "component", "vector", "copies"))
     reranked = materialize(
         tiles.applyInArrow(
             lambda tile: _rerank(tile, dimensions, threshold), "a binary, b binary, links long"
@@ -149,14 +157,14 @@ def _retrieve(distinct: DataFrame, count: int, coder: BinaryCoder) -> DataFrame:
     )
     entries = materialize(coded).selectExpr("digest", "code", "explode(keys) AS key")
     crowded = summarize(entries, ["key"], crowd="count(*)").where(f"crowd > {_CROWDED_BUCKET}")
-    entries = lookup(entries, broadcast_if_small(crowded), ["key"])
+    crowded = broadcast_if_small(crowded.select("key"))
     groups = max(1, math.ceil(count * coder.tables / _ENTRIES_PER_GROUP))
     near = (
-        derive(entries.where("crowd IS NULL"), buckets=f"pmod(xxhash64(key), {groups})")
+        derive(without_key_in(entries, crowded, ["key"]), buckets=f"pmod(xxhash64(key), {groups})")
         .groupBy("buckets")
         .applyInArrow(lambda rows: _within_radius(rows, coder.radius), "digest binary, key long")
     )
-    return near.unionByName(entries.where("crowd IS NOT NULL").select("digest", "key"))
+    return near.unionByName(with_key_in(entries, crowded, ["key"]).select("digest", "key"))
 
 
 def _in_cliques(retrieved: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:

@@ -19,7 +19,7 @@ from adledger.llm.arrays import changes, lists, offsets_of, ranges, regroup, row
 from adledger.llm.corpus import DOCUMENT, texts, unwrapped, with_findings
 from adledger.llm.count_tree import GROUPS, candidate_pairs, overlap_needed
 from adledger.llm.shingles import meeting_keys, shingle_sets
-from adledger.llm.tiles import by_tile, crowds_apart, paged, seats, with_components
+from adledger.llm.tiles import Pages, by_tile, seats, with_components
 from adledger.operators.relational import derive, lookup, summarize, with_key_in
 from adledger.session import materialize, materialize_measuring
 
@@ -49,7 +49,7 @@ class JaccardJoin:
     ):
         if width < 1 or not 0.001 <= threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be from 0.001 to 1")
-        self._docs, self._width, self._page_weight = docs, width, page_weight
+        self._docs, self._width = docs, width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         described = materialize(
             texts(docs, f"{DOCUMENT} AS document").mapInArrow(
@@ -69,7 +69,7 @@ class JaccardJoin:
             derive(sets, route="xxhash64(digest)").join(_shared_keys(described), "route"),
             weight="coalesce(sum(weight), 0)",
         )
-        self._weight = size["weight"]
+        self._pages = Pages(size["weight"], page_weight)
         found = with_findings(
             docs.select("doc_id", "text"), self._suspects.select("document", "digest")
         )
@@ -105,9 +105,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Each link between two sets, once: ``set_id``, ``other_set_id`` and ``similarity``."""
-        placed = paged(self._suspects, self._weight, self._page_weight)
-        holders = placed.selectExpr("digest", "digest AS component", "page", "explode(keys) AS key")
-        return self._compare(seats(materialize(holders)), spanning=False).selectExpr(
+        placed = self._pages.place(derive(self._suspects, component="digest"))
+        return self._compare(seats(materialize(placed)), spanning=False).selectExpr(
             "IF(b_id < a_id, b_id, a_id) AS set_id",
             "IF(b_id < a_id, a_id, b_id) AS other_set_id",
             "similarity",
@@ -121,7 +120,7 @@ class JaccardJoin:
     def _spanning_links(self) -> DataFrame:
         # First each page is joined by itself. The pages of a heavy hub overlap, so that a crowd of
         # near copies becomes one component in linear time.
-        placed = materialize(paged(self._suspects, self._weight, self._page_weight))
+        placed = materialize(self._pages.place(self._suspects))
         own_pages = placed.selectExpr(
             "digest", "explode(array_distinct(array(page, spare_page))) AS page"
         ).selectExpr("*", "page AS low", "page AS high")
@@ -143,10 +142,9 @@ class JaccardJoin:
         )
         if not size["weight"]:
             return edges
-        regrouped = crowds_apart(unsettled, self._page_weight)
-        placed = materialize(paged(regrouped, size["weight"], self._page_weight))
-        holders = placed.selectExpr("digest", "component", "page", "explode(keys) AS key")
-        return edges.unionByName(self._compare(seats(holders), spanning=True).select("a", "b"))
+        pages = Pages(size["weight"], self._pages.page_weight)
+        placed = materialize(pages.place(pages.crowds_apart(unsettled)))
+        return edges.unionByName(self._compare(seats(placed), spanning=True).select("a", "b"))
 
     def _compare(self, seated: DataFrame, spanning: bool) -> DataFrame:
         width, threshold = self._width, self._threshold

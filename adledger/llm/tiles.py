@@ -6,63 +6,85 @@ page by itself or a pair of pages that share a key. So an item travels once per
 possible partner, not once per key or per partner, and each pair belongs to exactly one tile.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adledger.operators.components import connected_components, relabel
-from adledger.operators.relational import derive, lookup, summarize
+from adledger.operators.relational import broadcast_if_fits, derive, lookup, summarize
+from adledger.session import materialize_measuring
+
+# A label with this share of a page's weight gets pages of its own.
+_HEAVY_SHARE = 1 / 8
+_ROW_BYTES = 96
 
 
-def _heavy(items: DataFrame, label: str, page_weight: int) -> DataFrame:
-    """The values of ``label`` that deserve pages of their own, with their total ``load``."""
-    return summarize(items, [label], load="sum(weight)").where(f"load * 8 > {page_weight}")
+@dataclass(frozen=True)
+class Pages:
+    """The layout of items (``digest``, ``hub``, ``weight``) whose total weight is known."""
 
+    total_weight: int
+    page_weight: int
 
-def crowds_apart(items: DataFrame, page_weight: int) -> DataFrame:
-    """Make each heavy ``component`` a hub of its own, whose pages need not meet each other."""
-    loaded = lookup(items, _heavy(items, "component", page_weight), ["component"])
-    return derive(loaded, hub="IF(load IS NULL, hub, xxhash64(component, 0))").drop("load")
+    def crowds_apart(self, items: DataFrame) -> DataFrame:
+        """Make each heavy ``component`` a hub of its own, whose pages need not meet each other."""
+        loaded = self._with_load(items, "component")
+        return derive(loaded, hub="IF(load IS NULL, hub, xxhash64(component, 0))").drop("load")
 
+    def place(self, items: DataFrame) -> DataFrame:
+        """Give each item a ``page``, and a ``spare_page`` for which heavy hubs are dealt anew."""
 
-def paged(items: DataFrame, total_weight: int, page_weight: int) -> DataFrame:
-    """Give items (``digest``, ``hub``, ``weight``) a ``page``, and a ``spare_page`` dealt anew."""
+        def page(seed: int) -> str:
+            shared = f"pmod(xxhash64(hub), {self.total_weight // self.page_weight + 1})"
+            part = f"pmod(xxhash64(digest, {seed}), ceil(load / {self.page_weight}))"
+            return f"IF(load IS NULL, {shared}, xxhash64(hub, {part}))"
 
-    def page(seed: int) -> str:
-        share = f"pmod(xxhash64(digest, {seed}), ceil(load / {page_weight}))"
-        return f"""IF(load IS NULL,
-            pmod(xxhash64(hub), {total_weight // page_weight + 1}), xxhash64(hub, {share}))"""
+        return derive(self._with_load(items, "hub"), page=page(0), spare_page=page(1)).drop("load")
 
-    loaded = lookup(items, _heavy(items, "hub", page_weight), ["hub"])
-    return derive(loaded, page=page(0), spare_page=page(1)).drop("load")
+    def _with_load(self, items: DataFrame, label: str) -> DataFrame:
+        least = self.page_weight * _HEAVY_SHARE
+        heavy = summarize(items, [label], load="sum(weight)").where(f"load > {least}")
+        most_bytes = int(self.total_weight / least) * _ROW_BYTES
+        return lookup(items, broadcast_if_fits(heavy, most_bytes), [label])
 
 
-def seats(holders: DataFrame) -> DataFrame:
+def seats(placed: DataFrame) -> DataFrame:
     """The tiles ``(low, high)`` in which each ``digest`` on its ``page`` must take part.
 
-    ``holders`` also gives each item's ``key`` values and its ``component`` so far. An item need not
-    meet a page on which all holders of their common key are in its component already.
+    ``placed`` also gives each item's ``keys`` and its ``component`` so far. An item need not meet
+    another page on which all holders of their common key are in its component already.
     """
-    # A key's leading component skips the pages that it has to itself, without being joined to them.
-    pages = summarize(
-        holders, ["key", "page"], sole="IF(min(component) = max(component), min(component), NULL)"
+    holders = placed.selectExpr("digest", "component", "page", "explode(keys) AS key")
+    sole = "IF(min(component) = max(component), min(component), NULL)"
+    pages = summarize(holders, ["key", "page"], sole=sole, holders="count(*)")
+    # The component that leads a key is not even joined to the pages that it has to itself.
+    hosts, size = materialize_measuring(
+        derive(
+            pages,
+            lead="max(struct(sole IS NOT NULL, holders, sole)) OVER (PARTITION BY key).sole",
+            pages="count(*) OVER (PARTITION BY key)",
+        ).where("pages > 1"),
+        bytes=f"count(*) * {2 * _ROW_BYTES}",
     )
-    filled = summarize(pages.dropna(subset="sole"), ["key", "sole"], pages="count(*)")
-    leads = summarize(filled, ["key"], lead="max(struct(pages, sole)).sole")
-    hosts = lookup(pages, leads, ["key"]).selectExpr(
+    leads = broadcast_if_fits(hosts.select("key", "lead").distinct(), size["bytes"])
+    invitations = hosts.selectExpr(
         "key AS their_key",
-        "page AS their_page",
+        "page AS other",
         "sole",
-        "explode(IF(sole = lead, array(false), array(false, true))) AS admits_lead",
+        "explode(IF(sole = lead, array(false), array(false, true))) AS for_lead",
     )
-    guests = derive(lookup(holders, leads, ["key"]), leads="component <=> lead")
-    return (
-        guests.join(hosts, F.expr("key <=> their_key AND leads <=> admits_lead"))
-        .where("NOT component <=> sole")
-        .selectExpr(
-            "digest", "page", "least(page, their_page) AS low", "greatest(page, their_page) AS high"
-        )
+    invited = F.expr("key <=> their_key AND (component <=> lead) <=> for_lead")
+    visits = (
+        lookup(holders, leads, ["key"])
+        .join(broadcast_if_fits(invitations, size["bytes"]), invited)
+        .where("page != other AND NOT component <=> sole")
+        .select("digest", "page", "other")
         .distinct()
     )
+    return visits.union(placed.select("digest", "page", "page")).selectExpr(
+        "digest", "page", "least(page, other) AS low", "greatest(page, other) AS high"
+    )
 
 
 def by_tile(seated: DataFrame, contents: DataFrame) -> GroupedData:
