@@ -29,6 +29,9 @@ FIXED_PART = {
     "schema_drift": "field_set_versions",
 }
 
+# The data dictionary is left out, since it describes even empty models.
+UNSTATED = QUERIES.keys() - FILES.keys() - FIXED_PART.keys() - {"warehouse_catalog"}
+
 
 @dataclass
 class Results:
@@ -164,7 +167,7 @@ def test_the_dictionary_describes_each_models_own_statement(results):
     assert {("raw.stg_ads", "leads", "int"), ("dw.fct_ad_spend", "cpl", "decimal(22,2)")} <= types
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - FILES.keys() - FIXED_PART.keys()))
+@pytest.mark.parametrize("name", sorted(UNSTATED))
 def test_query_without_a_statement_has_rows_exactly_if_its_input_has(results, name):
     has_input = run_sql("FROM raw_ads LIMIT 1", results.folder).num_rows > 0
     assert (results.of[name].result().num_rows > 0) == has_input
