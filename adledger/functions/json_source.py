@@ -8,6 +8,7 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,32 +19,64 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
+_SPACE = re.compile(r"[ \t\r\n]*")
+_OPENING = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*+(\]|(?=.))")
+_AFTER_ELEMENT = re.compile(r"[ \t\r\n]*([,\]])")
 
 
-def source_elements(text: str, member: str | None = None) -> Column:
-    """The text of each element of a well-formed array, or of an object's array ``member``.
-
-    Null text, or a member that is missing or no array, gives no elements.
-    """
+def source_elements(text: str, member: str) -> Column:
+    """The text of each element of the array ``member`` of a well-formed object, if it has one."""
 
     @F.arrow_udf("array<string>")
     def cut_out(texts: pa.Array) -> pa.Array:
-        found = [_elements(one.lstrip(), member) if one else [] for one in texts.to_pylist()]
+        found = [_elements(one.lstrip(), member) for one in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     return cut_out(F.expr(text))
 
 
-def _elements(text: str, member: str | None) -> list[str]:
-    if member:
-        parts = _parts(text)
-        text = {json.loads(name): value for name, value in zip(parts, parts)}.get(member, "")
-    return list(_parts(text)) if text.startswith("[") else []
+def streamed_elements(file: TextIO, chunk: int = 1 << 20) -> Iterator[str]:
+    """The text of each element of the array in a file, which is read a chunk at a time.
+
+    Raises ``ValueError`` unless the file holds exactly one whole array.
+    """
+    decoder, text, at, pattern = _decoder(), "", 0, _OPENING
+    while True:
+        start = end = _SPACE.match(text, at).end()
+        try:
+            if pattern is _AFTER_ELEMENT:
+                _, end = decoder.raw_decode(text, start)
+            delimiter = pattern.match(text, end)
+        except ValueError:
+            delimiter = None
+        if not delimiter:
+            if not (more := file.read(max(chunk, len(text) - at))):
+                raise ValueError("The array is damaged or cut off")
+            text, at = text[at:] + more, 0
+            continue
+        if end > start:
+            yield text[start:end]
+        at, pattern = delimiter.end(), _AFTER_ELEMENT
+        if delimiter[1] == "]":
+            break
+    if not _SPACE.fullmatch(text[at:] + file.read()):
+        raise ValueError("Something follows the array")
+
+
+def _decoder() -> json.JSONDecoder:
+    # Numbers are left as text, and converting NaN or Infinity to an integer refuses them.
+    return json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=int)
+
+
+def _elements(text: str, member: str) -> list[str]:
+    parts = _parts(text)
+    array = {json.loads(name): value for name, value in zip(parts, parts)}.get(member, "")
+    return list(_parts(array)) if array.startswith("[") else []
 
 
 def _parts(container: str) -> Iterator[str]:
     # An array's elements, or an object's names and values in turn.
-    decoder, end = json.JSONDecoder(parse_float=str, parse_int=str), 1
+    decoder, end = _decoder(), 1
     while container[start := _BETWEEN_VALUES.match(container, end).end()] not in "]}":
         _, end = decoder.raw_decode(container, start)
         yield container[start:end]

@@ -6,11 +6,12 @@ is called ``<platform>_<date>_<HHMMSS>.json``. Where several accounts share the
 goes on with ``_<microseconds>_<account in hex>`` before the extension.
 """
 
+import io
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,15 +21,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.functions.identifiers import archive_key, folder_label
-from adledger.functions.json_source import source_elements
+from adledger.functions.json_source import streamed_elements
 from adledger.functions.sql import literal
-from adledger.operators.json_objects import parse_fields, parse_json
+from adledger.operators.json_objects import parse_fields
 from adledger.operators.relational import broadcast_if_small, lookup, summarize
 from adledger.session import materialize
 from adledger.sources.files import Folder, reader
 
 _LINEAGE_IN_NAME = literal(r"(\d{4}-\d\d-\d\d_\d{6})(?:_(\d{6})_([0-9A-F]*))?\.json[^/]*$")
 
+# The name of a file that has one element per line, as a glob and as a regular expression.
+_LINED_GLOB = f"*_{'[0-9]' * 6}_{'[0-9]' * 6}_*.json"
+_LINED_NAME = literal(r"_\d{6}_\d{6}_.*\.json$")
+
+_ELEMENTS_PER_BATCH = 2048
+
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,13 +56,17 @@ def write_array_files(records: DataFrame, root: str) -> int:
     )
     folder = Folder(records.sparkSession, root)
     folder.create()
-    write = partial(_write_files, folder.uri().replace("s3a://", "s3://", 1))
+    write = partial(_write_files, folder.uri())
     in_order = lines.repartition("file").sortWithinPartitions("file", "record_id")
     return in_order.mapInArrow(write, "file string").count()
 
 
+def _located(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(root_uri)
+    system, root = _located(root_uri)
     for file, stretches in groupby(_stretches(batches), itemgetter(0)):
         _write_array(system, f"{root}/{file}", (lines for _, lines in stretches if len(lines)))
         yield pa.record_batch({"file": [file]})
@@ -86,75 +97,79 @@ def _write_array(system: FileSystem, path: str, stretches: Iterable[pa.Buffer])
     system.move(draft, path)
 
 
-def read_array_files(
-    spark: SparkSession, root: str, account_id: str | None = None, indented: bool = False
-) -> DataFrame:
+def read_array_files(spark: SparkSession, root: str, account_id: str | None = None) -> DataFrame:
     """One row per array element: ``account_id``, ``extracted_at``, ``position`` and ``element``.
 
     ``payload`` is the element exactly as it was written. ``account_id`` stands in where a file's
-    name has none. Arrays may be on one line or have one element per line; the latter are read in
-    splits, however large. ``indented`` files, whose elements span lines, are each read whole. A
-    damaged line or a missing bracket raises rather than losing records.
+    name has none. Files from :func:`write_array_files` are read in splits, however large. Any
+    other file, on one line or indented, is streamed by one task. A damaged or cut-off file raises
+    rather than losing records.
     """
-    lines = reader(spark).text(root, wholetext=indented, recursiveFileLookup=True).selectExpr(
+    second, micros, account = (f"regexp_extract(file, {_LINEAGE_IN_NAME}, {n})" for n in (1, 2, 3))
+    whole_second = f"try_to_timestamp({second} || 'Z', 'yyyy-MM-dd_HHmmssX')"
+    stand_in = "NULL" if account_id is None else literal(account_id)
+    elements = _read_in_splits(spark, root).unionByName(_read_as_streams(spark, root))
+    return elements.selectExpr(
+        f"IF({micros} = '', {stand_in}, string(unhex({account}))) AS account_id",
+        f"timestamp_micros(unix_micros({whole_second}) + int('0' || {micros})) AS extracted_at",
+        "int(position) AS position",
+        "parse_json(payload) AS element",
+        "payload",
+    )
+
+
+def _read_in_splits(spark: SparkSession, root: str) -> DataFrame:
+    lines = reader(spark).text(root, pathGlobFilter=_LINED_GLOB, recursiveFileLookup=True)
+    lines = lines.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         r"btrim(value, ', \t\r\n') AS line",
     )
-    is_array = "(startswith(line, '[') AND line != '[')"
-    array = f"""CASE WHEN line IN ('[', ']') THEN '[]'
-                     WHEN {is_array} THEN line ELSE concat('[', line, ']') END"""
-    parsed = parse_json(lines, array, "array<variant>", "parsed")
-    needs_cutting = f"{is_array} AND parsed IS NOT NULL OR size(parsed) > 1"
-    cut_out = source_elements(f"IF({needs_cutting}, {array}, NULL)")
-    payloads = f"""CASE WHEN parsed IS NULL THEN raise_error(concat('Not a JSON array: ', file))
-                        WHEN size(parsed) = 1 AND NOT {is_array} THEN array(line)
-                        ELSE cut_out END"""
-    elements = parsed.withColumn("cut_out", cut_out).selectExpr(
-        "file",
-        "split",
-        "startswith(line, '[') AS opens",
-        f"line = ']' OR {is_array} AS closes",
-        f"explode_outer({payloads}) AS payload",
-    )
+    refusal = "raise_error(concat('Not a JSON array: ', file))"
     # Serial numbers are consecutive within a split. They are fixed by materializing them.
     numbered = materialize(
-        elements.where("opens OR closes OR payload IS NOT NULL").selectExpr(
-            "*", "monotonically_increasing_id() AS serial"
+        parse_fields(lines, "line", ["any"]).selectExpr(
+            "file",
+            "split",
+            f"IF(fields IS NOT NULL OR line IN ('[', ']'), line, {refusal}) AS line",
+            "monotonically_increasing_id() AS serial",
         )
     )
-
-    second, micros, account = (f"regexp_extract(file, {_LINEAGE_IN_NAME}, {n})" for n in (1, 2, 3))
-    whole_second = f"try_to_timestamp({second} || 'Z', 'yyyy-MM-dd_HHmmssX')"
-    stand_in = "NULL" if account_id is None else literal(account_id)
     sizes = summarize(
         numbered,
         ["file", "split"],
-        first="min(IF(payload IS NULL, NULL, serial))",
-        size="count(payload)",
-        opened="count_if(opens)",
-        closed="count_if(closes)",
-    )
-    opened, closed = (f"sum({count}) OVER (PARTITION BY file)" for count in ("opened", "closed"))
-    shift = "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first + 1"
-    splits = sizes.selectExpr(
-        "file",
-        "split",
-        f"""IF({opened} > 0 AND {opened} = {closed}, {shift},
-               raise_error(concat('Not a JSON array, a bracket is missing: ', file))) AS shift""",
-        f"IF({micros} = '', {stand_in}, string(unhex({account}))) AS account_id",
-        f"timestamp_micros(unix_micros({whole_second}) + int('0' || {micros})) AS extracted_at",
+        first="min(serial)",
+        size="count(*)",
+        brackets="count_if(line IN ('[', ']'))",
     )
-    found = numbered.where("payload IS NOT NULL")
-    return lookup(found, broadcast_if_small(splits), ["file", "split"]).selectExpr(
-        "account_id",
-        "extracted_at",
-        "int(serial + shift) AS position",
-        "parse_json(payload) AS element",
-        "payload",
+    shift = "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first"
+    is_whole = "sum(brackets) OVER (PARTITION BY file) = 2"
+    splits = sizes.selectExpr("file", "split", f"IF({is_whole}, {shift}, {refusal}) AS shift")
+    elements = numbered.where("line NOT IN ('[', ']')")
+    return lookup(elements, broadcast_if_small(splits), ["file", "split"]).selectExpr(
+        "file", "serial + shift AS position", "line AS payload"
     )
 
 
+def _read_as_streams(spark: SparkSession, root: str) -> DataFrame:
+    files = reader(spark).load(root, "binaryFile", recursiveFileLookup=True)
+    others = files.where(f"NOT _metadata.file_name RLIKE {_LINED_NAME}")
+    schema = "file string, position long, payload string"
+    return materialize(others.select("_metadata.file_path").mapInArrow(_stream_files, schema))
+
+
+def _stream_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        system, path = _located(uri)
+        with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", newline="") as file:
+            try:
+                for some in batched(enumerate(streamed_elements(file), 1), _ELEMENTS_PER_BATCH):
+                    columns = [[uri] * len(some), *map(list, zip(*some))]
+                    yield pa.record_batch(columns, names=["file", "position", "payload"])
+            except ValueError as damage:
+                raise ValueError(f"Not a JSON array: {uri}") from damage
+
+
 def array_file_records(spark: SparkSession, root: str, platform: str, account_id: str) -> DataFrame:
     """The elements of one platform's array files, as raw records ready to be archived."""
     return read_array_files(spark, root, account_id).selectExpr(

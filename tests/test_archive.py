@@ -1,5 +1,6 @@
 """The raw archive and array files. The damaged payloads are made up for the tests."""
 
+import io
 import json
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from adledger.functions.json_source import streamed_elements
 from adledger.plans.schema_versions import record_schema_versions
 from adledger.sources.archive import CorruptCopy
 from adledger.sources.array_files import array_file_records, read_array_files, write_array_files
@@ -126,7 +128,7 @@ def test_positions_hold_when_a_file_is_read_in_many_splits(spark, tmp_path, conf
 def test_files_of_a_single_machine_extractor_are_read(spark, tmp_path, indent):
     text = json.dumps([{"name": "é"}, [1], None], indent=indent)
     Path(tmp_path, "facebook_2026-03-08_023005.json").write_text(text)
-    elements = read_array_files(spark, str(tmp_path), "act_1", indented=bool(indent))
+    elements = read_array_files(spark, str(tmp_path), "act_1")
     assert tuples(elements, "account_id", "extracted_at", "position", "to_json(element)") == [
         ("act_1", at("2026-03-08 02:30:05"), position, element)
         for position, element in enumerate(['{"name":"é"}', "[1]", "null"], 1)
@@ -141,7 +143,20 @@ def test_imported_elements_keep_their_spelling(spark, tmp_path):
 
 
 @pytest.mark.parametrize("text", ['[{"a": 1}, {"a"', '[\n{"a": 1},\n{"a": 2},\n', "[\n"])
-def test_a_cut_off_array_is_an_error(spark, tmp_path, text):
-    Path(tmp_path, "cut.json").write_text(text)
+@pytest.mark.parametrize("name", ["cut.json", "facebook_2026-03-08_023005_000000_31.json"])
+def test_a_cut_off_array_is_an_error(spark, tmp_path, name, text):
+    Path(tmp_path, name).write_text(text)
     with pytest.raises(PySparkException, match="Not a JSON array"):
         read_array_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 1000])
+def test_streaming_does_not_depend_on_where_chunks_end(chunk):
+    def elements(text):
+        return list(streamed_elements(io.StringIO(text), chunk))
+
+    assert elements(' [ 12.5e3 ,"],"\n, {"a": [1, 2]}]\n') == ["12.5e3", '"],"', '{"a": [1, 2]}']
+    assert elements("[ \n ]") == []
+    for damaged in ("", "{}", "[1,]", "[1 2]", "[,1]", "[NaN]", "[1]]", "[1"):
+        with pytest.raises(ValueError):
+            elements(damaged)
