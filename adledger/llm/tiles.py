@@ -52,36 +52,45 @@ class Pages:
 def seats(placed: DataFrame) -> DataFrame:
     """The tiles ``(low, high)`` in which each ``digest`` on its ``page`` must take part.
 
-    ``placed`` also gives each item's ``keys`` and its ``component`` so far. An item need not meet
-    another page on which all holders of their common key are in its component already.
+    ``placed`` also gives each item's ``keys`` and its ``component`` so far. The items of one hub on
+    one page travel as a party, so keys are joined once per party and not once per item. A party
+    skips a page if all holders of their common key, on both sides, are in one component already.
     """
-    holders = placed.selectExpr("digest", "component", "page", "explode(keys) AS key")
-    sole = "IF(min(component) = max(component), min(component), NULL)"
-    pages = summarize(holders, ["key", "page"], sole=sole, holders="count(*)")
-    # The component that leads a key is not even joined to the pages that it has to itself.
-    hosts, size = materialize_measuring(
+    holders = placed.selectExpr("page", "hub", "component", "explode(keys) AS key")
+    on_page, on_key = "OVER (PARTITION BY key, page)", "OVER (PARTITION BY key)"
+    counted = summarize(
+        holders, ["key", "page", "hub"], first="min(component)", last="max(component)", n="count(*)"
+    )
+    # ``ours`` and ``theirs``: the only component among a key's holders in the party, on the page.
+    # The one that leads a key is not even joined to the pages that it has to itself.
+    described = derive(
+        counted,
+        ours="IF(first = last, first, NULL)",
+        lead=f"max(struct(first = last, n, first)) {on_key}.first",
+        spreads=f"min(page) {on_key} < max(page) {on_key}",
+    )
+    parties, size = materialize_measuring(
         derive(
-            pages,
-            lead="max(struct(sole IS NOT NULL, holders, sole)) OVER (PARTITION BY key).sole",
-            pages="count(*) OVER (PARTITION BY key)",
-        ).where("pages > 1"),
+            described.where("spreads"),
+            theirs=f"IF(min(first) {on_page} = max(last) {on_page}, first, NULL)",
+        ),
         bytes=f"count(*) * {2 * _ROW_BYTES}",
     )
-    leads = broadcast_if_fits(hosts.select("key", "lead").distinct(), size["bytes"])
-    invitations = hosts.selectExpr(
+    invitations = parties.selectExpr(
         "key AS their_key",
         "page AS other",
-        "sole",
-        "explode(IF(sole = lead, array(false), array(false, true))) AS for_lead",
+        "theirs",
+        "explode(IF(theirs = lead, array(false), array(false, true))) AS for_lead",
     )
-    invited = F.expr("key <=> their_key AND (component <=> lead) <=> for_lead")
-    visits = (
-        lookup(holders, leads, ["key"])
-        .join(broadcast_if_fits(invitations, size["bytes"]), invited)
-        .where("page != other AND NOT component <=> sole")
-        .select("digest", "page", "other")
+    invited = F.expr("key <=> their_key AND (ours <=> lead) <=> for_lead")
+    trips = (
+        parties.drop("theirs")
+        .join(broadcast_if_fits(invitations.distinct(), size["bytes"]), invited)
+        .where("page != other AND (ours = theirs) IS NOT TRUE")
+        .select("page", "hub", "other")
         .distinct()
     )
+    visits = placed.join(trips, ["page", "hub"]).select("digest", "page", "other")
     return visits.union(placed.select("digest", "page", "page")).selectExpr(
         "digest", "page", "least(page, other) AS low", "greatest(page, other) AS high"
     )
