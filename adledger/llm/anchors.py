@@ -15,52 +15,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from adledger.llm.arrays import bytes_of, changes, lists, offsets_of, ranges, regroup
+from adledger.llm.commonness import common_hashes, is_common
 from adledger.llm.corpus import use_small_batches
 
-SAMPLE_BYTES = 4 * 1024 * 1024
-
 _BASE = 0x9E3779B97F4A7C15
-_FILTER_BITS = 21
-_COMMON_COUNT = 3
 
 
-def anchor_runs(stretches: DataFrame, window: int, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+def anchor_runs(stretches: DataFrame, window: int) -> DataFrame:
     """Replace ``bytes``, at least a window long, by the runs of windows that share an anchor.
 
     For each run, the lists ``anchors``, ``starts`` and ``stops`` give its anchor and its range of
     window offsets, and ``twice`` whether the anchor recurs in it, so that it may repeat itself.
-    Common grams are learned from about ``sample_bytes``; they affect balance, never correctness.
     """
     use_small_batches(stretches.sparkSession)
-    common = _common_grams(stretches.select("bytes"), window, sample_bytes)
+    common = common_hashes(stretches.select("bytes"), _GramHasher(window).within_rows)
     return stretches.mapInArrow(
-        partial(_runs, window, stretches.sparkSession.sparkContext.broadcast(common)),
+        partial(_runs, window, common),
         stretches.drop("bytes").schema.toDDL()
         + ", anchors array<long>, starts array<int>, stops array<int>, twice array<boolean>",
     )
 
 
-def _common_grams(stretches: DataFrame, window: int, sample_bytes: int) -> np.ndarray:
-    count, total = stretches.selectExpr("count(*)", "sum(length(bytes))").first()
-    share = min(1.0, sample_bytes / (total or 1))
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = _GramHasher(window), [np.zeros(0, np.uint64)]
-        sample = next(regroup(batches, "bytes", 2 * sample_bytes), None)
-        for rows in regroup([] if sample is None else [sample], "bytes"):
-            data, offsets = bytes_of(rows["bytes"])
-            seen.append(hasher(data)[ranges(offsets[:-1], np.diff(offsets) - hasher.gram + 1)])
-        seen = np.concatenate(seen)
-        seen.sort()
-        later = seen[_COMMON_COUNT - 1 :]
-        marks = np.zeros(1 << _FILTER_BITS, np.uint8)
-        marks[later[later == seen[: len(later)]] >> 64 - _FILTER_BITS] = 1
-        yield pa.record_batch({"marks": [np.packbits(marks).tobytes()]})
-
-    marked = stretches.sample(share, seed=0).repartition(1).mapInArrow(mark, "marks binary")
-    return np.unpackbits(np.frombuffer(marked.collect()[0].marks, np.uint8))
-
-
 class _GramHasher:
     """The polynomial hash of every gram, from prefix sums."""
 
@@ -79,6 +54,11 @@ class _GramHasher:
         hashes *= self._inverses[: len(hashes)]
         return hashes
 
+    def within_rows(self, rows: pa.Array) -> np.ndarray:
+        """The hashes of the grams that lie inside one row."""
+        data, offsets = bytes_of(rows)
+        return self(data)[ranges(offsets[:-1], np.diff(offsets) - self.gram + 1)]
+
 
 def _runs(
     window: int, common: Broadcast, batches: Iterator[pa.RecordBatch]
@@ -87,7 +67,7 @@ def _runs(
     for rows in regroup(batches, "bytes", 64 * 1024):
         data, offsets = bytes_of(rows["bytes"])
         hashes = hasher(data)
-        demoted = common.value.take((hashes >> 64 - _FILTER_BITS).view(np.int64))
+        demoted = is_common(common.value, hashes)
         ranks = (hashes >> 2).view(np.int64) | demoted.astype(np.int64) << 62
         least = _sliding_minimum(ranks, window - hasher.gram + 1)
 

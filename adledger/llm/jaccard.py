@@ -12,10 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.arrays import changes, lists, offsets_of, ranges, regroup, row_sums, whole
+from adledger.llm.commonness import SAMPLE_BYTES, common_hashes
 from adledger.llm.corpus import DOCUMENT, texts, unwrapped, with_findings
 from adledger.llm.count_tree import GROUPS, candidate_pairs, overlap_needed
 from adledger.llm.shingles import meeting_keys, shingle_sets
@@ -51,9 +53,12 @@ class JaccardJoin:
             raise ValueError("Shingles need a word, and the threshold must be from 0.001 to 1")
         self._docs, self._width = docs, width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        common = common_hashes(
+            texts(docs).select("text"), lambda some: shingle_sets(some, width)[0], 2 * SAMPLE_BYTES
+        )
         described = materialize(
             texts(docs, f"{DOCUMENT} AS document").mapInArrow(
-                partial(_describe, width, self._threshold),
+                partial(_describe, width, self._threshold, common),
                 """document struct<anonymous: boolean, id: long, version: long>,
                 n_shingles long, digest binary, keys array<long>""",
             )
@@ -155,7 +160,7 @@ class JaccardJoin:
 
 
 def _describe(
-    width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+    width: int, threshold: Fraction, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in regroup(batches):
         shingles, offsets = shingle_sets(rows["text"], width)
@@ -166,7 +171,7 @@ def _describe(
                 "document": rows["document"],
                 "n_shingles": np.diff(offsets),
                 "digest": pa.array(digests, pa.binary()),
-                "keys": lists(*meeting_keys(shingles, offsets, threshold)),
+                "keys": lists(*meeting_keys(shingles, offsets, threshold, common.value)),
             }
         )
 

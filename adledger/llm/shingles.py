@@ -18,10 +18,11 @@ from adledger.llm.arrays import (
     row_numbers,
     row_sums,
 )
+from adledger.llm.commonness import is_common
 
 _LEAST_PARTS = 16
 _CLASS_GROWTH = Fraction(4, 3)
-_INDEX_BITS, _SIZE_BITS = 32, 8
+_INDEX_BITS, _SIZE_BITS = 32, 5
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,14 +54,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def meeting_keys(
-    shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction
+    shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction, common: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each set, keys of which it shares one with every set within the Jaccard ``threshold``.
 
     Two such sets differ in at most ``d`` shingles, a number that follows from the smaller size.
     Cut alike into more than ``d`` parts by hash, they differ in at most ``d`` parts. So one of the
-    ``d + 1`` largest parts of each is the same, and a key is the hash of such a part. How many
-    parts there are depends on a size class, and a set also enters the classes of smaller partners.
+    ``d + 1`` rarest parts of each is the same, and a key is the hash of such a part. A part is the
+    rarer the more shingles it has that are not ``common``, and then the more it has at all. So a
+    widespread passage brings no texts together that have enough else. How many parts there are
+    depends on a size class, and a set also enters the classes of smaller partners.
     """
     sizes = np.diff(offsets)
     tops = [8]
@@ -74,16 +77,19 @@ def meeting_keys(
     def most_differences(size: np.ndarray) -> np.ndarray:
         return size * (threshold.denominator - threshold.numerator) // threshold.numerator
 
-    parts = np.maximum(most_differences(top) * 9 // 8 + 1, _LEAST_PARTS)
+    parts = np.maximum(2 * most_differences(top), _LEAST_PARTS)
     first_part = offsets_of(parts)
     values = shingles[ranges(offsets[row], sizes[row])]
     part = (values >> 33).view(np.int64) * np.repeat(parts, sizes[row]) >> 31
     part += np.repeat(first_part[:-1], sizes[row])
     part_sizes = np.bincount(part, minlength=first_part[-1])
-    contents = row_sums(values, offsets_of(part_sizes))
+    bounds = offsets_of(part_sizes)
+    contents = row_sums(values, bounds)
+    rare = row_sums(1 - is_common(common, values), bounds)
 
-    largest = (1 << _SIZE_BITS) - 1
-    ranked = row_numbers(parts) << _SIZE_BITS | largest - np.minimum(part_sizes, largest)
+    largest, ranked = (1 << _SIZE_BITS) - 1, row_numbers(parts)
+    for count in (rare, part_sizes):
+        ranked = ranked << _SIZE_BITS | largest - np.minimum(count, largest)
     ranked = np.sort(ranked << _INDEX_BITS | np.arange(len(ranked)))
     needed = most_differences(np.minimum(sizes[row], top)) + 1
     chosen = ranked[ranges(first_part[:-1], needed)] & (1 << _INDEX_BITS) - 1

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from adledger.llm.commonness import common_hashes
 from adledger.llm.count_tree import candidate_pairs
 from adledger.llm.jaccard import JaccardJoin
 from adledger.llm.shingles import meeting_keys, shingle_sets
@@ -50,7 +51,8 @@ def test_neither_keys_nor_the_tree_lose_a_link(width, threshold):
     shingles, offsets = shingle_sets(pa.array(texts), width)
     sets = plain_sets(texts, width)
     assert np.diff(offsets).tolist() == list(map(len, sets))
-    keys, bounds = meeting_keys(shingles, offsets, threshold)
+    arbitrary_filter = np.random.default_rng(width).random(64) < 0.4
+    keys, bounds = meeting_keys(shingles, offsets, threshold, arbitrary_filter)
     keys = [set(some) for some in np.split(keys, bounds[1:-1])]
     batches = candidate_pairs(shingles, offsets, np.full(len(texts), 3), threshold)
     candidates = [tuple(sorted(pair)) for batch in batches for pair in zip(*batch)]
@@ -65,6 +67,14 @@ def test_the_tree_prunes_unrelated_sets_of_equal_size():
     assert sum(len(a) for a, _ in batches) == 0
 
 
+def test_a_widespread_passage_gives_its_holders_no_common_key(spark):
+    texts = [f"{prose(n, 110)} {prose(-1, 60)}" for n in range(2, 200)]
+    column = documents(spark, enumerate(texts)).select("text")
+    common = common_hashes(column, lambda some: shingle_sets(some, 5)[0])
+    keys, _ = meeting_keys(*shingle_sets(pa.array(texts), 5), Fraction(4, 5), common.value)
+    assert len(set(keys)) == len(keys)
+
+
 def test_join_equals_brute_force_when_a_crowd_spans_many_pages(spark):
     rows = [*enumerate(families()), *odd_documents(), (None, prose(7, 60))]
     ids, texts = zip(*rows)
