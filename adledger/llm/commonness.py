@@ -32,13 +32,12 @@ def common_hashes(
         seen = np.concatenate([np.zeros(0, np.uint64), *(hashes(some[column]) for some in slices)])
         seen.sort()
         later = seen[_COMMON_COUNT - 1 :]
-        marks = np.zeros(1 << _FILTER_BITS, np.uint8)
-        marks[later[later == seen[: len(later)]] >> 64 - _FILTER_BITS] = 1
-        yield pa.record_batch({"marks": [np.packbits(marks).tobytes()]})
+        slots = np.unique(later[later == seen[: len(later)]] >> 64 - _FILTER_BITS)
+        yield pa.record_batch({"slot": slots.astype(np.int32)})
 
     sampled = rows.sample(min(1.0, sample_bytes / (total or 1)), seed=0)
-    [found] = sampled.repartition(1).mapInArrow(mark, "marks binary").collect()
-    marks = np.unpackbits(np.frombuffer(found.marks, np.uint8)).view(bool)
+    marks = np.zeros(1 << _FILTER_BITS, bool)
+    marks[sampled.repartition(1).mapInArrow(mark, "slot int").toArrow()["slot"].to_numpy()] = True
     return rows.sparkSession.sparkContext.broadcast(marks)
 
 
