@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from adledger.llm.arrays import bytes_of, hashes_of, mix, regroup
 from adledger.session import new_folder
 
-BLOCK_BYTES = 32 * 1024 * 1024
+# A worker needs about eight times this much memory. Larger blocks repeat fewer words.
+BLOCK_BYTES = 16 * 1024 * 1024
 
 
 def numbered_blocks(

@@ -29,7 +29,7 @@ class Workspace:
     """How many records are handled at a time, and how much memory one array or queue may take."""
 
     batch: int = 32_768
-    memory_bytes: int = 32 * 1024 * 1024
+    memory_bytes: int = 16 * 1024 * 1024
 
     def zeros(self, count: int, dtype: type) -> np.ndarray:
         """An array in memory if it fits, else one mapped from a scratch file."""
