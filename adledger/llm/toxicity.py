@@ -18,9 +18,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.llm.arrays import items_of, regroup, row_numbers
+from adledger.llm.arrays import items_of, regroup, row_numbers, whole
 from adledger.llm.blocks import BLOCK_BYTES
-from adledger.llm.corpus import DOCUMENT, texts, unwrapped, with_findings
+from adledger.llm.corpus import TEXT, texts, use_small_batches
 from adledger.llm.lexicon import MAX_TERM_LENGTH, Trie, edits_allowed
 from adledger.llm.words import Words, in_portions, split_words
 from adledger.operators.relational import summarize
@@ -82,14 +82,23 @@ def score(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     Only the text counts. A null or empty one scores as a short text without hits. Null and
     repeated ids pass through, and no rows give no rows.
     """
-    return _scored(texts(docs), model).select("doc_id", "score", "n_abusive", "n_mentioned")
+    return _features(texts(docs), model).select("doc_id", "score", "n_abusive", "n_mentioned")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`score` below ``threshold``."""
-    toxic = _scored(texts(docs, f"{DOCUMENT} AS document"), model).where(f"score >= {threshold}")
-    verdicts = toxic.selectExpr("document", "true AS toxic").distinct()
-    return unwrapped(with_findings(docs, verdicts).where("toxic IS NULL"))
+    """The rows of ``docs``, unchanged, that :func:`score` below ``threshold``.
+
+    Rows are judged in the task that reads them, so nothing is shuffled, however many are toxic.
+    """
+
+    @F.arrow_udf("double")
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": whole(column)}) for column in columns)
+        for described in _describe(model, batches):
+            yield described["score"]
+
+    use_small_batches(docs.sparkSession)
+    return docs.where(scores(F.expr(TEXT)) < threshold)
 
 
 def fit(
@@ -214,13 +223,9 @@ def _nearest(trie: Trie, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*map(trie.nearest, in_portions(words)))))
 
 
-def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    odds = " + ".join(f"{weight!r}D * {name}" for name, weight in zip(PRIOR, model.coefficients))
-    return _features(rows, model).selectExpr("*", f"1 / (1 + exp(-({odds}))) AS score")
-
-
 def _features(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    added = ", ".join([*(f"{name} double" for name in PRIOR), "n_abusive long, n_mentioned long"])
+    features = ", ".join(f"{name} double" for name in PRIOR)
+    added = f"{features}, n_abusive long, n_mentioned long, score double"
     kept = rows.drop("text").schema.toDDL()
     return rows.mapInArrow(partial(_describe, model), f"{kept}, {added}")
 
@@ -242,7 +247,9 @@ def _describe(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterat
             slots, offsets = items_of(rows["slots"])
             slots, result = slots.to_numpy(), rows.drop_columns("slots")
             places = (np.flatnonzero(kind[slots]) for kind in kinds)
-            for name, values in _in_context(weights[slots], offsets, *places).items():
+            features = _in_context(weights[slots], offsets, *places)
+            odds = sum(weight * features[name] for name, weight in zip(PRIOR, model.coefficients))
+            for name, values in (features | {"score": _chance(odds)}).items():
                 result = result.append_column(name, pa.array(values))
             yield result
 
@@ -287,12 +294,16 @@ def _in_context(
     }
 
 
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _logistic_fit(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     # Damped Newton steps, with a unit normal prior around the built-in coefficients.
     prior = np.array(list(PRIOR.values()))
     coefficients = prior.copy()
     for _ in range(100):
-        chance = (1 + np.tanh(features @ coefficients / 2)) / 2
+        chance = _chance(features @ coefficients)
         gradient = features.T @ (chance - toxic) + coefficients - prior
         curvature = (features.T * (chance * (1 - chance))) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)

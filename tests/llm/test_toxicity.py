@@ -46,6 +46,21 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
+def test_the_filter_agrees_with_the_scores_in_one_scan_without_a_shuffle(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = [(n, prose(n, 900) + " you idiot" * (n % 3 == 0)) for n in range(1500)]
+    documents(spark, rows + odd_documents()).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = toxicity.drop_toxic(docs, toxicity.ToxicityModel())
+    assert values(kept, "doc_id") == values(toxicity.score(docs).where("score < 0.5"), "doc_id")
+    assert kept.count() == 1000 + len(odd_documents())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert toxicity.drop_toxic(docs.where("doc_id < 0"), toxicity.ToxicityModel()).isEmpty()
+
+
 def test_learns_new_terms_but_not_the_words_of_a_copied_text(spark):
     chance, slurs = random.Random(1), ["grobnak", "fleemish", "skarnwit"]
     copied = "lantern meadow harbour violin"
