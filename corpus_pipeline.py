@@ -23,7 +23,7 @@ PASSAGE_BYTES = 250
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model learned from the labelled documents in ``data_dir`` calls toxic.
 
-    Null and empty texts stay, and so do repeated rows unless they are toxic.
+    A null or empty text is judged like any short one without hits. Repeated rows share one fate.
     """
     model = toxicity.fit(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
     return toxicity.drop_toxic(document_columns(docs), model)
