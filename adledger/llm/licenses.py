@@ -17,8 +17,8 @@ from adledger.llm.license_templates import TEMPLATES
 
 _WORD = r"[\p{L}\p{N}]+"
 
-# Where a text is cut into paragraphs, into lines, and into sentences.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n")
+# Where a text is cut into paragraphs, into lines, and into sentences within and across lines.
+_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
 
 # Keeps rounding from pruning a template that lies exactly on a bound.
 _SLACK = 1e-9
@@ -29,9 +29,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each row of ``docs`` states, given pairs of a licence and its wording.
 
-    The whole text and each of its paragraphs, lines and sentences is a passage. Case, punctuation
-    and the spelling of "licence" are ignored. A passage matches its most similar template if their
-    coefficient reaches ``threshold``; ties go to the licence that sorts first.
+    The whole text and each of its paragraphs, lines and sentences is a passage. So is each run of
+    lines whose bigrams are at least half those of templates, such as a licence of several
+    paragraphs above a program. Case, punctuation and the spelling of "licence" are ignored. A
+    passage matches its most similar template if their coefficient reaches ``threshold``; ties go to
+    the licence that sorts first. A licence whose best passage is part of a better match is left out.
 
     Returns ``doc_id``, the ``matches`` (``license``, ``dice`` and ``passage``: the best for each
     licence, best first), and the ``license`` and ``dice`` of the first. Without a match, as for a
@@ -47,9 +49,10 @@ def scan_licenses(
         for name, bigrams in prepared
     )
     vocabulary = sorted({bigram for _, bigrams in prepared for bigram in bigrams})
+    is_known = f"pair -> {one_of('pair', vocabulary)}"
     matches = let(
-        f"IF(size(possible) > 0, {_matches(threshold, ratio)}, array())",
-        known=f"array_distinct(filter({_bigrams('text')}, pair -> {one_of('pair', vocabulary)}))",
+        f"IF(size(possible) > 0, {_matches(threshold, ratio, is_known)}, array())",
+        known=f"array_distinct(filter({_bigrams('text')}, {is_known}))",
         possible=f"""filter(array({constants}), template ->
             size(known) >= {ratio} * size(template.bigrams) AND
             size(array_intersect(template.bigrams, known)) >= {ratio} * size(template.bigrams))""",
@@ -82,7 +85,19 @@ def _template_bigrams(
     return prepared
 
 
-def _matches(threshold: float, ratio: str) -> str:
+def _familiar_runs(is_known: str) -> str:
+    # A run lies between two ``gaps``: the numbers of unfamiliar lines, and the text's two ends.
+    unfamiliar = let(f"2 * size(filter(pairs, {is_known})) < size(pairs)", pairs=_bigrams("line"))
+    return let(
+        r"""transform(sequence(1, size(gaps) - 1),
+            n -> array_join(slice(lines, gaps[n - 1] + 2, gaps[n] - gaps[n - 1] - 1), '\n'))""",
+        lines=r"split(text, '\n')",
+        marked=f"array_compact(transform(lines, (line, number) -> IF({unfamiliar}, number, NULL)))",
+        gaps="concat(array(-1), marked, array(size(lines)))",
+    )
+
+
+def _matches(threshold: float, ratio: str, is_known: str) -> str:
     # Scores are negated so that the best sorts first, with ties in the order of the names.
     closest = let(
         """array_min(transform(sized, template -> named_struct(
@@ -97,11 +112,13 @@ def _matches(threshold: float, ratio: str) -> str:
     )
     cuts = ", ".join(f"split(text, {literal(pattern)})" for pattern in _BREAKS)
     return let(
-        """transform(bests, best -> named_struct(
+        """transform(separate, best -> named_struct(
             'license', best.license, 'dice', -best.negated, 'passage', best.passage))""",
-        passages=f"array_distinct(concat(array(text), {cuts}))",
+        passages=f"array_distinct(concat(array(text), {cuts}, {_familiar_runs(is_known)}))",
         hits=f"""sort_array(filter(
             transform(passages, passage -> {closest}), hit -> -hit.negated >= {threshold}D))""",
         bests="""transform(array_distinct(hits.license),
             name -> filter(hits, hit -> hit.license = name)[0])""",
+        separate="""filter(bests, best -> NOT exists(bests,
+            other -> other.negated < best.negated AND contains(other.passage, best.passage)))""",
     )

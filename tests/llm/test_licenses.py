@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import pytest
 import regex
 
@@ -7,20 +9,35 @@ from tests.llm.samples import documents, edited, odd_documents, prose
 from tests.support import in_order, tuples
 
 
-def bigrams(text):
+def word_pairs(text):
     words = regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text):
+    return set(word_pairs(text))
 
 
 def plain_matches(text):
     templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
-    cuts = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n")
+    known = set().union(*(pairs for _, pairs in templates))
+
+    def is_familiar(line):
+        return 2 * sum(pair in known for pair in word_pairs(line)) >= len(word_pairs(line))
+
+    cuts = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
+    runs = ["\n".join(run) for familiar, run in groupby(text.split("\n"), is_familiar) if familiar]
     best = {}
-    for own in map(bigrams, [text, *(part for cut in cuts for part in regex.split(cut, text))]):
+    for passage in [text, *runs, *(part for cut in cuts for part in regex.split(cut, text))]:
+        own = bigrams(passage)
         loss, name = min((-2 * len(own & b) / (len(own) + len(b)), name) for name, b in templates)
         if -loss >= 0.8:
-            best[name] = min(loss, best.get(name, 0))
-    ranked = sorted((loss, name) for name, loss in best.items())
+            best[name] = min((loss, passage), best.get(name, (0, "")))
+    ranked = sorted(
+        (loss, name)
+        for name, (loss, passage) in best.items()
+        if not any(less < loss and passage in wider for less, wider in best.values())
+    )
     return [name for _, name in ranked], [-loss for loss, _ in ranked]
 
 
@@ -53,6 +70,19 @@ def test_notices_are_told_apart_without_python_or_a_shuffle(spark):
     assert not regex.search("Exchange|EvalPython|InArrow|InPandas", plan)
 
 
+def test_licences_that_span_paragraphs_or_lines_are_found_inside_longer_texts(spark):
+    def above_a_program(wording):
+        header = f"Copyright (c) 2020 Someone\n\n{wording}".replace("\n", "\n * ")
+        return f"/* {header}\n */\n" + "\n".join(prose(n, 8) for n in range(200))
+
+    full_texts = dict(TEMPLATES)
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT"]
+    rows = [(n, above_a_program(full_texts[name])) for n, name in enumerate(names)]
+    rows.append((3, f"{prose(1, 20)}. Released under the\nISC License. {prose(2, 20)}"))
+    found = tuples(scan_licenses(documents(spark, rows)), "doc_id", "matches.license", "dice")
+    assert found == [(n, [name], 1.0) for n, name in enumerate([*names, "ISC"])]
+
+
 def test_no_documents_and_unusable_templates(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="two words"):
