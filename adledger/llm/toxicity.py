@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.arrays import items_of, regroup, row_numbers, whole
-from adledger.llm.blocks import BLOCK_BYTES
+from adledger.llm.blocks import BLOCK_BYTES, stored
 from adledger.llm.corpus import TEXT, texts, use_small_batches
 from adledger.llm.lexicon import MAX_TERM_LENGTH, Trie, edits_allowed
 from adledger.llm.words import Words, in_portions, split_words
@@ -117,7 +117,8 @@ def fit(
     usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     chosen = summarize(usable, ["doc_id"], toxic="max(int(toxic)) = 1")
     chosen = materialize(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = texts(docs).join(F.broadcast(chosen), "doc_id")
+    # The examples are read three times, and the corpus that they are drawn from only once.
+    examples = stored(texts(docs).join(F.broadcast(chosen), "doc_id").hint("rebalance"))
     count, toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
     if not 0 < toxic < count:
         return ToxicityModel()
