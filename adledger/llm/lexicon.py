@@ -2,10 +2,12 @@
 
 Each word becomes a Levenshtein automaton, kept as one row of bits per number of edits (Wu and
 Manber, 1992). The automata of many words walk the lexicon's trie together, and each leaves a
-branch as soon as no term below it can be within reach.
+branch as soon as no term below it can be within reach. A term that allows no edits needs no
+automaton, so it is looked up and adds no branches to the walk.
 """
 
 from collections.abc import Mapping
+from itertools import repeat
 
 import numpy as np
 
@@ -27,7 +29,9 @@ class Trie:
     def __init__(self, terms: Mapping[str, int]):
         if any(not 0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"A term has 1 to {MAX_TERM_LENGTH} characters")
-        prefixes = {""} | {term[: end + 1] for term in terms for end in range(len(term))}
+        self._numbers = {term: number for number, term in enumerate(terms)}
+        tolerant = {term: edits for term, edits in terms.items() if edits}
+        prefixes = {""} | {term[: end + 1] for term in tolerant for end in range(len(term))}
         # In this order the children of a node lie next to each other.
         nodes = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
         below_root = list(nodes)[1:]
@@ -41,15 +45,16 @@ class Trie:
         self._allowed = np.array(list(terms.values()), np.int64)
         # For each number of edits and node, as bits: the word lengths that a term below accepts.
         self._lengths = np.zeros((MAX_EDITS + 1, len(nodes)), np.uint32)
-        for number, (term, edits) in enumerate(terms.items()):
+        for term, edits in tolerant.items():
             path = [nodes[term[:end]] for end in range(len(term) + 1)]
-            self._term[path[-1]] = number
+            self._term[path[-1]] = self._numbers[term]
             shortest, longest = max(len(term) - edits, 0), len(term) + edits
             self._lengths[edits, path] |= (2 << longest) - (1 << shortest)
 
     def nearest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its closest term or -1, and their distance. Ties go to the first term."""
-        terms, distances = np.full(len(words), -1), np.full(len(words), MAX_EDITS + 1)
+        terms = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        distances = np.where(terms < 0, MAX_EDITS + 1, 0)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.where(lengths < 32, 1 << lengths % 32, 0).astype(np.uint32)
         word = np.flatnonzero(ends & np.bitwise_or.reduce(self._lengths[:, 0]))

@@ -30,6 +30,11 @@ def test_automata_agree_with_edit_distance():
         assert (edits, term) == min(near, default=(3, -1))
 
 
+def test_a_lexicon_without_tolerant_terms():
+    assert Trie({"ab": 0}).nearest(["ab", "abc"])[0].tolist() == [0, -1]
+    assert Trie({}).nearest(["ab"])[0].tolist() == [-1]
+
+
 def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     abusive = ["You idiot.", "what a stupd m0r0n", "you patheic id*ot", 'a " mark, you loser']
     harmless = [
