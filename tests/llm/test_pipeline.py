@@ -1,7 +1,10 @@
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from adledger.llm.corpus import SCHEMAS
+from adledger.operators import relational
 from tests.llm.samples import edited, odd_documents, prose
 from tests.support import frame, tuples, values
 
@@ -12,7 +15,15 @@ def store(spark, folder, rows):
     frame(spark, SCHEMAS["labels"], []).write.parquet(f"{folder}/labels.parquet")
 
 
-def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def joins(request, monkeypatch, configure):
+    """Both ways of joining: a large corpus has too many findings to broadcast them."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, joins):
     footer, passage = "\nhome\nabout\ncontact", prose(6, 80)
     rows = [
         (1, prose(1, 50) + footer),
