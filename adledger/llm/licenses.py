@@ -33,7 +33,7 @@ def scan_licenses(
     lines whose bigrams are at least half those of templates, such as a licence of several
     paragraphs above a program. Case, punctuation and the spelling of "licence" are ignored. A
     passage matches its most similar template if their coefficient reaches ``threshold``; ties go to
-    the licence that sorts first. A licence whose best passage is part of a better match is left out.
+    the licence that sorts first. A licence whose best passage is inside a better match is left out.
 
     Returns ``doc_id``, the ``matches`` (``license``, ``dice`` and ``passage``: the best for each
     licence, best first), and the ``license`` and ``dice`` of the first. Without a match, as for a
