@@ -4,6 +4,9 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every w
 grams. Equal runs have equal minima, so each repeated run is sure to share a fingerprint with its
 first occurrence. Only shared fingerprints are extended over their neighbouring lines.
 
+Repeats too short for a window, such as a footer of one line, are found by an exact pass over the
+hashes of all lines. Their length, or the number of texts that hold them, tells them from chance.
+
 Occurrences are compared with the earliest one, never with each other. That takes an aggregate
 that combines before the shuffle and a join that splits hot keys, however common a line is.
 """
@@ -12,12 +15,20 @@ from pyspark.sql import DataFrame
 
 from adledger.functions.sql import let
 from adledger.llm.corpus import DOCUMENT, unwrapped, with_findings
-from adledger.operators.relational import lookup, summarize, with_key_in
+from adledger.operators.relational import lookup, summarize, union_all, with_key_in
 from adledger.session import materialize
 
+_BARE_LINES = r"transform(split(text, '\n'), line -> btrim(line, ' \t\r'))"
+
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
-    """Delete each run of at least ``min_run`` lines that also begins at an earlier place.
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, gram: int = 2, min_bytes: int = 40, min_holders: int = 10
+) -> DataFrame:
+    """Delete each line or run of lines that also begins at an earlier place, unless by chance.
+
+    A repeat goes if it has ``min_run`` lines, or if its lines have ``min_bytes`` bytes together.
+    A shorter line goes if ``min_holders`` different texts hold it and it has two letters or more,
+    which spares braces, numbers and list marks.
 
     Places are ordered by ``doc_id``, null last, and then by line; a run may repeat inside its own
     document. Lines are compared without surrounding blanks. Blank lines do not count, and go with
@@ -31,8 +42,16 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
         raise ValueError("A gram needs at least one line, and no more than a run")
     selected = materialize(fingerprints(docs, min_run, gram))
     shared = summarize(selected, ["fingerprint"], places="count(*)").where("places > 1")
-    runs = _extended(with_key_in(selected, shared, ["fingerprint"]), min_run)
-    earliest = summarize(runs, ["run"], earliest="min(struct(document, first))")
+    hashed = materialize(_hashed_lines(docs))
+    runs = union_all(
+        [
+            _extended(with_key_in(selected, shared, ["fingerprint"]), min_run),
+            *(_long_runs(hashed, length, min_bytes) for length in range(1, min_run)),
+            _widespread_lines(hashed, min_bytes, min_holders),
+        ]
+    )
+    counted = summarize(runs, ["run"], earliest="min(struct(document, first))", places="count(*)")
+    earliest = counted.where("places > 1").drop("places")
     later = lookup(runs, earliest, ["run"]).where("struct(document, first) != earliest")
     removals = summarize(
         later, ["document"], removed="array_distinct(flatten(collect_list(sequence(first, last))))"
@@ -69,15 +88,49 @@ def fingerprints(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     )
     selected = let(
         f"IF(size(lines) >= {min_run}, {winnowed}, NULL)",
-        lines=r"""filter(
-            transform(split(text, '\n'), (line, n) ->
-                named_struct('number', n, 'hash', xxhash64(btrim(line, ' \t\r')))),
+        lines=f"""filter(
+            transform({_BARE_LINES}, (line, n) ->
+                named_struct('number', n, 'hash', xxhash64(line))),
             line -> line.hash != xxhash64(''))""",
     )
     keyed = docs.selectExpr(f"{DOCUMENT} AS document", "text")
     return keyed.selectExpr("document", f"inline({selected})")
 
 
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    lines = rf"""filter(
+        transform({_BARE_LINES}, (line, n) -> named_struct(
+            'number', n,
+            'hash', xxhash64(line),
+            'bytes', octet_length(line),
+            'worded', line RLIKE '\\p{{L}}\\P{{L}}*+\\p{{L}}')),
+        line -> line.bytes > 0)"""
+    return docs.selectExpr(f"{DOCUMENT} AS document", f"{lines} AS lines")
+
+
+def _long_runs(hashed: DataFrame, length: int, min_bytes: int) -> DataFrame:
+    hashes = ", ".join(f"lines[start + {step}].hash" for step in range(length))
+    size = " + ".join(f"lines[start + {step}].bytes" for step in range(length))
+    starts = f"filter(sequence(0, size(lines) - {length}), start -> {size} >= {min_bytes})"
+    return hashed.where(f"size(lines) >= {length}").selectExpr(
+        "document",
+        f"""inline(transform({starts}, start -> named_struct(
+            'run', array({hashes}),
+            'first', lines[start].number,
+            'last', lines[start + {length - 1}].number)))""",
+    )
+
+
+def _widespread_lines(hashed: DataFrame, min_bytes: int, min_holders: int) -> DataFrame:
+    short = hashed.selectExpr(
+        "document", f"inline(filter(lines, line -> line.worded AND line.bytes < {min_bytes}))"
+    )
+    held = summarize(short, ["hash"], holders="count(DISTINCT document.version)")
+    return with_key_in(short, held.where(f"holders >= {min_holders}"), ["hash"]).selectExpr(
+        "document", "array(hash) AS run", "number AS first", "number AS last"
+    )
+
+
 def _extended(matches: DataFrame, min_run: int) -> DataFrame:
     # Each way of growing the gram backwards and forwards into a run. Longer runs are the unions
     # of overlapping ones.

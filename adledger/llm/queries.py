@@ -26,7 +26,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
+    """Each document without the runs, long lines and widespread lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 

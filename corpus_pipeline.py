@@ -1,6 +1,6 @@
 """From raw documents to a plan of packed training sequences.
 
-Toxic documents go first. Then repeated runs of lines, near-duplicate documents and repeated
+Toxic documents go first. Then repeated lines, near-duplicate documents and repeated
 passages are removed, and what is left is packed. Each stage is a function of ``(spark, docs,
 data_dir)``. Its result is stored in the shared folder, and the next stage reads it from there.
 """
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred earlier, and documents emptied by that.
+    """Delete runs, long lines and widespread lines seen earlier, and documents emptied by that.
 
     Null and empty texts stay. Rows equal in id and text count as one place, and all stay.
     """

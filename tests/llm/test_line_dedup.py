@@ -3,7 +3,7 @@ import random
 import pytest
 
 from adledger.llm.line_dedup import fingerprints, remove_repeated_lines
-from tests.llm.samples import documents, odd_documents
+from tests.llm.samples import documents, odd_documents, prose
 from tests.support import in_order, tuples
 
 
@@ -44,6 +44,35 @@ def test_a_later_run_goes_whole_and_shorter_ones_stay(spark):
     ]
 
 
+def test_long_repeats_of_one_or_two_lines_go(spark):
+    line, pair = prose(1, 60), f"{'p' * 20}\n\n{'q' * 20}"
+    cases = [
+        (line, line),
+        (line, ""),
+        (f"x\n {line}\r\ny", "x\ny"),
+        (f"{line}\ny\nz", "z"),
+        (pair, pair),
+        (f"w\n{pair}", "w"),
+        ("p" * 20, "p" * 20),
+        (f"{'r' * 39}\n{'s' * 40}", f"{'r' * 39}\n{'s' * 40}"),
+        (f"{'s' * 40}\n{'r' * 39}", "r" * 39),
+        (f"{prose(2, 9)}\nv\n{prose(2, 9)}", f"{prose(2, 9)}\nv"),
+    ]
+    texts, expected = zip(*cases)
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_widespread_lines_go_and_chance_repeats_stay(spark):
+    footed = [(n, f"{prose(n, 9)}\nShare this") for n in range(10)]
+    spared = [(n, f"{prose(n, 9)}\nYes.") for n in range(10, 19)]
+    spared += [(n, f"{prose(n, 9)}\n}}") for n in range(20, 32)]
+    spared += [(n, "One text") for n in range(40, 52)]
+    cleaned = remove_repeated_lines(documents(spark, footed + spared))
+    expected = [footed[0], *((n, prose(n, 9)) for n in range(1, 10)), *spared]
+    assert tuples(cleaned, "doc_id", "text") == expected
+
+
 def test_winnowing_keeps_few_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(2000))))])
     assert 2000 / 9 - 2 <= fingerprints(docs, min_run=10, gram=2).count() <= 2000 / 4

@@ -64,6 +64,14 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert values(plan.where("piece = 0"), "doc_id") == values(docs, "doc_id")
 
 
+def test_single_repeated_lines_are_dropped(spark, tmp_path, joins):
+    rows = [(n, f"{prose(n, 9)}\nShare this") for n in range(10)]
+    store(spark, tmp_path, [*rows, (10, prose(0, 9))])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert tuples(left, "doc_id", "text") == [rows[0], *((n, prose(n, 9)) for n in range(1, 10))]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path: Path):
     store(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
