@@ -4,21 +4,23 @@ The scan is one projection of built-in functions, without a shuffle. The templat
 of the plan. A Dice coefficient of ``t`` needs two sets whose sizes are within a factor
 ``t / (2 - t)`` of each other, and an overlap of that share of either. The first bound prunes the
 templates for a passage. The second prunes them for a whole document, so that most documents are
-never cut into passages.
+never cut into passages. It also prunes the windows of words that a template slides over.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from adledger.functions.sql import evaluated_once, let, literal, literals, one_of
 from adledger.llm.corpus import texts
 from adledger.llm.license_templates import TEMPLATES
 
 _WORD = r"[\p{L}\p{N}]+"
+_WORD_AND_GAP = rf"{_WORD}[^\p{{L}}\p{{N}}]*"
+_SENTENCE_END = r"[.!?]\s"
 
 # Where a text is cut into paragraphs, into lines, and into sentences within and across lines.
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
+_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", rf"{_SENTENCE_END}|\n", _SENTENCE_END)
 
 # Keeps rounding from pruning a template that lies exactly on a bound.
 _SLACK = 1e-9
@@ -35,6 +37,10 @@ def scan_licenses(
     passage matches its most similar template if their coefficient reaches ``threshold``; ties go to
     the licence that sorts first. A licence whose best passage is inside a better match is left out.
 
+    Further licences, such as a notice inside a longer sentence, are found by comparing a template
+    with every window of as many words. The passage then reaches from the first shared bigram to
+    the last, and may span no more sentences than the template. Of overlapping ones the best counts.
+
     Returns ``doc_id``, the ``matches`` (``license``, ``dice`` and ``passage``: the best for each
     licence, best first), and the ``license`` and ``dice`` of the first. Without a match, as for a
     null or empty text, the list is empty and those two are null. Null and repeated ids pass
@@ -45,10 +51,11 @@ def scan_licenses(
     prepared = _template_bigrams(docs.sparkSession, templates)
     ratio = f"{threshold / (2 - threshold) - _SLACK}D"
     constants = ", ".join(
-        f"named_struct('license', {literal(name)}, 'bigrams', array({literals(bigrams)}))"
-        for name, bigrams in prepared
+        f"""named_struct('license', {literal(name)}, 'bigrams', array({literals(bigrams)}),
+            'width', {width}, 'stops', {stops})"""
+        for name, bigrams, width, stops in prepared
     )
-    vocabulary = sorted({bigram for _, bigrams in prepared for bigram in bigrams})
+    vocabulary = sorted({bigram for template in prepared for bigram in template.bigrams})
     is_known = f"pair -> {one_of('pair', vocabulary)}"
     matches = let(
         f"IF(size(possible) > 0, {_matches(threshold, ratio, is_known)}, array())",
@@ -72,15 +79,18 @@ def _bigrams(text: str) -> str:
     )
 
 
-def _template_bigrams(
-    spark: SparkSession, templates: Sequence[tuple[str, str]]
-) -> list[tuple[str, list[str]]]:
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
     if not templates:
         raise ValueError("There must be at least one template")
     listed = ", ".join(f"({literals(template)})" for template in templates)
     rows = spark.sql(f"SELECT * FROM VALUES {listed} AS templates(license, wording)")
-    prepared = rows.selectExpr("license", f"array_distinct({_bigrams('wording')})").collect()
-    if not all(bigrams for _, bigrams in prepared):
+    prepared = rows.selectExpr(
+        "license",
+        f"array_distinct({_bigrams('wording')}) AS bigrams",
+        f"size({_bigrams('wording')}) AS width",
+        f"regexp_count(wording, {literal(_SENTENCE_END)}) AS stops",
+    ).collect()
+    if not all(template.bigrams for template in prepared):
         raise ValueError("Every template needs at least two words")
     return prepared
 
@@ -97,6 +107,59 @@ def _familiar_runs(is_known: str) -> str:
     )
 
 
+def _template_windows(threshold: float, ratio: str) -> str:
+    # The windows whose first shared bigram is the one ``at``, and that hold enough further ones.
+    starts = let(
+        "IF(low <= high, sequence(low, high), array())",
+        low="greatest(0, get(shared, n - 1) + 1, shared[n + needed - 1] - width + 1)",
+        high="least(at, size(pairs) - width)",
+    )
+    located = let(
+        f"""IF(regexp_count(passage, {literal(_SENTENCE_END)}) <= template.stops, named_struct(
+            'first', head, 'last', tail,
+            'hit', named_struct('negated', -dice, 'license', template.license, 'passage', passage)),
+            NULL)""",
+        inside="""filter(sequence(start, start + width - 1),
+            at -> array_contains(template.bigrams, pairs[at]))""",
+        head="array_min(inside)",
+        tail="array_max(inside)",
+        passage=f"""concat(array_join(slice(pieces, head + 1, tail - head + 1), ''),
+            regexp_extract(pieces[tail + 1], {literal(_WORD)}, 0))""",
+    )
+    scored = let(
+        f"IF(dice >= {threshold}D, {located}, NULL)",
+        own="array_distinct(slice(pairs, start + 1, width))",
+        dice="""2 * size(array_intersect(template.bigrams, own))
+            / (size(template.bigrams) + size(own))""",
+    )
+    return let(
+        f"filter(transform(starts, start -> {scored}), found -> found IS NOT NULL)",
+        shared="filter(spots, at -> array_contains(template.bigrams, pairs[at]))",
+        needed=f"greatest(int(ceil({ratio} * size(template.bigrams))), 1)",
+        width="least(template.width, size(pairs))",
+        starts=f"""flatten(transform(shared,
+            (at, n) -> IF(n + needed <= size(shared), {starts}, array())))""",
+    )
+
+
+def _window_hits(threshold: float, ratio: str, is_known: str) -> str:
+    # From left to right, a window that overlaps the last one kept replaces it only if it is better.
+    return let(
+        """sort_array(aggregate(windows, slice(windows, 1, 0), (kept, found) -> CASE
+            WHEN size(kept) = 0 OR found.first > kept[0].last THEN concat(array(found), kept)
+            WHEN found.hit < kept[0].hit THEN concat(array(found), slice(kept, 2, size(kept)))
+            ELSE kept END).hit)""",
+        pieces=f"regexp_extract_all(text, {literal(_WORD_AND_GAP)}, 0)",
+        # In lower case a dotted I would split its word, and put pairs and pieces out of step.
+        pairs=_bigrams("replace(text, 'İ', 'I')"),
+        spots=f"""filter(
+            transform(transform(pairs, {is_known}), (familiar, at) -> IF(familiar, at, -1)),
+            at -> at >= 0)""",
+        windows=f"""sort_array(flatten(
+            transform(possible, template -> {_template_windows(threshold, ratio)})))""",
+    )
+
+
 def _matches(threshold: float, ratio: str, is_known: str) -> str:
     # Scores are negated so that the best sorts first, with ties in the order of the names.
     closest = let(
@@ -112,7 +175,7 @@ def _matches(threshold: float, ratio: str, is_known: str) -> str:
     )
     cuts = ", ".join(f"split(text, {literal(pattern)})" for pattern in _BREAKS)
     return let(
-        """transform(separate, best -> named_struct(
+        """transform(sort_array(concat(separate, further)), best -> named_struct(
             'license', best.license, 'dice', -best.negated, 'passage', best.passage))""",
         passages=f"array_distinct(concat(array(text), {cuts}, {_familiar_runs(is_known)}))",
         hits=f"""sort_array(filter(
@@ -121,4 +184,8 @@ def _matches(threshold: float, ratio: str, is_known: str) -> str:
             name -> filter(hits, hit -> hit.license = name)[0])""",
         separate="""filter(bests, best -> NOT exists(bests,
             other -> other.negated < best.negated AND contains(other.passage, best.passage)))""",
+        embedded=f"""filter({_window_hits(threshold, ratio, is_known)}, hit -> NOT exists(hits,
+            other -> other.negated < hit.negated AND contains(other.passage, hit.passage)))""",
+        further="""transform(array_except(embedded.license, separate.license),
+            name -> filter(embedded, hit -> hit.license = name)[0])""",
     )

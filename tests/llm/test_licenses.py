@@ -18,6 +18,27 @@ def bigrams(text):
     return set(word_pairs(text))
 
 
+def plain_windows(text):
+    pairs, words, found = word_pairs(text), list(regex.finditer(r"[\p{L}\p{N}]+", text)), []
+    present = set(pairs)
+    for name, wording in TEMPLATES:
+        wanted, width = bigrams(wording), min(len(word_pairs(wording)), len(pairs))
+        for start in range(len(pairs) - width + 1) if wanted & present else ():
+            own = set(pairs[start : start + width])
+            if (dice := 2 * len(own & wanted) / (len(own) + len(wanted))) >= 0.8:
+                shared = [at for at in range(start, start + width) if pairs[at] in wanted]
+                passage = text[words[shared[0]].start() : words[shared[-1] + 1].end()]
+                if len(regex.split(r"[.!?]\s", passage)) <= len(regex.split(r"[.!?]\s", wording)):
+                    found.append((shared[0], shared[-1], (-dice, name, passage)))
+    kept, end = [], -1
+    for first, last, hit in sorted(found):
+        if first > end:
+            kept, end = [*kept, hit], last
+        elif hit < kept[-1]:
+            kept[-1], end = hit, last
+    return sorted(kept)
+
+
 def plain_matches(text):
     templates = [(name, bigrams(wording)) for name, wording in TEMPLATES]
     known = set().union(*(pairs for _, pairs in templates))
@@ -27,17 +48,22 @@ def plain_matches(text):
 
     cuts = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s|\n", r"[.!?]\s")
     runs = ["\n".join(run) for familiar, run in groupby(text.split("\n"), is_familiar) if familiar]
-    best = {}
+    best, hits = {}, []
     for passage in [text, *runs, *(part for cut in cuts for part in regex.split(cut, text))]:
         own = bigrams(passage)
         loss, name = min((-2 * len(own & b) / (len(own) + len(b)), name) for name, b in templates)
         if -loss >= 0.8:
+            hits.append((loss, passage))
             best[name] = min((loss, passage), best.get(name, (0, "")))
     ranked = sorted(
         (loss, name)
         for name, (loss, passage) in best.items()
         if not any(less < loss and passage in wider for less, wider in best.values())
     )
+    for loss, name, passage in plain_windows(text):
+        outdone = any(less < loss and passage in wider for less, wider in hits)
+        if not outdone and all(name != other for _, other in ranked):
+            ranked = sorted([*ranked, (loss, name)])
     return [name for _, name in ranked], [-loss for loss, _ in ranked]
 
 
@@ -83,6 +109,23 @@ def test_licences_that_span_paragraphs_or_lines_are_found_inside_longer_texts(sp
     assert found == [(n, [name], 1.0) for n, name in enumerate([*names, "ISC"])]
 
 
+def test_notices_are_found_inside_longer_sentences(spark):
+    gnu = "distributed under the GNU General Public License, version 3"
+    mit, isc = "licensed under the MIT License", "released under the ISC licence"
+    released = "released under the MIT License"
+    cases = [
+        (f"This project is {mit}.", ["MIT"], [mit]),
+        (f"This code is {released}.", ["MIT"], [released]),
+        (f"{prose(1, 30)} {gnu} {prose(2, 30)}", ["GPL-3.0"], [gnu]),
+        (f"The map of İzmir is {mit} and its viewer is {isc} too", ["ISC", "MIT"], [isc, mit]),
+        ("Members keep all rights. Reserved seats cost more.", [], []),
+        ("This project is licensed under the terms that we agreed.", [], []),
+    ]
+    found = scan_licenses(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert tuples(found, "doc_id", "matches.license", "matches.passage") == expected
+
+
 def test_no_documents_and_unusable_templates(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="two words"):
