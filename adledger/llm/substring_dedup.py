@@ -23,6 +23,7 @@ from adledger.llm.anchors import anchor_runs
 from adledger.llm.arrays import bytes_of, lists, offsets_of, ranges, regroup
 from adledger.llm.corpus import DOCUMENT, unwrapped, with_findings
 from adledger.llm.induced_sort import sorted_suffixes
+from adledger.llm.short_passages import repeated_short_passages
 from adledger.llm.spill import Workspace, scratch_file
 from adledger.operators.relational import broadcast_if_small, derive, lookup, summarize, with_key_in
 from adledger.session import materialize, materialize_measuring
@@ -41,9 +42,12 @@ def remove_repeated_spans(
     window: int = 400,
     shard_bytes: int = SHARD_BYTES,
     space: Workspace = Workspace(),
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte under a string of ``window`` bytes that also starts anywhere else.
 
+    With ``min_words``, a repeated string that touches so many words goes too, however short it is.
+
     Every occurrence goes, including overlapping ones in the same document. No match crosses from
     one document into another. Returns every row of ``docs`` with these added or replaced:
     ``n_bytes`` of the UTF-8 input, the maximal removed ``spans`` (``start`` and ``stop``), the
@@ -52,7 +56,10 @@ def remove_repeated_spans(
     Null, empty and short texts stay as they are and have no spans. Ids may be null or repeated.
     A repeated row is another occurrence of its text, so all its copies are emptied.
     """
-    found = with_findings(docs, repeated_spans(docs, window, shard_bytes, space))
+    spans = repeated_spans(docs, window, shard_bytes, space)
+    if min_words is not None:
+        spans = _united(spans, repeated_short_passages(docs, min_words, window))
+    found = with_findings(docs, spans)
     remaining = let(
         """zip_with(concat(array(0), spans.stop), concat(spans.start, array(length(bytes))),
             (start, stop) -> string(substring(bytes, start + 1, stop - start)))""",
@@ -158,6 +165,23 @@ def _merged(rows: DataFrame, continues: str) -> DataFrame:
     return listed.selectExpr("document", f"{merged} AS spans")
 
 
+def _united(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    # Spans may lie inside each other here. Sorting starts and stops apart still shows every gap.
+    listed = summarize(
+        spans.selectExpr("document", "inline(spans)").unionByName(passages),
+        ["document"],
+        starts="sort_array(collect_list(start))",
+        stops="sort_array(collect_list(stop))",
+    )
+    return listed.selectExpr(
+        "document",
+        """zip_with(
+            filter(starts, (start, n) -> (start <= get(stops, n - 1)) IS NOT TRUE),
+            filter(stops, (stop, n) -> (get(starts, n + 1) <= stop) IS NOT TRUE),
+            (start, stop) -> named_struct('start', start, 'stop', stop)) AS spans""",
+    )
+
+
 def _repeated_windows(
     batches: Iterable[pa.RecordBatch], window: int, space: Workspace
 ) -> Iterator[pa.RecordBatch]:

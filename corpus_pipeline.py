@@ -16,8 +16,9 @@ from adledger.llm.substring_dedup import remove_repeated_spans
 from adledger.operators.relational import derive
 from adledger.session import new_folder
 
-# Fifty short words with their spaces, so that any longer passage of prose is caught.
+# A repeat is a passage if it has this many bytes, or this many words however short they are.
 PASSAGE_BYTES = 250
+PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Null, empty and short texts stay. Repeated rows repeat their text, and lose it.
     """
-    return _edited(remove_repeated_spans(document_columns(docs), PASSAGE_BYTES), "size(spans) > 0")
+    cleaned = remove_repeated_spans(document_columns(docs), PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return _edited(cleaned, "size(spans) > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

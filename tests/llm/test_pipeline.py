@@ -1,4 +1,5 @@
 from pathlib import Path
+from string import ascii_letters
 
 import pytest
 
@@ -72,6 +73,25 @@ def test_single_repeated_lines_are_dropped(spark, tmp_path, joins):
     assert tuples(left, "doc_id", "text") == [rows[0], *((n, prose(n, 9)) for n in range(1, 10))]
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words(spark, tmp_path):
+    short = " ".join(f"a{n:02}" for n in range(51))
+    fifty = " ".join(f"b{n:02}" for n in range(50))
+    letters = " ".join(ascii_letters[:51])
+    nested = f"{prose(1, 40)} {letters[::-1]} {prose(2, 40)}"
+    cases = [
+        *((f"one-{passage}!", "one-!") for passage in (short, nested)),
+        *((f"two+{passage}?", "two+?") for passage in (short, nested)),
+        (f"<{letters}> and [{letters}]", "<> and []"),
+        (f"<{fifty}>", f"<{fifty}>"),
+        (f"[{fifty}]", f"[{fifty}]"),
+    ]
+    texts, expected = zip(*cases)
+    store(spark, tmp_path, list(enumerate(texts)))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, str(tmp_path))
+    assert tuples(left, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path: Path):
     store(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
