@@ -5,8 +5,10 @@ import re
 import pytest
 
 from adledger.operators import relational
+from adledger.operators.leads import attribute, reconcile
 from adledger.queries.catalog import all_queries
 from adledger.sources.tables import split_by_platform
+from tests.support import at, frame, values
 
 QUERIES = all_queries()
 
@@ -84,6 +86,31 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(spark, configure, capsy
     assert "skew=true" in plan_of(total, capsys)
 
 
+@pytest.mark.parametrize("step", ["attribute", "reconcile"])
+def test_leads_without_a_form_or_a_tag_do_not_meet_in_one_task(spark, configure, step):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    leads = spark.range(8_000, numPartitions=8).selectExpr(
+        "id AS lead_id",
+        "timestamp_seconds(id) AS created_at",
+        "IF(id = 0, 'form', NULL) AS fb_lead_id",
+        "IF(id = 1, '/?utm_campaign=spring', NULL) AS landing_url",
+    )
+    campaign = {"platform": "zalo", "campaign_id": "7"}
+    form = campaign | {"fb_lead_id": "form", "submitted_at": at("2026-03-01")}
+    forms = frame(spark, "platform_leads", [form])
+    ads = frame(spark, "raw_ads", [campaign | {"campaign_name": "spring"}])
+    matched = attribute(leads, forms, ads) if step == "attribute" else reconcile(forms, leads)
+    rows = matched.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(rows) == 8_000 and rows.task.value_counts().max() < 2_000
+    credited = values(matched.where("campaign_id = '7'"), "lead_id")
+    assert credited == ([0, 1] if step == "attribute" else [0])
+
+
 def test_only_a_side_that_measures_small_is_broadcast(spark, configure, capsys, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 10_000)
