@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from adledger.llm.arrays import bytes_of, changes, lists, offsets_of, ranges, regroup
 from adledger.llm.commonness import common_hashes, is_common
-from adledger.llm.corpus import use_small_batches
+from adledger.session import use_small_batches
 
 _BASE = 0x9E3779B97F4A7C15
 

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.operators.relational import broadcast_if_small, lookup
-from adledger.session import set_default
+from adledger.session import use_small_batches
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -40,14 +40,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few megabytes at a time, unless the session says otherwise.
-
-    Arrow's buffers lie outside the executor's heap, and are kept once they have grown.
-    """
-    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024)
-
-
 def texts(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``text`` and some more SQL expressions. A null text becomes an empty one."""
     use_small_batches(docs.sparkSession)

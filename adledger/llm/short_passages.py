@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from adledger.llm.arrays import bytes_of, regroup
-from adledger.llm.corpus import DOCUMENT, use_small_batches
+from adledger.llm.corpus import DOCUMENT
 from adledger.operators.relational import summarize, with_key_in
-from adledger.session import materialize
+from adledger.session import materialize, use_small_batches
 
 
 def repeated_short_passages(docs: DataFrame, min_words: int, window: int) -> DataFrame:

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from adledger.llm.arrays import items_of, regroup, row_numbers, whole
 from adledger.llm.blocks import BLOCK_BYTES, stored
-from adledger.llm.corpus import TEXT, texts, use_small_batches
+from adledger.llm.corpus import TEXT, texts
 from adledger.llm.lexicon import MAX_TERM_LENGTH, Trie, edits_allowed
 from adledger.llm.words import Words, in_portions, split_words
 from adledger.operators.relational import summarize
-from adledger.session import materialize
+from adledger.session import materialize, use_small_batches
 
 # Everyday English insults, with which every lexicon starts.
 SEED_TERMS = """
