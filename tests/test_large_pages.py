@@ -41,3 +41,9 @@ def test_extraction_hands_python_few_pages_at_a_time(responses, archive, warehou
     report = extract_ads(responses, archive, warehouse)
     assert tuples(report, "status", "rows_validated") == [("success", PAGES)]
     assert archive.read().count() == PAGES
+
+
+def test_a_backfill_hands_python_few_pages_at_a_time(responses, archive, warehouse):
+    pulls = paging.daily_pulls(responses, 7)
+    backfill(paging.recorded(responses), pulls, archive, warehouse, RUN_AT)
+    assert tuples(SpendFact(warehouse).read(), "spend") == [(PAGES,)]
