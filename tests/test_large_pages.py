@@ -47,3 +47,8 @@ def test_a_backfill_hands_python_few_pages_at_a_time(responses, archive, warehou
     pulls = paging.daily_pulls(responses, 7)
     backfill(paging.recorded(responses), pulls, archive, warehouse, RUN_AT)
     assert tuples(SpendFact(warehouse).read(), "spend") == [(PAGES,)]
+
+
+def test_the_daily_run_hands_python_few_pages_at_a_time(responses, archive, warehouse):
+    daily_run(paging.recorded(responses), responses, archive, warehouse, RUN_AT)
+    assert tuples(SpendFact(warehouse).read(), "spend") == [(PAGES,)]
