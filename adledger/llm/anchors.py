@@ -1,12 +1,13 @@
 """Anchors: a hash that equal windows of bytes are sure to share, and adjacent ones mostly do.
 
-A window's anchor is the least hash among its grams of half its length. Grams that are common in
-the corpus are ranked last, as in weighted minimizer sampling (Jain and others, 2020). A window
-that reaches out of a widespread passage is thereby anchored outside it, so the holders of such a
-passage meet only with the windows that they have in common, which combine.
+A window's anchor is the least hash among its grams, which are at most half a full window long.
+Grams that are common in the corpus are ranked last, as in weighted minimizer sampling (Jain and
+others, 2020). A window that reaches out of a widespread passage is thereby anchored outside it, so
+the holders of such a passage meet only with the windows that they have in common, which combine.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,8 +22,44 @@ from adledger.session import use_small_batches
 _BASE = 0x9E3779B97F4A7C15
 
 
-def anchor_runs(stretches: DataFrame, window: int) -> DataFrame:
-    """Replace ``bytes``, at least a window long, by the runs of windows that share an anchor.
+@dataclass(frozen=True)
+class Window:
+    """The string from some byte on that has ``size`` bytes or, if sooner, touches ``words`` words.
+
+    Words are parted by ASCII white space. Where a window ends depends on its own bytes alone.
+    """
+
+    size: int
+    words: int | None = None
+
+    def __post_init__(self):
+        if self.size < 1:
+            raise ValueError("A window needs at least one byte")
+        if self.words is not None and self.words < 2:
+            raise ValueError("A passage needs at least two words")
+
+    @property
+    def shortest(self) -> int:
+        """The fewest bytes that a window can have."""
+        return self.size if self.words is None else min(self.size, 2 * self.words - 1)
+
+    def lengths(self, data: np.ndarray) -> np.ndarray:
+        """The length of the window at each byte. Those near the end reach beyond ``data``."""
+        if self.words is None:
+            return np.full(len(data), self.size, np.int32)
+        filled = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        edges = np.diff(filled, prepend=False, append=False)
+        starts, stops = np.flatnonzero(edges).reshape(-1, 2).T
+        # A word and the white space before it share the end of their windows.
+        ends = np.full(len(stops) + 1, len(data) + self.size, np.int32)
+        reached = starts[self.words - 1 :]
+        ends[: len(reached)] = reached + 1
+        ends = np.repeat(ends, np.diff(stops, prepend=0, append=len(data)))
+        return np.minimum(ends - np.arange(len(data), dtype=np.int32), self.size)
+
+
+def anchor_runs(stretches: DataFrame, window: Window, stride: int) -> DataFrame:
+    """Replace ``bytes`` by the runs of windows that share an anchor and start before ``stride``.
 
     For each run, the lists ``anchors``, ``starts`` and ``stops`` give its anchor and its range of
     window offsets, and ``twice`` whether the anchor recurs in it, so that it may repeat itself.
@@ -30,7 +67,7 @@ def anchor_runs(stretches: DataFrame, window: int) -> DataFrame:
     use_small_batches(stretches.sparkSession)
     common = common_hashes(stretches.select("bytes"), _GramHasher(window).within_rows)
     return stretches.mapInArrow(
-        partial(_runs, window, common),
+        partial(_runs, window, stride, common),
         stretches.drop("bytes").schema.toDDL()
         + ", anchors array<long>, starts array<int>, stops array<int>, twice array<boolean>",
     )
@@ -39,8 +76,8 @@ def anchor_runs(stretches: DataFrame, window: int) -> DataFrame:
 class _GramHasher:
     """The polynomial hash of every gram, from prefix sums."""
 
-    def __init__(self, window: int):
-        self.gram = (window + 1) // 2
+    def __init__(self, window: Window):
+        self.gram = min((window.size + 1) // 2, window.shortest)
         self._powers = self._inverses = np.zeros(0, np.uint64)
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
@@ -61,7 +98,7 @@ class _GramHasher:
 
 
 def _runs(
-    window: int, common: Broadcast, batches: Iterator[pa.RecordBatch]
+    window: Window, stride: int, common: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     hasher = _GramHasher(window)
     for rows in regroup(batches, "bytes", 64 * 1024):
@@ -69,10 +106,12 @@ def _runs(
         hashes = hasher(data)
         demoted = is_common(common.value, hashes)
         ranks = (hashes >> 2).view(np.int64) | demoted.astype(np.int64) << 62
-        least = _sliding_minimum(ranks, window - hasher.gram + 1)
+        lengths = window.lengths(data)[: len(ranks)]
+        least = _range_minimum(ranks, lengths - (hasher.gram - 1))
 
         # Windows that cross into the next row form runs of their own, which are left out.
-        ends = offsets[1:] - window + 1
+        ends = np.searchsorted(np.arange(len(lengths)) + lengths, offsets[1:], side="right")
+        ends = ends.clip(offsets[:-1], offsets[:-1] + stride)
         cut = np.append(changes(least), True)
         cut[offsets[:-1]] = cut[ends] = True
         bounds = np.flatnonzero(cut)
@@ -87,12 +126,25 @@ def _runs(
             "stops": (bounds[inside + 1] - offsets[row]).astype(np.int32),
             "twice": twice[inside],
         }
-        result, per_row = rows.drop_columns("bytes"), offsets_of(np.bincount(row))
+        result = rows.drop_columns("bytes")
+        per_row = offsets_of(np.bincount(row, minlength=len(rows)))
         for name, values in columns.items():
             result = result.append_column(name, lists(values, per_row))
         yield result
 
 
+def _range_minimum(values: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    # Each range is two overlapping ones, as wide as the narrowest times a power of two.
+    covered, widest = widths.min(), widths.max()
+    values = _sliding_minimum(np.append(values, np.zeros(widest, values.dtype)), covered)
+    least = values[: len(widths)].copy()
+    while covered < widest:
+        at = np.flatnonzero((widths > covered) & (widths <= 2 * covered))
+        least[at] = np.minimum(values.take(at), values.take(at + (widths.take(at) - covered)))
+        values, covered = np.minimum(values[:-covered], values[covered:]), 2 * covered
+    return least
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

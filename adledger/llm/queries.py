@@ -19,6 +19,10 @@ def _fold(folds: int) -> str:
     return f"crc32(string(doc_id)) % {folds}"
 
 
+def _bytes_under(spans: str) -> str:
+    return f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)"
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a Jaccard similarity of 0.9 between three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -77,13 +81,20 @@ def byte_bpe_round_trip(
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    A repeat of over 50 words can be shorter, and then stays. ``n_passage_bytes`` and ``n_passages``
+    count the bytes and the maximal runs under repeats of either kind.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_spans(docs, report_words=51).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        f"{_bytes_under('spans')} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"{_bytes_under('passages')} AS n_passage_bytes",
+        "bigint(size(passages)) AS n_passages",
     )
 
 

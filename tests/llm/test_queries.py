@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from adledger.llm import byte_bpe, queries, statements
 from adledger.llm.corpus import tokenizer_file
-from tests.llm.test_substring_dedup import plainly_cleaned
+from tests.llm.test_substring_dedup import plain_passages, plainly_cleaned
 from tests.support import assert_same, run_sql, tuples
 
 
@@ -57,10 +57,14 @@ def test_byte_pair_digests(spark, folder, docs):
 
 
 def test_repeated_string_digests(spark, folder, docs):
-    expected = [
+    removals = [
         (doc_id, size, size - len(kept), len(starts), sha256(kept).hexdigest())
         for doc_id, size, starts, _, kept, _ in plainly_cleaned(docs, 400)
     ]
+    expected = [
+        (*removal, sum(stop - start for start, stop in spans), len(spans))
+        for removal, spans in zip(removals, plain_passages(docs, 400, 51))
+    ]
     assert tuples(queries.suffix_array_dedup(spark, str(folder))) == expected
 
 

@@ -2,7 +2,9 @@ import os
 import random
 import re
 import tracemalloc
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -83,5 +85,56 @@ def test_equals_counting_all_windows(spark, window):
     assert tuples(cleaned, *columns) == in_order(plainly_cleaned(rows, window))
 
 
+def plain_passages(rows, window, words):
+    data, places = [(text or "").encode() for _, text in rows], defaultdict(list)
+    for row, one in enumerate(data):
+        found = [word.span() for word in re.finditer(rb"\S+", one)]
+        stops = [stop for _, stop in found]
+        for at in range(len(one)):
+            last = bisect_right(stops, at) + words - 1
+            end = min(at + window, found[last][0] + 1) if last < len(found) else at + window
+            if end <= len(one):
+                places[one[at:end]].append((row, at))
+    covered = [bytearray(len(one)) for one in data]
+    for alike in (alike for alike in places.values() if len(alike) > 1):
+        for pair in pairwise(sorted((data[row][at : at + window], row, at) for row, at in alike)):
+            a, b = pair[0][0], pair[1][0]
+            length = len(a if a == b else os.path.commonprefix([a, b]))
+            for _, row, at in pair:
+                covered[row][at : at + length] = b"\1" * length
+    return [[found.span() for found in re.finditer(b"\1+", one)] for one in covered]
+
+
+@pytest.mark.parametrize(("window", "words"), [(400, 51), (31, 5)])
+def test_short_passages_are_reported_and_stay(spark, window, words):
+    chance = random.Random(0)
+
+    def terse(count):
+        lengths = (chance.randint(1, 6) for _ in range(count))
+        return " ".join("".join(chance.choices("abcé", k=length)) for length in lengths)
+
+    passage, too_few, long_text = terse(words), terse(words - 1), terse(4000)
+    texts = [f"<{passage}>", f"[{passage}]", passage, f"<{too_few}>", f"[{too_few}]"]
+    texts += [f"\ufffd{passage}\ufffd", *[terse(words + 3)] * 3, "a " * words, "b\n" * (words + 1)]
+    texts += [long_text, edited(long_text, 60, 0), f"{prose(1, 90)}\t{passage} \r\n", prose(1, 90)]
+    for _ in range(60):
+        at = chance.randrange(len(long_text))
+        borrowed = long_text[at : at + chance.randrange(window * 3 // 2)]
+        texts.append(terse(chance.randrange(3) * 40) + borrowed + terse(chance.randrange(3) * 40))
+    rows = [*enumerate(texts), *odd_documents()]
+    cleaned = remove_repeated_spans(
+        documents(spark, rows), window, 30_000, Workspace(4096, 20_000), report_words=words
+    )
+    passages = plain_passages(rows, window, words)
+    expected = [
+        (*removal, [start for start, _ in spans], [stop for _, stop in spans])
+        for removal, spans in zip(plainly_cleaned(rows, window), passages)
+    ]
+    assert expected[0][-3:] == (texts[0], [1], [1 + len(passage.encode())])
+    columns = ("doc_id", "n_bytes", "spans.start", "spans.stop", "kept", "text")
+    found = cleaned.selectExpr("*", "passages.start AS starts", "passages.stop AS stops")
+    assert tuples(found, *columns, "starts", "stops") == in_order(expected)
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()
