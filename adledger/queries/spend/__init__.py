idempotent_rerun: shuffle only the partitions whose files changed

Symptom: idempotent_rerun wrote and read 571 MB of shuffle for 39 MB of input.
Evidence: 343 MB came from one exchange that grouped four whole copies of the fact (4,568,141 rows), mostly rows of files that no merge had touched.
Fix: List the whole table's files, with length and write time, after each merge. A partition that keeps the same files cancels out, so it is filtered before that exchange. Totals still cover every stored row, and damage to any month is still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 957 -> 1004 s, shuffle 6.90 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 4377 -> 3640 s, shuffle 41.83 -> 23.46 GB, spill 3.55 -> 0.20 GB, read 15.24 -> 15.24 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1141 -> 940 MB; with hot keys, at 1 GB of input CPU 1195 -> 1009 s, shuffle 8.83 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -20,6 +20,7 @@ from adledger.session import materialize, new_folder, other_session
 from adledger.settings import LOOKBACK_DAYS, OFFICES
 from adledger.sources.database import Database
 from adledger.sources.exports import export_months, list_months
+from adledger.sources.tables import rewritten_partitions
 from adledger.sources.warehouse import Warehouse
 
 
@@ -68,12 +69,17 @@ def idempotent_rerun(
     fact, load = first_load(inputs, as_of - ONE_DAY), inputs.staged_ads("raw_ads_next")
     sums = (f"{total_money('spend')} AS spend", "coalesce(sum(leads), 0) AS leads")
     states, totals = [materialize(fact.read().drop("updated_at"))], []
+    listings = [fact.table.listing()]
     for run_no in range(1, runs + 1):
         fact.merge_load(load, as_of)
+        listings.append(fact.table.listing())
         states.append(materialize(fact.read().drop("updated_at")))
         totals.append(states[-1].selectExpr(f"{run_no} AS run_no", "count(*) AS row_count", *sums))
-    changes = successive_changes(states).withColumnRenamed("state_no", "run_no")
-    return union_all(totals).join(changes, "run_no")
+    # A partition that keeps the very same files has the same rows in every state, and they would
+    # cancel out. The storage is asked which those are, since the merge is what is being audited.
+    rewritten = rewritten_partitions(listings)
+    changes = successive_changes([fact.table.within(state, rewritten) for state in states])
+    return union_all(totals).join(changes.withColumnRenamed("state_no", "run_no"), "run_no")
 
 
 def lookback_window(

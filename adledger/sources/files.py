@@ -55,6 +55,11 @@ class Folder:
         """The bytes stored at this path."""
         return self._system.getContentSummary(self._at("")).getLength()
 
+    def stamp(self, name: str) -> tuple[int, int]:
+        """A file's length, and the time at which it was last written."""
+        status = self._system.getFileStatus(self._at(name))
+        return status.getLen(), status.getModificationTime()
+
     def matching(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -113,6 +113,12 @@ class _Swap:
     arriving: list[str]
 
 
+def rewritten_partitions(listings: Sequence[set[tuple[str, int, int]]]) -> set[str]:
+    """The partitions in which a file came, went or changed between some :meth:`Table.listing`."""
+    unsteady = set.union(*listings) - set.intersection(*listings)
+    return {posixpath.dirname(file) for file, *_ in unsteady}
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -153,6 +159,15 @@ class Table:
         """The partitions that ``rows`` belong in."""
         return set(rows.selectExpr(f"collect_set({self._partition_of_row})").first()[0])
 
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of ``rows`` that belong in one of some partitions."""
+        return rows.where(one_of(self._partition_of_row, partitions))
+
+    def listing(self) -> set[tuple[str, int, int]]:
+        """Every file that holds rows of the table, with its length and its time of writing."""
+        pending = self._pending()
+        return {(file, *self._home_of(file, pending).stamp(file)) for file in self._current_files()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions without even listing the others' files."""
         schema = self.schema()

@@ -1,5 +1,7 @@
 import os
+import uuid
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,6 +60,32 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled(spark):
+    """Run some work, and tell how many ``rows`` and ``bytes`` its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(work: Callable[[], object]) -> Counter:
+        tag, written = uuid.uuid4().hex, Counter()
+        context.addJobTag(tag)
+        try:
+            work()
+        finally:
+            context.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+        assert jobs
+        for stage_id in {stage_id for job in jobs for stage_id in job.stageIds()}:
+            # A long session soon forgets the stages that it skipped.
+            if tracker.getStageInfo(stage_id).isDefined():
+                stage = context.statusStore().lastStageAttempt(stage_id)
+                written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+        return written
+
+    return measure
+
+
 @pytest.fixture
 def rows_written(monkeypatch) -> Counter:
     """How many rows Spark writes for each table, wherever it puts them."""

@@ -1,5 +1,8 @@
 """The stored spend fact: its tests, its offices, and the jobs that fill it from the source."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from adledger.operators.platforms import FACEBOOK
@@ -51,6 +54,52 @@ def test_upserts_and_reruns_look_at_the_whole_fact(spark, tmp_path, monkeypatch,
     assert tuples(rerun, "rows_added", "rows_removed") == [(1, 1)]
 
 
+def history(count):
+    return [ad("2025-10-01") | {"ad_set_id": str(n)} for n in range(count)]
+
+
+def test_reruns_do_not_shuffle_the_months_that_keep_their_files(spark, tmp_path, shuffled):
+    land(tmp_path, "raw_ads", [*history(1_000), ad("2026-03-10")])
+    land(tmp_path, "raw_ads_next", [ad("2026-03-10") | {"leads": 2}, ad("2026-04-01")])
+    rerun = queries.idempotent_rerun(spark, str(tmp_path))
+    assert shuffled(rerun.collect)["rows"] < 100
+    counts = tuples(rerun, "run_no", "row_count", "rows_added", "rows_removed")
+    assert counts == [(1, 1_002, 2, 1), (2, 1_002, 0, 0), (3, 1_002, 0, 0)]
+
+
+def test_reruns_compare_rows_with_missing_and_repeated_keys(spark, tmp_path):
+    odd = [ad(None, None, None) | {"platform": name} for name in (None, "", "a/b=c %", "Zalo")]
+    land(tmp_path, "raw_ads", [*odd, ad("2026-03-10", "old"), ad("2026-03-10", "new")])
+    land(tmp_path, "raw_ads_next", [*odd, *odd, ad("2026-03-10", "new")])
+    rerun = queries.idempotent_rerun(spark, str(tmp_path), runs=2)
+    counts = tuples(rerun, "run_no", "row_count", "leads", "rows_added", "rows_removed")
+    assert counts == [(1, 5, 9, 4, 5), (2, 5, 9, 0, 0)]
+
+
+@pytest.mark.parametrize(("damage", "expected"), [("lost", (0, 3)), ("cut short", (0, 2))])
+def test_reruns_notice_a_file_that_changes_unreported(
+    spark, tmp_path, monkeypatch, damage, expected
+):
+    land(tmp_path, "raw_ads", [*history(3), ad("2026-03-10")])
+    land(tmp_path, "raw_ads_next", [ad("2026-03-10")])
+
+    # The damage to the old month's file is made up for the test.
+    def damaging_merge(fact, *arguments):
+        for file in list(Path(fact.table.path).glob("year_month=2025-10/*/part-*")):
+            file.with_name(f".{file.name}.crc").unlink()
+            if damage == "lost":
+                file.unlink()
+            else:
+                first = pq.ParquetFile(file).read().slice(0, 1)
+                pq.write_table(first, file, use_deprecated_int96_timestamps=True)
+        merge(fact, *arguments)
+
+    merge = SpendFact.merge_load
+    monkeypatch.setattr(SpendFact, "merge_load", damaging_merge)
+    rerun = queries.idempotent_rerun(spark, str(tmp_path), runs=1)
+    assert tuples(rerun, "rows_added", "rows_removed") == [expected]
+
+
 def test_new_offices_restate_history_and_govern_later_loads(spark, warehouse, fact, rows_written):
     before = tuples(fact.read())
     report = restate_offices(warehouse, ["HN", "CT"], AS_OF)
