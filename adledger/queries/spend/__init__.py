office_restatement: sum the fact before looking up earlier offices

Symptom: office_restatement wrote and read 370 MB of shuffle for 35 MB of input.
Evidence: The closing report joined the fact to its earlier self row by row, 1,135,871 rows a side, and that join alone shuffled 106 MB.
Fix: A load gives every row of a campaign name the same office. Keep each name's stored office, sum the restated fact by month, platform, name and office, and join those. Rows without a name still match, and nothing is marked for broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 657 s, shuffle 4.15 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 3100 -> 2182 s, shuffle 25.37 -> 12.74 GB, spill 0.00 -> 0.24 GB, read 13.65 -> 11.51 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 940 -> 1007 MB; with hot keys, at 1 GB of input CPU 960 -> 665 s, shuffle 5.23 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -159,17 +159,27 @@ def office_restatement(
 ) -> DataFrame:
     """Store the fact under the usual offices, restate it under others, and sum up what moved."""
     warehouse = Warehouse.empty(spark)
-    fact, row = SpendFact(warehouse), f"struct({', '.join(spend.FACT_GRAIN)})"
+    fact = SpendFact(warehouse)
     fact.merge_load(Inputs(spark, data_dir).staged_ads(), as_of)
     warehouse.table("dim_office").overwrite(campaigns.office_dimension(fact.read()))
-    before = materialize(fact.read().selectExpr(f"{row} AS row", "office AS previous_office"))
+    # A load gives all rows of a campaign name one office, so names are matched rather than rows.
+    before = fact.read().selectExpr("campaign_name", "office AS previous_office")
+    before = materialize(before.distinct())
     restate_offices(warehouse, offices, as_of)
+    sums = {metric: spend.METRIC_SUMS[metric] for metric in ("spend", "leads")}
+    after = summarize(
+        derive(fact.read(), month=month_of("date")),
+        ["month", "platform", "campaign_name", "office"],
+        fact_rows="count(*)",
+        **sums,
+    )
+    # Inside a struct, a missing name is a key like any other.
+    name = "struct(campaign_name)"
     return summarize(
-        lookup(derive(fact.read(), row=row, month=month_of("date")), before, ["row"]),
+        lookup(derive(after, name=name), derive(before, name=name).drop("campaign_name"), ["name"]),
         ["month", "platform", "previous_office", "office"],
-        fact_rows="count(*)",
-        spend=spend.METRIC_SUMS["spend"],
-        leads=spend.METRIC_SUMS["leads"],
+        fact_rows="sum(fact_rows)",
+        **sums,
     )
 
 

@@ -114,6 +114,27 @@ def test_new_offices_restate_history_and_govern_later_loads(spark, warehouse, fa
     assert tuples(fact.read())[:-1] == before
 
 
+def test_moved_spend_is_summed_before_it_is_joined(spark, tmp_path, configure, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    land(tmp_path, "raw_ads", history(1_000))
+    moved = queries.office_restatement(spark, str(tmp_path), ["CT"])
+    assert shuffled(moved.collect)["rows"] < 100
+    assert tuples(moved, "previous_office", "office", "fact_rows") == [("UNKNOWN", "CT", 1_000)]
+
+
+def test_moved_spend_counts_nameless_renamed_and_repeated_ads(spark, tmp_path):
+    nameless = [ad(None, None, None), ad(None, None), ad(None, ""), ad(None, None)]
+    renamed = [ad("2026-03-10", "FB_x_HN"), ad("2026-03-10"), ad("2026-03-11", campaign_id="2")]
+    land(tmp_path, "raw_ads", [*nameless, *renamed, ad("2026-03-10") | {"platform": None}])
+    moved = queries.office_restatement(spark, str(tmp_path), ["CT"])
+    assert tuples(moved.drop("spend")) == [
+        (None, "facebook", "UNKNOWN", "UNKNOWN", 3, 4),
+        (day("2026-03-01"), None, "UNKNOWN", "CT", 1, 1),
+        (day("2026-03-01"), "facebook", "HN", "UNKNOWN", 1, 1),
+        (day("2026-03-01"), "facebook", "UNKNOWN", "CT", 2, 2),
+    ]
+
+
 def test_a_failed_restatement_changes_neither_fact_nor_setting(warehouse, fact, monkeypatch):
     before = tuples(fact.read())
     with pytest.raises(ValueError, match="underscore"):
