office_restatement: write updated rows back without a shuffle

Symptom: office_restatement still wrote and read 269 MB of shuffle for 35 MB of input.
Evidence: Table.update regrouped all 1,135,871 rows by folder before writing, 82 MB, although it reads them from those folders and no row can change its folder.
Fix: Each task now sorts and writes back the files that it has read. It holds one input split, as the shuffle's writer did, and the files still go through the journal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 735 -> 657 s, shuffle 4.15 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 3100 -> 2182 s, shuffle 25.37 -> 12.74 GB, spill 0.00 -> 0.24 GB, read 13.65 -> 11.51 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 940 -> 1007 MB; with hot keys, at 1 GB of input CPU 960 -> 665 s, shuffle 5.23 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -252,12 +252,13 @@ class Table:
     def update(self, **columns: str) -> set[str]:
         """Set columns to SQL expressions in all rows, and return the partitions that changed.
 
-        The columns must not be ones that the table is partitioned by.
+        The columns must not be ones that the table is partitioned by. So no row changes its folder,
+        and each task writes back the files that it has read, without a shuffle.
         """
         self._admitted(derive(self.read(), **columns))
         same = " AND ".join(f"{column} <=> ({value})" for column, value in columns.items())
         partitions = self.partitions_of(self.read().where(f"NOT ({same})"))
-        self._replace(partitions, derive(self.read(partitions), **columns))
+        self._replace(partitions, derive(self.read(partitions), **columns), arranged=True)
         return partitions
 
     @property
@@ -296,11 +297,12 @@ class Table:
         keys = broadcast_if_fits(rows.selectExpr(*key).distinct(), seen["key_bytes"])
         return rows, keys, set(seen["partitions"])
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Label rows with their folders, and group them by those unless ``arranged`` already."""
         if not self.partition_by:
             return rows
         labelled = derive(rows, **{level.name: level.value for level in self.partition_by})
-        return clustered(labelled, self._levels)
+        return labelled if arranged else clustered(labelled, self._levels)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         if order := [*self._levels, *self.sort_by]:
@@ -337,14 +339,16 @@ class Table:
             self._swap_in(swap)
             self.folder.publish_text(f"{order}.done", "")
 
-    def _replace(self, partitions: Collection[str] | None, rows: DataFrame) -> None:
+    def _replace(
+        self, partitions: Collection[str] | None, rows: DataFrame, arranged: bool = False
+    ) -> None:
         """Make ``rows`` the content of some partitions or, given None, of the whole table."""
         if partitions is not None and not partitions:
             return
         journal = self.folder / _JOURNAL
         # The order to swap is written after the rows and removed before them.
         with journal.work_folder() as content, journal.work_folder() as order:
-            self._write(self._laid_out(rows), content.path, "errorifexists")
+            self._write(self._laid_out(rows, arranged), content.path, "errorifexists")
             leaving, arriving = self._files_in(self.folder, partitions), self._files_in(content)
             if partitions is None:
                 self._define(rows, content)

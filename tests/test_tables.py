@@ -153,6 +153,17 @@ def test_sync_of_some_keys_and_update_leave_other_rows_alone(table, rows):
     assert tuples(table.read()) == [(None, "c", 9), (JAN, "a", 1), (FEB, None, 1), (FEB, "b", 7)]
 
 
+def test_an_update_shuffles_no_rows_and_adds_no_files(table, rows, shuffled):
+    stored = [*STORED, *STORED, *((MAR, str(n), None if n % 2 else n) for n in range(1_000))]
+    table.overwrite(rows(stored))
+    files = data_files(table.path)
+    assert shuffled(lambda: table.update(n="n + 1"))["rows"] < 100
+    assert len(data_files(table.path)) == len(files)
+    updated = [(date, key, None if n is None else n + 1) for date, key, n in stored]
+    assert tuples(table.read()) == in_order(updated)
+    assert tuples(table.read(["year_month=undated"])) == [(None, "c", 2)] * 2
+
+
 def test_few_changes_are_only_appended_until_they_are_worth_folding(table, rows, rows_written):
     latest = LatestRows(table, Table(table.spark, f"{table.path}_changes"), ["id"], ["n"])
     table.overwrite(rows([(JAN, str(n), 1) for n in range(100)]))
