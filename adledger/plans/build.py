@@ -17,7 +17,7 @@ from adledger.operators.campaigns import campaign_dimension, office_dimension
 from adledger.operators.counselors import counselor_dimension
 from adledger.operators.crm_facts import contract_fact, lead_fact, signed_contracts
 from adledger.operators.leads import staged_leads_view
-from adledger.operators.persons import assign_persons
+from adledger.operators.persons import IDENTITY_COLUMNS, assign_persons
 from adledger.operators.relational import union_all
 from adledger.operators.spend import staged_ads_view
 from adledger.plans.quality import QualityReport, check_ad_models
@@ -56,11 +56,17 @@ class Model:
 
 
 def _persons(leads: DataFrame) -> DataFrame:
-    return materialize(assign_persons(leads))
+    # Grouping reads its input twice and shuffles it twice, so it gets only what identifies a lead.
+    assigned = assign_persons(materialize(leads.selectExpr(*IDENTITY_COLUMNS)))
+    return materialize(assigned.selectExpr("lead_id", "person_id", "is_survivor", "lead_count"))
 
 
-def _leads(persons: DataFrame, forms: DataFrame, spend: DataFrame, stays: DataFrame) -> DataFrame:
-    return lead_fact(persons.where("is_survivor"), forms, spend, stays)
+def _leads(
+    leads: DataFrame, persons: DataFrame, forms: DataFrame, spend: DataFrame, stays: DataFrame
+) -> DataFrame:
+    # Both sides have one row per lead, so no key is hot. Staging has partitioned the leads by their
+    # id already, and plain equality lets the join use that.
+    return lead_fact(leads.join(persons.where("is_survivor"), "lead_id"), forms, spend, stays)
 
 
 def _contracts(contracts: DataFrame, persons: DataFrame, leads: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ MARTS = (
     Model(
         "fct_leads",
         "incremental",
-        ("int_persons", "platform_leads", "fct_ad_spend", "dim_counselor_scd2"),
+        ("stg_crm_leads", "int_persons", "platform_leads", "fct_ad_spend", "dim_counselor_scd2"),
         _leads,
     ),
     Model(
